@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from operator import add
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.conditions import holds, is_pending
+from pricewright.functions.money import or_zero
 from pricewright.functions.times import utc_day
 from pricewright.operators.joins import lookup, union_all
 from pricewright.operators.prices import BY_PRODUCT
@@ -90,5 +91,21 @@ def _score_fold(profiles: DataFrame, fold: int) -> DataFrame:
     if training.isEmpty():
         return held_out.withColumn("score", F.lit(0.5))
     learner = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
-    scored = learner.fit(training).transform(held_out)
-    return scored.select(*held_out.columns, vector_to_array("probability")[1].alias("score"))
+    return held_out.withColumn("score", _probability(learner.fit(training)))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's prediction for the sparse ``features`` column, from its coefficients alone.
+
+    ``model.transform`` would ship the training summary and with it the session to the executors,
+    which fails in Spark 4.1 once the session has observed any metric.
+    """
+    weights = [(slot, weight) for slot, weight in enumerate(model.coefficients.toArray()) if weight]
+    weight_of = F.create_map(*(F.lit(part) for entry in weights for part in entry))
+    weight_of, features = weight_of.cast("map<int, double>"), F.unwrap_udt("features")
+    terms = F.zip_with(
+        features["indices"],
+        features["values"],
+        lambda slot, value: or_zero(F.try_element_at(weight_of, slot)) * value,
+    )
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), add)))

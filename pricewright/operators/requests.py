@@ -37,10 +37,10 @@ def request_scopes(requests: DataFrame, book: Book) -> DataFrame:
     Unknown codes fall away here, so long lists of them do not multiply.
     """
     list_ids = F.array_distinct(split_codes("price_lists"))
-    selection = F.unhex(F.md5(F.array_join(list_ids, ","))).alias("selection")
-    request = F.struct("requested_at", "request_id", selection, "start_date", *OPTIONAL_FILTERS)
+    selection = F.unhex(F.md5(F.array_join(list_ids, ",")))
+    request = F.struct("requested_at", "request_id", "selection", "start_date", *OPTIONAL_FILTERS)
     complete = requests.where(F.col("start_date").isNotNull() & F.col("price_lists").isNotNull())
-    by_division = complete.distinct().select(
+    by_division = complete.distinct().withColumn("selection", selection).select(
         request.alias("request"),
         list_ids.alias("list_ids"),
         split_codes("order_types").alias("order_types"),

@@ -59,9 +59,8 @@ def _stage_line_amounts(draft: Draft) -> dict[str, int]:
 
 def _stage_order_totals(draft: Draft) -> dict[str, int]:
     book = draft.book.require(HEADERS, LINES)
-    stored, summed = ([f"{name}_{side}" for side in TAX_SIDES] for name in ("total", "lines"))
-    orders = book[HEADERS].join(order_totals(book[LINES]), ORDER_KEY)
-    off = orders.where(F.array(*stored) != F.array(*summed))
+    agrees = [F.col(f"total_{side}").eqNullSafe(F.col(f"lines_{side}")) for side in TAX_SIDES]
+    off = book[HEADERS].join(order_totals(book[LINES]), ORDER_KEY).where(~F.least(*agrees))
     for side in TAX_SIDES:
         column = f"total_{side}"
         new_total = storable(F.col(f"lines_{side}"), column)
