@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import extend, or_zero, percent_of, storable
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, with_summary
 from pricewright.operators.targets import TARGET_TABLES, find_targets
 from pricewright.params import RepriceParams
 from pricewright.schema import LINE_DISCOUNTS, LINE_KEY, LINES, MONEY, ORDER_KEY, ORDER_TAXES
@@ -21,11 +22,15 @@ TAX_SIDES = ("excl_tax", "incl_tax")
 
 
 class Formula(NamedTuple):
-    """``column`` is ``value`` where the formula ``applies``; elsewhere null, or ``kept`` as it is."""
+    """``column`` is ``value`` where the formula ``applies``; elsewhere null, or ``kept`` as it is.
+
+    ``rate`` names the input, if any, that is not a column of the line itself.
+    """
 
     column: str
     value: Column
     applies: Column
+    rate: str | None = None
     kept: bool = False
 
 
@@ -41,7 +46,7 @@ def line_formulas(with_tax: bool = True) -> list[Formula]:
         taxed = F.col("tax_rate").isNotNull()
         taxed_price = F.round(or_zero(PRICE) + or_zero("unit_tax_amount"), 2)
         formulas += [
-            Formula("unit_tax_amount", percent_of(PRICE, "tax_rate"), taxed, kept=True),
+            Formula("unit_tax_amount", percent_of(PRICE, "tax_rate"), taxed, "tax_rate", kept=True),
             Formula("unit_price_incl_tax", taxed_price, F.lit(True)),
             *_subtotals("incl_tax"),
         ]
@@ -52,37 +57,26 @@ def _subtotals(side: str) -> list[Formula]:
     gross, discount, always = f"gross_subtotal_{side}", f"line_discount_{side}", F.lit(True)
     return [
         Formula(gross, extend(f"unit_price_{side}", "qty_ordered"), always),
-        Formula(discount, percent_of(gross, "line_discount_pct"), always),
+        Formula(discount, percent_of(gross, "line_discount_pct"), always, "line_discount_pct"),
         Formula(f"net_subtotal_{side}", or_zero(gross) - or_zero(discount), always),
     ]
 
 
-def order_tax_rates(order_taxes: DataFrame) -> DataFrame:
-    """The combined ``tax_rate`` of each order that has tax rows. Rates add up."""
-    return order_taxes.groupBy(ORDER_KEY).agg(or_zero(F.sum("tax_rate")).alias("tax_rate"))
-
-
-def line_discount_percents(line_discounts: DataFrame) -> DataFrame:
-    """The combined ``line_discount_pct`` of each line with discount rows, negative ones included."""
-    return line_discounts.groupBy(LINE_KEY).agg(F.sum("discount_pct").alias("line_discount_pct"))
-
-
-def header_discount_percents(header_discounts: DataFrame) -> DataFrame:
-    """The combined ``header_discount_pct`` of each order. Only positive percents count."""
-    granted = header_discounts.where(is_granted())
-    return granted.groupBy(ORDER_KEY).agg(F.sum("discount_pct").alias("header_discount_pct"))
-
-
 def is_granted() -> Column:
     """Whether a header discount row takes part in the order's discount."""
     return F.col("discount_pct") > 0
 
 
-def with_rates(lines: DataFrame, book: Book, with_tax: bool = True) -> DataFrame:
-    """Add each line's ``tax_rate`` and ``line_discount_pct``, null where it has no such rows."""
-    if with_tax:
-        lines = lookup(lines, order_tax_rates(book[ORDER_TAXES]), ORDER_KEY, "left")
-    return lines.join(line_discount_percents(book[LINE_DISCOUNTS]), LINE_KEY, "left")
+def with_tax_rate(lines: DataFrame, book: Book) -> DataFrame:
+    """Add the order's combined ``tax_rate``, null if it has no tax rows. Rates add up."""
+    rates = book[ORDER_TAXES].groupBy(ORDER_KEY).agg(or_zero(F.sum("tax_rate")).alias("tax_rate"))
+    return lookup(lines, rates, ORDER_KEY, "left")
+
+
+def with_discount_pct(lines: DataFrame, book: Book) -> DataFrame:
+    """Add the combined ``line_discount_pct``, null without any. Negative percents count too."""
+    percent = F.sum("discount_pct").alias("line_discount_pct")
+    return with_summary(lines, book[LINE_DISCOUNTS], LINE_KEY, percent)
 
 
 def recalculate(
@@ -93,14 +87,23 @@ def recalculate(
     The ten stored values remain available as ``old_<column>``. Without ``with_tax`` the result has
     only the four new amounts that exclude tax, and the order taxes are not read.
     """
-    stored = {column: f"old_{column}" for column in AMOUNTS}
-    lines = with_rates(lines, book, with_tax).withColumnsRenamed(stored)
-    lines = lines.withColumns({f"old_{PRICE}": F.col(PRICE), PRICE: F.col(price)})
-    for formula in line_formulas(with_tax):
-        value = F.when(formula.applies, storable(formula.value, formula.column))
-        fallback = F.col(stored[formula.column]) if formula.kept else None
-        lines = lines.withColumn(formula.column, value.otherwise(fallback))
-    return lines
+    return (
+        with_discount_pct(with_tax_rate(lines, book) if with_tax else lines, book)
+        .withColumnsRenamed({column: f"old_{column}" for column in AMOUNTS})
+        .withColumns({f"old_{PRICE}": F.col(PRICE), PRICE: F.col(price)})
+        .select("*", *_new_amounts(with_tax))
+    )
+
+
+@cache
+def _new_amounts(with_tax: bool) -> tuple[Column, ...]:
+    """The formulas as one select list, in which each refers to the earlier ones by their alias."""
+    return tuple(
+        F.when(formula.applies, storable(formula.value, formula.column))
+        .otherwise(F.col(f"old_{formula.column}") if formula.kept else None)
+        .alias(formula.column)
+        for formula in line_formulas(with_tax)
+    )
 
 
 def planned_lines(book: Book, params: RepriceParams, with_tax: bool = True) -> DataFrame:

@@ -1,34 +1,27 @@
-"""Carrying recalculated lines into the other five order tables.
+"""Carrying recalculated lines into the six order tables.
 
-Each function returns only the rows of the touched lines or orders, but all rows of those, so the
-result can replace them by key. The order's ``issue_date`` travels along with every row.
+Each ``new_*`` function takes a stored table and returns the rows of the touched lines or orders,
+all rows of those, so the result can replace them by key. With ``whole`` it returns the entire
+table. The order's ``issue_date`` travels along with every touched row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero, percent_of, storable
-from pricewright.operators.amounts import TAX_SIDES, header_discount_percents, is_granted
-from pricewright.operators.joins import lookup
-from pricewright.schema import (
-    HEADER_DISCOUNTS,
-    HEADERS,
-    LINE_DISCOUNTS,
-    LINE_KEY,
-    LINE_TAXES,
-    LINES,
-    ORDER_KEY,
-    ORDER_TAXES,
-)
-from pricewright.sources.book import Book
-
-
-def order_totals(lines: DataFrame) -> DataFrame:
-    """Each order's ``line_count`` and its summed nets, ``lines_excl_tax`` and ``lines_incl_tax``."""
+from pricewright.operators.amounts import AMOUNTS, NET, PRICE, TAX_SIDES, is_granted
+from pricewright.operators.joins import lookup, union_all, update_from, with_summary
+from pricewright.schema import LINE_KEY, ORDER_KEY
+
+
+def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``orders`` that have lines, with ``line_count``, ``lines_excl_tax`` and ``lines_incl_tax``."""
     nets = [F.sum(or_zero(f"net_subtotal_{side}")).alias(f"lines_{side}") for side in TAX_SIDES]
-    return lines.groupBy(ORDER_KEY).agg(F.count("*").alias("line_count"), *nets)
+    return with_summary(orders, lines, ORDER_KEY, F.count("*").alias("line_count"), *nets, how="inner")
 
 
 def net_change(side: str = "excl_tax") -> Column:
@@ -36,71 +29,86 @@ def net_change(side: str = "excl_tax") -> Column:
     return F.col(f"net_subtotal_{side}") - or_zero(f"old_net_subtotal_{side}")
 
 
-def new_headers(book: Book, repriced: DataFrame) -> DataFrame:
-    """The headers of the affected orders, with their number of ``targets`` and ``old_total``.
+def repriced_orders(
+    lines: DataFrame,
+    repriced: DataFrame,
+    header_discounts: DataFrame | None = None,
+    sides: Sequence[str] = TAX_SIDES,
+) -> DataFrame:
+    """One row per order of ``repriced``: its ``targets``, its new totals ``order_excl_tax`` and
+    ``order_incl_tax``, and if their table is given, its combined ``header_discount_pct``.
 
     A new total is the sum of all the order's stored nets plus what its repriced lines moved, so
-    lines are only ever added up, never joined with each other. Header discounts stay out of it.
+    rows are only added up, in one shuffle, and never joined. Header discounts are not subtracted.
     """
-    moves = [F.sum(net_change(side)).alias(f"move_{side}") for side in TAX_SIDES]
-    moved = repriced.groupBy(ORDER_KEY).agg(F.count("*").alias("targets"), *moves)
-    totals = {
-        f"total_{side}": storable(F.col(f"lines_{side}") + F.col(f"move_{side}"), f"total_{side}")
-        for side in TAX_SIDES
-    }
-    # Spark moves this semi join below the aggregation when the affected orders are few.
-    stored = order_totals(book[LINES]).join(moved, ORDER_KEY, "left_semi")
-    return (
-        book[HEADERS]
-        .join(moved, ORDER_KEY)
-        .join(stored, ORDER_KEY)
-        .withColumns({"old_total": F.col("total_excl_tax"), **totals})
-    )
-
-
-def new_line_discounts(book: Book, repriced: DataFrame) -> DataFrame:
-    """The discount rows of repriced lines. Every row carries its line's whole discount."""
+    stored = [F.col(f"net_subtotal_{side}").alias(side) for side in sides]
+    moves = [net_change(side).alias(side) for side in sides]
+    entries = [
+        lines.select(*ORDER_KEY, *stored),
+        repriced.select(*ORDER_KEY, "line_number", "issue_date", *moves),
+    ]
+    figures = [F.count("line_number").alias("targets"), F.max("issue_date").alias("issue_date")]
+    if header_discounts is not None:
+        entries.append(header_discounts.where(is_granted()).select(*ORDER_KEY, "discount_pct"))
+        figures.append(F.sum("discount_pct").alias("header_discount_pct"))
+    sums = [F.sum(side).alias(side) for side in sides]
+    totals = {f"order_{side}": storable(F.col(side), f"total_{side}") for side in sides}
+    orders = union_all(entries).groupBy(ORDER_KEY).agg(*figures, *sums)
+    return orders.where("targets > 0").withColumns(totals).drop(*sides)
+
+
+def new_lines(lines: DataFrame, repriced: DataFrame, whole: bool = False) -> DataFrame:
+    """The order lines with the price and nine amounts of ``repriced``."""
+    values = [PRICE, *AMOUNTS]
+    source = repriced.select(*LINE_KEY, "issue_date", F.struct(*values).alias("new"))
+    return update_from(lines, source, LINE_KEY, {name: F.col(f"new.{name}") for name in values}, whole)
+
+
+def new_headers(headers: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
+    """The headers with the totals of ``repriced_orders``, and the stored one as ``old_total``."""
+    totals = {f"total_{side}": F.col(f"order_{side}") for side in TAX_SIDES}
+    headers = headers.withColumn("old_total", F.col("total_excl_tax"))
+    return update_from(headers, orders.drop("issue_date"), ORDER_KEY, totals, whole)
+
+
+def new_line_discounts(discounts: DataFrame, repriced: DataFrame, whole: bool = False) -> DataFrame:
+    """The line discount rows. Every row of a repriced line carries the line's whole discount."""
     amounts = {f"discount_amount_{side}": F.col(f"line_discount_{side}") for side in TAX_SIDES}
-    lines = repriced.select(*LINE_KEY, "issue_date", *amounts.values())
-    return lookup(book[LINE_DISCOUNTS], lines, LINE_KEY).withColumns(amounts)
+    return update_from(discounts, repriced, LINE_KEY, amounts, whole)
 
 
-def new_line_taxes(book: Book, repriced: DataFrame) -> DataFrame:
-    """The line tax rows of affected orders.
-
-    Only rows of repriced lines get a new base, but the tax is redone on all of them.
+def new_header_discounts(discounts: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
+    """The header discount rows. Every row with a positive percent carries the order's whole
+    discount; the others stay.
     """
-    orders = repriced.select(*ORDER_KEY, "issue_date").distinct()
-    nets = repriced.select(*LINE_KEY, "net_subtotal_excl_tax")
-    rows = lookup(lookup(book[LINE_TAXES], orders, ORDER_KEY), nets, LINE_KEY, "left")
-    return _taxed(rows, F.coalesce("net_subtotal_excl_tax", "taxable_amount"))
-
-
-def new_header_discounts(book: Book, headers: DataFrame) -> DataFrame:
-    """The header discount rows of affected orders.
-
-    Every row with a positive percent carries the order's whole discount; the others stay.
-    """
-    orders = headers.join(header_discount_percents(book[HEADER_DISCOUNTS]), ORDER_KEY, "left")
     amounts = {}
     for side in TAX_SIDES:
         column = f"discount_amount_{side}"
-        whole = storable(percent_of(f"total_{side}", "header_discount_pct"), column)
-        amounts[column] = F.when(is_granted(), whole).otherwise(F.col(column))
-    return lookup(book[HEADER_DISCOUNTS], orders, ORDER_KEY).withColumns(amounts)
+        discount = storable(percent_of(f"order_{side}", "header_discount_pct"), column)
+        amounts[column] = F.when(is_granted(), discount).otherwise(F.col(column))
+    return update_from(discounts, orders, ORDER_KEY, amounts, whole)
+
+
+def new_line_taxes(
+    taxes: DataFrame, repriced: DataFrame, orders: DataFrame, whole: bool = False
+) -> DataFrame:
+    """The line tax rows. Only those of repriced lines get a new base, but the tax is redone on all
+    rows of their ``orders``.
+    """
+    base = F.coalesce(NET, "taxable_amount")
+    marked = orders.select(*ORDER_KEY, "issue_date", F.lit(True).alias("is_affected"))
+    rows = lookup(taxes, marked, ORDER_KEY, "left" if whole else "inner")
+    rows = lookup(rows, repriced.select(*LINE_KEY, NET), LINE_KEY, "left")
+    tax = F.when(F.col("is_affected"), _tax_on(base)).otherwise(F.col("tax_amount"))
+    return rows.withColumns({"taxable_amount": base, "tax_amount": tax})
 
 
-def new_order_taxes(book: Book, headers: DataFrame) -> DataFrame:
-    """The tax rows of affected orders, each based on the order's whole new total."""
-    return _taxed(lookup(book[ORDER_TAXES], headers, ORDER_KEY), F.col("total_excl_tax"))
+def new_order_taxes(taxes: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
+    """The order tax rows, each based on its order's whole new total."""
+    base = F.col("order_excl_tax")
+    amounts = {"taxable_amount": base, "tax_amount": _tax_on(base)}
+    return update_from(taxes, orders, ORDER_KEY, amounts, whole)
 
 
-def _taxed(rows: DataFrame, base: Column) -> DataFrame:
-    return rows.withColumns(
-        {
-            "old_taxable_amount": F.col("taxable_amount"),
-            "old_tax_amount": F.col("tax_amount"),
-            "taxable_amount": base,
-            "tax_amount": storable(percent_of(base, "tax_rate"), "tax_amount"),
-        }
-    )
+def _tax_on(base: Column) -> Column:
+    return storable(percent_of(base, "tax_rate"), "tax_amount")

@@ -1,14 +1,23 @@
-"""Joins that stay balanced when one order, line or product holds a large share of the rows."""
+"""Joins and keyed updates that stay balanced when one key holds a large share of the rows.
+
+All of them join on a hash of the key, the *route*, ahead of the key itself. A sort-merge join
+compares the first column by a fast path, and an order key starts with its division, which tells
+hardly any rows apart.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+"""The most key hashes, of eight bytes each, that ``prefilter`` broadcasts."""
+
 _ROUTE = "_route"
+_MATCHED = "_matched"
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,11 +26,48 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits the hot
     partitions of ``rows`` over many tasks, but only for a join that has its two shuffles to
     itself: not if ``table`` was just grouped by the same key, nor if the next step reuses the
-    join's partitioning. Joining on the key's hash as well gives it shuffles of its own.
+    join's partitioning. The route exists for this join alone, so neither can happen.
     """
-    route = F.hash(*key)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*key, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    return _routed(rows, key).join(_routed(table, key), [_ROUTE, *key], how).drop(_ROUTE)
+
+
+def with_summary(
+    rows: DataFrame, details: DataFrame, key: Sequence[str], *figures: Column, how: str = "left"
+) -> DataFrame:
+    """Add to ``rows``, of which there is one per key, aggregates over the ``details`` of that key.
+
+    The details are added up before their only shuffle, so their keys may be hot.
+    """
+    summary = _routed(details, key).groupBy(_ROUTE, *key).agg(*figures)
+    return _routed(rows, key).join(summary, [_ROUTE, *key], how).drop(_ROUTE)
+
+
+def update_from(
+    rows: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    assignments: Mapping[str, Column],
+    keep_others: bool,
+) -> DataFrame:
+    """The keyed update: apply ``assignments`` to the ``rows`` whose key has its row in ``source``.
+
+    Assignments can use the columns of both sides. The other rows are left out, or with
+    ``keep_others`` passed on as they are.
+    """
+    marked = source.withColumn(_MATCHED, F.lit(True))
+    joined = lookup(rows, marked, key, "left" if keep_others else "inner")
+    matched = F.col(_MATCHED)
+    updates = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in assignments.items()}
+    return joined.withColumns(updates).drop(_MATCHED)
+
+
+def replace_rows(table: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``table`` with ``new_rows`` in place of all its rows that have one of the ``keys``.
+
+    ``keys`` holds just the key columns, and one or few rows per key.
+    """
+    kept = lookup(table, keys, keys.columns, "left_anti")
+    return union_all([kept, new_rows]).selectExpr(table.columns)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,22 +75,23 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
-def excluding(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``others``; keys may be hot on both sides."""
-    return lookup(rows, others.select(*key).distinct(), key, "left_anti")
+def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """Spare later shuffles the ``rows`` whose key is not among the ``count`` rows of ``others``.
 
-
-def replace_rows(
-    table: DataFrame, changed: DataFrame, key: Sequence[str], keys: DataFrame | None = None
-) -> DataFrame:
-    """The keyed update: ``table`` with ``changed`` in place of all its rows that share their key.
-
-    ``keys`` can name the replaced keys separately, and so delete those without a changed row.
+    This only saves work, and an exact join must follow: hashes can collide, and beyond
+    ``MAX_BROADCAST_KEYS`` nothing is broadcast and all rows are passed on.
     """
-    kept = excluding(table, changed if keys is None else keys, key)
-    return kept.select(table.columns).unionByName(changed.select(table.columns))
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    digest = F.xxhash64(*key)
+    wanted = F.broadcast(others.select(digest.alias(_ROUTE)))
+    return rows.join(wanted, digest == F.col(_ROUTE), "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _routed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_ROUTE, F.expr(f"hash({', '.join(key)})"))

@@ -14,19 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import comparable, or_zero, prices_differ
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, union_all
 from pricewright.schema import PRICE_KEY
 
 BY_PRODUCT = ("product_id",)
-COMPETITION = ("differing_rows", "candidates", "candidate_prices")
 
 
 def selected_rows(items: DataFrame, list_ids: Sequence[str]) -> DataFrame:
     """The rows of the named lists, with ``list_rank`` 1 for the first-named list."""
-    ranking = F.lit(list(list_ids)).cast("array<string>")
-    return items.where(F.col("price_list_id").isin(*list_ids)).withColumn(
-        "list_rank", F.array_position(ranking, F.col("price_list_id"))
-    )
+    list_id = F.col("price_list_id")
+    rank = F.array_position(_ranking(list_ids), list_id).cast("int")
+    return items.where(list_id.isin(*list_ids)).withColumn("list_rank", rank)
+
+
+def list_at(rank: Column, list_ids: Sequence[str]) -> Column:
+    """The id of the list to which ``selected_rows`` gives ``rank``."""
+    return F.element_at(_ranking(list_ids), rank)
 
 
 def lowest_prices(items: DataFrame) -> DataFrame:
@@ -36,14 +39,20 @@ def lowest_prices(items: DataFrame) -> DataFrame:
 
 def best_prices(ranked: DataFrame) -> DataFrame:
     """One ``unit_price`` and ``price_list_id`` per product: those of its best ranked row."""
-    best = ranked.groupBy("product_id").agg(F.min(_offer()).alias("best"))
+    preference = F.struct("list_rank", F.isnull("unit_price"), "unit_price", "price_list_id")
+    best = ranked.groupBy("product_id").agg(F.min(preference).alias("best"))
     return best.select("product_id", "best.unit_price", "best.price_list_id")
 
 
 def price_ranges(items: DataFrame, key: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """``low_price`` and ``high_price`` per key, which is enough to tell whether any row differs."""
+    """Per key the number of ``list_rows``, their ``low_price`` and their ``high_price``.
+
+    That is enough to tell whether any row differs from a stored price.
+    """
     price = comparable("unit_price")
-    return items.groupBy(*key).agg(F.min(price).alias("low_price"), F.max(price).alias("high_price"))
+    return items.groupBy(*key).agg(
+        F.count("*").alias("list_rows"), F.min(price).alias("low_price"), F.max(price).alias("high_price")
+    )
 
 
 def drifts(stored: str = "unit_price_excl_tax") -> Column:
@@ -52,37 +61,30 @@ def drifts(stored: str = "unit_price_excl_tax") -> Column:
     return (F.col("low_price") != price) | (F.col("high_price") != price)
 
 
-def price_levels(ranked: DataFrame, key: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """One row per key and distinct price (``level``): its best ``offer`` and its ``level_rows``."""
-    return ranked.groupBy(*key, comparable("unit_price").alias("level")).agg(
-        F.min(_offer()).alias("offer"), F.count("*").alias("level_rows")
-    )
-
-
-def offers(levels: DataFrame, key: Sequence[str] = BY_PRODUCT) -> DataFrame:
-    """One row per key with its two offers, and how many ``list_rows`` and ``levels`` it has.
+def offers(ranked: DataFrame, key: Sequence[str] = BY_PRODUCT) -> DataFrame:
+    """One row per key with its two offers, which are the same if it has only one price.
 
-    The offers are ``best_price`` from ``best_list`` and ``second_price`` from ``second_list``.
-    They are the same if there is only one price.
+    They are ``best_price`` from the list of ``best_rank`` and ``second_price`` from that of
+    ``second_rank``.
     """
+    # A missing price is the same price as -1, and comes after it within a list.
+    is_priced = F.expr("min(list_rank) FILTER (WHERE unit_price IS NOT NULL) = min(list_rank)")
+    preference = Window.partitionBy(*key).orderBy("list_rank", F.asc_nulls_last("unit_price"))
     # Spark applies a limit on row_number before the shuffle too, so a hot key stays small.
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("offer"))
-    best, second = F.min("offer"), F.max("offer")
-    leaders = (
-        levels.withColumn("place", place)
+    return (
+        ranked.groupBy(*key, comparable("unit_price").alias("level"))
+        .agg(F.min("list_rank").alias("list_rank"), is_priced.alias("is_priced"))
+        .withColumn("unit_price", F.expr("if(is_priced, level, NULL)"))
+        .withColumn("place", F.row_number().over(preference))
         .where("place <= 2")
         .groupBy(*key)
         .agg(
-            best["unit_price"].alias("best_price"),
-            best["price_list_id"].alias("best_list"),
-            second["unit_price"].alias("second_price"),
-            second["price_list_id"].alias("second_list"),
+            F.expr("min_by(unit_price, place) AS best_price"),
+            F.expr("min(list_rank) AS best_rank"),
+            F.expr("max_by(unit_price, place) AS second_price"),
+            F.expr("max(list_rank) AS second_rank"),
         )
     )
-    sizes = levels.groupBy(*key).agg(
-        F.sum("level_rows").alias("list_rows"), F.count("*").alias("levels")
-    )
-    return leaders.join(sizes, list(key), "left")
 
 
 class Offers(NamedTuple):
@@ -109,28 +111,54 @@ class Offers(NamedTuple):
         return F.when(self.best_wins(stored), self.best).otherwise(self.second)
 
 
-def with_competition(
-    lines: DataFrame, levels: DataFrame, key: Sequence[str] = BY_PRODUCT
+def with_rows_at_stored_price(
+    lines: DataFrame, items: DataFrame, key: Sequence[str] = BY_PRODUCT
 ) -> DataFrame:
-    """Add to lines that are joined to their offers how many list rows were in play.
+    """Add ``equal_rows``: how many of a line's list rows do not differ from its stored price."""
+    levels = items.groupBy(*key, comparable("unit_price").alias("level")).count()
+    leveled = lines.withColumn("level", comparable("unit_price_excl_tax"))
+    counted = lookup(leveled, levels, [*key, "level"], "left")
+    return counted.withColumn("equal_rows", or_zero("count")).drop("level", "count")
+
+
+def with_competition(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to listed lines the number of list rows that compete for them (``candidates``) and of
+    the distinct prices among those (``candidate_prices``).
 
-    ``differing_rows`` differ from the stored price. ``candidates`` competed for the line, which is
-    all rows if it has no price, and held ``candidate_prices`` distinct prices. All three follow
+    All rows compete for a line without a price, otherwise the differing ones. Both counts follow
     from the product's totals less the rows at the stored price.
     """
-    stored = F.col("unit_price_excl_tax")
-    at_stored = levels.select(*key, "level", "level_rows")
-    lines = lookup(lines.withColumn("level", comparable(stored)), at_stored, [*key, "level"], "left")
-    left_out = or_zero(F.when(stored.isNotNull(), F.col("level_rows")))
+    sizes = items.groupBy("product_id").agg(
+        F.count("*").alias("list_rows"), F.count_distinct(comparable("unit_price")).alias("levels")
+    )
+    left_out = F.when(F.col("unit_price_excl_tax").isNull(), 0).otherwise(F.col("equal_rows"))
     counts = {
-        "differing_rows": F.col("list_rows") - or_zero("level_rows"),
         "candidates": F.col("list_rows") - left_out,
         "candidate_prices": F.col("levels") - F.least(left_out, F.lit(1)),
     }
-    return lines.withColumns(counts).drop("level", "level_rows")
+    return with_rows_at_stored_price(lookup(lines, sizes, BY_PRODUCT), items).withColumns(counts)
+
+
+def count_differing_pairs(lines: DataFrame, stored: str, items: DataFrame) -> int:
+    """The number of pairs of a line and a list row of its product that differ in price.
+
+    No pair is formed: per product it is lines times rows, less those that share a price.
+    """
+    sides = [
+        lines.select("product_id", comparable(stored).alias("level"), F.lit(1).alias("lines")),
+        items.select("product_id", comparable("unit_price").alias("level"), F.lit(1).alias("items")),
+    ]
+    (pairs,) = (
+        union_all(sides)
+        .groupBy("product_id", "level")
+        .agg(F.expr("count(lines) AS lines"), F.expr("count(items) AS items"))
+        .groupBy("product_id")
+        .agg(F.expr("sum(lines) * sum(items) - sum(lines * items) AS pairs"))
+        .agg(F.sum("pairs"))
+        .first()
+    )
+    return pairs or 0
 
 
-def _offer() -> Column:
-    """A list row as a value that sorts the preferred row first."""
-    unpriced = F.col("unit_price").isNull().alias("unpriced")
-    return F.struct("list_rank", unpriced, "unit_price", "price_list_id")
+def _ranking(list_ids: Sequence[str]) -> Column:
+    return F.lit(list(list_ids)).cast("array<string>")

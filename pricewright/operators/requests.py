@@ -21,7 +21,7 @@ from pricewright.sources.book import Book
 from pricewright.sources.scratch import materialize
 
 SCOPE_KEY = ["division_id", "order_type"]
-OFFER_KEY = ["selection", "product_id"]
+OFFER_KEY = ["product_id", "selection"]
 
 # Each optional filter of a request, and the column of a line that it is compared with.
 OPTIONAL_FILTERS = {
@@ -36,13 +36,13 @@ def request_scopes(requests: DataFrame, book: Book) -> DataFrame:
 
     Unknown codes fall away here, so long lists of them do not multiply.
     """
-    list_ids = F.array_distinct(split_codes("price_lists"))
-    selection = F.unhex(F.md5(F.array_join(list_ids, ",")))
+    complete = requests.dropna(subset=["start_date", "price_lists"]).distinct()
+    parsed = complete.withColumn("list_ids", F.array_distinct(split_codes("price_lists")))
+    selections = parsed.groupBy("list_ids").agg(F.min("request_id").alias("selection"))
     request = F.struct("requested_at", "request_id", "selection", "start_date", *OPTIONAL_FILTERS)
-    complete = requests.where(F.col("start_date").isNotNull() & F.col("price_lists").isNotNull())
-    by_division = complete.distinct().withColumn("selection", selection).select(
+    by_division = lookup(parsed, selections, ["list_ids"]).select(
         request.alias("request"),
-        list_ids.alias("list_ids"),
+        "list_ids",
         split_codes("order_types").alias("order_types"),
         F.explode(F.array_distinct(split_codes("divisions"))).alias("division_id"),
     )
@@ -51,33 +51,35 @@ def request_scopes(requests: DataFrame, book: Book) -> DataFrame:
     return materialize(named.drop("order_types"), "request-scopes")
 
 
-def orders_by_request(requests: DataFrame, book: Book) -> DataFrame:
-    """One row per request and order it would touch, with its ``targets`` and ``target_lines``.
+def orders_by_request(requests: DataFrame, book: Book, with_pairs: bool = False) -> DataFrame:
+    """One row per request and order it would touch, with its number of ``targets``.
 
-    Requests do not see each other's effects.
+    Requests do not see each other's effects. ``with_pairs`` adds ``target_lines``, the number of
+    pairs of a target and a differing list row.
     """
     scopes = request_scopes(requests, book)
-    levels = _price_levels(scopes, book)
-    on_offer = prices.offers(levels, OFFER_KEY).join(book[PRODUCTS], "product_id")
-    offered = lookup(_lines_in(scopes, book), on_offer, prices.BY_PRODUCT)
-    mispriced = offered.where(prices.Offers.joined().misprice(F.col(PRICE)))
+    ranked = _selected_rows(scopes, book)
+    ranges = lookup(prices.price_ranges(ranked, OFFER_KEY), book[PRODUCTS], prices.BY_PRODUCT)
+    mispriced = lookup(_lines_in(scopes, book), ranges, prices.BY_PRODUCT).where(prices.drifts())
 
     # A request's narrowest filter is part of the join key, and a line tries all that could fit it.
     # So a line never meets the requests for other single orders or products.
-    request = F.col("request")
+    request, anything = F.col("request"), F.lit("")
+    filters = [request["order_number"], request["product_code"], anything]
     asked = scopes.select(
         *SCOPE_KEY,
         request,
         "request.selection",
-        F.coalesce(*_anchors(request["order_number"], request["product_code"])).alias("anchor"),
-    )
-    anchored = prices.with_competition(mispriced, levels, OFFER_KEY).withColumn(
-        "anchor", F.explode(F.array(*_anchors(F.col("order_number"), F.col("product_id"))))
-    )
-    targets = lookup(anchored, asked, [*SCOPE_KEY, "selection", "anchor"]).where(_covers(request))
-    return targets.groupBy(request["request_id"].alias("request_id"), *ORDER_KEY).agg(
-        F.count("*").alias("targets"), F.sum("differing_rows").alias("target_lines")
+        F.coalesce(*(F.when(code.isNotNull(), kind) for kind, code in enumerate(filters))).alias("kind"),
+        F.coalesce(*filters).alias("code"),
     )
+    tries = F.posexplode(F.array("order_number", "product_id", anything)).alias("kind", "code")
+    met = lookup(mispriced.select("*", tries), asked, [*SCOPE_KEY, "selection", "kind", "code"])
+    targets, counts = met.where(_covers(request)), [F.count("*").alias("targets")]
+    if with_pairs:
+        targets = prices.with_rows_at_stored_price(targets, ranked, OFFER_KEY)
+        counts.append(F.sum(F.col("list_rows") - F.col("equal_rows")).alias("target_lines"))
+    return targets.groupBy(request["request_id"].alias("request_id"), *ORDER_KEY).agg(*counts)
 
 
 def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
@@ -92,12 +94,16 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
     queues = scopes.groupBy(SCOPE_KEY).agg(F.sort_array(F.collect_list("request")).alias("queue"))
     entry = F.struct("selection", F.struct("best_price", "second_price"))
     on_offer = (
-        prices.offers(_price_levels(scopes, book), OFFER_KEY)
+        prices.offers(_selected_rows(scopes, book), OFFER_KEY)
         .groupBy("product_id")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("offers"))
         .join(book[PRODUCTS], "product_id")
     )
 
+    def turn_of(request: Column) -> Column:
+        listed = F.try_element_at("offers", request["selection"])
+        return F.struct(request["request_id"].alias("request_id"), listed.alias("listed"))
+
     def state(price: Column, times: Column, request_id: Column) -> Column:
         return F.struct(
             price.alias("new_price"),
@@ -105,15 +111,15 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
             request_id.cast(ID).alias("last_request_id"),
         )
 
-    def apply(line: Column, request: Column) -> Column:
-        listed, price = F.try_element_at("offers", request["selection"]), line["new_price"]
+    def take_turn(line: Column, turn: Column) -> Column:
+        listed, price = turn["listed"], line["new_price"]
         offers = prices.Offers(listed["best_price"], listed["second_price"])
-        repriced = state(offers.new_price(price), line["times_repriced"] + 1, request["request_id"])
-        is_target = _covers(request) & listed.isNotNull() & offers.misprice(price)
-        return F.when(is_target, repriced).otherwise(line)
+        repriced = state(offers.new_price(price), line["times_repriced"] + 1, turn["request_id"])
+        return F.when(listed.isNotNull() & offers.misprice(price), repriced).otherwise(line)
 
     lines = lookup(_lines_in(scopes, book), on_offer, prices.BY_PRODUCT)
-    outcome = F.aggregate("queue", state(F.col(PRICE), F.lit(0), F.lit(None)), apply)
+    turns = F.transform(F.filter("queue", _covers), turn_of)
+    outcome = F.aggregate(turns, state(F.col(PRICE), F.lit(0), F.lit(None)), take_turn)
     # As a generator the walk runs once per line; a filter on a plain column would repeat it.
     walked = lookup(lines, queues, SCOPE_KEY).select("*", F.inline(F.array(outcome)))
     return walked.where(F.col("times_repriced") > 0).drop("queue", "offers")
@@ -123,10 +129,10 @@ def _lines_in(scopes: DataFrame, book: Book) -> DataFrame:
     return matching(open_lines(book, WHOLE_BOOK), scopes, SCOPE_KEY)
 
 
-def _price_levels(scopes: DataFrame, book: Book) -> DataFrame:
+def _selected_rows(scopes: DataFrame, book: Book) -> DataFrame:
     selections = scopes.select("request.selection", "list_ids").distinct()
     ranks = selections.select("selection", F.posexplode("list_ids").alias("list_rank", "price_list_id"))
-    return prices.price_levels(lookup(book[PRICE_LISTS], ranks, ["price_list_id"]), OFFER_KEY)
+    return lookup(book[PRICE_LISTS], ranks, ["price_list_id"])
 
 
 def _anchors(order_number: Column, product: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from pricewright.functions.money import prices_differ
 from pricewright.operators import prices
 from pricewright.operators.joins import lookup
 from pricewright.params import PriceRule, RepriceParams
-from pricewright.schema import COUNT, HEADERS, LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
+from pricewright.schema import HEADERS, LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
 
 TARGET_TABLES = (LINES, HEADERS, PRODUCTS, PRICE_LISTS)
@@ -48,11 +48,10 @@ def mispriced_lines(book: Book, params: RepriceParams) -> DataFrame:
 
 
 def find_targets(book: Book, params: RepriceParams) -> DataFrame:
-    """One row per target: the stored line, its ``issue_date`` and ``product_type``, the
-    ``new_price`` and its ``price_list_id``, and the counts of ``prices.with_competition``.
+    """One row per target: the stored line, its ``issue_date`` and ``product_type``, and the
+    ``new_price`` with its ``price_list_id``.
 
-    Spark leaves out the joins behind counts that are not selected. Under
-    ``PriceRule.ANY_DIFFERING`` the rows also carry their product's offers.
+    Under ``PriceRule.ANY_DIFFERING`` the rows also carry their product's offers.
     """
     book.require(*TARGET_TABLES)
     if params.rule is PriceRule.FIRST_LIST:
@@ -60,16 +59,12 @@ def find_targets(book: Book, params: RepriceParams) -> DataFrame:
     if params.rule is PriceRule.ASSIGNED_LIST:
         return targets_at_prices(book, params, prices.lowest_prices(book[PRICE_LISTS]), PRICE_KEY)
 
-    levels = prices.price_levels(list_rows(book, params))
-    on_offer = prices.offers(levels).join(catalogue(book, params), "product_id")
+    on_offer = prices.offers(list_rows(book, params)).join(catalogue(book, params), "product_id")
     stored, offers = F.col("unit_price_excl_tax"), prices.Offers.joined()
-    winning_list = F.when(offers.best_wins(stored), F.col("best_list")).otherwise(F.col("second_list"))
-    targets = (
-        lookup(open_lines(book, params), on_offer, prices.BY_PRODUCT)
-        .where(offers.misprice(stored))
-        .withColumns({"new_price": offers.new_price(stored), "price_list_id": winning_list})
-    )
-    return prices.with_competition(targets, levels)
+    rank = F.when(offers.best_wins(stored), F.col("best_rank")).otherwise(F.col("second_rank"))
+    winner = {"new_price": offers.new_price(stored), "price_list_id": prices.list_at(rank, params.list_ids)}
+    lines = lookup(open_lines(book, params), on_offer, prices.BY_PRODUCT)
+    return lines.where(offers.misprice(stored)).withColumns(winner)
 
 
 def targets_at_prices(
@@ -83,8 +78,5 @@ def targets_at_prices(
     from_header = [column for column in key if column != "product_id"]
     lines = open_lines(book, params, ["issue_date", *from_header])
     known = lookup(governing, catalogue(book, params), prices.BY_PRODUCT)
-    return (
-        lookup(lines, known.withColumnRenamed("unit_price", "new_price"), key)
-        .where(prices_differ("unit_price_excl_tax", "new_price"))
-        .withColumns(dict.fromkeys(prices.COMPETITION, F.lit(1).cast(COUNT)))
-    )
+    priced = lookup(lines, known.withColumnRenamed("unit_price", "new_price"), key)
+    return priced.where(prices_differ("unit_price_excl_tax", "new_price"))

@@ -13,7 +13,7 @@ from pricewright.functions.money import total
 from pricewright.functions.times import month_label
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
-from pricewright.plans.reprice import REPRICED_HEADERS, stage_run
+from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, stage_run
 from pricewright.schema import BOOK_TABLES, HEADERS
 from pricewright.sources.store import Commit, Draft, TableStore, open_store
 
@@ -84,7 +84,7 @@ def _run_pass(
     with Draft(store, head, split_by={"issue_month": issue_month}) as draft:
         book = draft.book.require(*BOOK_TABLES).where(params.order_filter())
         book = book.where(issue_month.isin(months), [HEADERS])
-        stage_run(draft, book, find_targets(book, params))
+        stage_run(draft, book, find_targets(book, params), REPRICED_LINES)
 
     for month in months:
         parts = {name: f"{folder}/issue_month={month}" for name, folder in draft.written.items()}

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero, total
-from pricewright.operators.cascade import order_totals
-from pricewright.operators.joins import union_all
+from pricewright.operators.cascade import with_line_totals
+from pricewright.operators.joins import lookup, union_all
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import REPRICED_HEADERS, reprice
 from pricewright.schema import (
@@ -119,8 +119,8 @@ def reprice_restart_after_stop(
     if store.latest().version != finished.version:
         raise DrillFailed("a finished run was applied again")
 
-    totals = store.book()[HEADERS].select(*ORDER_KEY, "total_excl_tax")
-    return _targets_by_order(store, finished, "targets").join(totals, ORDER_KEY)
+    totals = store.book()[HEADERS].where(params.order_filter()).select(*ORDER_KEY, "total_excl_tax")
+    return lookup(_targets_by_order(store, finished, "targets"), totals, ORDER_KEY)
 
 
 def reprice_overlapping_runs(
@@ -143,8 +143,7 @@ def reprice_overlapping_runs(
         _targets_by_order(store, scheduled, "scheduled_targets"), ORDER_KEY, "full"
     )
     book = store.book().where(params.order_filter() | on_demand.order_filter())
-    published = book[HEADERS].join(order_totals(book[LINES]), ORDER_KEY)
-    return touched.join(published, ORDER_KEY).select(
+    return with_line_totals(lookup(book[HEADERS], touched, ORDER_KEY), book[LINES]).select(
         *ORDER_KEY,
         or_zero("on_demand_targets").alias("on_demand_targets"),
         or_zero("scheduled_targets").alias("scheduled_targets"),

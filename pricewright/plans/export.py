@@ -46,7 +46,7 @@ def order_documents(lines: DataFrame, repriced: DataFrame) -> DataFrame:
     """
     orders = repriced.select(*ORDER_KEY, "issue_date").distinct()
     new = repriced.select(*LINE_KEY, F.struct(PRICE, NET).alias("new"))
-    items = lookup(lines.select(*LINE_KEY, PRICE, NET), orders, ORDER_KEY).join(new, LINE_KEY, "left")
+    items = lookup(lookup(lines, orders, ORDER_KEY), new, LINE_KEY, "left")
     current = F.coalesce("new", F.struct(PRICE, NET))
     item = F.struct(
         "line_number",

@@ -7,12 +7,11 @@ below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pricewright.functions.conditions import holds
+from pricewright.functions.conditions import holds, is_pending
 from pricewright.operators import cascade
-from pricewright.operators.amounts import NET, TAX_SIDES, planned_lines
-from pricewright.operators.joins import replace_rows
+from pricewright.operators.amounts import NET, planned_lines
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.schema import (
     HEADER_DISCOUNTS,
@@ -28,40 +27,33 @@ from pricewright.schema import (
 from pricewright.sources.book import Source, open_book
 from pricewright.sources.scratch import materialize, scratch_folder
 
-_NETS = [f"{age}net_subtotal_{side}" for age in ("old_", "") for side in TAX_SIDES]
-_DISCOUNTS = [f"line_discount_{side}" for side in TAX_SIDES]
-
 
 class _Extract:
-    """A run's repriced lines, fixed with just the ``columns`` that one table needs."""
+    """A table split into the ``rows`` that a run can reach and the rest.
+
+    The rest goes straight from the scan to the new files, past every join and shuffle.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         source: Source,
         params: RepriceParams,
-        columns: list[str],
-        with_tax: bool = True,
+        table: Table,
+        reach: Column | None = None,
     ):
-        self._whole = open_book(spark, source)
-        self._scope = params.order_filter()
-        self.book = self._whole.where(self._scope)
-        lines = planned_lines(self.book, params, with_tax)
-        self.lines = materialize(lines.select(*LINE_KEY, "issue_date", *columns), "repriced-lines")
-
-    def headers(self) -> DataFrame:
-        return cascade.new_headers(self.book, self.lines)
-
-    def write(
-        self, table: Table, changed: DataFrame, key: list[str], output: str | None
-    ) -> DataFrame:
-        """Write ``table`` with ``changed`` in place of the repriced lines' or orders' rows."""
-        spark = self.book.spark
+        whole, scope = open_book(spark, source), params.order_filter()
+        reach = scope if reach is None else scope & reach
+        self.book = whole.where(scope)
+        self.rows = whole[table].where(reach)
+        self._rest = whole[table].where(~holds(reach))
+        self._table = table
+
+    def write(self, updated: DataFrame, output: str | None) -> DataFrame:
+        """Write the table with ``updated`` in place of ``rows``, and read it back."""
+        spark, table = self.book.spark, self._table
         output = output or scratch_folder(spark, table.name)
-        # Orders outside the run go straight from the scan to the new files, past every join.
-        outside = self._whole[table].where(~holds(self._scope))
-        inside = replace_rows(self.book[table], changed, key, self.lines)
-        inside.unionByName(outside).write.parquet(output)
+        self._rest.union(updated.selectExpr(table.columns)).write.parquet(output)
         return spark.read.schema(table.schema).parquet(output)
 
 
@@ -72,8 +64,8 @@ def reprice_order_lines(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All order lines, the targets with their new price and nine recalculated amounts."""
-    run = _Extract(spark, source, params, [c for c in LINES.columns if c not in LINE_KEY])
-    return run.write(LINES, run.lines, LINE_KEY, output)
+    run = _Extract(spark, source, params, LINES, reach=is_pending())
+    return run.write(cascade.new_lines(run.rows, planned_lines(run.book, params), whole=True), output)
 
 
 def reprice_order_headers(
@@ -83,8 +75,10 @@ def reprice_order_headers(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All headers, those of affected orders with totals rolled up from all their lines."""
-    run = _Extract(spark, source, params, _NETS)
-    return run.write(HEADERS, run.headers(), ORDER_KEY, output)
+    run = _Extract(spark, source, params, HEADERS)
+    repriced = planned_lines(run.book, params)
+    orders = cascade.repriced_orders(run.book[LINES], repriced)
+    return run.write(cascade.new_headers(run.rows, orders, whole=True), output)
 
 
 def reprice_line_discounts(
@@ -94,9 +88,9 @@ def reprice_line_discounts(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All line discount rows, those of targets with their line's whole new discount."""
-    run = _Extract(spark, source, params, _DISCOUNTS)
-    changed = cascade.new_line_discounts(run.book, run.lines)
-    return run.write(LINE_DISCOUNTS, changed, LINE_KEY, output)
+    run = _Extract(spark, source, params, LINE_DISCOUNTS)
+    repriced = planned_lines(run.book, params)
+    return run.write(cascade.new_line_discounts(run.rows, repriced, whole=True), output)
 
 
 def reprice_header_discounts(
@@ -106,9 +100,10 @@ def reprice_header_discounts(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All header discount rows, the positive ones of affected orders redone on the new totals."""
-    run = _Extract(spark, source, params, _NETS)
-    changed = cascade.new_header_discounts(run.book, run.headers())
-    return run.write(HEADER_DISCOUNTS, changed, ORDER_KEY, output)
+    run = _Extract(spark, source, params, HEADER_DISCOUNTS)
+    repriced = planned_lines(run.book, params)
+    orders = cascade.repriced_orders(run.book[LINES], repriced, run.rows)
+    return run.write(cascade.new_header_discounts(run.rows, orders, whole=True), output)
 
 
 def reprice_line_taxes(
@@ -118,8 +113,11 @@ def reprice_line_taxes(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All line tax rows, with new bases on targets and the tax redone across affected orders."""
-    run = _Extract(spark, source, params, [NET], with_tax=False)
-    return run.write(LINE_TAXES, cascade.new_line_taxes(run.book, run.lines), ORDER_KEY, output)
+    run = _Extract(spark, source, params, LINE_TAXES)
+    planned = planned_lines(run.book, params, with_tax=False).select(*LINE_KEY, "issue_date", NET)
+    repriced = materialize(planned, "repriced-lines")
+    orders = repriced.select(*ORDER_KEY, "issue_date").distinct()
+    return run.write(cascade.new_line_taxes(run.rows, repriced, orders, whole=True), output)
 
 
 def reprice_order_taxes(
@@ -129,6 +127,7 @@ def reprice_order_taxes(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All order tax rows, those of affected orders based on the new header total."""
-    run = _Extract(spark, source, params, _NETS)
-    changed = cascade.new_order_taxes(run.book, run.headers())
-    return run.write(ORDER_TAXES, changed, ORDER_KEY, output)
+    run = _Extract(spark, source, params, ORDER_TAXES)
+    repriced = planned_lines(run.book, params, with_tax=False)
+    orders = cascade.repriced_orders(run.book[LINES], repriced, sides=["excl_tax"])
+    return run.write(cascade.new_order_taxes(run.rows, orders, whole=True), output)

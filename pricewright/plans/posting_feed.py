@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.money import storable
 from pricewright.operators.changes import VALID
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, prefilter, with_summary
 from pricewright.operators.postings import QUANTITY_OF, posted_quantity, posting_status
 from pricewright.schema import COUNT, ID, LINE_KEY, LINES, MEASURE, POSTINGS, TEXT, Table, struct
 from pricewright.session import side_by_side
@@ -36,7 +36,8 @@ def stage_postings(draft: Draft, feed: DataFrame) -> dict[str, int]:
     waiting = materialize(waiting.withColumn("status", posting_status()), "postings")
     is_valid = F.col("status") == VALID
 
-    lines = draft.patch(POSTED_LINES, _posted_lines(book[LINES], waiting.where(is_valid)))
+    near = prefilter(book[LINES], waiting, waiting.count(), LINE_KEY)
+    lines = draft.patch(POSTED_LINES, _posted_lines(near, waiting.where(is_valid)))
     judged = lookup(waiting, lines.rows.select(*LINE_KEY, "postings"), LINE_KEY, "left")
     is_applied = is_valid & F.col("postings").isNotNull()
     reason = F.when(is_valid, NO_LINE).otherwise(F.col("status"))
@@ -65,9 +66,9 @@ def postings_merge(spark: SparkSession, source: str, root: str | None = None) ->
 def _posted_lines(lines: DataFrame, postings: DataFrame) -> DataFrame:
     """The lines that have postings, with these added. An unknown quantity stays unknown."""
     sums = [F.sum(posted_quantity(kind)).alias(kind) for kind in QUANTITY_OF]
-    increments = postings.groupBy(LINE_KEY).agg(F.count("*").alias("postings"), *sums)
+    posted = with_summary(lines, postings, LINE_KEY, F.count("*").alias("postings"), *sums, how="inner")
     quantities = {
         name: F.when(F.col(name).isNotNull(), storable(F.col(name) + F.col(kind), name, MEASURE))
         for kind, name in QUANTITY_OF.items()
     }
-    return lines.join(increments, LINE_KEY).withColumns(quantities)
+    return posted.withColumns(quantities)

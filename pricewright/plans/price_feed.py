@@ -101,7 +101,7 @@ def stage_price_merge(draft: Draft, feed: DataFrame) -> dict[str, int]:
         merged = draft.patch(MERGED_CHANGES, unseen, deleted_prices=F.count_if("is_deleted"))
         if merged.count:
             listed = merged.rows.where(~F.col("is_deleted"))
-            items = replace_rows(draft.book[PRICE_LISTS], listed, PRICE_KEY, keys=merged.rows)
+            items = replace_rows(draft.book[PRICE_LISTS], merged.rows.select(PRICE_KEY), listed)
             draft.replace(PRICE_LISTS, items)
         return {"merged_changes": merged.count, **merged.measures}
 

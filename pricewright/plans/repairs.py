@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import is_pending
 from pricewright.functions.money import storable
 from pricewright.operators.amounts import AMOUNTS, PRICE, TAX_SIDES, recalculate
-from pricewright.operators.cascade import order_totals
+from pricewright.operators.cascade import with_line_totals
 from pricewright.schema import (
     COUNT,
     HEADERS,
@@ -60,7 +60,7 @@ def _stage_line_amounts(draft: Draft) -> dict[str, int]:
 def _stage_order_totals(draft: Draft) -> dict[str, int]:
     book = draft.book.require(HEADERS, LINES)
     agrees = [F.col(f"total_{side}").eqNullSafe(F.col(f"lines_{side}")) for side in TAX_SIDES]
-    off = book[HEADERS].join(order_totals(book[LINES]), ORDER_KEY).where(~F.least(*agrees))
+    off = with_line_totals(book[HEADERS], book[LINES]).where(~F.least(*agrees))
     for side in TAX_SIDES:
         column = f"total_{side}"
         new_total = storable(F.col(f"lines_{side}"), column)

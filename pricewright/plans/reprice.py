@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import cascade
-from pricewright.operators.amounts import is_granted, recalculate
-from pricewright.operators.targets import find_targets
-from pricewright.params import RepriceParams
+from pricewright.operators.amounts import NET, PRICE, is_granted, recalculate
+from pricewright.operators.joins import prefilter
+from pricewright.operators.prices import count_differing_pairs
+from pricewright.operators.targets import find_targets, list_rows
+from pricewright.params import PriceRule, RepriceParams
 from pricewright.schema import (
     BOOK_TABLES,
     CODE,
@@ -23,14 +25,16 @@ from pricewright.schema import (
     LINES,
     MEASURE,
     MONEY,
+    ORDER_KEY,
     ORDER_TABLES,
     ORDER_TAXES,
+    PERCENT_SUM,
     TEXT,
     Table,
 )
 from pricewright.session import side_by_side
 from pricewright.sources.book import Book
-from pricewright.sources.store import Commit, Draft, TableStore
+from pricewright.sources.store import Commit, Draft, Staged, TableStore
 
 NOTHING_PENDING = "No pending lines to recalculate."
 
@@ -45,7 +49,13 @@ RECALCULATED_LINES = LINES.extended(
 REPRICED_LINES = RECALCULATED_LINES.extended(price_list_id=CODE)
 """The lines that a run priced from the lists; read them with ``store.written``."""
 
-REPRICED_HEADERS = HEADERS.extended(targets=COUNT, old_total=MONEY)
+REPRICED_HEADERS = HEADERS.extended(
+    targets=COUNT,
+    old_total=MONEY,
+    order_excl_tax=MONEY,
+    order_incl_tax=MONEY,
+    header_discount_pct=PERCENT_SUM,
+)
 """The headers that a run rewrote; read them with ``store.written``."""
 
 
@@ -106,7 +116,8 @@ def reprice(store: TableStore, params: RepriceParams, run_id: str | None = None)
 
     def work(draft: Draft) -> dict:
         book = draft.book.require(*BOOK_TABLES).where(params.order_filter())
-        return stage_run(draft, book, find_targets(book, params))
+        compared = list_rows(book, params) if params.rule is PriceRule.ANY_DIFFERING else None
+        return stage_run(draft, book, find_targets(book, params), REPRICED_LINES, compared)
 
     return store.publish(work, run_id)
 
@@ -117,54 +128,72 @@ def summary_of(commit: Commit) -> RunSummary:
 
 
 def stage_run(
-    draft: Draft, book: Book, targets: DataFrame, lines_table: Table = REPRICED_LINES
+    draft: Draft,
+    book: Book,
+    targets: DataFrame,
+    lines_table: Table,
+    compared: DataFrame | None = None,
 ) -> dict:
     """Write all that follows from giving ``targets`` their ``new_price``; return the run's facts.
 
-    ``book`` must hold the targets' orders whole, and is best narrowed to little more. The lines
-    are written first, which fixes the targets: the other five tables are derived from that file
-    and the untouched snapshot. Counts are taken while writing, at no further pass.
+    ``book`` must hold the targets' orders whole, and is best narrowed to little more. ``compared``
+    are the list rows that the lines were compared with, unless each was compared with one price.
+
+    The lines are written first, which fixes the targets: the other five tables are derived from
+    that file and the untouched snapshot. Rows are counted while they are written.
     """
     book.require(*ORDER_TABLES)
-    lines = draft.patch(
-        lines_table,
-        recalculate(targets, book),
-        differing_pairs=F.sum("differing_rows"),
-        taxed_lines=F.count("tax_rate"),
-    )
-    counts = {"lines": lines.count, **lines.measures}
-    if lines.count:
-        stages = side_by_side(
-            book.spark,
-            lambda: _stage_orders(draft, book, lines.rows),
-            lambda: _stage_line_discounts(draft, book, lines.rows),
-            lambda: _stage_line_taxes(draft, book, lines.rows),
-        )
-        for stage in stages:
-            counts.update(stage)
-    return {"summary": asdict(RunSummary(**counts))}
+    lines = draft.patch(lines_table, recalculate(targets, book), taxed=F.count("tax_rate"))
+    if not lines.count:
+        return {"summary": asdict(RunSummary())}
 
+    def count_pairs() -> int:
+        if compared is None:
+            return lines.count
+        return count_differing_pairs(lines.rows, f"old_{PRICE}", compared)
 
-def _stage_line_discounts(draft: Draft, book: Book, repriced: DataFrame) -> dict[str, int]:
-    staged = draft.patch(LINE_DISCOUNTS, cascade.new_line_discounts(book, repriced))
-    return {"line_discounts": staged.count}
+    by_order, discounts, pairs = side_by_side(
+        book.spark,
+        lambda: _stage_orders(draft, book, lines),
+        lambda: draft.patch(LINE_DISCOUNTS, cascade.new_line_discounts(book[LINE_DISCOUNTS], lines.rows)),
+        count_pairs,
+    )
+    summary = RunSummary(
+        differing_pairs=pairs,
+        lines=lines.count,
+        taxed_lines=lines.measures["taxed"],
+        line_discounts=discounts.count,
+        **by_order,
+    )
+    return {"summary": asdict(summary)}
 
 
-def _stage_line_taxes(draft: Draft, book: Book, repriced: DataFrame) -> dict[str, int]:
-    rows = cascade.new_line_taxes(book, repriced)
-    staged = draft.patch(LINE_TAXES, rows, line_tax_bases=F.count("net_subtotal_excl_tax"))
-    return {"line_taxes": staged.count, **staged.measures}
+def _stage_orders(draft: Draft, book: Book, lines: Staged) -> dict[str, int]:
+    """Write the affected orders' headers, and from that file the three tables that follow them."""
 
+    def near(table: Table) -> DataFrame:
+        return prefilter(book[table], lines.rows, lines.count, ORDER_KEY)
 
-def _stage_orders(draft: Draft, book: Book, repriced: DataFrame) -> dict[str, int]:
-    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(book, repriced))
-    discounts, taxes = side_by_side(
+    totals = cascade.repriced_orders(near(LINES), lines.rows, near(HEADER_DISCOUNTS))
+    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(near(HEADERS), totals))
+    line_taxes, discounts, taxes = side_by_side(
         book.spark,
+        lambda: draft.patch(
+            LINE_TAXES,
+            cascade.new_line_taxes(book[LINE_TAXES], lines.rows, headers.rows),
+            rebased=F.count(NET),
+        ),
         lambda: draft.patch(
             HEADER_DISCOUNTS,
-            cascade.new_header_discounts(book, headers.rows),
-            header_discounts=F.count_if(is_granted()),
+            cascade.new_header_discounts(book[HEADER_DISCOUNTS], headers.rows),
+            granted=F.count_if(is_granted()),
         ),
-        lambda: draft.patch(ORDER_TAXES, cascade.new_order_taxes(book, headers.rows)),
+        lambda: draft.patch(ORDER_TAXES, cascade.new_order_taxes(book[ORDER_TAXES], headers.rows)),
     )
-    return {"orders": headers.count, "order_taxes": taxes.count, **discounts.measures}
+    return {
+        "orders": headers.count,
+        "header_discounts": discounts.measures["granted"],
+        "line_tax_bases": line_taxes.measures["rebased"],
+        "line_taxes": line_taxes.count,
+        "order_taxes": taxes.count,
+    }

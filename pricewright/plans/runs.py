@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.amounts import NET, PRICE, old_and_new_price
+from pricewright.operators.joins import lookup
 from pricewright.params import STANDARD_RUN, WHOLE_BOOK, PriceRule, RepriceParams
 from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, reprice, summary_of
 from pricewright.schema import DATE, HEADERS, LINE_KEY, ORDER_KEY, Table
@@ -104,7 +105,7 @@ def reprice_second_run(
     first = store.written(REPRICED_LINES, reprice(store, params))
     second = store.written(REPRICED_LINES, reprice(store, params))
     originals = first.select(*LINE_KEY, F.col(f"old_{PRICE}").alias("old_price"))
-    return second.join(originals, LINE_KEY).select(
+    return lookup(second, originals, LINE_KEY).select(
         *LINE_KEY,
         "old_price",
         F.col(f"old_{PRICE}").alias("first_price"),

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.conditions import first_label
 from pricewright.functions.money import CENT, or_zero, percent_of, total
-from pricewright.operators.amounts import NET, is_granted, line_formulas, with_rates
-from pricewright.operators.cascade import order_totals
-from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.amounts import (
+    NET,
+    Formula,
+    is_granted,
+    line_formulas,
+    with_discount_pct,
+    with_tax_rate,
+)
+from pricewright.operators.cascade import with_line_totals
+from pricewright.operators.joins import lookup, union_all, with_summary
 from pricewright.schema import (
     BOOK_TABLES,
     HEADER_DISCOUNTS,
@@ -52,24 +59,26 @@ def line_amount_audit(spark: SparkSession, source: Source) -> DataFrame:
     So one wrong amount is named once, and not again in everything derived from it.
     """
     book = open_book(spark, source).require(LINES, ORDER_TAXES, LINE_DISCOUNTS)
-    checks = []
-    for formula in line_formulas():
-        expected = F.when(formula.applies, formula.value.cast(TOTAL))
-        checks += [F.lit(formula.column), F.col(formula.column), expected]
-    unpivoted = F.stack(F.lit(len(checks) // 3), *checks)
-    return (
-        with_rates(book[LINES], book)
-        .select(*LINE_KEY, unpivoted.alias("column_name", "stored_value", "expected_value"))
-        .where(or_zero("stored_value") != F.col("expected_value"))
+    lines = book[LINES]
+    # Most amounts follow from the line alone. The others take only their own inputs to a join.
+    lines_with = {
+        None: lines,
+        "tax_rate": with_tax_rate(lines, book),
+        "line_discount_pct": with_discount_pct(lines, book),
+    }
+    formulas = line_formulas()
+    return union_all(
+        _wrong_amounts(rated, [formula for formula in formulas if formula.rate == rate])
+        for rate, rated in lines_with.items()
     )
 
 
 def line_discount_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose discount rows do not add up to the line's discount, and the likely cause."""
     book = open_book(spark, source).require(LINES, LINE_DISCOUNTS)
-    rows = book[LINE_DISCOUNTS].groupBy(LINE_KEY).agg(*_discount_figures())
     lines = book[LINES].select(*LINE_KEY, or_zero("line_discount_excl_tax").alias("expected"))
-    return _discount_findings(lines.join(rows, LINE_KEY), LINE_KEY)
+    summed = with_summary(lines, book[LINE_DISCOUNTS], LINE_KEY, *_discount_figures(), how="inner")
+    return _discount_findings(summed, LINE_KEY)
 
 
 def header_discount_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,9 +86,9 @@ def header_discount_audit(spark: SparkSession, source: Source) -> DataFrame:
     book = open_book(spark, source).require(LINES, HEADER_DISCOUNTS)
     granted = book[HEADER_DISCOUNTS].where(is_granted())
     rows = granted.groupBy(ORDER_KEY).agg(F.sum("discount_pct").alias("pct"), *_discount_figures())
-    orders = order_totals(book[LINES]).join(rows, ORDER_KEY)
     expected = percent_of("lines_excl_tax", "pct").cast(TOTAL)
-    return _discount_findings(orders.withColumn("expected", expected), ORDER_KEY)
+    orders = with_line_totals(rows, book[LINES]).withColumn("expected", expected)
+    return _discount_findings(orders, ORDER_KEY)
 
 
 def line_tax_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,13 +119,19 @@ def order_tax_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     The three are rounded at different points, so gaps of a few cents are normal.
     """
     book = open_book(spark, source).require(HEADERS, ORDER_TAXES, LINE_TAXES)
-    header_tax = (F.col("total_incl_tax") - F.col("total_excl_tax")).cast(TOTAL)
-    orders = book[HEADERS].select(*ORDER_KEY, header_tax.alias("header_tax"))
-    for name, table in (("order_tax", ORDER_TAXES), ("line_tax", LINE_TAXES)):
-        sums = book[table].groupBy(ORDER_KEY).agg(F.sum("tax_amount").cast(TOTAL).alias(name))
-        orders = orders.join(sums, ORDER_KEY, "left")
-    figures = ["header_tax", "order_tax", "line_tax"]
-    return orders.withColumn("gap", F.greatest(*figures) - F.least(*figures)).where("gap > 0")
+    taxes = {
+        "header_tax": (HEADERS, F.col("total_incl_tax") - F.col("total_excl_tax")),
+        "order_tax": (ORDER_TAXES, F.col("tax_amount")),
+        "line_tax": (LINE_TAXES, F.col("tax_amount")),
+    }
+    entries = union_all(
+        book[table].select(*ORDER_KEY, tax.alias(name), F.lit(table is HEADERS).alias("has_header"))
+        for name, (table, tax) in taxes.items()
+    )
+    sums = [F.sum(name).cast(TOTAL).alias(name) for name in taxes]
+    orders = entries.groupBy(ORDER_KEY).agg(*sums, F.bool_or("has_header").alias("has_header"))
+    orders = orders.where("has_header").drop("has_header")
+    return orders.withColumn("gap", F.greatest(*taxes) - F.least(*taxes)).where("gap > 0")
 
 
 def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,16 +139,16 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     book = open_book(spark, source).require(*BOOK_TABLES)
     missing = []
     for parent, children in CHILD_TABLES.items():
-        key = list(parent.key)
-        pointers = union_all(
-            book[child].select(F.lit(child.name).alias("child_table"), *key) for child in children
+        tables = (parent, *children)
+        keys = union_all(
+            book[table].select(*parent.key, F.lit(number).alias("origin"))
+            for number, table in enumerate(tables)
         )
-        counted = pointers.dropna().groupBy(pointers.columns).agg(F.count("*").alias("child_rows"))
-        orphans = counted.join(book[parent], key, "left_anti")
-        missing.append(orphans.withColumn("parent_table", F.lit(parent.name)))
-    return union_all(missing).select(
-        "child_table", "parent_table", *LINE_KEY, "product_id", "child_rows"
-    )
+        counts = [F.count_if(F.col("origin") == n).alias(table.name) for n, table in enumerate(tables)]
+        absent = keys.dropna().groupBy(*parent.key).agg(*counts).where(F.col(parent.name) == 0)
+        pointers = absent.unpivot(parent.key, [child.name for child in children], "child_table", "child_rows")
+        missing.append(pointers.where("child_rows > 0").withColumn("parent_table", F.lit(parent.name)))
+    return union_all(missing).select("child_table", "parent_table", *LINE_KEY, "product_id", "child_rows")
 
 
 def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,6 +173,19 @@ def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _wrong_amounts(lines: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
+    findings = []
+    for formula in formulas:
+        finding = F.struct(
+            F.lit(formula.column).alias("column_name"),
+            F.col(formula.column).alias("stored_value"),
+            formula.value.cast(TOTAL).alias("expected_value"),
+        )
+        findings.append(F.when(formula.applies & (or_zero(formula.column) != formula.value), finding))
+    off = lines.where(F.coalesce(*findings).isNotNull())
+    return off.select(*LINE_KEY, F.inline(F.array(*findings))).dropna(subset="column_name")
+
+
 def _discount_figures() -> list[Column]:
     amount = or_zero("discount_amount_excl_tax")
     return [

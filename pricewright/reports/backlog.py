@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.codes import parse_codes
 from pricewright.functions.conditions import first_label, is_pending
 from pricewright.functions.money import or_zero, total
-from pricewright.operators import amounts
-from pricewright.operators.amounts import NET, PRICE
-from pricewright.operators.joins import lookup
+from pricewright.operators.amounts import NET, PRICE, is_granted, with_discount_pct
+from pricewright.operators.joins import lookup, union_all
 from pricewright.operators.prices import BY_PRODUCT, drifts, price_ranges, selected_rows
 from pricewright.params import STANDARD_RUN
 from pricewright.schema import (
@@ -23,6 +22,7 @@ from pricewright.schema import (
     LINES,
     ORDER_KEY,
     ORDER_TAXES,
+    PERCENT,
     PRICE_LISTS,
     TOTAL,
 )
@@ -52,12 +52,15 @@ def pending_line_rates(spark: SparkSession, source: Source) -> DataFrame:
     The tax rate is null if the order has no tax rows; a run would then keep the stored unit tax.
     """
     book = open_book(spark, source).require(LINES, ORDER_TAXES, LINE_DISCOUNTS, HEADER_DISCOUNTS)
-    by_order = amounts.order_tax_rates(book[ORDER_TAXES]).join(
-        amounts.header_discount_percents(book[HEADER_DISCOUNTS]), ORDER_KEY, "full"
-    )
+    entries = [
+        book[ORDER_TAXES].select(*ORDER_KEY, or_zero("tax_rate").cast(PERCENT).alias("tax_rate")),
+        book[HEADER_DISCOUNTS].where(is_granted()).select(*ORDER_KEY, "discount_pct"),
+    ]
+    sums = [F.sum("tax_rate").alias("tax_rate"), F.sum("discount_pct").alias("header_discount_pct")]
+    by_order = union_all(entries).groupBy(ORDER_KEY).agg(*sums)
     lines = lookup(book[LINES].where(is_pending()), by_order, ORDER_KEY, "left")
     percents = [or_zero(name).alias(name) for name in ("line_discount_pct", "header_discount_pct")]
-    return amounts.with_rates(lines, book, with_tax=False).select(*LINE_KEY, "tax_rate", *percents)
+    return with_discount_pct(lines, book).select(*LINE_KEY, "tax_rate", *percents)
 
 
 def open_order_aging(
@@ -77,7 +80,7 @@ def open_order_aging(
     age = F.datediff(F.lit(as_of), "issue_date")
     bands = {"unknown": age.isNull(), **{band: age <= days for band, days in AGE_BANDS.items()}}
     return (
-        orders.join(book[HEADERS], ORDER_KEY, "left")
+        lookup(orders, book[HEADERS], ORDER_KEY, "left")
         .groupBy("division_id", first_label(bands, "older").alias("age_band"))
         .agg(
             F.sum("lines").alias("line_count"),

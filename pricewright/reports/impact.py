@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pricewright.functions.money import extend, or_zero, percent_of, storable, total
 from pricewright.functions.times import month_label
 from pricewright.operators.amounts import NET, planned_lines
-from pricewright.operators.cascade import net_change, new_order_taxes, order_totals
+from pricewright.operators.cascade import net_change, new_order_taxes, repriced_orders
 from pricewright.operators.joins import lookup, union_all
 from pricewright.operators.ordered import in_order, running_sum
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
-from pricewright.schema import LINE_DISCOUNTS, LINE_KEY, LINES, ORDER_KEY
+from pricewright.schema import LINE_DISCOUNTS, LINE_KEY, LINES, ORDER_KEY, ORDER_TAXES
 from pricewright.sources.book import Source, open_book
 
 SUBTOTAL = "ALL"
@@ -87,16 +87,11 @@ def tax_impact_by_rate(
 ) -> DataFrame:
     """The order-level tax bases and amounts of affected orders, before and after, by code and rate."""
     book = open_book(spark, source).where(params.order_filter())
-    moves = (
-        planned_lines(book, params, with_tax=False)
-        .groupBy(ORDER_KEY)
-        .agg(F.sum(net_change()).alias("move"))
-    )
-    totals = moves.join(order_totals(book[LINES]), ORDER_KEY).withColumn(
-        "total_excl_tax", F.col("lines_excl_tax") + F.col("move")
-    )
+    repriced = planned_lines(book, params, with_tax=False)
+    stored = {"old_taxable_amount": F.col("taxable_amount"), "old_tax_amount": F.col("tax_amount")}
+    orders = repriced_orders(book[LINES], repriced, sides=["excl_tax"])
     return (
-        new_order_taxes(book, totals)
+        new_order_taxes(book[ORDER_TAXES].withColumns(stored), orders)
         .groupBy("tax_code", "tax_rate")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pricewright.functions.codes import fold_code, is_among
 from pricewright.functions.conditions import first_label, holds, is_pending
 from pricewright.functions.money import extend, or_zero, prices_differ, total
-from pricewright.operators.amounts import NET, PRICE, with_rates
+from pricewright.operators.amounts import NET, PRICE, with_discount_pct, with_tax_rate
 from pricewright.operators.joins import lookup, union_all
-from pricewright.operators.prices import BY_PRODUCT, Offers, drifts, price_ranges
+from pricewright.operators.prices import BY_PRODUCT, Offers, drifts, price_ranges, with_competition
 from pricewright.operators.targets import (
     TARGET_TABLES,
     catalogue,
@@ -95,17 +95,26 @@ def affected_orders(
 ) -> DataFrame:
     """The orders that a run would touch, with their number of targets and of lines."""
     book = open_book(spark, source).where(params.order_filter())
-    targets = mispriced_lines(book, params).groupBy(ORDER_KEY).agg(F.count("*").alias("targets"))
-    sizes = book[LINES].groupBy(ORDER_KEY).agg(F.count("*").alias("line_count"))
-    headers = book[HEADERS].select(*ORDER_KEY, "issue_date", "total_excl_tax")
-    return headers.join(targets, ORDER_KEY).join(sizes, ORDER_KEY)
+    entries = [
+        mispriced_lines(book, params).select(*ORDER_KEY, F.lit(True).alias("is_target")),
+        book[LINES].select(*ORDER_KEY, F.lit(True).alias("is_line")),
+        book[HEADERS].where(params.date_filter()).select(*ORDER_KEY, "issue_date", "total_excl_tax"),
+    ]
+    orders = union_all(entries).groupBy(ORDER_KEY).agg(
+        F.max("issue_date").alias("issue_date"),
+        F.max("total_excl_tax").alias("total_excl_tax"),
+        F.count("is_target").alias("targets"),
+        F.count("is_line").alias("line_count"),
+    )
+    return orders.where("targets > 0")
 
 
 def price_pick(
     spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
 ) -> DataFrame:
     """The price and list that each target would get, and how many list rows competed for it."""
-    return find_targets(open_book(spark, source), params).select(
+    book = _open_for_all_rows(spark, source, params)
+    return with_competition(find_targets(book, params), list_rows(book, params)).select(
         *LINE_KEY,
         "product_id",
         F.col(PRICE).alias("old_price"),
@@ -123,14 +132,15 @@ def risky_targets(
     The new price would be missing or not positive; the old unit tax would stay because the order
     has no tax rows; several prices compete; or the discounts exceed the whole amount.
     """
-    book = open_book(spark, source).where(params.order_filter())
+    book = _open_for_all_rows(spark, source, params).where(params.order_filter())
+    targets = with_competition(find_targets(book, params), list_rows(book, params))
     flags = {
         "no_price": ~holds(F.col("new_price") > 0),
         "stale_tax": F.col("tax_rate").isNull(),
         "ambiguous": holds(F.col("candidate_prices") > 1),
         "over_discounted": holds(F.col("line_discount_pct") > 100),
     }
-    flagged = with_rates(find_targets(book, params), book).withColumns(flags)
+    flagged = with_discount_pct(with_tax_rate(targets, book), book).withColumns(flags)
     return flagged.where(F.greatest(*flags)).select(
         *LINE_KEY, "product_id", F.col(PRICE).alias("old_price"), "new_price", *flags
     )

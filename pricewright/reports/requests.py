@@ -44,7 +44,7 @@ def request_token_check(spark: SparkSession, source: Source) -> DataFrame:
 def request_batch_targets(spark: SparkSession, source: Source) -> DataFrame:
     """The size of every request against the same snapshot, from one pass over the lines."""
     book = open_book(spark, source).require(REQUESTS, *TARGET_TABLES)
-    orders = orders_by_request(book[REQUESTS], book)
+    orders = orders_by_request(book[REQUESTS], book, with_pairs=True)
     sizes = orders.groupBy("request_id").agg(
         F.sum("target_lines").alias("target_lines"),
         F.sum("targets").alias("targets"),

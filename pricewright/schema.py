@@ -16,6 +16,7 @@ INSTANT = T.TimestampType()
 MEASURE = T.DecimalType(18, 4)
 MONEY = T.DecimalType(18, 2)
 PERCENT = T.DecimalType(9, 4)
+PERCENT_SUM = T.DecimalType(19, 4)
 POSITION = T.IntegerType()
 TEXT = T.StringType()
 TOTAL = T.DecimalType(38, 2)
@@ -34,12 +35,13 @@ class Table:
     """A declared table.
 
     ``key`` is the unit of update: all rows that share it are replaced together, so it need not be
-    unique. A table without a key can only be appended to or replaced whole.
+    ``unique``. A table without a key can only be appended to or replaced whole.
     """
 
     name: str
     schema: T.StructType
     key: Sequence[str] = field(default=(), compare=False)
+    unique: bool = False
     file_format: str = "parquet"
 
     @property
@@ -67,6 +69,7 @@ HEADERS = Table(
         total_incl_tax=MONEY,
     ),
     ORDER_KEY,
+    unique=True,
 )
 
 LINES = Table(
@@ -89,6 +92,7 @@ LINES = Table(
         net_unit_price_excl_tax=MONEY,
     ),
     LINE_KEY,
+    unique=True,
 )
 
 _DISCOUNT_FIELDS = {
@@ -106,7 +110,7 @@ HEADER_DISCOUNTS = Table(
 LINE_TAXES = Table("order_line_taxes", struct(**LINE_FIELDS, **_TAX_FIELDS), LINE_KEY)
 ORDER_TAXES = Table("order_taxes", struct(**ORDER_FIELDS, **_TAX_FIELDS), ORDER_KEY)
 
-PRODUCTS = Table("products", struct(product_id=CODE, product_type=CODE), ["product_id"])
+PRODUCTS = Table("products", struct(product_id=CODE, product_type=CODE), ["product_id"], unique=True)
 PRICE_LISTS = Table("price_list_items", struct(**PRICE_FIELDS, unit_price=MEASURE), PRICE_KEY)
 
 PRICE_CHANGES = Table(

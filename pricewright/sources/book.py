@@ -76,12 +76,13 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Folder-partitioned tables are fine: their partition values take the declared type, so division
     '01' keeps its zero. Columns that are not declared are not read.
     """
-    found = spark.read.parquet(path).schema
-    if _problems(table, found):
+    rows = spark.read.parquet(path)
+    if _problems(table, rows.schema):
         in_files = spark.read.option("recursiveFileLookup", True).parquet(path).columns
-        in_folders = [field for field in table.schema if field.name in {*found.names} - {*in_files}]
-        check_schema(table, StructType([*found, *in_folders]))
-    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+        in_folders = [field for field in table.schema if field.name in {*rows.columns} - {*in_files}]
+        check_schema(table, StructType([*rows.schema, *in_folders]))
+        rows = spark.read.schema(table.schema).parquet(path)
+    return rows.to(table.schema)
 
 
 def check_schema(table: Table, found: StructType) -> None:

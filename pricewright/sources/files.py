@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Files:
     """The file system that holds ``root``."""
@@ -75,4 +79,8 @@ class PrivateFolder(Files):
         self.path = f"{parent}/{uuid4().hex}"
 
     def remove(self) -> None:
-        self._fs.delete(self._path(self.path), True)
+        """Remove the folder. A failure is only logged, so it cannot hide an error being handled."""
+        try:
+            self._fs.delete(self._path(self.path), True)
+        except Py4JError:
+            log.warning("could not remove %s", self.path, exc_info=True)

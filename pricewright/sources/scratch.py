@@ -3,14 +3,39 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.sources.files import PrivateFolder
+
+_to_remove: ContextVar[list[PrivateFolder] | None] = ContextVar("scratch folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the shared folder that the session names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/pricewright/{purpose}-{uuid4().hex}"
+    folder = PrivateFolder(spark, f"{_shared_folder(spark).rstrip('/')}/pricewright/{purpose}")
+    if (made := _to_remove.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that are made within the block when it ends.
+
+    Outside such a block they stay, because the DataFrames that read them may still be in use.
+    """
+    made: list[PrivateFolder] = []
+    outer = _to_remove.set(made)
+    try:
+        yield
+    finally:
+        _to_remove.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

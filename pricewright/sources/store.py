@@ -26,7 +26,7 @@ from pricewright.operators.joins import lookup, replace_rows
 from pricewright.schema import COUNT, INPUT_TABLES, Table
 from pricewright.sources.book import Book, no_rows, read_table, table_path
 from pricewright.sources.files import Files, PrivateFolder
-from pricewright.sources.scratch import scratch_folder
+from pricewright.sources.scratch import scratch_folder, temporary_scratch
 
 REVISION = "revision"
 """The column that numbers a table's patches; for each key the highest number counts."""
@@ -102,6 +102,9 @@ class TableStore:
     def latest(self) -> Commit:
         return self.history()[-1]
 
+    def is_latest(self, commit: Commit) -> bool:
+        return not self.files.exists(self._commit_path(commit.version + 1))
+
     def book(self, commit: Commit | None = None) -> Book:
         """The tables as of one version, by default the latest. Later runs do not affect it."""
         commit = commit or self.latest()
@@ -134,7 +137,7 @@ class TableStore:
         run_id = run_id or uuid4().hex
 
         def attempt(parent: Commit) -> Commit:
-            with Draft(self, parent, split_by) as draft:
+            with temporary_scratch(), Draft(self, parent, split_by) as draft:
                 facts = work(draft) or {}
             if not draft.written:
                 draft.discard()
@@ -200,10 +203,11 @@ class TableStore:
             base = no_rows(self.spark, table.schema)
         if not location.patches:
             return base
-        patches = self.patch_rows(table, location).select(table.columns)
+        patches = self.patch_rows(table, location).drop(REVISION)
         if not table.key:
             return base.unionByName(patches)
-        return replace_rows(base, patches, table.key, self.scan(table, location.patches))
+        keys = self.scan(table, location.patches).select(*table.key)
+        return replace_rows(base, keys if table.unique else keys.distinct(), patches)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
@@ -233,6 +237,7 @@ class Draft:
         self.tables = dict(parent.tables)
         self.written: dict[str, str] = {}
         self.split_by = dict(split_by or {})
+        self._parent = parent
         self._folder = PrivateFolder(store.spark, f"{store.root}/data")
 
     def __enter__(self) -> Draft:
@@ -275,21 +280,20 @@ class Draft:
         return replace(staged, rows=staged.rows.drop(REVISION))
 
     def discard(self) -> None:
-        """Remove what this draft wrote. Failing to do so must not hide why it is discarded."""
-        try:
-            self._folder.remove()
-        except Exception:
-            log.warning("could not remove the unpublished %s", self._folder.path, exc_info=True)
+        """Remove what this draft wrote."""
+        self._folder.remove()
 
     def _write(
         self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
     ) -> tuple[str, Staged]:
+        if not self.store.is_latest(self._parent):
+            raise Overtaken(f"version {self._parent.version} is no longer the latest")
         folder = f"{self._folder.path}/{table.name}-{uuid4().hex[:8]}"
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         rows = rows.observe(seen, F.count("*").alias("count"), *named)
-        subfolders = [value.alias(name) for name, value in self.split_by.items()]
-        self.store.write(table, rows.select(*table.columns, *subfolders), folder, [*self.split_by])
+        rows = rows.withColumns(self.split_by).selectExpr(*table.columns, *self.split_by)
+        self.store.write(table, rows, folder, [*self.split_by])
         counts = {name: int(value or 0) for name, value in seen.get.items()}
         return folder, Staged(self.store.scan(table, [folder]), counts.pop("count"), counts)
 

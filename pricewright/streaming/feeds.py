@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,16 @@ from pricewright.sources.store import Draft, TableStore
 
 BYTES_PER_BATCH = 8 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Stream state never expires here, so it is kept on disk and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
 
 FollowUp = Callable[[Draft, DataFrame], Mapping[str, Any] | None]
 
@@ -92,18 +101,18 @@ def publish_batches(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session has chosen: this state is never expired."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply those ``_STATE_SETTINGS`` that the session leaves open, while a query copies them."""
+    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in open_settings:
+            spark.conf.unset(name)

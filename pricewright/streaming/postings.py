@@ -2,7 +2,8 @@
 
 A late row can change any earlier conclusion about its line or product, so both jobs need that
 key's history. It is kept in a table and not in stream state, where one busy key would have to fit
-into one task, and each batch works out again only the keys that it touches.
+into one task. Each batch works out again only the keys that it touches, and drops their
+redeliveries on the way, so these streams have no state of their own.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from pricewright.schema import (
     struct,
 )
 from pricewright.sources.store import Commit, Draft, TableStore, open_store
-from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
+from pricewright.streaming.feeds import publish_batches, read_feed
 
 LOOK_BACK = timedelta(hours=168)
 
@@ -78,11 +79,11 @@ def follow_line_closures(
     quantities = pending.select(*LINE_KEY, "qty_ordered", *QUANTITY_OF.values())
 
     def replay(draft: Draft, new: DataFrame) -> dict[str, int]:
-        touched = matching(quantities, new, LINE_KEY)
-        closures = line_closures(lookup(draft.current(LINE_MOVEMENTS), touched, LINE_KEY))
+        history = new.unionByName(matching(draft.book[LINE_MOVEMENTS], new, LINE_KEY)).distinct()
+        closures = line_closures(lookup(history, quantities, LINE_KEY))
         return {"replayed_lines": draft.patch(LINE_CLOSURES, closures).count}
 
-    movements = first_deliveries(valid_postings(feed).select(LINE_MOVEMENTS.columns), ["posting_id"])
+    movements = valid_postings(feed).select(LINE_MOVEMENTS.columns)
     return publish_batches(movements, store, LINE_MOVEMENTS, replay, every)
 
 
@@ -101,8 +102,7 @@ def follow_invoices(
     invoices = priced_invoices(postings).where(F.col("qty") > 0)
     edits = valid_changes(price_changes.where(F.col("price_list_id") == price_list))
     events = union_all([invoices.select(*_INVOICE_FIELDS), edits.select("product_id", *EFFECT_FIELDS)])
-    new_events = first_deliveries(events, ["posting_id", "change_id"])
-    return publish_batches(new_events, store, BILLING_EVENTS, _judge_invoices, every)
+    return publish_batches(events, store, BILLING_EVENTS, _judge_invoices, every)
 
 
 def stream_line_closure(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
     )
     since, until = F.col("since"), F.col("until")
     events = lookup(draft.current(BILLING_EVENTS), spans, BY_PRODUCT)
-    invoices = events.where(posted.between(since, until)).select(*_INVOICE_FIELDS)
+    invoices = events.where(posted.between(since, until)).select(*_INVOICE_FIELDS).distinct()
     edits = events.where(changed.between(shifted(since, -LOOK_BACK), until))
 
     change = F.col("change")

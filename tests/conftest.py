@@ -4,7 +4,7 @@ import pytest
 
 from pricewright import TableStore, build_session
 from tests.messy import messy_tables
-from tests.support import settings, write_tables
+from tests.support import session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,17 +22,18 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cluster_like(spark):
-    """The session made to treat tiny tables as large ones, in a time zone with daylight saving."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with settings(spark, overrides):
-        yield spark
+    """A session that treats tiny tables as large ones, in a time zone with daylight saving."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "5",
+        },
+    )
 
 
 @pytest.fixture(scope="session")

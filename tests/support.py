@@ -1,7 +1,6 @@
 """Writing small tables, and comparing results as bags of rows."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -80,13 +79,9 @@ def assert_same_tables(book, other, tables=ORDER_TABLES):
         assert_same_rows(book[table], other[table])
 
 
-@contextmanager
-def settings(spark, overrides):
-    before = {name: spark.conf.get(name) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark, settings):
+    """A separate session on the same Spark context."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -1,5 +1,7 @@
 """Every job and report whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricewright.plans import (
@@ -112,19 +114,29 @@ CASES = [
     (requests.request_conflict_groups, requests_sql.CONFLICT_GROUPS),
 ]
 
-each_case = pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
+DATA = ["sample", "messy", "empty"]
 
 
-@each_case
-def test_on_sample_data(spark, sample_folder, query, sql):
-    assert_matches_sql(query(spark, sample_folder), sql, sample_folder, not_empty=True)
+@pytest.fixture(scope="module")
+def checks(request, spark, cluster_like, sample_folder, messy_folder, empty_folder):
+    """The selected comparisons, started several at a time because each keeps only one core busy."""
+    setups = {
+        "sample": (spark, sample_folder),
+        "messy": (cluster_like, messy_folder),
+        "empty": (spark, empty_folder),
+    }
 
+    def check(data, query, sql):
+        session, folder = setups[data]
+        assert_matches_sql(query(session, folder), sql, folder, not_empty=data != "empty")
 
-@each_case
-def test_on_messy_data_as_on_a_cluster(cluster_like, messy_folder, query, sql):
-    assert_matches_sql(query(cluster_like, messy_folder), sql, messy_folder, not_empty=True)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["data"], case["query"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_case
-def test_on_empty_tables(spark, empty_folder, query, sql):
-    assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
+def test_result_equals_sql(checks, data, query, sql):
+    checks[data, query].result()
