@@ -4,6 +4,7 @@ from pricewright.params import ANY, STANDARD_RUN, PriceRule, RepriceParams
 from pricewright.plans.reprice import RunSummary, reprice, summary_of
 from pricewright.session import build_session
 from pricewright.sources.book import Book, SchemaMismatch, open_book
+from pricewright.sources.scratch import temporary_scratch
 from pricewright.sources.store import Commit, Overtaken, TableStore, open_store
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "open_store",
     "reprice",
     "summary_of",
+    "temporary_scratch",
 ]

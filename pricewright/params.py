@@ -16,7 +16,10 @@ from pricewright.functions.codes import is_among, parse_codes
 class Wildcard(Enum):
     """Lifts a required filter. ``None`` cannot do that: a missing list or date matches nothing."""
 
-    ANY = "any"
+    ANY = "*"
+
+    def __str__(self) -> str:
+        return self.value
 
 
 ANY = Wildcard.ANY
@@ -40,6 +43,9 @@ class PriceRule(Enum):
     """Only the best row of the list named by the order's header counts; ``price_lists`` is not
     used."""
 
+    def __str__(self) -> str:
+        return self.value
+
 
 @dataclass(frozen=True)
 class RepriceParams:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from pricewright.operators.amounts import AMOUNTS, PRICE, planned_lines
-from pricewright.operators.joins import matching, union_all
+from pricewright.operators.joins import lookup, matching, union_all
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import reprice
 from pricewright.schema import (
@@ -23,7 +23,7 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Commit, Draft, TableStore, open_store
 
 _LOGGED = [PRICE, *AMOUNTS]
 _VALUE = DecimalType(20, 4)
@@ -55,9 +55,9 @@ def log_changes(store: TableStore, lines: DataFrame, run_id: str) -> Commit:
 
 def log_published_run(store: TableStore, run: Commit) -> Commit:
     """Log the values that a published run changed, against the version before it."""
-    before = store.book(store.history()[run.version - 1])[LINES]
+    before = store.book(store.version(run.version - 1))[LINES]
     old = before.select(*LINE_KEY, *(F.col(column).alias(f"old_{column}") for column in _LOGGED))
-    return log_changes(store, store.written(LINES, run).join(old, LINE_KEY), run.run_id)
+    return log_changes(store, lookup(store.written(LINES, run), old, LINE_KEY), run.run_id)
 
 
 def reprice_change_log(
@@ -90,7 +90,7 @@ def diff_versions(store: TableStore, earlier: Commit, later: Commit) -> DataFram
         was, now = earlier.location(table.name), later.location(table.name)
         if now.extends(was):
             # Only keys that were patched in between can differ.
-            new = store.patch_rows(table, now).where(F.col(REVISION) > was.revision)
+            new = store.patch_rows(table, [patch for patch in now.patches if patch not in was.patches])
             differences.append(_difference(table, matching(before[table], new, table.key), new))
         else:
             differences.append(_difference(table, before[table], after[table]))
@@ -103,7 +103,7 @@ def reprice_version_diff(
     """Run the job and list the rows of all six tables whose values really changed."""
     store = open_store(spark, source, root)
     run = reprice(store, params)
-    return diff_versions(store, store.history()[run.version - 1] if run.written else run, run)
+    return diff_versions(store, store.version(run.version - 1) if run.written else run, run)
 
 
 def _difference(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pricewright.functions.money import total
 from pricewright.functions.times import month_label
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
-from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, stage_run
-from pricewright.schema import BOOK_TABLES, HEADERS
+from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, run_scope, stage_run
+from pricewright.schema import HEADERS
 from pricewright.sources.store import Commit, Draft, TableStore, open_store
 
 ORDERS_PER_PASS = 100_000_000
@@ -82,8 +82,7 @@ def _run_pass(
     """Write the changes of some months, a subfolder each, and publish them one after the other."""
     months, issue_month = _unfinished(store, run_id, months), month_label("issue_date")
     with Draft(store, head, split_by={"issue_month": issue_month}) as draft:
-        book = draft.book.require(*BOOK_TABLES).where(params.order_filter())
-        book = book.where(issue_month.isin(months), [HEADERS])
+        book = run_scope(draft, params).where(issue_month.isin(months), [HEADERS])
         stage_run(draft, book, find_targets(book, params), REPRICED_LINES)
 
     for month in months:

@@ -11,6 +11,7 @@ from pricewright.operators.rules_sql import (
     differ,
     open_lines,
     recalculated,
+    run,
     targets,
 )
 
@@ -64,7 +65,7 @@ def lines_at_changed_prices(changes: str) -> str:
 
 CHANGED_PRODUCT_LINES = lines_at_changed_prices(LATEST_CHANGES)
 
-_LINES_WITH_POSTINGS = f"""
+LINES_WITH_POSTINGS = f"""
     SELECT postings, l.* REPLACE (
         (qty_invoiced + coalesce(invoiced, 0))::DECIMAL(18, 4) AS qty_invoiced,
         (qty_delivered + coalesce(delivered, 0))::DECIMAL(18, 4) AS qty_delivered)
@@ -76,9 +77,11 @@ _LINES_WITH_POSTINGS = f"""
 
 POSTED_QUANTITIES = f"""
 SELECT {LINE}, postings, qty_invoiced, qty_delivered, coalesce({PENDING}, false) AS is_pending
-FROM ({_LINES_WITH_POSTINGS}) WHERE postings > 0"""
+FROM ({LINES_WITH_POSTINGS}) WHERE postings > 0"""
 
-SYNCHRONIZED_PRICES = f"""
-WITH posted AS ({_LINES_WITH_POSTINGS}), merged AS ({MERGED_PRICE_LISTS})
-SELECT {LINE}, unit_price_excl_tax AS old_price, new_price
-FROM ({targets(lines="posted", items="merged")})"""
+_SYNCHRONIZATION = f"""
+    posted AS ({LINES_WITH_POSTINGS}), merged AS ({MERGED_PRICE_LISTS}),
+    {run(targets(lines="posted", items="merged"), "posted")}"""
+
+SYNCHRONIZED_PRICES = f"WITH {_SYNCHRONIZATION} SELECT {LINE}, old_price, new_price FROM repriced"
+SYNCHRONIZED_LINES = f"WITH {_SYNCHRONIZATION} SELECT * FROM lines_after"

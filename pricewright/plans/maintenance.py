@@ -1,14 +1,19 @@
-"""Looking after a store: folding patches into their tables, and going back to a version."""
+"""Looking after a store: its history, folding patches into their tables, going back to a version."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pricewright.schema import ORDER_TABLES, Table
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.schema import COUNT, ORDER_TABLES, TEXT, Table, struct
 from pricewright.session import side_by_side
-from pricewright.sources.store import Commit, Draft, TableStore
+from pricewright.sources.store import Commit, Draft, TableStore, open_store
+
+_VERSIONS = struct(version=COUNT, run_id=TEXT, tables=TEXT, facts=TEXT)
 
 
 def compact(store: TableStore, tables: Sequence[Table] = ORDER_TABLES) -> Commit:
@@ -32,14 +37,34 @@ def compact(store: TableStore, tables: Sequence[Table] = ORDER_TABLES) -> Commit
     return store.publish(work)
 
 
-def restore(store: TableStore, version: int, run_id: str | None = None) -> Commit:
+def restore(store: TableStore, version: int) -> Commit:
     """Publish all tables as they were at ``version``, undoing every later run. No data is copied.
 
     The records of applied postings, changes and requests go back too, so the batch jobs will apply
     those again. Run ids stay used, and streams stay at their position in their feeds.
     """
-    history, run_id = store.history(), run_id or uuid4().hex
-    if not 0 <= version < len(history):
-        raise ValueError(f"there is no version {version}")
-    tables, facts = history[version].tables, {"restored_version": version}
+    tables, facts, run_id = store.version(version).tables, {"restored_version": version}, uuid4().hex
     return store.once(lambda parent: store.commit(parent, run_id, tables, {}, facts), run_id)
+
+
+def store_history(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Every published version with its run id, the tables it wrote and the counts it recorded."""
+    return _describe(spark, open_store(spark, source, root).history()[1:])
+
+
+def compact_order_tables(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Rewrite the six order tables without patches, which makes them cheaper to read."""
+    return _describe(spark, [compact(open_store(spark, source, root))])
+
+
+def restore_version(spark: SparkSession, source: str, root: str, version: int) -> DataFrame:
+    """Publish all tables as they were at an earlier version; version 0 is the input."""
+    return _describe(spark, [restore(open_store(spark, source, root), version)])
+
+
+def _describe(spark: SparkSession, commits: Iterable[Commit]) -> DataFrame:
+    rows = [
+        (commit.version, commit.run_id, ", ".join(sorted(commit.written)), json.dumps(commit.facts))
+        for commit in commits
+    ]
+    return spark.createDataFrame(rows, _VERSIONS)

@@ -115,9 +115,8 @@ def reprice(store: TableStore, params: RepriceParams, run_id: str | None = None)
     """
 
     def work(draft: Draft) -> dict:
-        book = draft.book.require(*BOOK_TABLES).where(params.order_filter())
-        compared = list_rows(book, params) if params.rule is PriceRule.ANY_DIFFERING else None
-        return stage_run(draft, book, find_targets(book, params), REPRICED_LINES, compared)
+        book = run_scope(draft, params)
+        return stage_run(draft, book, find_targets(book, params), REPRICED_LINES, compared_rows(book, params))
 
     return store.publish(work, run_id)
 
@@ -127,6 +126,16 @@ def summary_of(commit: Commit) -> RunSummary:
     return RunSummary(**commit.facts.get("summary", {}))
 
 
+def run_scope(draft: Draft, params: RepriceParams) -> Book:
+    """The draft's eight tables, checked against their schemas and narrowed to the run's orders."""
+    return draft.book.require(*BOOK_TABLES).where(params.order_filter())
+
+
+def compared_rows(book: Book, params: RepriceParams) -> DataFrame | None:
+    """The list rows that a run compares lines with, unless it holds each against a single price."""
+    return list_rows(book, params) if params.rule is PriceRule.ANY_DIFFERING else None
+
+
 def stage_run(
     draft: Draft,
     book: Book,
@@ -137,7 +146,7 @@ def stage_run(
     """Write all that follows from giving ``targets`` their ``new_price``; return the run's facts.
 
     ``book`` must hold the targets' orders whole, and is best narrowed to little more. ``compared``
-    are the list rows that the lines were compared with, unless each was compared with one price.
+    comes from ``compared_rows`` and serves only to count the differing pairs.
 
     The lines are written first, which fixes the targets: the other five tables are derived from
     that file and the untouched snapshot. Rows are counted while they are written.

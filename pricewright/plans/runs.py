@@ -20,10 +20,14 @@ from pricewright.sources.store import open_store
 
 
 def reprice_pending_orders(
-    spark: SparkSession, source: str, root: str | None = None, params: RepriceParams = STANDARD_RUN
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    params: RepriceParams = STANDARD_RUN,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole job and report in one row how many rows each step updated."""
-    return summary_of(reprice(open_store(spark, source, root), params)).to_frame(spark)
+    """Reprice the open lines, publish the six order tables together, and count the rows per step."""
+    return summary_of(reprice(open_store(spark, source, root), params, run_id)).to_frame(spark)
 
 
 def reprice_nothing_pending(

@@ -134,6 +134,14 @@ def _lines_at_one_price(which_lists: str) -> str:
 FIRST_LIST_LINES = _lines_at_one_price("price_list_id IN ('4', '7')")
 ASSIGNED_LIST_LINES = _lines_at_one_price("price_list_id = assigned_list")
 
+GUARDED_OUTCOMES = f"""
+SELECT {LINE}, product_id, unit_price_excl_tax AS old_price, new_price,
+    CASE WHEN coalesce(new_price, 0) <= 0 THEN 'no_price'
+        WHEN old_price > 0 AND 2 * new_price > 3 * old_price THEN 'large_rise'
+        WHEN 2 * new_price < old_price THEN 'large_cut'
+        ELSE 'repriced' END AS outcome
+FROM ({targets()})"""
+
 _RUN_AGAIN = run(targets(lines="lines_after"), "lines_after", "next_")
 
 SECOND_RUN_LINES = f"""

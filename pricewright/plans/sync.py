@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ def synchronize(
 ) -> Commit:
     """Merge price changes, apply postings and reprice; publish all of it as one version.
 
-    The stages are committed to a private store of the run, which starts from the latest version
+    The stages are committed to a private branch of the run, which starts from the latest version
     and which readers do not see. After a stop, the same ``run_id`` finds the finished stages there
     and goes on with the next. The commit's facts hold the counts of all steps, and its written
     rows are those of the repricing.
@@ -42,8 +41,7 @@ def synchronize(
         return {**prices, **quantities}
 
     def attempt(parent: Commit) -> Commit:
-        root = f"{store.root}/cycles/{parent.version}-{sha256(run_id.encode()).hexdigest()}"
-        stages = TableStore(store.spark, root, store.source, start=parent)
+        stages = store.branch(parent, run_id)
         feeds = stages.publish(take_in_feeds, f"{run_id}/feeds")
         run = reprice(stages, params, f"{run_id}/reprice")
         return store.commit(parent, run_id, run.tables, run.written, {**feeds.facts, **run.facts})

@@ -15,7 +15,9 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -82,14 +84,22 @@ class Commit:
 class TableStore:
     """The versions, kept below ``root``, of the tables whose first version lies in ``source``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, source: str | None = None, start: Commit = Commit()
-    ):
+    def __init__(self, spark: SparkSession, root: str, source: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.source = source
         self.files = Files(spark, self.root)
-        self._history = {start.version: start}
+        self._history = {0: Commit()}
+
+    def branch(self, start: Commit, name: str) -> TableStore:
+        """A private store that goes on from ``start``, for the stages of one long run.
+
+        Readers see its tables only once they are passed to this store's ``commit``.
+        """
+        branch = copy(self)
+        branch.root = f"{self.root}/branches/{start.version}-{sha256(name.encode()).hexdigest()}"
+        branch._history = {start.version: start}
+        return branch
 
     def history(self) -> list[Commit]:
         """Every version, from the untouched input to the latest."""
@@ -102,6 +112,12 @@ class TableStore:
     def latest(self) -> Commit:
         return self.history()[-1]
 
+    def version(self, number: int) -> Commit:
+        self.history()
+        if number not in self._history:
+            raise ValueError(f"{self.root} has no version {number}")
+        return self._history[number]
+
     def is_latest(self, commit: Commit) -> bool:
         return not self.files.exists(self._commit_path(commit.version + 1))
 
@@ -115,10 +131,10 @@ class TableStore:
         folders = [commit.written[table.name] for commit in commits if table.name in commit.written]
         return self.scan(table, folders)
 
-    def patch_rows(self, table: Table, location: Location) -> DataFrame:
-        """The patch rows of a table that are still in force, with their revision."""
-        rows = self.scan(table.extended(**{REVISION: COUNT}), location.patches)
-        if not table.key or len(location.patches) < 2:
+    def patch_rows(self, table: Table, patches: Sequence[str]) -> DataFrame:
+        """The rows of some patches that no later one of them replaces, with their revision."""
+        rows = self.scan(table.extended(**{REVISION: COUNT}), patches)
+        if not table.key or len(patches) < 2:
             return rows
         newest = rows.groupBy(*table.key).agg(F.max(REVISION).alias(REVISION))
         return lookup(rows, newest, [*table.key, REVISION], "left_semi")
@@ -203,7 +219,7 @@ class TableStore:
             base = no_rows(self.spark, table.schema)
         if not location.patches:
             return base
-        patches = self.patch_rows(table, location).drop(REVISION)
+        patches = self.patch_rows(table, location.patches).drop(REVISION)
         if not table.key:
             return base.unionByName(patches)
         keys = self.scan(table, location.patches).select(*table.key)
@@ -273,7 +289,7 @@ class Draft:
         folder, staged = self._write(stamped, rows.withColumn(REVISION, revision), measures)
         if staged.count:
             if len(location.patches) >= MAX_PATCHES and not self.split_by:
-                merged, _ = self._write(stamped, self.store.patch_rows(table, location), {})
+                merged, _ = self._write(stamped, self.store.patch_rows(table, location.patches), {})
                 location = replace(location, patches=[merged])
             self.tables[table.name] = location.patched(folder)
             self.written[table.name] = folder

@@ -2,7 +2,7 @@
 
 The ``follow_*`` functions start a query and return it. The ``stream_*`` functions follow a source
 folder until it is drained and return the resulting table; given the same ``root`` again, they go
-on where they stopped.
+on where they stopped, and given an interval in ``every`` they keep following it.
 
 The feeds promise no limit on lateness, and a redelivery carries the times of the original. So no
 job uses a watermark, which would drop rows: results do not depend on the order of arrival or on

@@ -31,15 +31,13 @@ _starting = Lock()
 FollowUp = Callable[[Draft, DataFrame], Mapping[str, Any] | None]
 
 
-def read_feed(
-    spark: SparkSession, source: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """A feed of the ``source`` folder as a stream, with its declared schema.
+def read_feed(store: TableStore, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A feed of the store's source folder as a stream, with its declared schema.
 
     New files that appear in the feed's folder are picked up. A backlog is taken in batches of
     about ``bytes_per_batch``.
     """
-    path = table_path(source, table)
+    spark, path = store.spark, table_path(store.source, table)
     files = Files(spark, path)
     if files.has_data(path):
         read_table(spark, path, table)

@@ -86,16 +86,22 @@ def follow_requests(store: TableStore, feed: DataFrame, every: str | None = None
 
 
 def stream_reprice_on_change(
-    spark: SparkSession, source: str, root: str | None = None, params: RepriceParams = STANDARD_RUN
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    params: RepriceParams = STANDARD_RUN,
+    every: str | None = None,
 ) -> DataFrame:
     """Reprice as the feed arrives, and report each line whose price ended up changed."""
     store = open_store(spark, source, root)
-    follow_repricing(store, read_feed(spark, source, PRICE_CHANGES), params).awaitTermination()
+    follow_repricing(store, read_feed(store, PRICE_CHANGES), params, every).awaitTermination()
     return lines_moved_by_stream(store)
 
 
-def stream_request_previews(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stream_request_previews(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """The orders that each arriving request would touch, with their number of targets."""
     store = open_store(spark, source, root)
-    follow_requests(store, read_feed(spark, source, REQUESTS)).awaitTermination()
+    follow_requests(store, read_feed(store, REQUESTS), every).awaitTermination()
     return store.book()[REQUEST_PREVIEWS]

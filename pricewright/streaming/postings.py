@@ -105,20 +105,22 @@ def follow_invoices(
     return publish_batches(events, store, BILLING_EVENTS, _judge_invoices, every)
 
 
-def stream_line_closure(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stream_line_closure(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """When each open line with postings left the reach of repricing, and whether it came back."""
     store = open_store(spark, source, root)
-    follow_line_closures(store, read_feed(spark, source, POSTINGS)).awaitTermination()
+    follow_line_closures(store, read_feed(store, POSTINGS), every).awaitTermination()
     return store.book()[LINE_CLOSURES]
 
 
 def stream_stale_invoice_alerts(
-    spark: SparkSession, source: str, root: str | None = None, price_list: str = "4"
+    spark: SparkSession, source: str, root: str | None = None, price_list: str = "4", every: str | None = None
 ) -> DataFrame:
     """The invoices that missed a price change of the week before them."""
     store = open_store(spark, source, root)
-    feeds = [read_feed(spark, source, table) for table in (POSTINGS, PRICE_CHANGES)]
-    follow_invoices(store, *feeds, price_list).awaitTermination()
+    feeds = [read_feed(store, table) for table in (POSTINGS, PRICE_CHANGES)]
+    follow_invoices(store, *feeds, price_list, every).awaitTermination()
     return store.book()[INVOICE_VERDICTS].where("is_stale").drop("is_stale")
 
 

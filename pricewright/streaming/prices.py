@@ -149,28 +149,32 @@ def follow_edit_bursts(
     return publish_batches(slots, store, EDIT_SLOTS, regroup, every)
 
 
-def stream_price_list_sync(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stream_price_list_sync(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """The latest change and the number of changes of every price that the feed has touched."""
     store = open_store(spark, source, root)
-    follow_prices(store, read_feed(spark, source, PRICE_CHANGES)).awaitTermination()
+    follow_prices(store, read_feed(store, PRICE_CHANGES), every).awaitTermination()
     return store.book()[CURRENT_PRICES].select(
         *PRICE_KEY, "change_id", "changed_at", "is_deleted", "unit_price", "change_count"
     )
 
 
 def stream_price_change_counts(
-    spark: SparkSession, source: str, root: str | None = None
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Changes, deletions, distinct products and late arrivals per list and day."""
     store = open_store(spark, source, root)
-    follow_daily_counts(store, read_feed(spark, source, PRICE_CHANGES)).awaitTermination()
+    follow_daily_counts(store, read_feed(store, PRICE_CHANGES), every).awaitTermination()
     return store.book()[DAILY_COUNTS]
 
 
-def stream_price_edit_bursts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stream_price_edit_bursts(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every burst of quick edits with the price it settled on, so orders are repriced only once."""
     store = open_store(spark, source, root)
-    follow_edit_bursts(store, read_feed(spark, source, PRICE_CHANGES)).awaitTermination()
+    follow_edit_bursts(store, read_feed(store, PRICE_CHANGES), every).awaitTermination()
     return store.book()[EDIT_BURSTS]
 
 

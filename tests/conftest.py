@@ -60,3 +60,18 @@ def empty_folder(tmp_path_factory):
 def store(spark, messy_folder, tmp_path):
     """A new store over the messy tables."""
     return TableStore(spark, str(tmp_path / "store"), messy_folder)
+
+
+@pytest.fixture(scope="session")
+def setups(spark, cluster_like, sample_folder, messy_folder, empty_folder):
+    """A session and an input folder for each kind of data."""
+    return {
+        "sample": (spark, sample_folder),
+        "messy": (cluster_like, messy_folder),
+        "empty": (spark, empty_folder),
+    }
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def setup(request, setups):
+    return setups[request.param]

@@ -5,16 +5,11 @@ One order, one line and one product each hold about a third of the rows that ref
 """
 
 from datetime import date, datetime, timedelta, timezone
-from decimal import Decimal
 from random import Random
 
 from pricewright import schema
 from pricewright.operators.amounts import AMOUNTS
-
-
-def _decimals(text):
-    return [None if word == "null" else Decimal(word) for word in text.split()]
-
+from tests.orders import decimals
 
 HOT_PRODUCT = "PK-PALLET"
 HOT_ORDER = {"division_id": "01", "order_type": "NP", "order_number": "25-00000007"}
@@ -22,11 +17,11 @@ HOT_ORDER = {"division_id": "01", "order_type": "NP", "order_number": "25-000000
 KNOWN_PRODUCTS = [HOT_PRODUCT, "Ünï", "p1", "", *(f"P{i}" for i in range(24))]
 ANY_PRODUCTS = [*KNOWN_PRODUCTS, "retired", "pk-pallet", "P2 ", " P3", "P4\t", "üNï"]
 LISTS = ["4", "4", "4", "7", "7", "04", "1", "4 "]
-PRICES = _decimals("null -1 0 0.05 -0.05 10 10 12.5 12.5 3.3333 19.995 1250")
-QUANTITIES = _decimals("null 0 -2 1 3 3 7 7 8 2.5 0.0625")
-FILLED = _decimals("null -1 0 0 0 0 0 0 1 3")
-PERCENTS = _decimals("null 0 -2.5 5 10 21 21 5.2 33.3333 75 101")
-MONEY = _decimals("null 0 0.01 0.02 5.63 5.63 -1.25 100")
+PRICES = decimals("null -1 0 0.05 -0.05 10 10 12.5 12.5 3.3333 19.995 1250")
+QUANTITIES = decimals("null 0 -2 1 3 3 7 7 8 2.5 0.0625")
+FILLED = decimals("null -1 0 0 0 0 0 0 1 3")
+PERCENTS = decimals("null 0 -2.5 5 10 21 21 5.2 33.3333 75 101")
+MONEY = decimals("null 0 0.01 0.02 5.63 5.63 -1.25 100")
 DATES = [
     None,
     *map(date.fromisoformat, "1900-01-01 2025-01-01 2025-01-02 2025-03-09 2025-03-31".split()),
@@ -77,7 +72,7 @@ def messy_tables(seed):
         for key in keys[:-30]
     ]
     hot_line = {**HOT_ORDER, "line_number": 2**40}
-    open_line = dict(zip(["qty_ordered", "qty_invoiced", "qty_delivered"], _decimals("3 0 0")))
+    open_line = dict(zip(["qty_ordered", "qty_invoiced", "qty_delivered"], decimals("3 0 0")))
     lines.append({**hot_line, **open_line, "product_id": HOT_PRODUCT})
 
     headers = [
@@ -138,7 +133,7 @@ def messy_tables(seed):
             **skewed(hot_line, keys[-150:]),
             "product_id": skewed(HOT_PRODUCT, [*ANY_PRODUCTS, None]),
             "posting_type": pick(["invoice"] * 6 + ["delivery"] * 3 + [None, "INVOICE"]),
-            "qty": pick(_decimals("null 0 1 -1 3 -3 7 -7")),
+            "qty": pick(decimals("null 0 1 -1 3 -3 7 -7")),
             "unit_price": pick(PRICES),
             "posted_at": instant(),
             "received_at": FEED_START,

@@ -1,6 +1,9 @@
 """Writing small tables, and comparing results as bags of rows."""
 
-from collections import Counter
+import json
+from collections import ChainMap, Counter
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -8,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricewright.plans.audit_trail import diff_versions
 from pricewright.plans.runs_sql import TABLES_AFTER
 from pricewright.schema import INPUT_TABLES, ORDER_TABLES
+from pricewright.session import side_by_side
 
 
 def write_rows(folder, table, rows, part="part-0"):
@@ -17,7 +22,9 @@ def write_rows(folder, table, rows, part="part-0"):
     path = Path(folder) / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
-    pq.write_table(data, path / f"{part}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(data, path / f".{part}")
+    (path / f".{part}").rename(path / f"{part}.parquet")
 
 
 def write_tables(folder, rows_by_table):
@@ -70,13 +77,34 @@ def assert_matches_sql(result, sql, folder, not_empty=False):
 
 def assert_after_one_standard_run(store):
     book = store.book()
-    for table in ORDER_TABLES:
-        assert_matches_sql(book[table], TABLES_AFTER[table.name], store.source)
+    _for_each_table(book, lambda table: assert_matches_sql(book[table], TABLES_AFTER[table.name], store.source))
 
 
-def assert_same_tables(book, other, tables=ORDER_TABLES):
-    for table in tables:
-        assert_same_rows(book[table], other[table])
+def assert_same_tables(book, other):
+    _for_each_table(book, lambda table: assert_same_rows(book[table], other[table]))
+
+
+def assert_diff_is_exact(store, earlier, later):
+    """``diff_versions`` lists exactly the rows by which two versions, read whole, differ."""
+    listed = Counter()
+    for row in diff_versions(store, earlier, later).collect():
+        values = json.loads(row.row_values, parse_float=Decimal).values()
+        key = [row[column] for column in INPUT_TABLES[row.table_name].key]
+        listed[(row.table_name, row.side, *map(str, [*key, *values]))] += row.copies
+
+    def difference(table):
+        before, after = (bag(store.book(commit)[table]) for commit in (earlier, later))
+        return {
+            (table.name, side, *map(str, row)): copies
+            for side, rows in (("before", before - after), ("after", after - before))
+            for row, copies in rows.items()
+        }
+
+    assert listed and listed == dict(ChainMap(*_for_each_table(store, difference)))
+
+
+def _for_each_table(owner, job):
+    return side_by_side(owner.spark, *(partial(job, table) for table in ORDER_TABLES))
 
 
 def session_with(spark, settings):

@@ -18,6 +18,7 @@ from pricewright.plans import (
     replay,
     runs,
     runs_sql,
+    safeguards,
     sync,
     validation,
 )
@@ -60,6 +61,7 @@ CASES = [
     (runs.reprice_assigned_list, runs_sql.ASSIGNED_LIST_LINES),
     (backfill.reprice_backfill_by_month, runs_sql.MONTHLY_TOTALS),
     (drills.reprice_overlapping_runs, runs_sql.SERIAL_RUN_TOTALS),
+    (safeguards.reprice_within_limits, runs_sql.GUARDED_OUTCOMES),
     (validation.validate_order_tables, repairs_sql.BROKEN_RULES),
     (backlog.pending_lines, backlog_sql.PENDING_LINES),
     (previews.target_lines, previews_sql.DIFFERING_LIST_ROWS),
@@ -114,17 +116,10 @@ CASES = [
     (requests.request_conflict_groups, requests_sql.CONFLICT_GROUPS),
 ]
 
-DATA = ["sample", "messy", "empty"]
-
 
 @pytest.fixture(scope="module")
-def checks(request, spark, cluster_like, sample_folder, messy_folder, empty_folder):
+def checks(request, setups):
     """The selected comparisons, started several at a time because each keeps only one core busy."""
-    setups = {
-        "sample": (spark, sample_folder),
-        "messy": (cluster_like, messy_folder),
-        "empty": (spark, empty_folder),
-    }
 
     def check(data, query, sql):
         session, folder = setups[data]
@@ -136,7 +131,7 @@ def checks(request, spark, cluster_like, sample_folder, messy_folder, empty_fold
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
 def test_result_equals_sql(checks, data, query, sql):
     checks[data, query].result()
