@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.money import or_zero
 from pricewright.functions.times import utc_day
-from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.joins import lookup, salted_lookup, union_all, with_summary
 from pricewright.operators.prices import BY_PRODUCT
 from pricewright.schema import HEADERS, LINE_KEY, LINES, ORDER_KEY, POSTINGS, PRODUCTS
 from pricewright.session import side_by_side
@@ -47,14 +47,13 @@ def invoice_soon_model(
     day = utc_day("posted_at")
     is_invoice = (F.col("posting_type") == "invoice") & (F.col("qty") > 0)
     invoices = book[POSTINGS].where(is_invoice & (day >= start) & (day < end))
-    invoiced = invoices.select(LINE_KEY).distinct().withColumn("invoiced", F.lit(True))
 
     features = _features(start)
-    lines = lookup(book[LINES].where(is_pending()), book[HEADERS], ORDER_KEY, "left")
-    lines = lookup(lines, book[PRODUCTS], BY_PRODUCT, "left").join(invoiced, LINE_KEY, "left")
-    examples = lines.select(
+    lines = salted_lookup(book[LINES].where(is_pending()), book[HEADERS], ORDER_KEY, "left")
+    lines = lookup(lines, book[PRODUCTS], BY_PRODUCT, "left")
+    examples = with_summary(lines, invoices, LINE_KEY, F.count("*").alias("invoices")).select(
         *LINE_KEY,
-        holds(F.col("invoiced")).alias("invoiced"),
+        F.col("invoices").isNotNull().alias("invoiced"),
         F.pmod(F.xxhash64(*ORDER_KEY), F.lit(FOLDS)).alias("fold"),
         *(value.alias(name) for name, value in features.items()),
     )

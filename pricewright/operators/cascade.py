@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero, percent_of, storable
 from pricewright.operators.amounts import AMOUNTS, NET, PRICE, TAX_SIDES, is_granted
-from pricewright.operators.joins import lookup, union_all, update_from, with_summary
+from pricewright.operators.joins import salted_lookup, union_all, update_from, with_summary
 from pricewright.schema import LINE_KEY, ORDER_KEY
 
 
@@ -61,14 +61,15 @@ def new_lines(lines: DataFrame, repriced: DataFrame, whole: bool = False) -> Dat
     """The order lines with the price and nine amounts of ``repriced``."""
     values = [PRICE, *AMOUNTS]
     source = repriced.select(*LINE_KEY, "issue_date", F.struct(*values).alias("new"))
-    return update_from(lines, source, LINE_KEY, {name: F.col(f"new.{name}") for name in values}, whole)
+    assignments = {name: F.col(f"new.{name}") for name in values}
+    return update_from(lines, source, LINE_KEY, assignments, whole, unique=True)
 
 
 def new_headers(headers: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
     """The headers with the totals of ``repriced_orders``, and the stored one as ``old_total``."""
     totals = {f"total_{side}": F.col(f"order_{side}") for side in TAX_SIDES}
     headers = headers.withColumn("old_total", F.col("total_excl_tax"))
-    return update_from(headers, orders.drop("issue_date"), ORDER_KEY, totals, whole)
+    return update_from(headers, orders.drop("issue_date"), ORDER_KEY, totals, whole, unique=True)
 
 
 def new_line_discounts(discounts: DataFrame, repriced: DataFrame, whole: bool = False) -> DataFrame:
@@ -97,8 +98,8 @@ def new_line_taxes(
     """
     base = F.coalesce(NET, "taxable_amount")
     marked = orders.select(*ORDER_KEY, "issue_date", F.lit(True).alias("is_affected"))
-    rows = lookup(taxes, marked, ORDER_KEY, "left" if whole else "inner")
-    rows = lookup(rows, repriced.select(*LINE_KEY, NET), LINE_KEY, "left")
+    rows = salted_lookup(taxes, marked, ORDER_KEY, "left" if whole else "inner")
+    rows = salted_lookup(rows, repriced.select(*LINE_KEY, NET), LINE_KEY, "left", origin=taxes)
     tax = F.when(F.col("is_affected"), _tax_on(base)).otherwise(F.col("tax_amount"))
     return rows.withColumns({"taxable_amount": base, "tax_amount": tax})
 

@@ -9,16 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
 """The most key hashes, of eight bytes each, that ``prefilter`` broadcasts."""
 
+MAX_SALTED_KEYS = 100
+"""The most keys that ``salted_lookup`` spreads; adaptive execution looks after any lesser ones."""
+
+_SALTS_PER_PARTITION = 4
+_SAMPLE_BYTES = 4 << 20
+_LEAST_SAMPLE_SHARE = 1e-4
+
 _ROUTE = "_route"
+_SALT = "_salt"
 _MATCHED = "_matched"
 
+# The most frequent routes per DataFrame and key, so that the joins of one job share a count.
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[Row]]] = WeakKeyDictionary()
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or few rows per key.
@@ -31,6 +43,33 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return _routed(rows, key).join(_routed(table, key), [_ROUTE, *key], how).drop(_ROUTE)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that finds hot keys by counting rows, and salts them.
+
+    Adaptive execution goes by compressed bytes. That misleads it where the hot rows are copies or
+    the lines of one order, which compress to very little, and where each row causes much work.
+
+    The keys are counted at once, in a sample of ``rows`` or of the stored table that is their
+    ``origin``. That pass is skipped if the inputs of either side are small enough to broadcast.
+    """
+    origin, settings = rows if origin is None else origin, rows.sparkSession._jconf
+    is_small = min(_input_bytes(origin), _input_bytes(table)) <= settings.autoBroadcastJoinThreshold()
+    partitions = settings.numShufflePartitions()
+    if is_small or not (hot := _hot_routes(origin, key, partitions)):
+        return lookup(rows, table, key, how)
+    salts = F.when(_route(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    # Copies differ only in the task that reads them, and a retried task salts its rows alike.
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, repeated, [*key, _SALT], how).drop(_SALT)
+
+
 def with_summary(
     rows: DataFrame, details: DataFrame, key: Sequence[str], *figures: Column, how: str = "left"
 ) -> DataFrame:
@@ -48,31 +87,33 @@ def update_from(
     key: Sequence[str],
     assignments: Mapping[str, Column],
     keep_others: bool,
+    unique: bool = False,
 ) -> DataFrame:
     """The keyed update: apply ``assignments`` to the ``rows`` whose key has its row in ``source``.
 
     Assignments can use the columns of both sides. The other rows are left out, or with
-    ``keep_others`` passed on as they are.
+    ``keep_others`` passed on as they are. ``unique`` says that no two ``rows`` share a key.
     """
-    marked = source.withColumn(_MATCHED, F.lit(True))
-    joined = lookup(rows, marked, key, "left" if keep_others else "inner")
+    join = lookup if unique else salted_lookup
+    joined = join(rows, source.withColumn(_MATCHED, F.lit(True)), key, "left" if keep_others else "inner")
     matched = F.col(_MATCHED)
     updates = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in assignments.items()}
     return joined.withColumns(updates).drop(_MATCHED)
 
 
-def replace_rows(table: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``table`` with ``new_rows`` in place of all its rows that have one of the ``keys``.
+def replace_rows(rows: DataFrame, keys: DataFrame, new_rows: DataFrame, unique: bool = False) -> DataFrame:
+    """``rows`` with ``new_rows`` in place of all those that have one of the ``keys``.
 
-    ``keys`` holds just the key columns, and one or few rows per key.
+    ``keys`` holds just the key columns, and one or few rows per key. ``unique`` says that no two
+    ``rows`` share a key.
     """
-    kept = lookup(table, keys, keys.columns, "left_anti")
-    return union_all([kept, new_rows]).selectExpr(table.columns)
+    kept = (lookup if unique else salted_lookup)(rows, keys, keys.columns, "left_anti")
+    return union_all([kept, new_rows]).selectExpr(rows.columns)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``; keys may be hot on both sides."""
-    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+    return salted_lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
@@ -93,5 +134,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _route(key: Sequence[str]) -> Column:
+    return F.expr(f"hash({', '.join(key)})")
+
+
 def _routed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_ROUTE, F.expr(f"hash({', '.join(key)})"))
+    return rows.withColumn(_ROUTE, _route(key))
+
+
+def _hot_routes(rows: DataFrame, key: Sequence[str], partitions: int) -> list[int]:
+    """The routes of the keys that would fill half an average partition or more."""
+    known = _counted.setdefault(rows, {})
+    if tuple(key) not in known:
+        share = min(max(_SAMPLE_BYTES / (_input_bytes(rows) + 1), _LEAST_SAMPLE_SHARE), 1.0)
+        counts = _routed(rows.select(*key).sample(share, seed=0), key).rollup(_ROUTE).count()
+        known[tuple(key)] = counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1)
+    largest = dict(known[tuple(key)])
+    sampled = largest.pop(None, 0)
+    return [route for route, count in largest.items() if 2 * partitions * count >= sampled]
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from, as the file listing gave it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pricewright.functions.codes import split_codes
 from pricewright.operators import prices
 from pricewright.operators.amounts import PRICE
-from pricewright.operators.joins import lookup, matching
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.operators.targets import open_lines
 from pricewright.params import WHOLE_BOOK
-from pricewright.schema import COUNT, HEADERS, ID, ORDER_KEY, PRICE_LISTS, PRODUCTS
+from pricewright.schema import COUNT, HEADERS, ID, LINES, ORDER_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
 from pricewright.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def orders_by_request(requests: DataFrame, book: Book, with_pairs: bool = False)
     scopes = request_scopes(requests, book)
     ranked = _selected_rows(scopes, book)
     ranges = lookup(prices.price_ranges(ranked, OFFER_KEY), book[PRODUCTS], prices.BY_PRODUCT)
-    mispriced = lookup(_lines_in(scopes, book), ranges, prices.BY_PRODUCT).where(prices.drifts())
+    mispriced = _lines_in(scopes, book, ranges).where(prices.drifts())
 
     # A request's narrowest filter is part of the join key, and a line tries all that could fit it.
     # So a line never meets the requests for other single orders or products.
@@ -117,7 +117,7 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
         repriced = state(offers.new_price(price), line["times_repriced"] + 1, turn["request_id"])
         return F.when(listed.isNotNull() & offers.misprice(price), repriced).otherwise(line)
 
-    lines = lookup(_lines_in(scopes, book), on_offer, prices.BY_PRODUCT)
+    lines = _lines_in(scopes, book, on_offer)
     turns = F.transform(F.filter("queue", _covers), turn_of)
     outcome = F.aggregate(turns, state(F.col(PRICE), F.lit(0), F.lit(None)), take_turn)
     # As a generator the walk runs once per line; a filter on a plain column would repeat it.
@@ -125,18 +125,16 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
     return walked.where(F.col("times_repriced") > 0).drop("queue", "offers")
 
 
-def _lines_in(scopes: DataFrame, book: Book) -> DataFrame:
-    return matching(open_lines(book, WHOLE_BOOK), scopes, SCOPE_KEY)
+def _lines_in(scopes: DataFrame, book: Book, by_product: DataFrame) -> DataFrame:
+    """The open lines that some request could reach, joined to the rows of their product."""
+    lines = lookup(open_lines(book, WHOLE_BOOK), scopes.select(SCOPE_KEY).distinct(), SCOPE_KEY, "left_semi")
+    return salted_lookup(lines, by_product, prices.BY_PRODUCT, origin=book.unpatched[LINES])
 
 
 def _selected_rows(scopes: DataFrame, book: Book) -> DataFrame:
     selections = scopes.select("request.selection", "list_ids").distinct()
     ranks = selections.select("selection", F.posexplode("list_ids").alias("list_rank", "price_list_id"))
-    return lookup(book[PRICE_LISTS], ranks, ["price_list_id"])
-
-
-def _anchors(order_number: Column, product: Column) -> list[Column]:
-    return [F.concat(F.lit("order "), order_number), F.concat(F.lit("product "), product), F.lit("")]
+    return salted_lookup(book[PRICE_LISTS], ranks, ["price_list_id"])
 
 
 def _covers(request: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import is_pending
 from pricewright.functions.money import prices_differ
 from pricewright.operators import prices
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.params import PriceRule, RepriceParams
 from pricewright.schema import HEADERS, LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
@@ -25,7 +25,7 @@ def open_lines(
     orders = params.order_filter()
     headers = book[HEADERS].where(orders & params.date_filter()).select(*ORDER_KEY, *header_columns)
     lines = book[LINES].where(orders & params.product_filter() & is_pending())
-    return lookup(lines, headers, ORDER_KEY)
+    return salted_lookup(lines, headers, ORDER_KEY, origin=book.unpatched[LINES])
 
 
 def catalogue(book: Book, params: RepriceParams) -> DataFrame:

@@ -39,7 +39,7 @@ def backfill(
     unfinished = {month: orders[month] for month in _unfinished(store, run_id, sorted(orders))}
     for months in _passes(unfinished, orders_per_pass):
         store.once(partial(_run_pass, store, params, run_id, months), f"{run_id}/{months[-1]}")
-    return [commit for commit in store.history() if commit.facts.get("backfill") == run_id]
+    return [store.find(f"{run_id}/{month}") for month in sorted(orders)]
 
 
 def reprice_backfill_by_month(
@@ -60,8 +60,7 @@ def reprice_backfill_by_month(
 
 
 def _unfinished(store: TableStore, run_id: str, months: list[str]) -> list[str]:
-    finished = {commit.run_id for commit in store.history()}
-    return [month for month in months if f"{run_id}/{month}" not in finished]
+    return [month for month in months if not store.find(f"{run_id}/{month}")]
 
 
 def _passes(orders: Mapping[str, int], limit: int) -> Iterator[list[str]]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from pricewright.functions.money import or_zero, storable
 from pricewright.operators.amounts import NET, PRICE, planned_lines
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.schema import (
     DATE,
@@ -46,7 +46,7 @@ def order_documents(lines: DataFrame, repriced: DataFrame) -> DataFrame:
     """
     orders = repriced.select(*ORDER_KEY, "issue_date").distinct()
     new = repriced.select(*LINE_KEY, F.struct(PRICE, NET).alias("new"))
-    items = lookup(lookup(lines, orders, ORDER_KEY), new, LINE_KEY, "left")
+    items = lookup(salted_lookup(lines, orders, ORDER_KEY), new, LINE_KEY, "left")
     current = F.coalesce("new", F.struct(PRICE, NET))
     item = F.struct(
         "line_number",

@@ -49,7 +49,7 @@ def restore(store: TableStore, version: int) -> Commit:
 
 def store_history(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Every published version with its run id, the tables it wrote and the counts it recorded."""
-    return _describe(spark, open_store(spark, source, root).history()[1:])
+    return _describe(spark, open_store(spark, source, root).history())
 
 
 def compact_order_tables(spark: SparkSession, source: str, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.money import storable
 from pricewright.operators.changes import VALID
-from pricewright.operators.joins import lookup, prefilter, with_summary
+from pricewright.operators.joins import prefilter, salted_lookup, with_summary
 from pricewright.operators.postings import QUANTITY_OF, posted_quantity, posting_status
 from pricewright.schema import COUNT, ID, LINE_KEY, LINES, MEASURE, POSTINGS, TEXT, Table, struct
 from pricewright.session import side_by_side
@@ -38,7 +38,7 @@ def stage_postings(draft: Draft, feed: DataFrame) -> dict[str, int]:
 
     near = prefilter(book[LINES], waiting, waiting.count(), LINE_KEY)
     lines = draft.patch(POSTED_LINES, _posted_lines(near, waiting.where(is_valid)))
-    judged = lookup(waiting, lines.rows.select(*LINE_KEY, "postings"), LINE_KEY, "left")
+    judged = salted_lookup(waiting, lines.rows.select(*LINE_KEY, "postings"), LINE_KEY, "left")
     is_applied = is_valid & F.col("postings").isNotNull()
     reason = F.when(is_valid, NO_LINE).otherwise(F.col("status"))
     rejected = judged.where(~is_applied).withColumn("status", reason)

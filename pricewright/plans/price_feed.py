@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators import changes
 from pricewright.operators.amounts import NET, old_and_new_price
-from pricewright.operators.joins import lookup, replace_rows, union_all
+from pricewright.operators.joins import replace_rows, salted_lookup, union_all
 from pricewright.operators.targets import targets_at_prices
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import RECALCULATED_LINES, stage_run
@@ -43,7 +43,7 @@ REJECTED_CHANGES = PRICE_CHANGES.extended("rejected_price_changes", **_VERDICT)
 QUARANTINED_CHANGES = PRICE_CHANGES.extended("quarantined_price_changes", status=TEXT)
 """Every change that a merge or a stream could not apply, once."""
 
-MERGED_CHANGES = Table("merged_price_changes", struct(**changes.CHANGE_FIELDS), PRICE_KEY)
+MERGED_CHANGES = Table("merged_price_changes", struct(**changes.CHANGE_FIELDS), PRICE_KEY, unique=True)
 """The last change merged per list and product, deletions included."""
 
 PRICE_HISTORY = Table(
@@ -114,7 +114,7 @@ def price_list_merge(spark: SparkSession, source: str, root: str | None = None)
     store = open_store(spark, source, root)
     book = store.book(store.publish(partial(stage_price_merge, feed=store.book()[PRICE_CHANGES])))
     authors = book[MERGED_CHANGES].select(*PRICE_KEY, "change_id")
-    return lookup(book[PRICE_LISTS], authors, PRICE_KEY, "left")
+    return salted_lookup(book[PRICE_LISTS], authors, PRICE_KEY, "left")
 
 
 def price_history(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pricewright.operators.amounts import (
     with_tax_rate,
 )
 from pricewright.operators.cascade import with_line_totals
-from pricewright.operators.joins import lookup, union_all, with_summary
+from pricewright.operators.joins import salted_lookup, union_all, with_summary
 from pricewright.schema import (
     BOOK_TABLES,
     HEADER_DISCOUNTS,
@@ -35,6 +35,7 @@ from pricewright.schema import (
     TOTAL,
 )
 from pricewright.sources.book import Source, open_book
+from pricewright.sources.scratch import materialize
 
 # Each parent table with the tables that point to its key.
 CHILD_TABLES = {
@@ -100,7 +101,7 @@ def line_tax_audit(spark: SparkSession, source: Source) -> DataFrame:
     lines = book[LINES].select(*LINE_KEY, NET, F.lit(True).alias("found"))
     exists = F.col("found").isNotNull()
     base = F.when(exists, F.col(NET)).otherwise(F.col("taxable_amount"))
-    return _tax_findings(lookup(book[LINE_TAXES], lines, LINE_KEY, "left"), base).select(
+    return _tax_findings(salted_lookup(book[LINE_TAXES], lines, LINE_KEY, "left"), base).select(
         *LINE_TAXES.columns, "expected_base", "expected_tax", exists.alias("line_exists")
     )
 
@@ -108,7 +109,7 @@ def line_tax_audit(spark: SparkSession, source: Source) -> DataFrame:
 def order_tax_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The order tax rows whose base is not their header's total, or whose tax does not follow."""
     book = open_book(spark, source).require(ORDER_TAXES, HEADERS)
-    rows = lookup(book[ORDER_TAXES], book[HEADERS], ORDER_KEY)
+    rows = salted_lookup(book[ORDER_TAXES], book[HEADERS], ORDER_KEY)
     findings = _tax_findings(rows, F.col("total_excl_tax"))
     return findings.select(*ORDER_TAXES.columns, "expected_base", "expected_tax")
 
@@ -164,8 +165,12 @@ def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
         for table, (owner, code, value) in EXPECTED_KEYS.items()
     )
     key = ["table_name", *LINE_KEY, "product_id", "row_code"]
+    # Repeats are rare, so only hashes are counted at first, and whole keys just where those repeat.
+    hashed = entries.withColumn("digest", F.xxhash64(*key))
+    suspects = materialize(hashed.groupBy("digest").count().where("count > 1").drop("count"), "suspects")
     return (
-        entries.groupBy(*key, "value")
+        salted_lookup(hashed, suspects, ["digest"], "left_semi")
+        .groupBy(*key, "value")
         .count()
         .groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))

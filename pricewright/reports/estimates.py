@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import is_pending
 from pricewright.functions.times import month_label
 from pricewright.operators.amounts import PRICE
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.operators.prices import BY_PRODUCT, drifts, lowest_prices, price_ranges
 from pricewright.operators.targets import TARGET_TABLES, mispriced_lines, open_lines
 from pricewright.params import STANDARD_RUN, WHOLE_BOOK, RepriceParams
@@ -70,7 +70,7 @@ def approx_drift_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
     counted = ("orders", "products")
     months = (
-        lookup(lines, known, BY_PRODUCT)
+        salted_lookup(lines, known, BY_PRODUCT, origin=book.unpatched[LINES])
         .where(drifts())
         .groupBy("price_list_id", "issue_month")
         .agg(
@@ -96,7 +96,7 @@ def frequent_mispriced_products(
     Callers should take ``approx_targets`` as an estimate. It is in fact exact: counts are combined
     before the shuffle, which costs little beside finding the targets.
     """
-    targets = mispriced_lines(open_book(spark, source), params)
+    targets = mispriced_lines(open_book(spark, source).where(params.order_filter()), params)
     counts = targets.groupBy("product_id").agg(F.count("*").alias("approx_targets"))
     counts = materialize(counts, "product-counts")
     shares = counts.withColumn("total_targets", counts.agg(F.sum("approx_targets")).scalar())

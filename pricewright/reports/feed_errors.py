@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import extend
 from pricewright.operators.changes import change_in_force, valid_changes, with_starting_prices
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.operators.ordered import following, in_order, running_sum
 from pricewright.operators.postings import priced_invoices
 from pricewright.operators.prices import BY_PRODUCT
@@ -50,7 +50,8 @@ def billing_errors(spark: SparkSession, source: Source) -> DataFrame:
     The source's price lists must be those from before its feed of changes.
     """
     book = open_book(spark, source).require(POSTINGS, HEADERS, PRICE_CHANGES, PRICE_LISTS)
-    invoices = priced_invoices(book[POSTINGS]).drop("posting_type", "received_at").distinct()
+    feed = book[POSTINGS]
+    invoices = priced_invoices(feed).drop("posting_type", "received_at").distinct()
     assigned = book[HEADERS].select(*ORDER_KEY, "price_list_id").dropna()
     timeline = with_starting_prices(
         valid_changes(book[PRICE_CHANGES]), book[PRICE_LISTS].where(F.col("unit_price") >= 0)
@@ -58,7 +59,7 @@ def billing_errors(spark: SparkSession, source: Source) -> DataFrame:
     billed, listed = F.col("billed_price"), F.col("change.unit_price")
     gap = extend(billed - listed, "qty").cast(TOTAL)
     return (
-        change_in_force(lookup(invoices, assigned, ORDER_KEY), timeline, PRICE_KEY)
+        change_in_force(salted_lookup(invoices, assigned, ORDER_KEY, origin=feed), timeline, PRICE_KEY)
         .where(billed != listed)
         .select("posting_id", *LINE_KEY, billed, listed.alias("list_price"), gap.alias("billing_gap"))
     )

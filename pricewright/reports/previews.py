@@ -9,7 +9,7 @@ from pricewright.functions.codes import fold_code, is_among
 from pricewright.functions.conditions import first_label, holds, is_pending
 from pricewright.functions.money import extend, or_zero, prices_differ, total
 from pricewright.operators.amounts import NET, PRICE, with_discount_pct, with_tax_rate
-from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.joins import lookup, salted_lookup, union_all
 from pricewright.operators.prices import BY_PRODUCT, Offers, drifts, price_ranges, with_competition
 from pricewright.operators.targets import (
     TARGET_TABLES,
@@ -41,7 +41,7 @@ def target_lines(
     spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
 ) -> DataFrame:
     """Each target once per price list row that it differs from."""
-    book = _open_for_all_rows(spark, source, params)
+    book = _open_for_all_rows(spark, source, params).where(params.order_filter())
     # Copies of a list row are compared with a line once, and repeated only if they differ.
     listed = (
         list_rows(book, params)
@@ -50,7 +50,7 @@ def target_lines(
     )
     known = lookup(listed, catalogue(book, params), BY_PRODUCT, "left_semi")
     return (
-        lookup(open_lines(book, params), known, BY_PRODUCT)
+        salted_lookup(open_lines(book, params), known, BY_PRODUCT, origin=book.unpatched[LINES])
         .where(prices_differ(PRICE, "list_price"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
@@ -82,7 +82,7 @@ def target_lines_ignoring_case(
         known.select(product.alias("folded")), "folded", "left_semi"
     )
     lines = book[LINES].where(orders & products & is_pending()).withColumn("folded", product)
-    dated = lookup(lines, book[HEADERS].where(orders & params.date_filter()), ORDER_KEY, "left_semi")
+    dated = salted_lookup(lines, book[HEADERS].where(orders & params.date_filter()), ORDER_KEY, "left_semi")
     targets = lookup(dated, ranges, ["folded"]).where(drifts()).select(*LINE_KEY, "product_id", PRICE)
 
     exact = price_ranges(list_rows(book, params)).join(catalogue(book, params), "product_id")
@@ -113,7 +113,7 @@ def price_pick(
     spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
 ) -> DataFrame:
     """The price and list that each target would get, and how many list rows competed for it."""
-    book = _open_for_all_rows(spark, source, params)
+    book = _open_for_all_rows(spark, source, params).where(params.order_filter())
     return with_competition(find_targets(book, params), list_rows(book, params)).select(
         *LINE_KEY,
         "product_id",
@@ -157,7 +157,8 @@ def invoiced_quantity_exposure(
     invoiced = F.col("qty_invoiced")
     remaining = (F.col("qty_ordered") - invoiced).cast(MEASURE)
     difference = or_zero("new_price") - or_zero(PRICE)
-    targets = find_targets(open_book(spark, source), params).where(invoiced > 0)
+    book = open_book(spark, source).where(params.order_filter())
+    targets = find_targets(book, params).where(invoiced > 0)
     return targets.groupBy(ORDER_KEY).agg(
         F.count("*").alias("line_count"),
         total(extend(difference, invoiced)).alias("restated_amount"),
@@ -210,7 +211,7 @@ def unrepriceable_lines(
     book = _open_for_all_rows(spark, source, params)
     lines = book[LINES].where(params.order_filter() & params.product_filter() & is_pending())
     undated = F.col("issue_date").isNull()
-    dated = lookup(lines, _header_dates(book, params), ORDER_KEY, "left")
+    dated = salted_lookup(lines, _header_dates(book, params), ORDER_KEY, "left")
     recent = dated.where(undated | params.date_filter())
     problems = {
         "no_header": F.col("has_header").isNull(),
@@ -234,7 +235,7 @@ def reprice_until_stable(
     side by side in one pass, and nothing is published.
     """
     offers = Offers.joined()
-    lines = find_targets(_open_for_all_rows(spark, source, params), params)
+    lines = find_targets(_open_for_all_rows(spark, source, params).where(params.order_filter()), params)
     history, recurrences = [F.col(PRICE)], []
     for run in range(1, _RUNS_TO_RECUR + 1):
         last, price = history[-1], F.col(f"price_{run}")
@@ -264,7 +265,8 @@ def review_sample(
 
     Lines are drawn by a seeded hash of their key, so row order and task retries do not matter.
     """
-    targets = find_targets(open_book(spark, source), params).select(
+    book = open_book(spark, source).where(params.order_filter())
+    targets = find_targets(book, params).select(
         *LINE_KEY,
         F.col(PRICE).alias("old_price"),
         "new_price",

@@ -18,10 +18,17 @@ class SchemaMismatch(ValueError):
 
 
 class Book:
-    """The tables of one snapshot. ``book[LINES]`` opens a table on first use and then keeps it."""
+    """The tables of one snapshot. ``book[LINES]`` opens a table on first use and then keeps it.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+    ``book.unpatched`` has the same tables without a store's patches. They are plain scans, and so
+    a cheap way to learn how the keys are distributed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[Table], DataFrame], unpatched: Book | None = None
+    ):
         self.spark = spark
+        self.unpatched = unpatched or self
         self._open_table = open_table
         self._opened: dict[Table, DataFrame] = {}
 
@@ -51,6 +58,7 @@ class Book:
         return Book(
             self.spark,
             lambda table: self[table].where(condition) if table in tables else self[table],
+            None if self.unpatched is self else self.unpatched.where(condition, tables),
         )
 
 

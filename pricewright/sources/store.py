@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from hashlib import sha256
@@ -89,7 +89,7 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self.source = source
         self.files = Files(spark, self.root)
-        self._history = {0: Commit()}
+        self._start = Commit()
 
     def branch(self, start: Commit, name: str) -> TableStore:
         """A private store that goes on from ``start``, for the stages of one long run.
@@ -97,34 +97,49 @@ class TableStore:
         Readers see its tables only once they are passed to this store's ``commit``.
         """
         branch = copy(self)
-        branch.root = f"{self.root}/branches/{start.version}-{sha256(name.encode()).hexdigest()}"
-        branch._history = {start.version: start}
+        branch.root = f"{self.root}/branches/{start.version}-{_file_name(name)}"
+        branch._start = start
         return branch
 
-    def history(self) -> list[Commit]:
-        """Every version, from the untouched input to the latest."""
-        version = max(self._history) + 1
-        while self.files.exists(path := self._commit_path(version)):
-            self._history[version] = Commit.from_json(self.files.read_text(path))
-            version += 1
-        return list(self._history.values())
-
-    def latest(self) -> Commit:
-        return self.history()[-1]
-
     def version(self, number: int) -> Commit:
-        self.history()
-        if number not in self._history:
+        """One version; number 0 is the untouched input."""
+        if number == self._start.version:
+            return self._start
+        if not self._has_version(number):
             raise ValueError(f"{self.root} has no version {number}")
-        return self._history[number]
+        return Commit.from_json(self.files.read_text(self._commit_path(number)))
+
+    def latest(self) -> Commit:
+        """The newest version. It is sought in doubling steps, since streams publish very many."""
+        number, step = self._start.version, 1
+        while step:
+            found = self._has_version(number + step)
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return self.version(number)
 
     def is_latest(self, commit: Commit) -> bool:
-        return not self.files.exists(self._commit_path(commit.version + 1))
+        return not self._has_version(commit.version + 1)
+
+    def history(self, since: int = 1) -> Iterator[Commit]:
+        """The published versions in order."""
+        return map(self.version, range(since, self.latest().version + 1))
+
+    def find(self, run_id: str) -> Commit | None:
+        """The version that a run id has published, if any."""
+        if not self.files.exists(note := self._run_path(run_id)):
+            return None
+        candidates = self.history(since=int(self.files.read_text(note)))
+        return next((commit for commit in candidates if commit.run_id == run_id), None)
 
     def book(self, commit: Commit | None = None) -> Book:
         """The tables as of one version, by default the latest. Later runs do not affect it."""
         commit = commit or self.latest()
-        return Book(self.spark, lambda table: self._open(table, commit.location(table.name)))
+        bases = Book(self.spark, lambda table: self._open_base(table, commit.location(table.name)))
+
+        def open_table(table: Table) -> DataFrame:
+            return self._apply_patches(table, bases[table], commit.location(table.name).patches)
+
+        return Book(self.spark, open_table, bases) if commit.tables else bases
 
     def written(self, table: Table, *commits: Commit) -> DataFrame:
         """Just the rows that the given runs wrote to ``table``."""
@@ -172,12 +187,9 @@ class TableStore:
         If ``run_id`` has been published before, nothing is done and that commit is returned.
         """
         for _ in range(MAX_ATTEMPTS):
-            history = self.history()
-            for commit in history:
-                if commit.run_id == run_id:
-                    return commit
+            parent = self.latest()
             try:
-                return attempt(history[-1])
+                return self.find(run_id) or attempt(parent)
             except Overtaken:
                 log.info("run %s was overtaken and starts again on the new tables", run_id)
         raise Overtaken(f"run {run_id} was overtaken {MAX_ATTEMPTS} times")
@@ -193,6 +205,8 @@ class TableStore:
         """Make the version after ``parent`` visible, or raise ``Overtaken`` if there is one."""
         commit = Commit(parent.version + 1, run_id, dict(tables), dict(written), facts)
         text = json.dumps(asdict(commit), indent=1)
+        # The first number that a run id tries for is noted, so that ``find`` can start there.
+        self.files.create_once(self._run_path(run_id), str(commit.version))
         if not self.files.create_once(self._commit_path(commit.version), text):
             raise Overtaken(f"version {commit.version} was published by another run")
         log.info("run %s published version %d", run_id, commit.version)
@@ -210,23 +224,30 @@ class TableStore:
         reader = self.spark.read.format(table.file_format).schema(table.schema)
         return reader.options(recursiveFileLookup=True, mode="FAILFAST").load(folders)
 
-    def _open(self, table: Table, location: Location) -> DataFrame:
+    def _open_base(self, table: Table, location: Location) -> DataFrame:
         if location.base:
-            base = self.scan(table, [location.base])
-        elif table.name in INPUT_TABLES:
-            base = read_table(self.spark, table_path(self.source, table), table)
-        else:
-            base = no_rows(self.spark, table.schema)
-        if not location.patches:
+            return self.scan(table, [location.base])
+        if table.name in INPUT_TABLES:
+            return read_table(self.spark, table_path(self.source, table), table)
+        return no_rows(self.spark, table.schema)
+
+    def _apply_patches(self, table: Table, base: DataFrame, patches: Sequence[str]) -> DataFrame:
+        if not patches:
             return base
-        patches = self.patch_rows(table, location.patches).drop(REVISION)
+        rows = self.patch_rows(table, patches).drop(REVISION)
         if not table.key:
-            return base.unionByName(patches)
-        keys = self.scan(table, location.patches).select(*table.key)
-        return replace_rows(base, keys if table.unique else keys.distinct(), patches)
+            return base.unionByName(rows)
+        keys = self.scan(table, patches).select(*table.key)
+        return replace_rows(base, keys if table.unique else keys.distinct(), rows, table.unique)
+
+    def _has_version(self, number: int) -> bool:
+        return self.files.exists(self._commit_path(number))
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:010d}.json"
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
+    def _run_path(self, run_id: str) -> str:
+        return f"{self.root}/runs/{_file_name(run_id)}"
 
 
 @dataclass(frozen=True)
@@ -317,3 +338,7 @@ class Draft:
 def open_store(spark: SparkSession, source: str, root: str | None = None) -> TableStore:
     """The store at ``root``; without one, a new trial store in the session's shared folder."""
     return TableStore(spark, root or scratch_folder(spark, "store"), source)
+
+
+def _file_name(text: str) -> str:
+    return sha256(text.encode()).hexdigest()

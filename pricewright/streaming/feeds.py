@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schema import Table
+from pricewright.session import set_defaults
 from pricewright.sources.book import read_table, table_path
 from pricewright.sources.files import Files
 from pricewright.sources.store import Draft, TableStore
@@ -106,11 +107,9 @@ def publish_batches(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those ``_STATE_SETTINGS`` that the session leaves open, while a query copies them."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    applied = set_defaults(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in open_settings:
+        for name in applied:
             spark.conf.unset(name)

@@ -26,10 +26,10 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import REVISION, Draft, TableStore, open_store
+from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store
 from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
 
-GOVERNING_PRICES = Table("governing_prices", struct(**CHANGE_FIELDS), PRICE_KEY)
+GOVERNING_PRICES = Table("governing_prices", struct(**CHANGE_FIELDS), PRICE_KEY, unique=True)
 ANSWERED_REQUESTS = REQUESTS.extended("answered_requests")
 REQUEST_PREVIEWS = Table("request_previews", struct(request_id=ID, **ORDER_FIELDS, targets=COUNT))
 
@@ -54,8 +54,7 @@ def follow_repricing(
 
 def lines_moved_by_stream(store: TableStore) -> DataFrame:
     """The net effect of ``follow_repricing``: the lines not back at their price from before it."""
-    history = store.history()
-    batches = [commit for commit in history if commit.facts.get("stream") == GOVERNING_PRICES.name]
+    batches = [commit for commit in store.history() if commit.facts.get("stream") == GOVERNING_PRICES.name]
     lines = (
         store.written(CHANGED_LINES.extended(**{REVISION: COUNT}), *batches)
         .groupBy(*LINE_KEY, "product_id")
@@ -67,7 +66,7 @@ def lines_moved_by_stream(store: TableStore) -> DataFrame:
         .where(prices_differ("old_price", "new_price"))
     )
     # A later change to the same price rewrites no line, but it is the one that governs.
-    governing = store.book(history[-1])[GOVERNING_PRICES]
+    governing = store.book(batches[-1] if batches else Commit())[GOVERNING_PRICES]
     return lookup(lines, governing, BY_PRODUCT).select(
         *LINE_KEY, "product_id", "old_price", "new_price", "change_id", NET
     )

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.times import shifted
 from pricewright.operators.changes import EFFECT_FIELDS, change_in_force, valid_changes
-from pricewright.operators.joins import lookup, matching, union_all
+from pricewright.operators.joins import matching, salted_lookup, union_all
 from pricewright.operators.postings import (
     QUANTITY_OF,
     line_closures,
@@ -53,6 +53,7 @@ LINE_CLOSURES = Table(
     "line_closures",
     struct(**LINE_FIELDS, closed_at=INSTANT, reopenings=COUNT, is_pending=FLAG),
     LINE_KEY,
+    unique=True,
 )
 
 _INVOICE_FIELDS = {"posting_id": ID, "product_id": CODE, "posted_at": INSTANT, "billed_price": MEASURE}
@@ -64,6 +65,7 @@ INVOICE_VERDICTS = Table(
     "invoice_verdicts",
     struct(**_INVOICE_FIELDS, change_id=ID, list_price=MEASURE, is_stale=FLAG),
     ["posting_id"],
+    unique=True,
 )
 
 
@@ -80,7 +82,7 @@ def follow_line_closures(
 
     def replay(draft: Draft, new: DataFrame) -> dict[str, int]:
         history = new.unionByName(matching(draft.book[LINE_MOVEMENTS], new, LINE_KEY)).distinct()
-        closures = line_closures(lookup(history, quantities, LINE_KEY))
+        closures = line_closures(salted_lookup(history, quantities, LINE_KEY, origin=new))
         return {"replayed_lines": draft.patch(LINE_CLOSURES, closures).count}
 
     movements = valid_postings(feed).select(LINE_MOVEMENTS.columns)
@@ -132,7 +134,7 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
         F.max(F.coalesce(posted, shifted(changed, LOOK_BACK))).alias("until"),
     )
     since, until = F.col("since"), F.col("until")
-    events = lookup(draft.current(BILLING_EVENTS), spans, BY_PRODUCT)
+    events = salted_lookup(draft.current(BILLING_EVENTS), spans, BY_PRODUCT)
     invoices = events.where(posted.between(since, until)).select(*_INVOICE_FIELDS).distinct()
     edits = events.where(changed.between(shifted(since, -LOOK_BACK), until))
 

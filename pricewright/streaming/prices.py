@@ -33,7 +33,7 @@ from pricewright.streaming.feeds import first_deliveries, publish_batches, read_
 BURST_GAP = timedelta(minutes=30)
 
 RECEIVED_CHANGES = PRICE_CHANGES.extended("received_price_changes")
-CURRENT_PRICES = Table("current_prices", struct(**CHANGE_FIELDS, change_count=COUNT), PRICE_KEY)
+CURRENT_PRICES = Table("current_prices", struct(**CHANGE_FIELDS, change_count=COUNT), PRICE_KEY, unique=True)
 
 DAILY_COUNTS = Table(
     "daily_price_change_counts",
@@ -46,12 +46,14 @@ DAILY_COUNTS = Table(
         late_changes=COUNT,
     ),
     ["price_list_id", "change_day"],
+    unique=True,
 )
 
 EDIT_SLOTS = Table(
     "price_edit_slots",
     struct(**CHANGE_FIELDS, slot=INSTANT, started_at=INSTANT, edits=COUNT),
     [*PRICE_KEY, "slot"],
+    unique=True,
 )
 
 EDIT_BURSTS = Table(

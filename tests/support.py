@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.plans.audit_trail import diff_versions
+from pricewright.plans.feeds_sql import CHANGE_VERDICTS
+from pricewright.plans.price_feed import QUARANTINED_CHANGES
 from pricewright.plans.runs_sql import TABLES_AFTER
 from pricewright.schema import INPUT_TABLES, ORDER_TABLES
 from pricewright.session import side_by_side
@@ -76,8 +78,13 @@ def assert_matches_sql(result, sql, folder, not_empty=False):
 
 
 def assert_after_one_standard_run(store):
-    book = store.book()
-    _for_each_table(book, lambda table: assert_matches_sql(book[table], TABLES_AFTER[table.name], store.source))
+    book, folder = store.book(), store.source
+    _for_each_table(book, lambda table: assert_matches_sql(book[table], TABLES_AFTER[table.name], folder))
+
+
+def assert_invalid_changes_quarantined_once(store):
+    invalid = f"SELECT change_id, status FROM ({CHANGE_VERDICTS}) WHERE status <> 'valid'"
+    assert_matches_sql(store.book()[QUARANTINED_CHANGES].select("change_id", "status"), invalid, store.source)
 
 
 def assert_same_tables(book, other):

@@ -12,6 +12,11 @@ from pricewright.schema import ORDER_KEY
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
+@pytest.fixture
+def places(store):
+    return ["--source", store.source, "--store", store.root]
+
+
 @pytest.mark.parametrize("name", jobs())
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -20,8 +25,7 @@ def test_every_job_explains_itself(name, capsys):
     assert "--source" in capsys.readouterr().out
 
 
-def test_a_run_then_reports_on_its_versions(store, tmp_path, capsys):
-    places = ["--source", store.source, "--store", store.root]
+def test_a_run_then_reports_and_maintenance_on_its_versions(store, places, tmp_path, capsys):
     everything = ["--start-date", "*", "--divisions", "*", "--order-types", "*", "--price-lists", "4"]
     main(["reprice-pending-orders", *places, *everything, "--run-id", "revision"])
     assert f"| {summary_of(store.latest()).lines} " in capsys.readouterr().out
@@ -32,17 +36,22 @@ def test_a_run_then_reports_on_its_versions(store, tmp_path, capsys):
     main(["store-history", *places])
     assert "revision" in capsys.readouterr().out
 
-    main(["top-repriced-orders", *places, "--as-of-version", "0", "--top", "2", "--output", f"{tmp_path}/top"])
+    options = ["--as-of-version", "0", "--top", "2", "--output", f"{tmp_path}/top"]
+    main(["top-repriced-orders", *places, *options])
     expected = run_sql(f"FROM ({impact_sql.TOP_ORDERS}) WHERE place <= 2", store.source)
     assert_same_rows(pq.read_table(tmp_path / "top"), expected)
 
+    main(["compact-order-tables", *places])
+    main(["restore-version", *places, "--version", "1"])
+    assert store.version(2).tables != store.version(3).tables == store.version(1).tables
+
 
-def test_an_existing_output_is_refused_before_anything_is_published(store, tmp_path):
+def test_an_existing_output_is_refused_before_anything_is_published(store, places, tmp_path):
     with pytest.raises(SystemExit):
-        main(["reprice-whole-book", "--source", store.source, "--store", store.root, "--output", str(tmp_path)])
+        main(["reprice-whole-book", *places, "--output", str(tmp_path)])
     assert store.latest().version == 0
 
 
-def test_a_mistyped_store_is_not_taken_for_the_input(store):
+def test_a_mistyped_store_is_not_taken_for_the_input(places):
     with pytest.raises(ValueError, match="nothing has been published"):
-        main(["pending-lines", "--source", store.source, "--store", store.root])
+        main(["pending-lines", *places])

@@ -92,8 +92,9 @@ def test_the_invoice_model_is_calibrated_and_beats_ranking_by_date(spark, data_r
 
 def test_no_line_is_scored_with_the_labels_of_its_own_order(spark, messy_folder):
     book, in_order = open_book(spark, messy_folder), F.col("order_number") == HOT_ORDER["order_number"]
-    invoice = {"posting_type": "invoice", "qty": Decimal(1), "posted_at": datetime(2026, 1, 9, tzinfo=timezone.utc)}
-    invoices = book[LINES].where(in_order).withColumns({name: F.lit(value) for name, value in invoice.items()})
+    january = datetime(2026, 1, 9, tzinfo=timezone.utc)
+    invoice = {"posting_type": F.lit("invoice"), "qty": F.lit(Decimal(1)), "posted_at": F.lit(january)}
+    invoices = book[LINES].where(in_order).withColumns(invoice)
     frames = {name: book[table] for name, table in INPUT_TABLES.items()}
     frames[POSTINGS.name] = book[POSTINGS].unionByName(invoices, allowMissingColumns=True)
 

@@ -34,7 +34,13 @@ def test_money_is_rounded_once_even_with_all_digits_in_use(spark):
 
 @pytest.mark.parametrize(
     "text, tokens",
-    [(" 01 ,02", ["01", "02"]), ("4,,\t7,4", ["4", "", "\t7", "4"]), ("", [""]), ("1;2", ["1;2"]), (None, None)],
+    [
+        (" 01 ,02", ["01", "02"]),
+        ("4,,\t7,4", ["4", "", "\t7", "4"]),
+        ("", [""]),
+        ("1;2", ["1;2"]),
+        (None, None),
+    ],
 )
 def test_lists_split_alike_in_parameters_and_columns(spark, text, tokens):
     assert spark.range(1).select(split_codes(F.lit(text).cast("string"))).first()[0] == tokens
@@ -56,7 +62,10 @@ def test_sliced_scans_equal_plain_windows(cluster_like, key):
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
     scanned = in_order(rows, key, ["at"]).scan(
-        so_far=running_sum(n), to_go=running_sum(n, backwards=True), before=previous(mark), after=following(mark)
+        so_far=running_sum(n),
+        to_go=running_sum(n, backwards=True),
+        before=previous(mark),
+        after=following(mark),
     )
 
     expected = rows.select(
@@ -87,6 +96,14 @@ def test_a_keyed_update_keeps_repeats_and_can_assign_null(spark, keep_others):
     assert bag(updated.select("k", "v")) == {("a", 11): 2, ("b", None): 1, **others}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(cluster_like, how):
+    keys = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS k"
+    rows = cluster_like.range(400, numPartitions=7).selectExpr(keys)
+    table = cluster_like.range(200).selectExpr("id div 2 AS k", "id")
+    assert_same_rows(joins.salted_lookup(rows, table, ["k"], how), rows.join(table, "k", how))
+
+
 def test_a_prefilter_broadcasts_only_up_to_its_bound(spark):
     rows, wanted = spark.range(100), spark.range(3)
     assert joins.prefilter(rows, wanted, 3, ["id"]).count() == 3

@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from pricewright import STANDARD_RUN, Commit, PriceRule, TableStore, reprice, summary_of
+from pricewright import STANDARD_RUN, Commit, Overtaken, PriceRule, TableStore, reprice, summary_of
 from pricewright.plans import runs_sql
 from pricewright.plans.audit_trail import CHANGE_LOG, log_published_run
 from pricewright.plans.drills import ON_DEMAND_RUN, DisturbedStore, Stopped, failing_store
@@ -112,7 +112,7 @@ def test_racing_runs_end_as_if_one_had_followed_the_other(store, tmp_path):
 
     side_by_side(store.spark, *map(racer, runs))
 
-    order = [commit.run_id for commit in store.history()[1:]]
+    order = [commit.run_id for commit in store.history()]
     assert sorted(order) == sorted(runs)
     in_turn = TableStore(store.spark, tmp_path / "in-turn", store.source)
     for name in order:
@@ -150,6 +150,17 @@ def test_the_newest_patch_of_a_key_counts_also_after_patches_are_merged(store, m
     assert bag(store.book(store.version(2))[STOCK]) == {("a", 2): 1, ("b", 1): 1, ("c", 1): 2}
 
 
+def test_versions_and_run_ids_are_found_in_a_history_of_any_length(store):
+    for number in range(1, 40):
+        store.commit(store.latest(), f"run {number}", {}, {}, {})
+        assert store.latest().version == number
+    with pytest.raises(Overtaken):
+        store.commit(store.version(3), "overtaken", {}, {}, {})
+    assert store.find("overtaken") is None and store.find("unknown") is None
+    store.commit(store.latest(), "overtaken", {}, {}, {})
+    assert store.find("run 17").version == 17 and store.find("overtaken").version == 40
+
+
 def test_a_run_keeps_its_scratch_tables_in_the_shared_folder_until_it_ends(store):
     def work(draft):
         (rows,) = side_by_side(store.spark, lambda: materialize(store.spark.range(3), "numbers"))

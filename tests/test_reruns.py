@@ -29,6 +29,7 @@ from tests.orders import OrderBook
 from tests.support import (
     assert_after_one_standard_run,
     assert_diff_is_exact,
+    assert_invalid_changes_quarantined_once,
     assert_matches_sql,
     assert_same_rows,
     assert_same_tables,
@@ -40,7 +41,7 @@ from tests.support import (
 def test_a_stopped_backfill_goes_on_with_the_first_unfinished_month(store):
     with pytest.raises(Stopped):
         backfill(failing_store(store, 8, Stopped()), STANDARD_RUN, "fill", orders_per_pass=30)
-    finished = store.history()[1:]
+    finished = list(store.history())
 
     commits = backfill(store, STANDARD_RUN, "fill")
 
@@ -78,8 +79,7 @@ def test_price_changes_can_be_merged_in_any_order_and_twice(store):
         store.publish(partial(stage_price_merge, feed=part))
     assert store.latest().version == 2
     assert_merged_prices(store)
-    rejected = f"SELECT change_id, status FROM ({feeds_sql.CHANGE_VERDICTS}) WHERE status <> 'valid'"
-    assert_matches_sql(store.book()[QUARANTINED_CHANGES].select("change_id", "status"), rejected, store.source)
+    assert_invalid_changes_quarantined_once(store)
 
 
 def test_postings_are_added_once_however_they_are_delivered(store):
@@ -120,7 +120,8 @@ def test_an_incremental_run_handles_each_change_once(store):
 
 
 def test_a_replay_leaves_the_tables_as_whole_runs_would(store, tmp_path):
-    broad = "start_date IS NOT NULL AND order_types = 'NP' AND divisions LIKE '%02%' AND price_lists LIKE '%7%'"
+    broad = """start_date IS NOT NULL AND order_types = 'NP'
+        AND divisions LIKE '%02%' AND price_lists LIKE '%7%'"""
     queue = store.book()[REQUESTS].where(broad).distinct().orderBy("requested_at", "request_id").limit(4)
     one_by_one = TableStore(store.spark, tmp_path / "one-by-one", store.source)
     for request in queue.collect():

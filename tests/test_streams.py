@@ -6,13 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricewright import STANDARD_RUN, TableStore
-from pricewright.plans import feeds_sql
-from pricewright.plans.price_feed import QUARANTINED_CHANGES, reprice_from_feed
+from pricewright.plans.price_feed import reprice_from_feed
 from pricewright.schema import ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS
 from pricewright.streaming import orders, postings, prices, results_sql
 from pricewright.streaming.feeds import read_feed
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_tables, write_rows, write_tables
+from tests.support import (
+    assert_invalid_changes_quarantined_once,
+    assert_matches_sql,
+    assert_same_tables,
+    write_rows,
+    write_tables,
+)
 
 FEEDS = (PRICE_CHANGES, POSTINGS, REQUESTS)
 PARTS = 3
@@ -89,8 +94,7 @@ def test_a_running_stream_publishes_each_delivery_and_quarantines_once(arrivals)
             )
     finally:
         query.stop()
-    rejected = f"SELECT change_id, status FROM ({feeds_sql.CHANGE_VERDICTS}) WHERE status <> 'valid'"
-    assert_matches_sql(store.book()[QUARANTINED_CHANGES].select("change_id", "status"), rejected, store.source)
+    assert_invalid_changes_quarantined_once(store)
     assert list(Path(store.root).rglob("*.changelog")), "the state is kept in RocksDB"
     assert store.spark.conf.getAll == settings
 
