@@ -43,7 +43,7 @@ def _integers(text: str) -> list[int]:
 
 
 # How the text of an option becomes a parameter of each type; any other type takes it as it is.
-_PARSERS = {int: int, date: date.fromisoformat, Sequence[int]: _integers}
+_PARSERS = {int: int, int | None: int, date: date.fromisoformat, Sequence[int]: _integers}
 
 _RUN_OPTIONS = {
     "start_date": (_or_any(date.fromisoformat), "only orders issued after this day, or *"),

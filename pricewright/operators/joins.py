@@ -59,7 +59,7 @@ def salted_lookup(
     ``origin``. That pass is skipped if the inputs of either side are small enough to broadcast.
     """
     origin, settings = rows if origin is None else origin, rows.sparkSession._jconf
-    is_small = min(_input_bytes(origin), _input_bytes(table)) <= settings.autoBroadcastJoinThreshold()
+    is_small = any(_input_bytes(side) <= settings.autoBroadcastJoinThreshold() for side in (origin, table))
     partitions = settings.numShufflePartitions()
     if is_small or not (hot := _hot_routes(origin, key, partitions)):
         return lookup(rows, table, key, how)

@@ -66,13 +66,18 @@ def reprice_change_log(
     root: str | None = None,
     params: RepriceParams = STANDARD_RUN,
     run_id: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Log every line value that a run on the latest tables changes, and report the entries.
+    """Log every line value that a run changes, before and after, and report the entries.
 
-    Only the log is published, so it can be signed off before the run itself is started.
+    The run is the one that published ``version``. Without that it is the run with these parameters
+    on the latest tables, so the log can be signed off before the run itself is started.
     """
     store = open_store(spark, source, root)
-    commit = log_changes(store, planned_lines(store.book(), params), run_id or uuid4().hex)
+    if version is None:
+        commit = log_changes(store, planned_lines(store.book(), params), run_id or uuid4().hex)
+    else:
+        commit = log_published_run(store, store.version(version))
     return store.written(CHANGE_LOG, commit).drop("run_id")
 
 
@@ -106,6 +111,12 @@ def reprice_version_diff(
     return diff_versions(store, store.version(run.version - 1) if run.written else run, run)
 
 
+def compare_versions(spark: SparkSession, source: str, root: str, earlier: int, later: int) -> DataFrame:
+    """List the rows by which the six order tables differ between two published versions."""
+    store = open_store(spark, source, root)
+    return diff_versions(store, store.version(earlier), store.version(later))
+
+
 def _difference(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     signed = [
         rows.select(*table.columns, F.lit(sign).alias("sign"))

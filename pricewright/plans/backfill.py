@@ -86,7 +86,7 @@ def _run_pass(
 
     for month in months:
         parts = {name: f"{folder}/issue_month={month}" for name, folder in draft.written.items()}
-        written = {name: part for name, part in parts.items() if store.files.exists(part)}
+        written = {name: part for name, part in parts.items() if store.files.exists(store.path(part))}
         patched = {name: head.location(name).patched(part) for name, part in written.items()}
         facts = {"backfill": run_id, "issue_month": month}
         head = store.commit(head, f"{run_id}/{month}", {**head.tables, **patched}, written, facts)

@@ -10,6 +10,7 @@ from pricewright.functions.money import or_zero, storable
 from pricewright.operators.amounts import NET, PRICE, planned_lines
 from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.params import STANDARD_RUN, RepriceParams
+from pricewright.plans.reprice import lines_of
 from pricewright.schema import (
     DATE,
     FLAG,
@@ -74,11 +75,23 @@ def export_documents(store: TableStore, documents: DataFrame) -> Commit:
 
 
 def invoicing_export(
-    spark: SparkSession, source: str, root: str | None = None, params: RepriceParams = STANDARD_RUN
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    params: RepriceParams = STANDARD_RUN,
+    version: int | None = None,
 ) -> DataFrame:
-    """Export the orders that a run affects, at their new prices, and read the documents back."""
+    """Export the orders of a run at their new prices, one JSON document each, and read them back.
+
+    The run is the one that published ``version``. Without that it is the run with these parameters
+    on the latest tables, which is worked out but not published.
+    """
     store = open_store(spark, source, root)
-    book = store.book().where(params.order_filter())
-    planned = planned_lines(book, params, with_tax=False).select(*LINE_KEY, "issue_date", PRICE, NET)
-    documents = order_documents(book[LINES], materialize(planned, "repriced-lines"))
-    return store.book(export_documents(store, documents))[DOCUMENTS]
+    if version is None:
+        book = store.book().where(params.order_filter())
+        planned = planned_lines(book, params, with_tax=False).select(*LINE_KEY, "issue_date", PRICE, NET)
+        repriced = materialize(planned, "repriced-lines")
+    else:
+        run = store.version(version)
+        book, repriced = store.book(run), lines_of(store, run)
+    return store.book(export_documents(store, order_documents(book[LINES], repriced)))[DOCUMENTS]

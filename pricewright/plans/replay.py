@@ -11,7 +11,7 @@ from pricewright.operators.amounts import PRICE
 from pricewright.operators.requests import apply_in_turn
 from pricewright.plans.reprice import RECALCULATED_LINES, stage_run
 from pricewright.schema import BOOK_TABLES, COUNT, ID, LINE_KEY, REQUESTS
-from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store
+from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store, with_revision
 
 REQUESTS_PER_COMMIT = 256
 
@@ -43,7 +43,7 @@ def request_replay(spark: SparkSession, source: str, root: str | None = None) ->
 
 def replayed_lines(store: TableStore, commits: list[Commit]) -> DataFrame:
     """Per line: its price before and after the replays, and how often and by whom it was set."""
-    lines = store.written(REPLAYED_LINES.extended(**{REVISION: COUNT}), *commits)
+    lines = store.written(with_revision(REPLAYED_LINES), *commits)
     return lines.groupBy(LINE_KEY).agg(
         F.min_by(f"old_{PRICE}", REVISION).alias("old_price"),
         F.max_by(PRICE, REVISION).alias("final_price"),
@@ -58,5 +58,5 @@ def _stage_batch(draft: Draft, queue: DataFrame, size: int) -> dict:
     if not batch.count:
         return {"replayed_requests": 0}
     book = draft.book.require(*BOOK_TABLES)
-    targets = apply_in_turn(batch.rows, book).withColumn("differing_rows", F.lit(1))
+    targets = apply_in_turn(batch.rows, book)
     return {"replayed_requests": batch.count, **stage_run(draft, book, targets, REPLAYED_LINES)}

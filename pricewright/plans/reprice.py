@@ -126,6 +126,13 @@ def summary_of(commit: Commit) -> RunSummary:
     return RunSummary(**commit.facts.get("summary", {}))
 
 
+def lines_of(store: TableStore, run: Commit) -> DataFrame:
+    """The ``RECALCULATED_LINES`` of any kind of repricing run."""
+    if run.written and not run.facts.keys() & {"summary", "backfill"}:
+        raise ValueError(f"version {run.version} was not published by a repricing run")
+    return store.written(RECALCULATED_LINES, run)
+
+
 def run_scope(draft: Draft, params: RepriceParams) -> Book:
     """The draft's eight tables, checked against their schemas and narrowed to the run's orders."""
     return draft.book.require(*BOOK_TABLES).where(params.order_filter())

@@ -14,6 +14,7 @@ from pricewright.plans.reprice import (
     RECALCULATED_LINES,
     REPRICED_LINES,
     compared_rows,
+    lines_of,
     run_scope,
     stage_run,
 )
@@ -73,9 +74,7 @@ def undo_run(store: TableStore, run: Commit) -> Commit:
     taken yet another price in the meantime stay as they are. Amounts are worked out again from the
     earlier price, in all six tables.
     """
-    if run.written and not run.facts.keys() & {"summary", "backfill"}:
-        raise ValueError(f"version {run.version} was not published by a repricing run")
-    repriced = store.written(RECALCULATED_LINES, run).select(
+    repriced = lines_of(store, run).select(
         *LINE_KEY, "issue_date", F.col(PRICE).alias("set_price"), F.col(f"old_{PRICE}").alias("new_price")
     )
 
@@ -89,7 +88,7 @@ def undo_run(store: TableStore, run: Commit) -> Commit:
 
 def undone_lines(store: TableStore, undo: Commit) -> DataFrame:
     """The lines that ``undo_run`` set back, from the run's ``old_price`` to their ``new_price``."""
-    return store.written(RECALCULATED_LINES, undo).select(*LINE_KEY, "product_id", *old_and_new_price(), NET)
+    return lines_of(store, undo).select(*LINE_KEY, "product_id", *old_and_new_price(), NET)
 
 
 def undo_repricing(spark: SparkSession, source: str, root: str, version: int) -> DataFrame:

@@ -112,3 +112,8 @@ SELECT {LINE}, len(earlier)::INT AS runs,
     (len(earlier) - list_position(earlier, coalesce(price::VARCHAR, 'none')) + 1)::INT AS cycle_length,
     price AS last_price, NOT EXISTS ({_LIST_ROWS} AND {differ("price", "unit_price")}) AS settled
 FROM walk l WHERE list_contains(earlier, coalesce(price::VARCHAR, 'none'))"""
+
+TARGETS_BY_STRATUM = f"""
+SELECT {LINE}, product_type, count(*) OVER (PARTITION BY division_id, product_type),
+    unit_price_excl_tax, new_price
+FROM ({STANDARD_TARGETS})"""

@@ -19,6 +19,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The one spelling of ``path`` that holds wherever it is used."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -76,7 +80,8 @@ class PrivateFolder(Files):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
-        self.path = f"{parent}/{uuid4().hex}"
+        self.name = uuid4().hex
+        self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
         """Remove the folder. A failure is only logged, so it cannot hide an error being handled."""

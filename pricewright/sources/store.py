@@ -34,7 +34,7 @@ REVISION = "revision"
 """The column that numbers a table's patches; for each key the highest number counts."""
 
 MAX_PATCHES = 24
-"""A table with this many patches has them merged into one before it gets another."""
+"""A table with this many patches has the smaller half merged into one before it gets another."""
 
 MAX_ATTEMPTS = 10
 
@@ -47,18 +47,21 @@ class Overtaken(RuntimeError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table lies. Without a ``base`` it starts from the input, or empty if it has none."""
+    """Where in the store a table lies: its ``base`` folder, and its ``patches`` with their row counts.
+
+    Without a base it starts from the input, or empty if it is not an input table.
+    """
 
     base: str | None = None
-    patches: Sequence[str] = ()
+    patches: Mapping[str, int] = field(default_factory=dict)
     revision: int = 0
 
-    def patched(self, folder: str) -> Location:
-        return Location(self.base, [*self.patches, folder], self.revision + 1)
+    def patched(self, folder: str, rows: int = 0) -> Location:
+        return Location(self.base, {**self.patches, folder: rows}, self.revision + 1)
 
     def extends(self, other: Location) -> bool:
         """Whether this is ``other`` with nothing but patches added."""
-        return self.base == other.base and {*other.patches} <= {*self.patches}
+        return self.base == other.base and other.patches.keys() <= self.patches.keys()
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,11 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self.source = source
         self.files = Files(spark, self.root)
-        self._start = Commit()
+        self._log, self._start = self.root, Commit()
+        # Patches only make sense over the input that they were made from.
+        if self.files.exists(note := f"{self.root}/source"):
+            if (recorded := self.files.read_text(note)) != self._source_name():
+                raise ValueError(f"the store {self.root} belongs to the input {recorded}")
 
     def branch(self, start: Commit, name: str) -> TableStore:
         """A private store that goes on from ``start``, for the stages of one long run.
@@ -97,7 +104,7 @@ class TableStore:
         Readers see its tables only once they are passed to this store's ``commit``.
         """
         branch = copy(self)
-        branch.root = f"{self.root}/branches/{start.version}-{_file_name(name)}"
+        branch._log = f"{self.root}/branches/{start.version}-{_file_name(name)}"
         branch._start = start
         return branch
 
@@ -148,7 +155,7 @@ class TableStore:
 
     def patch_rows(self, table: Table, patches: Sequence[str]) -> DataFrame:
         """The rows of some patches that no later one of them replaces, with their revision."""
-        rows = self.scan(table.extended(**{REVISION: COUNT}), patches)
+        rows = self.scan(with_revision(table), patches)
         if not table.key or len(patches) < 2:
             return rows
         newest = rows.groupBy(*table.key).agg(F.max(REVISION).alias(REVISION))
@@ -188,8 +195,11 @@ class TableStore:
         """
         for _ in range(MAX_ATTEMPTS):
             parent = self.latest()
+            if done := self.find(run_id):
+                log.info("run %s is version %d already", run_id, done.version)
+                return done
             try:
-                return self.find(run_id) or attempt(parent)
+                return attempt(parent)
             except Overtaken:
                 log.info("run %s was overtaken and starts again on the new tables", run_id)
         raise Overtaken(f"run {run_id} was overtaken {MAX_ATTEMPTS} times")
@@ -205,24 +215,30 @@ class TableStore:
         """Make the version after ``parent`` visible, or raise ``Overtaken`` if there is one."""
         commit = Commit(parent.version + 1, run_id, dict(tables), dict(written), facts)
         text = json.dumps(asdict(commit), indent=1)
+        if not parent.version:
+            self.files.create_once(f"{self.root}/source", self._source_name())
         # The first number that a run id tries for is noted, so that ``find`` can start there.
         self.files.create_once(self._run_path(run_id), str(commit.version))
         if not self.files.create_once(self._commit_path(commit.version), text):
             raise Overtaken(f"version {commit.version} was published by another run")
-        log.info("run %s published version %d", run_id, commit.version)
+        log.info("run %s committed version %d in %s", run_id, commit.version, self._log)
         return commit
 
+    def path(self, folder: str) -> str:
+        """The full path of a folder that a commit names."""
+        return f"{self.root}/{folder}"
+
     def write(self, table: Table, rows: DataFrame, folder: str, split_by: Sequence[str]) -> None:
         """Write rows to a folder that must not exist yet."""
         writer = rows.write.format(table.file_format).option("ignoreNullFields", False)
-        writer.partitionBy(list(split_by)).save(folder)
+        writer.partitionBy(list(split_by)).save(self.path(folder))
 
     def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """Read folders that ``write`` made."""
-        if not (folders := list(folders)):
+        if not (paths := [self.path(folder) for folder in folders]):
             return no_rows(self.spark, table.schema)
         reader = self.spark.read.format(table.file_format).schema(table.schema)
-        return reader.options(recursiveFileLookup=True, mode="FAILFAST").load(folders)
+        return reader.options(recursiveFileLookup=True, mode="FAILFAST").load(paths)
 
     def _open_base(self, table: Table, location: Location) -> DataFrame:
         if location.base:
@@ -240,14 +256,17 @@ class TableStore:
         keys = self.scan(table, patches).select(*table.key)
         return replace_rows(base, keys if table.unique else keys.distinct(), rows, table.unique)
 
+    def _source_name(self) -> str:
+        return Files(self.spark, str(self.source)).qualified(str(self.source))
+
     def _has_version(self, number: int) -> bool:
         return self.files.exists(self._commit_path(number))
 
     def _commit_path(self, number: int) -> str:
-        return f"{self.root}/commits/{number:010d}.json"
+        return f"{self._log}/commits/{number:010d}.json"
 
     def _run_path(self, run_id: str) -> str:
-        return f"{self.root}/runs/{_file_name(run_id)}"
+        return f"{self._log}/runs/{_file_name(run_id)}"
 
 
 @dataclass(frozen=True)
@@ -305,14 +324,12 @@ class Draft:
         about. They are kept in the patch, and readers of the plain table do not see them.
         """
         location = self.location(table)
-        stamped = table.extended(**{REVISION: COUNT})
         revision = F.lit(location.revision + 1).cast(COUNT)
-        folder, staged = self._write(stamped, rows.withColumn(REVISION, revision), measures)
+        folder, staged = self._write(with_revision(table), rows.withColumn(REVISION, revision), measures)
         if staged.count:
             if len(location.patches) >= MAX_PATCHES and not self.split_by:
-                merged, _ = self._write(stamped, self.store.patch_rows(table, location.patches), {})
-                location = replace(location, patches=[merged])
-            self.tables[table.name] = location.patched(folder)
+                location = self._merge_small_patches(table, location)
+            self.tables[table.name] = location.patched(folder, staged.count)
             self.written[table.name] = folder
         return replace(staged, rows=staged.rows.drop(REVISION))
 
@@ -320,12 +337,19 @@ class Draft:
         """Remove what this draft wrote."""
         self._folder.remove()
 
+    def _merge_small_patches(self, table: Table, location: Location) -> Location:
+        sizes = location.patches
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        folder, merged = self._write(with_revision(table), self.store.patch_rows(table, small), {})
+        large = {patch: rows for patch, rows in sizes.items() if patch not in small}
+        return replace(location, patches={**large, folder: merged.count})
+
     def _write(
         self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
     ) -> tuple[str, Staged]:
         if not self.store.is_latest(self._parent):
             raise Overtaken(f"version {self._parent.version} is no longer the latest")
-        folder = f"{self._folder.path}/{table.name}-{uuid4().hex[:8]}"
+        folder = f"data/{self._folder.name}/{table.name}-{uuid4().hex[:8]}"
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         rows = rows.observe(seen, F.count("*").alias("count"), *named)
@@ -340,5 +364,10 @@ def open_store(spark: SparkSession, source: str, root: str | None = None) -> Tab
     return TableStore(spark, root or scratch_folder(spark, "store"), source)
 
 
+def with_revision(table: Table) -> Table:
+    """The declaration of a table's patches."""
+    return table.extended(**{REVISION: COUNT})
+
+
 def _file_name(text: str) -> str:
     return sha256(text.encode()).hexdigest()

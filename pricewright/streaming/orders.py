@@ -26,7 +26,7 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store
+from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store, with_revision
 from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
 
 GOVERNING_PRICES = Table("governing_prices", struct(**CHANGE_FIELDS), PRICE_KEY, unique=True)
@@ -41,7 +41,8 @@ def follow_repricing(
 
     Deletions and missing prices are ignored, so nothing is wiped out unattended. The stream keeps
     just the latest change per product; an older or repeated one changes nothing. Every micro-batch
-    publishes the six order tables together.
+    publishes the six order tables together. A store has one such stream: started with other
+    ``params``, it applies those to the changes still to come.
     """
     edits = valid_changes(feed.where(params.first_list_filter()))
     latest = latest_changes(edits.where(F.col("unit_price").isNotNull()))
@@ -56,7 +57,7 @@ def lines_moved_by_stream(store: TableStore) -> DataFrame:
     """The net effect of ``follow_repricing``: the lines not back at their price from before it."""
     batches = [commit for commit in store.history() if commit.facts.get("stream") == GOVERNING_PRICES.name]
     lines = (
-        store.written(CHANGED_LINES.extended(**{REVISION: COUNT}), *batches)
+        store.written(with_revision(CHANGED_LINES), *batches)
         .groupBy(*LINE_KEY, "product_id")
         .agg(
             F.min_by(f"old_{PRICE}", REVISION).alias("old_price"),

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricewright.plans.audit_trail import diff_versions
+from pricewright.plans.audit_trail import compare_versions
 from pricewright.plans.feeds_sql import CHANGE_VERDICTS
 from pricewright.plans.price_feed import QUARANTINED_CHANGES
 from pricewright.plans.runs_sql import TABLES_AFTER
@@ -92,9 +92,10 @@ def assert_same_tables(book, other):
 
 
 def assert_diff_is_exact(store, earlier, later):
-    """``diff_versions`` lists exactly the rows by which two versions, read whole, differ."""
+    """The comparison lists exactly the rows by which two versions, read whole, differ."""
     listed = Counter()
-    for row in diff_versions(store, earlier, later).collect():
+    rows = compare_versions(store.spark, store.source, store.root, earlier.version, later.version)
+    for row in rows.collect():
         values = json.loads(row.row_values, parse_float=Decimal).values()
         key = [row[column] for column in INPUT_TABLES[row.table_name].key]
         listed[(row.table_name, row.side, *map(str, [*key, *values]))] += row.copies

@@ -6,42 +6,18 @@ from math import ceil, floor
 import pytest
 
 from pricewright import Book, open_book
-from pricewright.operators.rules_sql import (
-    LINE,
-    ORDER,
-    PENDING,
-    STANDARD_TARGETS,
-    differ,
-    open_lines,
-)
 from pricewright.reports import estimates
+from pricewright.reports.estimates_sql import EXACT_REACH, SORTED_DRIFTS, TARGETS_BY_PRODUCT
 from pricewright.reports.previews import review_sample
+from pricewright.reports.previews_sql import TARGETS_BY_STRATUM
 from pricewright.schema import BOOK_TABLES
 from tests.support import assert_same_rows, bag, run_sql
 
-DRIFTS = f"""
-SELECT division_id, min(unit_price)::DOUBLE / unit_price_excl_tax::DOUBLE - 1 AS drift
-FROM order_lines JOIN price_list_items USING (product_id)
-WHERE {PENDING} AND unit_price_excl_tax > 0 AND price_list_id = '4' AND unit_price > 0
-GROUP BY {LINE}, unit_price_excl_tax ORDER BY drift"""
-
-REACH = f"""
-SELECT price_list_id, coalesce(period, 'ALL'), count(DISTINCT ({LINE})), count(DISTINCT ({ORDER})),
-    count(DISTINCT product_id)
-FROM (SELECT *, strftime(issue_date, '%Y-%m') AS period FROM ({open_lines("issue_date IS NOT NULL")}))
-JOIN price_list_items USING (product_id) WHERE {differ("unit_price_excl_tax", "unit_price")}
-GROUP BY price_list_id, ROLLUP (period)"""
-
-POPULATION = f"""
-SELECT {LINE}, product_type, count(*) OVER (PARTITION BY division_id, product_type),
-    unit_price_excl_tax, new_price
-FROM ({STANDARD_TARGETS})"""
-
 
 def test_drift_quantiles_are_within_one_percentile(setup):
     spark, folder = setup
     drifts = defaultdict(list)
-    for line in run_sql(DRIFTS, folder).to_pylist():
+    for line in run_sql(SORTED_DRIFTS, folder).to_pylist():
         drifts[line["division_id"]].append(line["drift"])
 
     rows = sorted(estimates.drift_quantiles(spark, folder).collect())
@@ -57,7 +33,7 @@ def test_drift_quantiles_are_within_one_percentile(setup):
 
 def test_drift_reach_is_within_five_percent(setup):
     spark, folder = setup
-    exact = {row[:2]: row[2:] for row in bag(run_sql(REACH, folder))}
+    exact = {row[:2]: row[2:] for row in bag(run_sql(EXACT_REACH, folder))}
     rows = estimates.approx_drift_reach(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for row in rows:
@@ -67,15 +43,15 @@ def test_drift_reach_is_within_five_percent(setup):
 
 def test_frequent_products_are_those_with_one_percent_of_the_targets(setup):
     spark, folder = setup
-    counts = Counter(run_sql(STANDARD_TARGETS, folder)["product_id"].to_pylist())
-    whole = counts.total()
+    counts = dict(list(bag(run_sql(TARGETS_BY_PRODUCT, folder))))
+    whole = sum(counts.values())
     frequent = {(product, count, whole): 1 for product, count in counts.items() if count * 100 >= whole}
     assert bag(estimates.frequent_mispriced_products(spark, folder)) == frequent
 
 
 def test_the_sample_has_25_distinct_targets_of_every_stratum(setup):
     spark, folder = setup
-    population, sample = bag(run_sql(POPULATION, folder)), bag(review_sample(spark, folder))
+    population, sample = bag(run_sql(TARGETS_BY_STRATUM, folder)), bag(review_sample(spark, folder))
     sizes = Counter((division, kind) for division, _, _, _, kind, *_ in population)
     drawn = Counter((division, kind) for division, _, _, _, kind, *_ in sample)
     assert sample <= population

@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 
 from pricewright import Book, open_book
 from pricewright.models.invoice_soon import invoice_soon_model
+from pricewright.models.invoice_soon_sql import LABELLED_LINES
 from pricewright.models.missing_prices import missing_price_model
-from pricewright.operators.rules_sql import LINE, ORDER, PENDING
 from pricewright.schema import INPUT_TABLES, LINE_KEY, LINES, POSTINGS, PRICE_LISTS
 from tests.messy import HOT_ORDER
 from tests.orders import decimals
 from tests.support import assert_same_rows, bag, run_sql, write_tables
 
-LABELS = f"""
-SELECT {LINE}, count(posting_id) > 0 AS invoiced, coalesce(epoch(issue_date), -1e18) AS recency
-FROM order_lines LEFT JOIN order_headers USING ({ORDER})
-LEFT JOIN (
-    FROM order_postings WHERE posting_type = 'invoice' AND qty > 0
-        AND strftime(make_timestamp(epoch_us(posted_at)), '%Y-%m') = '2026-01') USING ({LINE})
-WHERE {PENDING} GROUP BY ALL"""
-
 
 def dense_fit(folder):
     """The expected result, from a design matrix with one column per list and product."""
@@ -74,13 +66,13 @@ def test_missing_prices_follow_chains_of_lists_and_stop_where_they_end(spark, tm
 def test_every_open_line_gets_its_label_and_a_probability(setup):
     spark, folder = setup
     scored, labelled = invoice_soon_model(spark, folder).toArrow(), [*LINE_KEY, "invoiced"]
-    assert_same_rows(scored.select(labelled), run_sql(LABELS, folder).select(labelled))
+    assert_same_rows(scored.select(labelled), run_sql(LABELLED_LINES, folder).select(labelled))
     assert all(0 <= probability <= 1 for probability in scored["probability"].to_pylist())
 
 
 def test_the_invoice_model_is_calibrated_and_beats_ranking_by_date(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    lines = invoice_soon_model(spark, folder).toPandas().merge(run_sql(LABELS, folder).to_pandas())
+    lines = invoice_soon_model(spark, folder).toPandas().merge(run_sql(LABELLED_LINES, folder).to_pandas())
 
     def area_under_curve(score):
         positives, negatives = lines.invoiced.sum(), (~lines.invoiced).sum()

@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 from pathlib import Path
+from shutil import copytree
 from threading import Barrier
 
 import pytest
 
 from pricewright import STANDARD_RUN, Commit, Overtaken, PriceRule, TableStore, reprice, summary_of
 from pricewright.plans import runs_sql
-from pricewright.plans.audit_trail import CHANGE_LOG, log_published_run
+from pricewright.plans.audit_trail import CHANGE_LOG, reprice_change_log
 from pricewright.plans.drills import ON_DEMAND_RUN, DisturbedStore, Stopped, failing_store
+from pricewright.plans.export import invoicing_export
 from pricewright.plans.maintenance import compact, restore
 from pricewright.schema import CODE, COUNT, ORDER_TABLES, Table, struct
 from pricewright.session import side_by_side
@@ -43,9 +45,15 @@ def published(spark, messy_folder, tmp_path_factory):
     return store
 
 
-def test_a_run_is_one_version_of_all_six_tables(published):
+def test_a_run_is_one_version_of_all_six_tables_wherever_the_store_is_copied(published, tmp_path):
     assert published.version(1).written.keys() == {table.name for table in ORDER_TABLES}
-    assert_after_one_standard_run(TableStore(published.spark, published.root, published.source))
+    copy = copytree(published.root, tmp_path / "copy")
+    assert_after_one_standard_run(TableStore(published.spark, copy, f"{published.source}/"))
+
+
+def test_a_store_refuses_another_input(published, empty_folder):
+    with pytest.raises(ValueError, match="belongs to the input"):
+        TableStore(published.spark, published.root, empty_folder)
 
 
 def test_a_finished_run_id_is_not_applied_again(published):
@@ -62,12 +70,17 @@ def test_the_difference_of_two_versions_is_exact(published):
 
 def test_a_published_run_is_logged_once_under_its_id(published):
     for _ in range(2):
-        log_published_run(published, published.version(1))
+        reprice_change_log(published.spark, published.source, published.root, version=1)
     log = published.book()[CHANGE_LOG]
     assert set(bag(log.select("run_id"))) == {("first",)}
     assert_matches_sql(log.drop("run_id"), runs_sql.CHANGED_LINE_VALUES, published.source, not_empty=True)
 
 
+def test_a_published_run_is_exported_as_it_was_published(published):
+    documents = invoicing_export(published.spark, published.source, published.root, version=1)
+    assert_matches_sql(documents, runs_sql.INVOICING_DOCUMENTS, published.source, not_empty=True)
+
+
 @pytest.mark.parametrize("nth_write", [1, 3, 6])
 def test_a_failed_run_raises_its_error_and_leaves_no_file(store, nth_write):
     fault = OSError("disk full")
@@ -141,12 +154,12 @@ def test_compacting_changes_no_row_and_restoring_brings_back_the_input(store):
 
 
 def test_the_newest_patch_of_a_key_counts_also_after_patches_are_merged(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    for rows in ["('a', 1), ('a', 1), ('b', 1), ('c', 1), ('c', 1)", "('a', 2)", "('b', 3)", "('a', 4)"]:
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    for rows in ["('a', 1), ('a', 1), ('b', 1), ('c', 1), ('c', 1)", "('a', 2)", "('a', 3)", "('b', 4)"]:
         patch = store.spark.sql(f"FROM VALUES {rows} AS t(item, pieces)").to(STOCK.schema)
         store.publish(lambda draft, patch=patch: {"rows": draft.patch(STOCK, patch).count})
-    assert len(store.latest().location(STOCK.name).patches) == 2
-    assert bag(store.book()[STOCK]) == {("a", 4): 1, ("b", 3): 1, ("c", 1): 2}
+    assert list(store.latest().location(STOCK.name).patches.values()) == [5, 1, 1]
+    assert bag(store.book()[STOCK]) == {("a", 3): 1, ("b", 4): 1, ("c", 1): 2}
     assert bag(store.book(store.version(2))[STOCK]) == {("a", 2): 1, ("b", 1): 1, ("c", 1): 2}
 
 

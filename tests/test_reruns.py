@@ -162,7 +162,7 @@ def test_an_export_replaces_the_earlier_one(store):
     for _ in range(2):
         documents = invoicing_export(store.spark, store.source, store.root)
     assert_matches_sql(documents, runs_sql.INVOICING_DOCUMENTS, store.source)
-    folder = Path(store.latest().written[DOCUMENTS.name])
+    folder = Path(store.path(store.latest().written[DOCUMENTS.name]))
     divisions = {
         (path.parent.name, json.loads(document)["division_id"])
         for path in folder.rglob("*.json")
