@@ -23,7 +23,8 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 _LOGGED = [PRICE, *AMOUNTS]
 _VALUE = DecimalType(20, 4)

@@ -15,7 +15,8 @@ from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, run_scope, stage_run
 from pricewright.schema import HEADERS
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 ORDERS_PER_PASS = 100_000_000
 
@@ -89,5 +90,6 @@ def _run_pass(
         written = {name: part for name, part in parts.items() if store.files.exists(store.path(part))}
         patched = {name: head.location(name).patched(part) for name, part in written.items()}
         facts = {"backfill": run_id, "issue_month": month}
-        head = store.commit(head, f"{run_id}/{month}", {**head.tables, **patched}, written, facts)
+        run = Commit(head.version, f"{run_id}/{month}", {**head.tables, **patched}, written, facts)
+        head = store.commit(head, run, draft.book.opened)
     return head

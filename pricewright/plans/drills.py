@@ -30,7 +30,8 @@ from pricewright.schema import (
     ORDER_TAXES,
 )
 from pricewright.sources.scratch import scratch_folder
-from pricewright.sources.store import Commit, TableStore
+from pricewright.sources.store import TableStore
+from pricewright.sources.versions import Commit
 
 ON_DEMAND_RUN = replace(STANDARD_RUN, price_lists="7,4", product_type="SPARE")
 

@@ -25,7 +25,8 @@ from pricewright.schema import (
     struct,
 )
 from pricewright.sources.scratch import materialize
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 DOCUMENTS = Table(
     "invoicing_documents",

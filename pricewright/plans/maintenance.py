@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.schema import COUNT, ORDER_TABLES, TEXT, Table, struct
 from pricewright.session import side_by_side
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 _VERSIONS = struct(version=COUNT, run_id=TEXT, tables=TEXT, facts=TEXT)
 
@@ -43,8 +44,8 @@ def restore(store: TableStore, version: int) -> Commit:
     The records of applied postings, changes and requests go back too, so the batch jobs will apply
     those again. Run ids stay used, and streams stay at their position in their feeds.
     """
-    tables, facts, run_id = store.version(version).tables, {"restored_version": version}, uuid4().hex
-    return store.once(lambda parent: store.commit(parent, run_id, tables, {}, facts), run_id)
+    run = Commit(run_id=uuid4().hex, tables=store.version(version).tables, facts={"restored": version})
+    return store.once(lambda parent: store.commit(parent, run), run.run_id)
 
 
 def store_history(spark: SparkSession, source: str, root: str) -> DataFrame:

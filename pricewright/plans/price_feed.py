@@ -32,7 +32,8 @@ from pricewright.schema import (
     struct,
 )
 from pricewright.session import side_by_side
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 _VERDICT = {"status": TEXT, "deliveries": COUNT, "is_late": FLAG}
 

@@ -11,7 +11,8 @@ from pricewright.operators.amounts import PRICE
 from pricewright.operators.requests import apply_in_turn
 from pricewright.plans.reprice import RECALCULATED_LINES, stage_run
 from pricewright.schema import BOOK_TABLES, COUNT, ID, LINE_KEY, REQUESTS
-from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store, with_revision
+from pricewright.sources.store import REVISION, Draft, TableStore, open_store, with_revision
+from pricewright.sources.versions import Commit
 
 REQUESTS_PER_COMMIT = 256
 

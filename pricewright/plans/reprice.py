@@ -34,7 +34,8 @@ from pricewright.schema import (
 )
 from pricewright.session import side_by_side
 from pricewright.sources.book import Book
-from pricewright.sources.store import Commit, Draft, Staged, TableStore
+from pricewright.sources.store import Draft, Staged, TableStore
+from pricewright.sources.versions import Commit
 
 NOTHING_PENDING = "No pending lines to recalculate."
 

@@ -21,7 +21,8 @@ from pricewright.plans.reprice import (
 from pricewright.schema import CODE, LINE_FIELDS, LINE_KEY, LINES, MEASURE, TEXT, Table, struct
 from pricewright.session import side_by_side
 from pricewright.sources.scratch import materialize
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 HELD_LINES = Table(
     "held_lines",

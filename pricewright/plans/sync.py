@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.posting_feed import stage_postings
 from pricewright.plans.price_feed import stage_price_merge
 from pricewright.plans.reprice import REPRICED_LINES, reprice
-from pricewright.schema import LINE_KEY, POSTINGS, PRICE_CHANGES
+from pricewright.schema import BOOK_TABLES, LINE_KEY, POSTINGS, PRICE_CHANGES
 from pricewright.session import side_by_side
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 
 
 def synchronize(
@@ -44,7 +46,8 @@ def synchronize(
         stages = store.branch(parent, run_id)
         feeds = stages.publish(take_in_feeds, f"{run_id}/feeds")
         run = reprice(stages, params, f"{run_id}/reprice")
-        return store.commit(parent, run_id, run.tables, run.written, {**feeds.facts, **run.facts})
+        cycle = replace(run, run_id=run_id, facts={**feeds.facts, **run.facts})
+        return store.commit(parent, cycle, [table.name for table in BOOK_TABLES])
 
     return store.once(attempt, run_id)
 

@@ -47,6 +47,11 @@ class Book:
             self._opened[table] = self._open_table(table)
         return self._opened[table]
 
+    @property
+    def opened(self) -> list[str]:
+        """The names of the tables that have been used so far."""
+        return [table.name for table in self._opened.copy()]
+
     def require(self, *tables: Table) -> Book:
         """Open ``tables`` now and at once, so that a bad one fails before any work is done."""
         closed = [table for table in tables if table not in self._opened]

@@ -1,9 +1,7 @@
 """All-or-nothing publishing of several tables on plain files.
 
-A run writes into a folder of its own and becomes visible by creating one small numbered commit
-file that says where every table now lies. So readers never see half a run, a failed run leaves no
-trace, a run id takes effect once, and of two overlapping runs only one can take the next number:
-the other starts again on the winner's tables.
+A run writes a *draft* into a folder of its own, which readers see only once it is committed and
+which is removed if the run fails.
 
 A run need not rewrite a table. It can add a *patch*, rows that replace all earlier rows with the
 same key, so the bytes written follow the orders touched and not the size of the book. Published
@@ -12,23 +10,21 @@ files and the input are never changed or removed.
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass, field, replace
-from hashlib import sha256
+from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import lookup, replace_rows
+from pricewright.operators.joins import replace_rows, salted_lookup
 from pricewright.schema import COUNT, INPUT_TABLES, Table
 from pricewright.sources.book import Book, no_rows, read_table, table_path
 from pricewright.sources.files import Files, PrivateFolder
 from pricewright.sources.scratch import scratch_folder, temporary_scratch
+from pricewright.sources.versions import Commit, Location, Overtaken, Versions, file_name
 
 REVISION = "revision"
 """The column that numbers a table's patches; for each key the highest number counts."""
@@ -36,108 +32,29 @@ REVISION = "revision"
 MAX_PATCHES = 24
 """A table with this many patches has the smaller half merged into one before it gets another."""
 
-MAX_ATTEMPTS = 10
 
-log = logging.getLogger(__name__)
-
-
-class Overtaken(RuntimeError):
-    """Another run published first, so work based on the earlier tables cannot be published."""
-
-
-@dataclass(frozen=True)
-class Location:
-    """Where in the store a table lies: its ``base`` folder, and its ``patches`` with their row counts.
-
-    Without a base it starts from the input, or empty if it is not an input table.
-    """
-
-    base: str | None = None
-    patches: Mapping[str, int] = field(default_factory=dict)
-    revision: int = 0
-
-    def patched(self, folder: str, rows: int = 0) -> Location:
-        return Location(self.base, {**self.patches, folder: rows}, self.revision + 1)
-
-    def extends(self, other: Location) -> bool:
-        """Whether this is ``other`` with nothing but patches added."""
-        return self.base == other.base and other.patches.keys() <= self.patches.keys()
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of all tables, with what the run that made it wrote and reported."""
-
-    version: int = 0
-    run_id: str | None = None
-    tables: Mapping[str, Location] = field(default_factory=dict)
-    written: Mapping[str, str] = field(default_factory=dict)
-    facts: Mapping[str, Any] = field(default_factory=dict)
-
-    def location(self, name: str) -> Location:
-        return self.tables.get(name, Location())
-
-    @classmethod
-    def from_json(cls, text: str) -> Commit:
-        record = json.loads(text)
-        tables = {name: Location(**place) for name, place in record["tables"].items()}
-        return cls(**{**record, "tables": tables})
-
-
-class TableStore:
+class TableStore(Versions):
     """The versions, kept below ``root``, of the tables whose first version lies in ``source``."""
 
     def __init__(self, spark: SparkSession, root: str, source: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self.source = source
-        self.files = Files(spark, self.root)
-        self._log, self._start = self.root, Commit()
+        self.spark, self.root, self.source = spark, str(root).rstrip("/"), str(source)
+        super().__init__(spark, self.root)
         # Patches only make sense over the input that they were made from.
-        if self.files.exists(note := f"{self.root}/source"):
-            if (recorded := self.files.read_text(note)) != self._source_name():
+        self._source_note = f"{self.root}/source"
+        self._source_name = Files(spark, self.source).qualified(self.source)
+        if self.files.exists(self._source_note):
+            if (recorded := self.files.read_text(self._source_note)) != self._source_name:
                 raise ValueError(f"the store {self.root} belongs to the input {recorded}")
 
-    def branch(self, start: Commit, name: str) -> TableStore:
+    def branch(self, start: Commit, run_id: str) -> TableStore:
         """A private store that goes on from ``start``, for the stages of one long run.
 
         Readers see its tables only once they are passed to this store's ``commit``.
         """
         branch = copy(self)
-        branch._log = f"{self.root}/branches/{start.version}-{_file_name(name)}"
-        branch._start = start
+        branch._folder, branch._start = f"{self.root}/branches/{start.version}-{file_name(run_id)}", start
         return branch
 
-    def version(self, number: int) -> Commit:
-        """One version; number 0 is the untouched input."""
-        if number == self._start.version:
-            return self._start
-        if not self._has_version(number):
-            raise ValueError(f"{self.root} has no version {number}")
-        return Commit.from_json(self.files.read_text(self._commit_path(number)))
-
-    def latest(self) -> Commit:
-        """The newest version. It is sought in doubling steps, since streams publish very many."""
-        number, step = self._start.version, 1
-        while step:
-            found = self._has_version(number + step)
-            number, step = (number + step, step * 2) if found else (number, step // 2)
-        return self.version(number)
-
-    def is_latest(self, commit: Commit) -> bool:
-        return not self._has_version(commit.version + 1)
-
-    def history(self, since: int = 1) -> Iterator[Commit]:
-        """The published versions in order."""
-        return map(self.version, range(since, self.latest().version + 1))
-
-    def find(self, run_id: str) -> Commit | None:
-        """The version that a run id has published, if any."""
-        if not self.files.exists(note := self._run_path(run_id)):
-            return None
-        candidates = self.history(since=int(self.files.read_text(note)))
-        return next((commit for commit in candidates if commit.run_id == run_id), None)
-
     def book(self, commit: Commit | None = None) -> Book:
         """The tables as of one version, by default the latest. Later runs do not affect it."""
         commit = commit or self.latest()
@@ -153,13 +70,13 @@ class TableStore:
         folders = [commit.written[table.name] for commit in commits if table.name in commit.written]
         return self.scan(table, folders)
 
-    def patch_rows(self, table: Table, patches: Sequence[str]) -> DataFrame:
+    def patch_rows(self, table: Table, patches: Collection[str]) -> DataFrame:
         """The rows of some patches that no later one of them replaces, with their revision."""
         rows = self.scan(with_revision(table), patches)
         if not table.key or len(patches) < 2:
             return rows
         newest = rows.groupBy(*table.key).agg(F.max(REVISION).alias(REVISION))
-        return lookup(rows, newest, [*table.key, REVISION], "left_semi")
+        return salted_lookup(rows, newest, [*table.key, REVISION], "left_semi")
 
     def publish(
         self,
@@ -177,52 +94,22 @@ class TableStore:
         def attempt(parent: Commit) -> Commit:
             with temporary_scratch(), Draft(self, parent, split_by) as draft:
                 facts = work(draft) or {}
+            run = Commit(parent.version, run_id, draft.tables, draft.written, facts)
             if not draft.written:
                 draft.discard()
-                return Commit(parent.version, run_id, parent.tables, {}, facts)
+                return run
             try:
-                return self.commit(parent, run_id, draft.tables, draft.written, facts)
+                return self.commit(parent, run, draft.book.opened)
             except Overtaken:
                 draft.discard()
                 raise
 
         return self.once(attempt, run_id)
 
-    def once(self, attempt: Callable[[Commit], Commit], run_id: str) -> Commit:
-        """Call ``attempt`` on the latest version until it is not overtaken.
-
-        If ``run_id`` has been published before, nothing is done and that commit is returned.
-        """
-        for _ in range(MAX_ATTEMPTS):
-            parent = self.latest()
-            if done := self.find(run_id):
-                log.info("run %s is version %d already", run_id, done.version)
-                return done
-            try:
-                return attempt(parent)
-            except Overtaken:
-                log.info("run %s was overtaken and starts again on the new tables", run_id)
-        raise Overtaken(f"run {run_id} was overtaken {MAX_ATTEMPTS} times")
-
-    def commit(
-        self,
-        parent: Commit,
-        run_id: str,
-        tables: Mapping[str, Location],
-        written: Mapping[str, str],
-        facts: Mapping[str, Any],
-    ) -> Commit:
-        """Make the version after ``parent`` visible, or raise ``Overtaken`` if there is one."""
-        commit = Commit(parent.version + 1, run_id, dict(tables), dict(written), facts)
-        text = json.dumps(asdict(commit), indent=1)
+    def commit(self, parent: Commit, run: Commit, reads: Iterable[str] = ()) -> Commit:
         if not parent.version:
-            self.files.create_once(f"{self.root}/source", self._source_name())
-        # The first number that a run id tries for is noted, so that ``find`` can start there.
-        self.files.create_once(self._run_path(run_id), str(commit.version))
-        if not self.files.create_once(self._commit_path(commit.version), text):
-            raise Overtaken(f"version {commit.version} was published by another run")
-        log.info("run %s committed version %d in %s", run_id, commit.version, self._log)
-        return commit
+            self.files.create_once(self._source_note, self._source_name)
+        return super().commit(parent, run, reads)
 
     def path(self, folder: str) -> str:
         """The full path of a folder that a commit names."""
@@ -247,7 +134,7 @@ class TableStore:
             return read_table(self.spark, table_path(self.source, table), table)
         return no_rows(self.spark, table.schema)
 
-    def _apply_patches(self, table: Table, base: DataFrame, patches: Sequence[str]) -> DataFrame:
+    def _apply_patches(self, table: Table, base: DataFrame, patches: Collection[str]) -> DataFrame:
         if not patches:
             return base
         rows = self.patch_rows(table, patches).drop(REVISION)
@@ -256,18 +143,6 @@ class TableStore:
         keys = self.scan(table, patches).select(*table.key)
         return replace_rows(base, keys if table.unique else keys.distinct(), rows, table.unique)
 
-    def _source_name(self) -> str:
-        return Files(self.spark, str(self.source)).qualified(str(self.source))
-
-    def _has_version(self, number: int) -> bool:
-        return self.files.exists(self._commit_path(number))
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self._log}/commits/{number:010d}.json"
-
-    def _run_path(self, run_id: str) -> str:
-        return f"{self._log}/runs/{_file_name(run_id)}"
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -347,8 +222,7 @@ class Draft:
     def _write(
         self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
     ) -> tuple[str, Staged]:
-        if not self.store.is_latest(self._parent):
-            raise Overtaken(f"version {self._parent.version} is no longer the latest")
+        self.store.unchanged_since(self._parent, [table.name, *self.book.opened])
         folder = f"data/{self._folder.name}/{table.name}-{uuid4().hex[:8]}"
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -367,7 +241,3 @@ def open_store(spark: SparkSession, source: str, root: str | None = None) -> Tab
 def with_revision(table: Table) -> Table:
     """The declaration of a table's patches."""
     return table.extended(**{REVISION: COUNT})
-
-
-def _file_name(text: str) -> str:
-    return sha256(text.encode()).hexdigest()

@@ -26,7 +26,8 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import REVISION, Commit, Draft, TableStore, open_store, with_revision
+from pricewright.sources.store import REVISION, Draft, TableStore, open_store, with_revision
+from pricewright.sources.versions import Commit
 from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
 
 GOVERNING_PRICES = Table("governing_prices", struct(**CHANGE_FIELDS), PRICE_KEY, unique=True)

@@ -40,7 +40,8 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import Commit, Draft, TableStore, open_store
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.sources.versions import Commit
 from pricewright.streaming.feeds import publish_batches, read_feed
 
 LOOK_BACK = timedelta(hours=168)

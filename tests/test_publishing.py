@@ -18,6 +18,7 @@ from pricewright.session import side_by_side
 from pricewright.sources import store as store_module
 from pricewright.sources.files import Files
 from pricewright.sources.scratch import materialize
+from pricewright.sources.versions import Location
 from tests.orders import OrderBook
 from tests.support import (
     assert_after_one_standard_run,
@@ -164,16 +165,37 @@ def test_the_newest_patch_of_a_key_counts_also_after_patches_are_merged(store, m
 
 
 def test_versions_and_run_ids_are_found_in_a_history_of_any_length(store):
+    def commit(parent, run_id):
+        store.commit(parent, Commit(run_id=run_id, tables={STOCK.name: Location(run_id)}))
+
     for number in range(1, 40):
-        store.commit(store.latest(), f"run {number}", {}, {}, {})
+        commit(store.latest(), f"run {number}")
         assert store.latest().version == number
     with pytest.raises(Overtaken):
-        store.commit(store.version(3), "overtaken", {}, {}, {})
-    assert store.find("overtaken") is None and store.find("unknown") is None
-    store.commit(store.latest(), "overtaken", {}, {}, {})
+        commit(store.version(3), "overtaken")
+    with pytest.raises(Overtaken):
+        commit(store.latest(), "run 17")
+    assert store.find("overtaken") is None
+    commit(store.latest(), "overtaken")
     assert store.find("run 17").version == 17 and store.find("overtaken").version == 40
 
 
+@pytest.mark.parametrize("other, attempts", [("stock", 2), ("stock_copy", 2), ("unrelated", 1)])
+def test_a_run_starts_again_only_if_a_table_it_used_has_changed(store, other, attempts):
+    row, drafts = store.spark.sql("SELECT 'a' AS item, 1L AS pieces"), []
+
+    def copy_stock(draft):
+        drafts.append(draft)
+        draft.replace(STOCK.extended("stock_copy"), draft.book[STOCK])
+        store.publish(lambda rival: {"rows": rival.replace(STOCK.extended(other), row).count}, "rival")
+
+    published = store.publish(copy_stock)
+
+    assert len(drafts) == attempts and published.version == 2
+    assert published.tables.keys() == {other, "stock_copy"}
+    assert bag(store.book()[STOCK.extended("stock_copy")]) == bag(store.book()[STOCK])
+
+
 def test_a_run_keeps_its_scratch_tables_in_the_shared_folder_until_it_ends(store):
     def work(draft):
         (rows,) = side_by_side(store.spark, lambda: materialize(store.spark.range(3), "numbers"))

@@ -1,13 +1,17 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricewright import STANDARD_RUN, TableStore
+from pricewright.plans.drills import DisturbedStore
 from pricewright.plans.price_feed import reprice_from_feed
+from pricewright.plans.repairs import rebuild_order_totals
 from pricewright.schema import ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS
+from pricewright.session import side_by_side
 from pricewright.streaming import orders, postings, prices, results_sql
 from pricewright.streaming.feeds import read_feed
 from tests.messy import messy_tables
@@ -79,6 +83,25 @@ def test_a_stream_survives_crashes_before_and_after_publishing(arrivals, monkeyp
     assert len(touched) == (6 if stream is orders.stream_reprice_on_change else 0)
 
 
+def test_all_streams_can_share_one_store(arrivals):
+    store = arrivals.store
+    arrivals.deliver(0)
+    results = side_by_side(store.spark, *(partial(arrivals.drain, stream) for stream, _ in STREAMS))
+    assert store.latest().version == len(STREAMS)
+    for result, (_, sql) in zip(results, STREAMS):
+        assert_matches_sql(result, sql, store.source)
+
+
+def test_an_overtaken_micro_batch_is_worked_out_again(arrivals):
+    store = arrivals.store
+    arrivals.deliver(0)
+    repair = partial(rebuild_order_totals, store.spark, store.source, store.root)
+    overtaken = DisturbedStore(store, 2, repair)
+    orders.follow_repricing(overtaken, read_feed(store, PRICE_CHANGES), STANDARD_RUN).awaitTermination()
+    assert ["stream" in commit.facts for commit in store.history()] == [False, True]
+    assert_matches_sql(orders.lines_moved_by_stream(store), results_sql.MOVED_LINES, store.source, True)
+
+
 def test_a_running_stream_publishes_each_delivery_and_quarantines_once(arrivals):
     store = arrivals.store
     settings = store.spark.conf.getAll
