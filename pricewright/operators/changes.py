@@ -76,11 +76,12 @@ def with_starting_prices(changes: DataFrame, items: DataFrame) -> DataFrame:
     return union_all([changes, lowest_prices(items).withColumn("is_deleted", F.lit(False))])
 
 
-def price_periods(changes: DataFrame) -> DataFrame:
-    """The longest unbroken periods in which a list held one price for a product."""
+def price_periods(changes: DataFrame, items: DataFrame) -> DataFrame:
+    """The longest unbroken periods in which a list held one price for a product, from ``items`` on."""
     state, listed = F.struct("is_deleted", "unit_price"), ~F.col("is_deleted")
+    instants = latest_changes(with_starting_prices(changes, items), [*PRICE_KEY, "changed_at"])
     moves = (
-        in_order(latest_changes(changes, [*PRICE_KEY, "changed_at"]), PRICE_KEY, ["changed_at"])
+        in_order(instants, PRICE_KEY, ["changed_at"], changes.select(PRICE_KEY))
         .scan(before=previous(state))
         .where(~state.eqNullSafe(F.col("before")))
         .scan(valid_to=following(F.col("changed_at")), period=running_sum(listed.cast("int")))
@@ -94,16 +95,19 @@ def price_periods(changes: DataFrame) -> DataFrame:
     )
 
 
-def change_in_force(postings: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def change_in_force(
+    postings: DataFrame, changes: DataFrame, key: Sequence[str], origin: DataFrame
+) -> DataFrame:
     """As-of join: add to each posting the latest ``change`` of its key at or before ``posted_at``.
 
     Postings must be distinct and have their key. Both sides are merged into one timeline and each
     posting looks back along it, so a busy product costs its rows and not its pairs of rows.
+    ``origin`` shows which keys are busy on either side; see ``in_order``.
     """
     instants = changes.groupBy(*key, F.col("changed_at").alias("posted_at")).agg(
         latest_effect().alias("effect")
     )
     # A change has no posting_id, so it sorts ahead of the postings of the same instant.
-    timeline = in_order(union_all([postings, instants]), key, ["posted_at", "posting_id"])
+    timeline = in_order(union_all([postings, instants]), key, ["posted_at", "posting_id"], origin)
     looked_back = timeline.scan(change=previous(F.col("effect"))).rows
     return looked_back.where(F.col("posting_id").isNotNull()).drop("effect")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.operators.skew import hot_hashes, is_small, key_hash
+
 MAX_BROADCAST_KEYS = 1_000_000
 """The most key hashes, of eight bytes each, that ``prefilter`` broadcasts."""
 
@@ -21,16 +22,11 @@ MAX_SALTED_KEYS = 100
 """The most keys that ``salted_lookup`` spreads; adaptive execution looks after any lesser ones."""
 
 _SALTS_PER_PARTITION = 4
-_SAMPLE_BYTES = 4 << 20
-_LEAST_SAMPLE_SHARE = 1e-4
 
 _ROUTE = "_route"
 _SALT = "_salt"
 _MATCHED = "_matched"
 
-# The most frequent routes per DataFrame and key, so that the joins of one job share a count.
-_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[Row]]] = WeakKeyDictionary()
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or few rows per key.
@@ -58,12 +54,11 @@ def salted_lookup(
     The keys are counted at once, in a sample of ``rows`` or of the stored table that is their
     ``origin``. That pass is skipped if the inputs of either side are small enough to broadcast.
     """
-    origin, settings = rows if origin is None else origin, rows.sparkSession._jconf
-    is_small = any(_input_bytes(side) <= settings.autoBroadcastJoinThreshold() for side in (origin, table))
-    partitions = settings.numShufflePartitions()
-    if is_small or not (hot := _hot_routes(origin, key, partitions)):
+    hot = [] if is_small(table) else hot_hashes(rows if origin is None else origin, key)
+    if not hot:
         return lookup(rows, table, key, how)
-    salts = F.when(_route(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash(key).isin(hot[:MAX_SALTED_KEYS]), _SALTS_PER_PARTITION * partitions).otherwise(1)
     # Copies differ only in the task that reads them, and a retried task salts its rows alike.
     spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -134,27 +129,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _route(key: Sequence[str]) -> Column:
-    return F.expr(f"hash({', '.join(key)})")
-
-
 def _routed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_ROUTE, _route(key))
-
-
-def _hot_routes(rows: DataFrame, key: Sequence[str], partitions: int) -> list[int]:
-    """The routes of the keys that would fill half an average partition or more."""
-    known = _counted.setdefault(rows, {})
-    if tuple(key) not in known:
-        share = min(max(_SAMPLE_BYTES / (_input_bytes(rows) + 1), _LEAST_SAMPLE_SHARE), 1.0)
-        counts = _routed(rows.select(*key).sample(share, seed=0), key).rollup(_ROUTE).count()
-        known[tuple(key)] = counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1)
-    largest = dict(known[tuple(key)])
-    sampled = largest.pop(None, 0)
-    return [route for route, count in largest.items() if 2 * partitions * count >= sampled]
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` are computed from, as the file listing gave it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+    return rows.withColumn(_ROUTE, key_hash(key))

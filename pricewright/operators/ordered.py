@@ -1,26 +1,30 @@
 """Running sums and neighbouring values within a key, without sending a key to one task.
 
-A plain window puts all rows of a key in one task, and a global ranking puts all rows there. Here
-the rows are cut into even *slices* along key and order, so a hot key spreads over many slices.
-Windows run within a slice, and each slice is then corrected by what the slices before it carry
-over. Only a key that crosses the border of a slice has anything to carry, so the corrections are
-a few rows per shuffle partition however large the data is.
+A plain window puts all rows of a key in one task, and a global ranking puts all rows there. So only
+ordinary keys get a plain window. The rows of hot keys are cut into even *slices* along key and
+order. Windows run within a slice, and each slice is then corrected by what the slices before it
+carry over. Only a key that crosses the border of a slice has anything to carry, so the corrections
+are a few rows per shuffle partition however large the data is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero
+from pricewright.operators.joins import union_all
+from pricewright.operators.skew import hot_hashes, key_hash
 from pricewright.sources.scratch import materialize
 
 _SLICE = "_slice"
 _EVERYTHING = "_everything"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -65,33 +69,50 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that have been sliced by ``in_order``."""
+    """The rows given to ``in_order``: those of ordinary keys ``whole``, and the others ``sliced``."""
 
-    sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    border_keys: DataFrame | None
+    whole: DataFrame | None = None
+    sliced: DataFrame | None = None
+    border_keys: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _EVERYTHING)
+        parts = [part for part in (self.whole, self.sliced) if part is not None]
+        return union_all(parts).drop(_SLICE, _EVERYTHING)
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan."""
-        groups = [*self.key, _SLICE]
+        return self._apply(
+            lambda rows: self._scan_within(rows, self.key, scans), lambda rows: self._scan_slices(rows, scans)
+        )
+
+    def _apply(self, to_whole: Step, to_sliced: Step) -> OrderedRows:
+        return replace(
+            self,
+            whole=None if self.whole is None else to_whole(self.whole),
+            sliced=None if self.sliced is None else to_sliced(self.sliced),
+        )
+
+    def _scan_within(self, rows: DataFrame, groups: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
         columns = {
             name: scan.over(scan.value, groups, self.order, end=0 if scan.adds else -1)
             for name, scan in scans.items()
         }
-        rows = self.sliced.withColumns(columns)
+        return rows.withColumns(columns)
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        groups = [*self.key, _SLICE]
+        local = self._scan_within(rows, groups, scans)
         if self.border_keys is None:
-            return replace(self, sliced=rows)
+            return local
 
         # Each slice ends in one key and starts in one, which bounds both broadcasts.
-        crossing = self.sliced.join(F.broadcast(self.border_keys), list(self.key), "left_semi")
+        crossing = rows.join(F.broadcast(self.border_keys), list(self.key), "left_semi")
         slices = crossing.groupBy(groups).agg(
             *(scan.of_slice(self.order).alias(name) for name, scan in scans.items())
         )
@@ -101,19 +122,30 @@ class OrderedRows:
         }
         carries = slices.withColumns(carried).drop(*scans)
         corrected = {
-            name: scan.corrected(F.col(name), F.col(f"_carried_{name}"))
-            for name, scan in scans.items()
+            name: scan.corrected(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
         }
-        rows = rows.join(F.broadcast(carries), groups, "left").withColumns(corrected)
-        return replace(self, sliced=rows.drop(*carried))
+        return local.join(F.broadcast(carries), groups, "left").withColumns(corrected).drop(*carried)
 
 
-def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Slice ``rows`` for scans per ``key``, or over all rows if the key is empty.
+def in_order(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], origin: DataFrame | None = None
+) -> OrderedRows:
+    """Prepare ``rows`` for scans per ``key``, or over all rows if the key is empty.
 
     Key columns must not be null. ``order`` ascends with nulls first and must tell a key's rows
-    apart. The slices are written out, so every later pass and every retry sees the same borders.
+    apart. Hot keys are sought in ``origin``, which holds some or all key columns of the stored rows
+    that these stem from. Without it all rows are sliced.
     """
+    if origin is None:
+        return _slice(rows, key, order)
+    if not (hot := hot_hashes(origin, origin.columns)):
+        return OrderedRows(key, order, whole=rows)
+    is_hot = key_hash(origin.columns).isin(hot)
+    return replace(_slice(rows.where(is_hot), key, order), whole=rows.where(~is_hot))
+
+
+def _slice(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    """The slices are written out, so every later pass and every retry sees the same borders."""
     seen = Observation()
     sliced = (
         rows.repartitionByRange(*key, *order)
@@ -121,7 +153,5 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Order
         .observe(seen, (F.min(_SLICE) < F.max(_SLICE)).alias("several"))
     )
     sliced, key = materialize(sliced, "slices"), key or [_EVERYTHING]
-    if not seen.get["several"]:
-        return OrderedRows(sliced, key, order, None)
     last_keys = sliced.groupBy(_SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
-    return OrderedRows(sliced, key, order, last_keys)
+    return OrderedRows(key, order, sliced=sliced, border_keys=last_keys if seen.get["several"] else None)

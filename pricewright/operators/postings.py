@@ -41,14 +41,14 @@ def posted_quantity(posting_type: str) -> Column:
     return F.when(F.col("posting_type") == posting_type, F.col("qty")).otherwise(0)
 
 
-def line_closures(postings: DataFrame) -> DataFrame:
+def line_closures(postings: DataFrame, feed: DataFrame) -> DataFrame:
     """Replay postings in time order: when each line first closed, and how often it reopened.
 
-    ``postings`` are distinct and carry their pending line's three quantities from before any of
-    them.
+    ``postings`` are distinct rows of ``feed``, and carry their pending line's three quantities from
+    before any of them.
     """
     sums = {kind: running_sum(posted_quantity(kind)) for kind in QUANTITY_OF}
-    steps = in_order(postings, LINE_KEY, ["posted_at", "posting_id"]).scan(**sums).rows
+    steps = in_order(postings, LINE_KEY, ["posted_at", "posting_id"], feed.select(LINE_KEY)).scan(**sums).rows
 
     def pending(invoiced: Column, delivered: Column) -> Column:
         furthest = F.greatest(F.col("qty_invoiced") + invoiced, F.col("qty_delivered") + delivered)

@@ -13,7 +13,6 @@ from pricewright.operators.changes import VALID
 from pricewright.operators.joins import prefilter, salted_lookup, with_summary
 from pricewright.operators.postings import QUANTITY_OF, posted_quantity, posting_status
 from pricewright.schema import COUNT, ID, LINE_KEY, LINES, MEASURE, POSTINGS, TEXT, Table, struct
-from pricewright.session import side_by_side
 from pricewright.sources.scratch import materialize
 from pricewright.sources.store import Draft, open_store
 
@@ -42,11 +41,8 @@ def stage_postings(draft: Draft, feed: DataFrame) -> dict[str, int]:
     is_applied = is_valid & F.col("postings").isNotNull()
     reason = F.when(is_valid, NO_LINE).otherwise(F.col("status"))
     rejected = judged.where(~is_applied).withColumn("status", reason)
-    applied, quarantined = side_by_side(
-        book.spark,
-        lambda: draft.patch(APPLIED_POSTINGS, judged.where(is_applied)),
-        lambda: draft.replace(QUARANTINED_POSTINGS, rejected),
-    )
+    quarantined = draft.replace(QUARANTINED_POSTINGS, rejected)
+    applied = draft.patch(APPLIED_POSTINGS, waiting.join(quarantined.rows, "posting_id", "left_anti"))
     return {
         "posted_lines": lines.count,
         "applied_postings": applied.count,

@@ -127,8 +127,7 @@ def price_history(spark: SparkSession, source: str, root: str | None = None) ->
     book = store.book(Commit()).require(PRICE_LISTS, PRICE_CHANGES)
 
     def work(draft: Draft) -> dict[str, int]:
-        edits = changes.valid_changes(book[PRICE_CHANGES])
-        periods = changes.price_periods(changes.with_starting_prices(edits, book[PRICE_LISTS]))
+        periods = changes.price_periods(changes.valid_changes(book[PRICE_CHANGES]), book[PRICE_LISTS])
         return {"price_periods": draft.replace(PRICE_HISTORY, periods).count}
 
     return store.book(store.publish(work))[PRICE_HISTORY]

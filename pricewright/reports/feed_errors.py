@@ -53,21 +53,24 @@ def billing_errors(spark: SparkSession, source: Source) -> DataFrame:
     feed = book[POSTINGS]
     invoices = priced_invoices(feed).drop("posting_type", "received_at").distinct()
     assigned = book[HEADERS].select(*ORDER_KEY, "price_list_id").dropna()
+    invoices = salted_lookup(invoices, assigned, ORDER_KEY, origin=feed)
+    mentions = feed.select("product_id").union(book[PRICE_CHANGES].select("product_id"))
     timeline = with_starting_prices(
         valid_changes(book[PRICE_CHANGES]), book[PRICE_LISTS].where(F.col("unit_price") >= 0)
     )
     billed, listed = F.col("billed_price"), F.col("change.unit_price")
     gap = extend(billed - listed, "qty").cast(TOTAL)
     return (
-        change_in_force(salted_lookup(invoices, assigned, ORDER_KEY, origin=feed), timeline, PRICE_KEY)
+        change_in_force(invoices, timeline, PRICE_KEY, mentions)
         .where(billed != listed)
         .select("posting_id", *LINE_KEY, billed, listed.alias("list_price"), gap.alias("billing_gap"))
     )
 
 
 def _with_successors(feed: DataFrame) -> DataFrame:
-    edits = in_order(valid_changes(feed).distinct(), PRICE_KEY, ["changed_at", "change_id"])
-    return edits.scan(superseded_at=following(F.col("changed_at"))).rows
+    edits = valid_changes(feed).distinct()
+    ordered = in_order(edits, PRICE_KEY, ["changed_at", "change_id"], feed.select(PRICE_KEY))
+    return ordered.scan(superseded_at=following(F.col("changed_at"))).rows
 
 
 def _usual_prices(items: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def _usual_prices(items: DataFrame) -> DataFrame:
     """
     rows = F.col("count")
     counted = items.where(F.col("unit_price") > 0).groupBy("product_id", "unit_price").count()
-    ranked = in_order(counted, BY_PRODUCT, ["unit_price"]).scan(
+    ranked = in_order(counted, BY_PRODUCT, ["unit_price"], items.select("product_id")).scan(
         at_or_below=running_sum(rows), at_or_above=running_sum(rows, backwards=True)
     )
     upper_half = ranked.rows.where(F.col("at_or_below") >= F.col("at_or_above") - rows)

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import extend, or_zero, percent_of, storable, total
 from pricewright.functions.times import month_label
-from pricewright.operators.amounts import NET, planned_lines
+from pricewright.operators.amounts import NET, PRICE, planned_lines
 from pricewright.operators.cascade import net_change, new_order_taxes, repriced_orders
-from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.joins import salted_lookup, union_all, with_summary
 from pricewright.operators.ordered import in_order, running_sum
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
-from pricewright.schema import LINE_DISCOUNTS, LINE_KEY, LINES, ORDER_KEY, ORDER_TAXES
+from pricewright.schema import (
+    HEADER_DISCOUNTS,
+    HEADERS,
+    LINE_DISCOUNTS,
+    LINE_KEY,
+    LINES,
+    ORDER_KEY,
+    ORDER_TAXES,
+    TOTAL,
+)
 from pricewright.sources.book import Source, open_book
 
 SUBTOTAL = "ALL"
@@ -103,6 +112,57 @@ def tax_impact_by_rate(
     )
 
 
+def order_total_bridge(
+    spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
+) -> DataFrame:
+    """Why each affected order's total would move: three effects that lead from the old to the new.
+
+    A run also mends stale amounts on its way, so the new prices explain only the ``price_effect``.
+    ``line_correction`` is what the targets would move even at their stored price, and
+    ``header_correction`` is how far the stored total is from the sum of the stored lines.
+    """
+    book = open_book(spark, source).where(params.order_filter())
+    gross = storable(extend(f"old_{PRICE}", "qty_ordered"), "gross_subtotal_excl_tax")
+    at_old_price = gross - percent_of(gross, "line_discount_pct")
+    entries = [
+        planned_lines(book, params, with_tax=False).select(
+            *ORDER_KEY, (F.col(NET) - at_old_price).alias("by_price"), net_change().alias("moved")
+        ),
+        book[LINES].select(*ORDER_KEY, NET),
+        book[HEADERS].where(params.date_filter()).select(*ORDER_KEY, "total_excl_tax"),
+    ]
+    orders = union_all(entries).groupBy(ORDER_KEY).agg(
+        F.count("moved").alias("targets"),
+        total("total_excl_tax").alias("old_total"),
+        (total(NET) - total("total_excl_tax")).alias("header_correction"),
+        (total("moved") - total("by_price")).alias("line_correction"),
+        total("by_price").alias("price_effect"),
+        (total(NET) + total("moved")).alias("new_total"),
+    )
+    return orders.where("targets > 0")
+
+
+def order_amounts_due(spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN) -> DataFrame:
+    """What each affected order would cost its customer, with the header discount taken off before tax.
+
+    No stored column says so: totals and tax bases leave header discounts out, and adding up the
+    discount rows counts the discount once per row.
+    """
+    book = open_book(spark, source).where(params.order_filter())
+    repriced = planned_lines(book, params, with_tax=False)
+    orders = repriced_orders(book[LINES], repriced, book[HEADER_DISCOUNTS], sides=["excl_tax"])
+    net = F.col("order_excl_tax")
+    discount = storable(percent_of(net, "header_discount_pct"), "header_discount")
+    tax = percent_of(net - discount, "tax_rate")
+    return with_summary(orders, book[ORDER_TAXES], ORDER_KEY, F.sum("tax_rate").alias("tax_rate")).select(
+        *ORDER_KEY,
+        net.alias("total_excl_tax"),
+        discount.alias("header_discount"),
+        tax.cast(TOTAL).alias("tax"),
+        (net - discount + tax).cast(TOTAL).alias("amount_due"),
+    )
+
+
 def line_discount_shares(
     spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
 ) -> DataFrame:
@@ -114,14 +174,14 @@ def line_discount_shares(
     book = open_book(spark, source).where(params.order_filter())
     percent, so_far = F.col("discount_pct"), F.col("so_far")
     gross = extend("new_price", "qty_ordered").alias("gross")
+    targets = find_targets(book, params).select(*LINE_KEY, gross)
+    stored_keys = book[LINE_DISCOUNTS].select(LINE_KEY)
     positions = (
-        book[LINE_DISCOUNTS]
-        .groupBy(*LINE_KEY, "discount_seq")
+        salted_lookup(book[LINE_DISCOUNTS], targets, LINE_KEY, origin=stored_keys)
+        .groupBy(*LINE_KEY, "gross", "discount_seq", F.isnull("discount_seq").alias("unnumbered"))
         .agg(or_zero(F.sum(percent)).alias("discount_pct"))
-        .withColumn("unnumbered", F.col("discount_seq").isNull())
     )
-    of_targets = lookup(positions, find_targets(book, params).select(*LINE_KEY, gross), LINE_KEY)
-    ordered = in_order(of_targets, LINE_KEY, ["unnumbered", "discount_seq"])
+    ordered = in_order(positions, LINE_KEY, ["unnumbered", "discount_seq"], stored_keys)
     share = percent_of("gross", so_far) - percent_of("gross", so_far - percent)
     return ordered.scan(so_far=running_sum(percent)).rows.select(
         *LINE_KEY, "discount_seq", percent, storable(share, "share_excl_tax").alias("share_excl_tax")

@@ -1,6 +1,6 @@
 """The impact reports as plain SQL for DuckDB."""
 
-from pricewright.operators.rules_sql import LINE, ORDER, STANDARD_RUN, percent
+from pricewright.operators.rules_sql import LINE, ORDER, STANDARD_RUN, percent, recalculated, targets
 
 _MOVE = "net_subtotal_excl_tax - coalesce(old_net, 0)"
 
@@ -36,6 +36,28 @@ SELECT tax_code, tax_rate, count(*) AS row_count,
     sum(coalesce(tax_amount, 0)) AS old_tax, sum({percent("new_excl", "tax_rate")}) AS new_tax
 FROM order_taxes JOIN affected USING ({ORDER}) GROUP BY ALL"""
 
+TOTAL_BRIDGE = f"""
+WITH {STANDARD_RUN},
+at_old_prices AS ({recalculated(f"SELECT * REPLACE (unit_price_excl_tax AS new_price) FROM ({targets()})")}),
+effects AS (
+    SELECT {ORDER}, sum(o.net_subtotal_excl_tax - coalesce(o.old_net, 0)) AS line_correction,
+        sum(r.net_subtotal_excl_tax - o.net_subtotal_excl_tax) AS price_effect
+    FROM repriced r JOIN at_old_prices o USING ({LINE}) GROUP BY ALL)
+SELECT {ORDER}, targets, coalesce(total_excl_tax, 0) AS old_total,
+    new_excl - price_effect - line_correction - old_total AS header_correction,
+    line_correction, price_effect, new_excl AS new_total
+FROM effects JOIN affected USING ({ORDER}) JOIN order_headers USING ({ORDER})"""
+
+AMOUNTS_DUE = f"""
+WITH {STANDARD_RUN}
+SELECT {ORDER}, new_excl AS total_excl_tax, {percent("new_excl", "granted")} AS header_discount,
+    {percent("new_excl - header_discount", "rate")} AS tax, new_excl - header_discount + tax AS amount_due
+FROM affected
+LEFT JOIN (SELECT {ORDER}, sum(tax_rate) AS rate FROM order_taxes GROUP BY ALL) USING ({ORDER})
+LEFT JOIN (
+    SELECT {ORDER}, sum(discount_pct) AS granted FROM order_header_discounts WHERE discount_pct > 0
+    GROUP BY ALL) USING ({ORDER})"""
+
 DISCOUNT_SHARES = f"""
 WITH {STANDARD_RUN},
 positions AS (

@@ -82,8 +82,9 @@ def follow_line_closures(
     quantities = pending.select(*LINE_KEY, "qty_ordered", *QUANTITY_OF.values())
 
     def replay(draft: Draft, new: DataFrame) -> dict[str, int]:
+        received = draft.current(LINE_MOVEMENTS)
         history = new.unionByName(matching(draft.book[LINE_MOVEMENTS], new, LINE_KEY)).distinct()
-        closures = line_closures(salted_lookup(history, quantities, LINE_KEY, origin=new))
+        closures = line_closures(salted_lookup(history, quantities, LINE_KEY, origin=received), received)
         return {"replayed_lines": draft.patch(LINE_CLOSURES, closures).count}
 
     movements = valid_postings(feed).select(LINE_MOVEMENTS.columns)
@@ -135,13 +136,14 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
         F.max(F.coalesce(posted, shifted(changed, LOOK_BACK))).alias("until"),
     )
     since, until = F.col("since"), F.col("until")
-    events = salted_lookup(draft.current(BILLING_EVENTS), spans, BY_PRODUCT)
+    received = draft.current(BILLING_EVENTS)
+    events = salted_lookup(received, spans, BY_PRODUCT)
     invoices = events.where(posted.between(since, until)).select(*_INVOICE_FIELDS).distinct()
     edits = events.where(changed.between(shifted(since, -LOOK_BACK), until))
 
     change = F.col("change")
     is_recent = change["changed_at"] >= shifted(posted, -LOOK_BACK)
-    verdicts = change_in_force(invoices, edits, BY_PRODUCT).withColumns(
+    verdicts = change_in_force(invoices, edits, BY_PRODUCT, received.select("product_id")).withColumns(
         {
             "change_id": change["change_id"],
             "list_price": change["unit_price"],

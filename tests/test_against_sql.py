@@ -86,6 +86,8 @@ CASES = [
     (impact.top_repriced_orders, impact_sql.TOP_ORDERS),
     (impact.product_impact_ranking, impact_sql.PRODUCT_RANKING),
     (impact.tax_impact_by_rate, impact_sql.TAX_IMPACT),
+    (impact.order_total_bridge, impact_sql.TOTAL_BRIDGE),
+    (impact.order_amounts_due, impact_sql.AMOUNTS_DUE),
     (export.invoicing_export, runs_sql.INVOICING_DOCUMENTS),
     (impact.line_discount_shares, impact_sql.DISCOUNT_SHARES),
     (audits.line_amount_audit, audits_sql.WRONG_LINE_AMOUNTS),

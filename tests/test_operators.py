@@ -51,8 +51,8 @@ def test_folding_touches_only_ascii_letters_and_trailing_spaces(spark):
     assert spark.range(1).select(fold_code(F.lit(" aüß\t  "))).first()[0] == " Aüß\t"
 
 
-@pytest.mark.parametrize("key", [["k"], []], ids=["per key", "overall"])
-def test_sliced_scans_equal_plain_windows(cluster_like, key):
+@pytest.mark.parametrize("key, only_hot", [(["k"], True), (["k"], False), ([], False)], ids=str)
+def test_sliced_scans_equal_plain_windows(cluster_like, key, only_hot):
     rng = Random(2)
     keys = ["hot"] * 300 + [f"{rng.choice('az')}{rng.randrange(30)}" for _ in range(100)]
     # Marks are so rare that whole slices of the hot key have none.
@@ -61,7 +61,7 @@ def test_sliced_scans_equal_plain_windows(cluster_like, key):
     n, mark, window = F.col("n"), F.col("mark"), Window.partitionBy(*key).orderBy("at")
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
-    scanned = in_order(rows, key, ["at"]).scan(
+    scanned = in_order(rows, key, ["at"], rows.select(key) if only_hot else None).scan(
         so_far=running_sum(n),
         to_go=running_sum(n, backwards=True),
         before=previous(mark),

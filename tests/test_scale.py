@@ -9,7 +9,7 @@ from pricewright import STANDARD_RUN, Book, open_book
 from pricewright.operators import cascade
 from pricewright.operators.amounts import planned_lines, with_tax_rate
 from pricewright.operators.joins import lookup, salted_lookup
-from pricewright.operators.ordered import in_order
+from pricewright.operators.ordered import in_order, running_sum
 from pricewright.operators.requests import apply_in_turn, orders_by_request
 from pricewright.operators.targets import find_targets, mispriced_lines, open_lines
 from pricewright.reports.impact import top_repriced_orders
@@ -124,7 +124,10 @@ def test_exact_copies_are_spread_without_adaptive_execution(spark):
 
 
 def test_a_hot_key_is_scanned_in_many_slices(skewed):
-    assert_spread_evenly(in_order(skewed[LINES], ORDER_KEY, ["line_number"]).sliced, F.input_file_name())
+    lines = skewed[LINES]
+    ordered = in_order(lines, ORDER_KEY, ["line_number"], lines.select(ORDER_KEY))
+    counted = ordered.scan(place=running_sum(F.lit(1))).rows
+    assert_spread_evenly(counted.where("place > 0"), F.spark_partition_id())
 
 
 def test_filters_and_columns_reach_the_scans(spark, sample_folder, plan_of):
