@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.money import or_zero
 from pricewright.functions.times import utc_day
-from pricewright.operators.joins import lookup, salted_lookup, union_all, with_summary
-from pricewright.operators.prices import BY_PRODUCT
+from pricewright.operators.joins import lookup, union_all, with_summary
+from pricewright.operators.lines import with_order, with_product
 from pricewright.schema import HEADERS, LINE_KEY, LINES, ORDER_KEY, POSTINGS, PRODUCTS
 from pricewright.session import side_by_side
 from pricewright.sources.book import Source, open_book
@@ -49,8 +49,8 @@ def invoice_soon_model(
     invoices = book[POSTINGS].where(is_invoice & (day >= start) & (day < end))
 
     features = _features(start)
-    lines = salted_lookup(book[LINES].where(is_pending()), book[HEADERS], ORDER_KEY, "left")
-    lines = lookup(lines, book[PRODUCTS], BY_PRODUCT, "left")
+    lines = with_order(book[LINES].where(is_pending()), book[HEADERS], book, "left")
+    lines = with_product(lines, book[PRODUCTS], book, "left")
     examples = with_summary(lines, invoices, LINE_KEY, F.count("*").alias("invoices")).select(
         *LINE_KEY,
         F.col("invoices").isNotNull().alias("invoiced"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import extend, or_zero, percent_of, storable
-from pricewright.operators.joins import salted_lookup, with_summary
+from pricewright.operators.joins import with_summary
+from pricewright.operators.lines import with_order
 from pricewright.operators.targets import TARGET_TABLES, find_targets
 from pricewright.params import RepriceParams
 from pricewright.schema import LINE_DISCOUNTS, LINE_KEY, LINES, MONEY, ORDER_KEY, ORDER_TAXES
@@ -70,7 +71,7 @@ def is_granted() -> Column:
 def with_tax_rate(lines: DataFrame, book: Book) -> DataFrame:
     """Add the order's combined ``tax_rate``, null if it has no tax rows. Rates add up."""
     rates = book[ORDER_TAXES].groupBy(ORDER_KEY).agg(or_zero(F.sum("tax_rate")).alias("tax_rate"))
-    return salted_lookup(lines, rates, ORDER_KEY, "left", origin=book.unpatched[LINES])
+    return with_order(lines, rates, book, "left")
 
 
 def with_discount_pct(lines: DataFrame, book: Book) -> DataFrame:

@@ -48,17 +48,20 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that finds hot keys by counting rows, and salts them.
 
-    Adaptive execution goes by compressed bytes. That misleads it where the hot rows are copies or
-    the lines of one order, which compress to very little, and where each row causes much work.
+    Adaptive execution goes by compressed bytes, and the rows of one key can compress to almost
+    nothing, above all if they are copies. So joins of stored rows do not rely on it.
 
     The keys are counted at once, in a sample of ``rows`` or of the stored table that is their
-    ``origin``. That pass is skipped if the inputs of either side are small enough to broadcast.
+    ``origin``, as far as that has the key's columns. The pass is skipped if the inputs of either
+    side are small enough to broadcast.
     """
-    hot = [] if is_small(table) else hot_hashes(rows if origin is None else origin, key)
+    origin = rows if origin is None else origin
+    counted = [column for column in key if column in origin.columns]
+    hot = [] if is_small(table) else hot_hashes(origin, counted)[:MAX_SALTED_KEYS]
     if not hot:
         return lookup(rows, table, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash(key).isin(hot[:MAX_SALTED_KEYS]), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salts = F.when(key_hash(counted).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
     # Copies differ only in the task that reads them, and a retried task salts its rows alike.
     spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

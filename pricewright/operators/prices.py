@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import comparable, or_zero, prices_differ
-from pricewright.operators.joins import lookup, union_all
-from pricewright.schema import PRICE_KEY
+from pricewright.operators.joins import salted_lookup, union_all
+from pricewright.operators.lines import with_product
+from pricewright.schema import LINES, PRICE_KEY
+from pricewright.sources.book import Book
 
 BY_PRODUCT = ("product_id",)
 
@@ -112,16 +114,17 @@ class Offers(NamedTuple):
 
 
 def with_rows_at_stored_price(
-    lines: DataFrame, items: DataFrame, key: Sequence[str] = BY_PRODUCT
+    lines: DataFrame, items: DataFrame, book: Book, key: Sequence[str] = BY_PRODUCT
 ) -> DataFrame:
     """Add ``equal_rows``: how many of a line's list rows do not differ from its stored price."""
     levels = items.groupBy(*key, comparable("unit_price").alias("level")).count()
-    leveled = lines.withColumn("level", comparable("unit_price_excl_tax"))
-    counted = lookup(leveled, levels, [*key, "level"], "left")
+    level = comparable("unit_price_excl_tax").alias("level")
+    origin = book.unpatched[LINES].select("product_id", level)
+    counted = salted_lookup(lines.select("*", level), levels, [*key, "level"], "left", origin)
     return counted.withColumn("equal_rows", or_zero("count")).drop("level", "count")
 
 
-def with_competition(lines: DataFrame, items: DataFrame) -> DataFrame:
+def with_competition(lines: DataFrame, items: DataFrame, book: Book) -> DataFrame:
     """Add to listed lines the number of list rows that compete for them (``candidates``) and of
     the distinct prices among those (``candidate_prices``).
 
@@ -136,7 +139,7 @@ def with_competition(lines: DataFrame, items: DataFrame) -> DataFrame:
         "candidates": F.col("list_rows") - left_out,
         "candidate_prices": F.col("levels") - F.least(left_out, F.lit(1)),
     }
-    return with_rows_at_stored_price(lookup(lines, sizes, BY_PRODUCT), items).withColumns(counts)
+    return with_rows_at_stored_price(with_product(lines, sizes, book), items, book).withColumns(counts)
 
 
 def count_differing_pairs(lines: DataFrame, stored: str, items: DataFrame) -> int:

@@ -14,9 +14,10 @@ from pricewright.functions.codes import split_codes
 from pricewright.operators import prices
 from pricewright.operators.amounts import PRICE
 from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.lines import with_product
 from pricewright.operators.targets import open_lines
 from pricewright.params import WHOLE_BOOK
-from pricewright.schema import COUNT, HEADERS, ID, LINES, ORDER_KEY, PRICE_LISTS, PRODUCTS
+from pricewright.schema import COUNT, HEADERS, ID, ORDER_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
 from pricewright.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def orders_by_request(requests: DataFrame, book: Book, with_pairs: bool = False)
     met = lookup(mispriced.select("*", tries), asked, [*SCOPE_KEY, "selection", "kind", "code"])
     targets, counts = met.where(_covers(request)), [F.count("*").alias("targets")]
     if with_pairs:
-        targets = prices.with_rows_at_stored_price(targets, ranked, OFFER_KEY)
+        targets = prices.with_rows_at_stored_price(targets, ranked, book, OFFER_KEY)
         counts.append(F.sum(F.col("list_rows") - F.col("equal_rows")).alias("target_lines"))
     return targets.groupBy(request["request_id"].alias("request_id"), *ORDER_KEY).agg(*counts)
 
@@ -128,7 +129,7 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
 def _lines_in(scopes: DataFrame, book: Book, by_product: DataFrame) -> DataFrame:
     """The open lines that some request could reach, joined to the rows of their product."""
     lines = lookup(open_lines(book, WHOLE_BOOK), scopes.select(SCOPE_KEY).distinct(), SCOPE_KEY, "left_semi")
-    return salted_lookup(lines, by_product, prices.BY_PRODUCT, origin=book.unpatched[LINES])
+    return with_product(lines, by_product, book)
 
 
 def _selected_rows(scopes: DataFrame, book: Book) -> DataFrame:

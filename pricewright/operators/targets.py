@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import is_pending
 from pricewright.functions.money import prices_differ
 from pricewright.operators import prices
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import lookup
+from pricewright.operators.lines import with_order, with_product
 from pricewright.params import PriceRule, RepriceParams
 from pricewright.schema import HEADERS, LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
@@ -25,7 +26,7 @@ def open_lines(
     orders = params.order_filter()
     headers = book[HEADERS].where(orders & params.date_filter()).select(*ORDER_KEY, *header_columns)
     lines = book[LINES].where(orders & params.product_filter() & is_pending())
-    return salted_lookup(lines, headers, ORDER_KEY, origin=book.unpatched[LINES])
+    return with_order(lines, headers, book)
 
 
 def catalogue(book: Book, params: RepriceParams) -> DataFrame:
@@ -44,7 +45,7 @@ def mispriced_lines(book: Book, params: RepriceParams) -> DataFrame:
         return find_targets(book, params)
     book.require(*TARGET_TABLES)
     ranges = prices.price_ranges(list_rows(book, params)).join(catalogue(book, params), "product_id")
-    return lookup(open_lines(book, params), ranges, prices.BY_PRODUCT).where(prices.drifts())
+    return with_product(open_lines(book, params), ranges, book).where(prices.drifts())
 
 
 def find_targets(book: Book, params: RepriceParams) -> DataFrame:
@@ -63,7 +64,7 @@ def find_targets(book: Book, params: RepriceParams) -> DataFrame:
     stored, offers = F.col("unit_price_excl_tax"), prices.Offers.joined()
     rank = F.when(offers.best_wins(stored), F.col("best_rank")).otherwise(F.col("second_rank"))
     winner = {"new_price": offers.new_price(stored), "price_list_id": prices.list_at(rank, params.list_ids)}
-    lines = lookup(open_lines(book, params), on_offer, prices.BY_PRODUCT)
+    lines = with_product(open_lines(book, params), on_offer, book)
     return lines.where(offers.misprice(stored)).withColumns(winner)
 
 
@@ -78,5 +79,5 @@ def targets_at_prices(
     from_header = [column for column in key if column != "product_id"]
     lines = open_lines(book, params, ["issue_date", *from_header])
     known = lookup(governing, catalogue(book, params), prices.BY_PRODUCT)
-    priced = lookup(lines, known.withColumnRenamed("unit_price", "new_price"), key)
+    priced = with_product(lines, known.withColumnRenamed("unit_price", "new_price"), book, key=key)
     return priced.where(prices_differ("unit_price_excl_tax", "new_price"))

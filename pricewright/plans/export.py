@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType
 
 from pricewright.functions.money import or_zero, storable
 from pricewright.operators.amounts import NET, PRICE, planned_lines
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import lookup
+from pricewright.operators.lines import with_order
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import lines_of
 from pricewright.schema import (
@@ -24,6 +25,7 @@ from pricewright.schema import (
     Table,
     struct,
 )
+from pricewright.sources.book import Book
 from pricewright.sources.scratch import materialize
 from pricewright.sources.store import Draft, TableStore, open_store
 from pricewright.sources.versions import Commit
@@ -40,15 +42,15 @@ DOCUMENTS = Table(
 )
 
 
-def order_documents(lines: DataFrame, repriced: DataFrame) -> DataFrame:
-    """One document per order of ``repriced``, holding all its ``lines`` by ascending number.
+def order_documents(book: Book, repriced: DataFrame) -> DataFrame:
+    """One document per order of ``repriced``, holding all its lines by ascending number.
 
     A document is one value by definition, so an order's lines must meet in one task. They do so
     only in the last step, cut down to four fields.
     """
     orders = repriced.select(*ORDER_KEY, "issue_date").distinct()
     new = repriced.select(*LINE_KEY, F.struct(PRICE, NET).alias("new"))
-    items = lookup(salted_lookup(lines, orders, ORDER_KEY), new, LINE_KEY, "left")
+    items = lookup(with_order(book[LINES], orders, book), new, LINE_KEY, "left")
     current = F.coalesce("new", F.struct(PRICE, NET))
     item = F.struct(
         "line_number",
@@ -95,4 +97,4 @@ def invoicing_export(
     else:
         run = store.version(version)
         book, repriced = store.book(run), lines_of(store, run)
-    return store.book(export_documents(store, order_documents(book[LINES], repriced)))[DOCUMENTS]
+    return store.book(export_documents(store, order_documents(book, repriced)))[DOCUMENTS]

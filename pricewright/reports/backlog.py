@@ -11,8 +11,9 @@ from pricewright.functions.codes import parse_codes
 from pricewright.functions.conditions import first_label, is_pending
 from pricewright.functions.money import or_zero, total
 from pricewright.operators.amounts import NET, PRICE, is_granted, with_discount_pct
-from pricewright.operators.joins import lookup, salted_lookup, union_all
-from pricewright.operators.prices import BY_PRODUCT, drifts, price_ranges, selected_rows
+from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.lines import with_order, with_product
+from pricewright.operators.prices import drifts, price_ranges, selected_rows
 from pricewright.params import STANDARD_RUN
 from pricewright.schema import (
     HEADER_DISCOUNTS,
@@ -36,7 +37,7 @@ def pending_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every open line with what is left to invoice and deliver, and the value still to invoice."""
     book = open_book(spark, source).require(LINES, HEADERS)
     to_invoice = F.col("qty_ordered") - F.col("qty_invoiced")
-    return salted_lookup(book[LINES].where(is_pending()), book[HEADERS], ORDER_KEY, "left").select(
+    return with_order(book[LINES].where(is_pending()), book[HEADERS], book, "left").select(
         *LINE_KEY,
         "product_id",
         "issue_date",
@@ -58,7 +59,7 @@ def pending_line_rates(spark: SparkSession, source: Source) -> DataFrame:
     ]
     sums = [F.sum("tax_rate").alias("tax_rate"), F.sum("discount_pct").alias("header_discount_pct")]
     by_order = union_all(entries).groupBy(ORDER_KEY).agg(*sums)
-    lines = salted_lookup(book[LINES].where(is_pending()), by_order, ORDER_KEY, "left")
+    lines = with_order(book[LINES].where(is_pending()), by_order, book, "left")
     percents = [or_zero(name).alias(name) for name in ("line_discount_pct", "header_discount_pct")]
     return with_discount_pct(lines, book).select(*LINE_KEY, "tax_rate", *percents)
 
@@ -73,7 +74,7 @@ def open_order_aging(
     book = open_book(spark, source).require(LINES, HEADERS, PRICE_LISTS)
     ranges = price_ranges(selected_rows(book[PRICE_LISTS], parse_codes(price_lists)))
     orders = (
-        lookup(book[LINES].where(is_pending()), ranges, BY_PRODUCT, "left")
+        with_product(book[LINES].where(is_pending()), ranges, book, "left")
         .groupBy(ORDER_KEY)
         .agg(F.count("*").alias("lines"), F.count_if(drifts()).alias("drifted"), F.sum(NET).alias("net"))
     )

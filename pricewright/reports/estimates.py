@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import is_pending
 from pricewright.functions.times import month_label
 from pricewright.operators.amounts import PRICE
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import lookup
+from pricewright.operators.lines import with_product
 from pricewright.operators.prices import BY_PRODUCT, drifts, lowest_prices, price_ranges
 from pricewright.operators.targets import TARGET_TABLES, mispriced_lines, open_lines
 from pricewright.params import STANDARD_RUN, WHOLE_BOOK, RepriceParams
@@ -41,7 +42,7 @@ def drift_quantiles(
     book = open_book(spark, source).require(LINES, PRICE_LISTS)
     listed, stored = F.col("unit_price"), F.col(PRICE)
     items = book[PRICE_LISTS].where((F.col("price_list_id") == price_list) & (listed > 0))
-    lines = lookup(book[LINES].where(is_pending() & (stored > 0)), lowest_prices(items), BY_PRODUCT)
+    lines = with_product(book[LINES].where(is_pending() & (stored > 0)), lowest_prices(items), book)
     drift = listed.cast("double") / stored.cast("double") - 1
     quantiles = F.percentile_approx(drift, [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     return (
@@ -70,7 +71,7 @@ def approx_drift_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
     counted = ("orders", "products")
     months = (
-        salted_lookup(lines, known, BY_PRODUCT, origin=book.unpatched[LINES])
+        with_product(lines, known, book)
         .where(drifts())
         .groupBy("price_list_id", "issue_month")
         .agg(

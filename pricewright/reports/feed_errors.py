@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import extend
 from pricewright.operators.changes import change_in_force, valid_changes, with_starting_prices
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import salted_lookup
 from pricewright.operators.ordered import following, in_order, running_sum
 from pricewright.operators.postings import priced_invoices
 from pricewright.operators.prices import BY_PRODUCT
@@ -38,7 +38,7 @@ def price_change_outliers(spark: SparkSession, source: Source, factor: int = 3)
     )
     price, usual = F.col("unit_price"), F.col("usual_price")
     return (
-        lookup(edits, usual_prices, BY_PRODUCT)
+        salted_lookup(edits, usual_prices, BY_PRODUCT, origin=book[PRICE_CHANGES])
         .where((price > usual * factor) | (price * factor < usual))
         .select("change_id", *PRICE_KEY, price, usual, "superseded_at")
     )

@@ -10,6 +10,7 @@ from pricewright.functions.conditions import first_label, holds, is_pending
 from pricewright.functions.money import extend, or_zero, prices_differ, total
 from pricewright.operators.amounts import NET, PRICE, with_discount_pct, with_tax_rate
 from pricewright.operators.joins import lookup, salted_lookup, union_all
+from pricewright.operators.lines import with_order, with_product
 from pricewright.operators.prices import BY_PRODUCT, Offers, drifts, price_ranges, with_competition
 from pricewright.operators.targets import (
     TARGET_TABLES,
@@ -50,7 +51,7 @@ def target_lines(
     )
     known = lookup(listed, catalogue(book, params), BY_PRODUCT, "left_semi")
     return (
-        salted_lookup(open_lines(book, params), known, BY_PRODUCT, origin=book.unpatched[LINES])
+        with_product(open_lines(book, params), known, book)
         .where(prices_differ(PRICE, "list_price"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
@@ -82,12 +83,12 @@ def target_lines_ignoring_case(
         known.select(product.alias("folded")), "folded", "left_semi"
     )
     lines = book[LINES].where(orders & products & is_pending()).withColumn("folded", product)
-    dated = salted_lookup(lines, book[HEADERS].where(orders & params.date_filter()), ORDER_KEY, "left_semi")
-    targets = lookup(dated, ranges, ["folded"]).where(drifts()).select(*LINE_KEY, "product_id", PRICE)
+    dated = with_order(lines, book[HEADERS].where(orders & params.date_filter()), book, "left_semi")
+    targets = salted_lookup(dated, ranges, ["folded"], origin=lines).where(drifts()).drop(*ranges.columns)
 
     exact = price_ranges(list_rows(book, params)).join(catalogue(book, params), "product_id")
     found = holds(params.order_filter() & drifts()).alias("found_exactly")
-    return lookup(targets, exact, BY_PRODUCT, "left").select(*LINE_KEY, "product_id", found)
+    return with_product(targets, exact, book, "left").select(*LINE_KEY, "product_id", found)
 
 
 def affected_orders(
@@ -114,7 +115,7 @@ def price_pick(
 ) -> DataFrame:
     """The price and list that each target would get, and how many list rows competed for it."""
     book = _open_for_all_rows(spark, source, params).where(params.order_filter())
-    return with_competition(find_targets(book, params), list_rows(book, params)).select(
+    return with_competition(find_targets(book, params), list_rows(book, params), book).select(
         *LINE_KEY,
         "product_id",
         F.col(PRICE).alias("old_price"),
@@ -133,7 +134,7 @@ def risky_targets(
     has no tax rows; several prices compete; or the discounts exceed the whole amount.
     """
     book = _open_for_all_rows(spark, source, params).where(params.order_filter())
-    targets = with_competition(find_targets(book, params), list_rows(book, params))
+    targets = with_competition(find_targets(book, params), list_rows(book, params), book)
     flags = {
         "no_price": ~holds(F.col("new_price") > 0),
         "stale_tax": F.col("tax_rate").isNull(),
@@ -175,7 +176,7 @@ def target_funnel(
     is_open = in_scope & holds(is_pending())
 
     # Only open lines need their product, and headers are joined after lines are summed per order.
-    priced = lookup(book[LINES].where(is_open), _product_standing(book, params), BY_PRODUCT, "left")
+    priced = with_product(book[LINES].where(is_open), _product_standing(book, params), book, "left")
     by_product = first_label({**_product_problems(), "price_current": ~drifts()}, "target")
     by_line = first_label({"other_scope": ~in_scope}, "not_pending")
     lines = union_all(
@@ -211,7 +212,7 @@ def unrepriceable_lines(
     book = _open_for_all_rows(spark, source, params)
     lines = book[LINES].where(params.order_filter() & params.product_filter() & is_pending())
     undated = F.col("issue_date").isNull()
-    dated = salted_lookup(lines, _header_dates(book, params), ORDER_KEY, "left")
+    dated = with_order(lines, _header_dates(book, params), book, "left")
     recent = dated.where(undated | params.date_filter())
     problems = {
         "no_header": F.col("has_header").isNull(),
@@ -220,7 +221,7 @@ def unrepriceable_lines(
         **_product_problems(),
     }
     return (
-        lookup(recent, _product_standing(book, params), BY_PRODUCT, "left")
+        with_product(recent, _product_standing(book, params), book, "left")
         .select(*LINE_KEY, "product_id", first_label(problems).alias("reason"), NET)
         .where(F.col("reason") != "other_scope")
     )

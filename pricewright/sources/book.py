@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.schema import ORDER_TABLES, Table
+from pricewright.schema import LINES, ORDER_TABLES, Table
 from pricewright.session import side_by_side
 
+_FAR_LINE_NUMBER = 10_000
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -52,6 +54,15 @@ class Book:
         """The names of the tables that have been used so far."""
         return [table.name for table in self._opened.copy()]
 
+    @cached_property
+    def far_lines(self) -> DataFrame:
+        """The stored lines whose number is far from zero: the place to look for hot orders.
+
+        Line numbers are distinct within an order, so a very long order is bound to have such lines.
+        Elsewhere the files' statistics rule them out, and no rows are read.
+        """
+        return self.unpatched[LINES].where(~F.col("line_number").between(-_FAR_LINE_NUMBER, _FAR_LINE_NUMBER))
+
     def require(self, *tables: Table) -> Book:
         """Open ``tables`` now and at once, so that a bad one fails before any work is done."""
         closed = [table for table in tables if table not in self._opened]

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.functions.money import prices_differ
 from pricewright.operators.amounts import NET, PRICE
 from pricewright.operators.changes import CHANGE_FIELDS, latest_changes, valid_changes
-from pricewright.operators.joins import lookup
-from pricewright.operators.prices import BY_PRODUCT
+from pricewright.operators.lines import with_product
 from pricewright.operators.requests import orders_by_request
 from pricewright.operators.targets import TARGET_TABLES
 from pricewright.params import STANDARD_RUN, RepriceParams
@@ -68,8 +67,8 @@ def lines_moved_by_stream(store: TableStore) -> DataFrame:
         .where(prices_differ("old_price", "new_price"))
     )
     # A later change to the same price rewrites no line, but it is the one that governs.
-    governing = store.book(batches[-1] if batches else Commit())[GOVERNING_PRICES]
-    return lookup(lines, governing, BY_PRODUCT).select(
+    book = store.book(batches[-1] if batches else Commit())
+    return with_product(lines, book[GOVERNING_PRICES], book).select(
         *LINE_KEY, "product_id", "old_price", "new_price", "change_id", NET
     )
 
