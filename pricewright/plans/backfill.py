@@ -49,10 +49,16 @@ def reprice_backfill_by_month(
     root: str | None = None,
     params: RepriceParams = STANDARD_RUN,
     run_id: str | None = None,
+    orders_per_pass: int = ORDERS_PER_PASS,
 ) -> DataFrame:
-    """Backfill, and report per issue month the targets, their orders and those orders' new total."""
+    """Reprice and publish month by month; report each month's targets, orders and their new total.
+
+    After a stop, the same ``run_id`` goes on with the first unfinished month. Months are worked out
+    together while they hold at most ``orders_per_pass`` orders.
+    """
     store = open_store(spark, source, root)
-    headers = store.written(REPRICED_HEADERS, *backfill(store, params, run_id or uuid4().hex))
+    months = backfill(store, params, run_id or uuid4().hex, orders_per_pass)
+    headers = store.written(REPRICED_HEADERS, *months)
     return headers.groupBy(F.trunc("issue_date", "month").alias("issue_month")).agg(
         F.sum("targets").alias("targets"),
         F.count("*").alias("affected_orders"),

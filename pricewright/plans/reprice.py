@@ -62,7 +62,11 @@ REPRICED_HEADERS = HEADERS.extended(
 
 @dataclass(frozen=True)
 class RunSummary:
-    """How many rows a run updated. A row counts even if its new values equal the old ones."""
+    """How many rows a run updated. A row counts even if its new values equal the old ones.
+
+    ``differing_pairs`` counts a target once per list row that it differed from, ``taxed_lines`` are
+    the targets whose order has tax rows, and ``line_tax_bases`` are the targets' own line tax rows.
+    """
 
     differing_pairs: int = 0
     lines: int = 0

@@ -107,7 +107,11 @@ def publish_batches(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those ``_STATE_SETTINGS`` that the session leaves open, while a query copies them."""
-    applied = set_defaults(spark, _STATE_SETTINGS)
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition has a state store of its own, so on one machine more than cores only cost time.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
