@@ -71,7 +71,7 @@ class PassageIndex:
     def _promising_bands(self, text: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
         """The bands that meet the bound, for the occurrences that begin from ``start`` to ``stop``."""
         slots = self._slots(text[start : stop + self.margin])
-        positions = np.flatnonzero(self._used.take(slots))
+        positions = np.flatnonzero(self._used.take(slots) & (text[start : start + len(slots)] != 0))
         slots = slots[positions]
         firsts = self._starts[slots]
         counts = self._starts[slots + 1] - firsts
