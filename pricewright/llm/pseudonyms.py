@@ -73,7 +73,7 @@ def _replaced(value: Column, key: str, formats: Sequence[Format], inverse: bool)
         def permuted(radices: Column) -> Column:
             return permute(its(lambda one: one.digits(value)), radices, kind, key, inverse)
 
-        kind = F.lit([one.kind for one in formats])[chosen]
+        kind = F.get(F.lit([one.kind for one in formats]), chosen)
         digits = let(its(lambda one: one.radices(value)), permuted)
         written = let(digits, lambda new: its(lambda one: one.write(value, new)))
         return F.struct(kind.alias("kind"), F.when(chosen.isNull(), value).otherwise(written).alias("value"))
