@@ -145,13 +145,12 @@ def _paths_with_host_priors(rows: DataFrame) -> tuple[DataFrame, float]:
     paths = materialize(rows.groupBy("host", "path").agg(F.count("text_score").alias("n"), good), "paths")
     path_strength = _prior_strength(paths, ["host"])
 
-    # However large, a path tells no more about its host than the paths' likeness allows.
-    worth = path_strength / (F.col("n") + path_strength)
+    worth = _worth(path_strength)
     paths = paths.withColumns({"told": F.col("n") * worth, "told_good": F.col("good") * worth})
     hosts = paths.groupBy("host").agg(F.sum("told").alias("n"), F.sum("told_good").alias("good"))
     hosts = materialize(hosts, "hosts")
     host_strength = _prior_strength(hosts, [])
-    worth = host_strength / (F.col("n") + host_strength)
+    worth = _worth(host_strength)
     overall = hosts.agg((F.sum(F.col("good") * worth) + 1) / (F.sum(F.col("n") * worth) + 2)).first()[0]
 
     totals = hosts.selectExpr("host", "n AS host_n", "good AS host_good")
@@ -178,6 +177,11 @@ def _prior_strength(groups: DataFrame, parent: list[str]) -> float:
     return 1 / min(max(correlation, _LEAST_CHANCE), 0.5) - 1
 
 
+def _worth(strength: float) -> Column:
+    """What each of a group's ``n`` documents tells about its parent: the less, the more alike they are."""
+    return (1 + strength) / (F.col("n") + strength)
+
+
 def _shrunk(good: Column, n: Column, prior: Column, strength: float) -> Column:
     return (good + strength * prior) / (n + strength)
 
