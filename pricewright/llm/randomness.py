@@ -1,9 +1,10 @@
 """Tell random tokens, such as keys, from long words, identifiers and paths.
 
-Three tests measure in standard deviations how far a token is from uniform draws of its encoding's
-alphabet: chi-squared on the symbol counts, the runs of symbol classes, and serial correlation. An
-ordinary token is expected at a distance that grows with its length. The p-value is the chance that
-an ordinary token comes as close to random as the one seen, so a short token can never prove much.
+The tests measure in standard deviations how far a token is from uniform draws of its encoding's
+alphabet: chi-squared on the symbol counts, chi-squared with the commonest letters of words pooled
+against the rest, the runs of symbol classes, and serial correlation. An ordinary token is expected at
+a distance that grows with the root of its length. The p-value is the chance that an ordinary token
+comes as close to random as the one seen, so a short token can never prove much.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,22 +21,22 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.expressions import let
 
+_TESTS = ("uniformity", "pooled", "runs", "serial")
+_COMMON_LETTERS = "etaoinsrld"
 _GRADES_PER_HALVING = 4
 _BEST_GRADE = 255
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """An alphabet in ``classes`` of symbols, and how ordinary tokens use it.
+    """An alphabet in ``classes`` of symbols, and the least ``effect`` by which ordinary tokens stand out.
 
-    Two of their symbols are equal at the rate ``repeats``. Neighbours differ in class at the rate
-    ``changes``, where that is known to set them apart from random ones.
+    That is their distance from random, divided by the root of their length.
     """
 
     name: str
     classes: tuple[str, ...]
-    repeats: float = 0.05
-    changes: float | None = 1 / 3
+    effect: float = 0.8
 
     @property
     def alphabet(self) -> str:
@@ -43,27 +45,28 @@ class Encoding:
     def constants(self) -> Column:
         shares = [len(symbols) / len(self.alphabet) for symbols in self.classes]
         two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
+        in_words = _COMMON_LETTERS if "a" in self.alphabet else _COMMON_LETTERS.upper()
         fields = {
             "name": self.name,
             "alphabet": self.alphabet,
             "class_of": "".join(str(number) * len(symbols) for number, symbols in enumerate(self.classes)),
             "two_alike": two_alike,
             "three_alike": three_alike,
-            "repeats": self.repeats,
-            "changes": self.changes or 1 - two_alike,
+            "common": "".join(letter for letter in in_words if letter in self.alphabet),
+            "effect": self.effect,
         }
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 # A token is taken to be in the first encoding that has all its symbols.
 ENCODINGS = (
-    Encoding("hex", (digits, "abcdef"), repeats=0.15),
-    Encoding("hex", (digits, "ABCDEF"), repeats=0.15),
-    Encoding("base26", (ascii_lowercase[:13], ascii_lowercase[13:]), repeats=0.06, changes=None),
-    Encoding("base26", (ascii_uppercase[:13], ascii_uppercase[13:]), repeats=0.06, changes=None),
-    Encoding("base32", (ascii_uppercase, "234567"), repeats=0.07, changes=0.1),
-    Encoding("base36", (digits, ascii_lowercase), repeats=0.06, changes=0.15),
-    Encoding("base36", (digits, ascii_uppercase), repeats=0.06, changes=0.15),
+    Encoding("hex", (digits, "abcdef")),
+    Encoding("hex", (digits, "ABCDEF")),
+    Encoding("base26", (ascii_lowercase[:13], ascii_lowercase[13:]), effect=0.35),
+    Encoding("base26", (ascii_uppercase[:13], ascii_uppercase[13:]), effect=0.35),
+    Encoding("base32", (ascii_uppercase, "234567"), effect=0.75),
+    Encoding("base36", (digits, ascii_lowercase), effect=0.75),
+    Encoding("base36", (digits, ascii_uppercase), effect=0.75),
     Encoding("base52", (ascii_uppercase, ascii_lowercase)),
     Encoding("base62", (digits, ascii_uppercase, ascii_lowercase)),
     Encoding("base64", (ascii_uppercase, ascii_lowercase, digits + "+/")),
@@ -75,8 +78,8 @@ ENCODINGS = (
 def battery(token: Column) -> Column:
     """Test a token of two or more symbols.
 
-    The struct has its ``encoding``, the deviations ``uniformity``, ``runs`` and ``serial``, the
-    ``p_value``, and the ``stratum`` of tokens with that encoding and about that length.
+    The struct has its ``encoding``, the deviations ``uniformity``, ``pooled``, ``runs`` and ``serial``,
+    the ``p_value``, and the ``stratum`` of tokens with that encoding and about that length.
     """
     fitting = [F.when(token.rlike(rf"^[{re.escape(one.alphabet)}]*+\z"), one.constants()) for one in ENCODINGS]
     return let(F.coalesce(*fitting), lambda encoding: _battery(token, encoding))
@@ -112,25 +115,24 @@ def _grade(tests: Column) -> Column:
 def _battery(token: Column, encoding: Column) -> Column:
     length, base = F.length(token).cast("double"), F.length(encoding["alphabet"]).cast("double")
     classes = F.call_function("translate", token, encoding["alphabet"], encoding["class_of"])
-    deviations = F.struct(
-        _chi_squared_deviation(_chi_squared(token, encoding["alphabet"]), base).alias("uniformity"),
-        _runs_deviation(F.regexp_count(classes, F.lit("0+|1+|2+")) - 1, length, encoding).alias("runs"),
-        _serial_deviation(token, encoding["alphabet"]).alias("serial"),
-    )
-    ordinary_distance = F.hypot(
-        _chi_squared_deviation(base - 1 + (length - 1) * (base * encoding["repeats"] - 1), base),
-        _runs_deviation((length - 1) * encoding["changes"], length, encoding),
-    )
+    deviations = [
+        _chi_squared_deviation(_chi_squared(token, encoding["alphabet"]), base),
+        _pooled_deviation(token, encoding["common"], base),
+        _runs_deviation(F.regexp_count(classes, F.lit("0+|1+|2+")) - 1, length, encoding),
+        _serial_deviation(token, encoding["alphabet"]),
+    ]
+    # The mean of a noncentral chi distribution, whose standard deviation is at most 1.
+    ordinary_distance = F.sqrt(F.pow(encoding["effect"], 2) * length + len(_TESTS) - 1)
 
     def judged(seen: Column) -> Column:
-        distance = F.hypot(seen["uniformity"], F.hypot(seen["runs"], seen["serial"]))
+        distance = reduce(F.hypot, (seen[test] for test in _TESTS))
         return (
             seen.withField("encoding", encoding["name"])
             .withField("p_value", _normal_below(distance - ordinary_distance))
             .withField("stratum", F.concat_ws("/", encoding["name"], F.floor(2 * F.log2(length))))
         )
 
-    return let(deviations, judged)
+    return let(F.struct(*(deviation.alias(test) for test, deviation in zip(_TESTS, deviations))), judged)
 
 
 def _chi_squared(token: Column, alphabet: Column) -> Column:
@@ -148,6 +150,13 @@ def _chi_squared_deviation(statistic: Column, base: Column) -> Column:
     return (F.cbrt(statistic / (base - 1)) - 1 + variance) / F.sqrt(variance)
 
 
+def _pooled_deviation(token: Column, common: Column, base: Column) -> Column:
+    """The signed root of chi-squared on two cells, which even a short token fills well enough."""
+    length, share = F.length(token), F.length(common) / base
+    seen = length - F.length(F.call_function("translate", token, common, F.lit("")))
+    return (seen - length * share) / F.sqrt(length * share * (1 - share))
+
+
 def _runs_deviation(changes: Column, length: Column, encoding: Column) -> Column:
     two, three = encoding["two_alike"], encoding["three_alike"]
     variance = (length - 1) * two * (1 - two) + 2 * (length - 2) * (three - two * two)
