@@ -5,7 +5,7 @@ from pricewright.plans.reprice import RunSummary, reprice, summary_of
 from pricewright.session import build_session
 from pricewright.sources.book import Book, SchemaMismatch, open_book
 from pricewright.sources.scratch import temporary_scratch
-from pricewright.sources.store import TableStore, open_store
+from pricewright.sources.store import Superseded, TableStore, open_store
 from pricewright.sources.versions import Commit, Overtaken
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "RepriceParams",
     "RunSummary",
     "SchemaMismatch",
+    "Superseded",
     "TableStore",
     "build_session",
     "open_book",

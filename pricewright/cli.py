@@ -78,14 +78,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("pricewright").setLevel(logging.INFO)
 
     spark = build_session()
-    if args.output and Files(spark, args.output).exists(args.output):
+    writes_itself = "output" in inspect.signature(args.job).parameters
+    if args.output and not writes_itself and Files(spark, args.output).exists(args.output):
         parser.error(f"{args.output} exists already")
     with temporary_scratch():
-        arguments = _arguments(spark, args)
-        result = args.job(spark, **arguments)
+        result = args.job(spark, **_arguments(spark, args))
         if not args.output:
             result.show(args.show, truncate=False, vertical=len(result.columns) > 12)
-        elif "output" not in arguments:
+        elif not writes_itself:
             result.write.parquet(args.output)
 
 
@@ -118,7 +118,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
     types = get_type_hints(job)
     add("source", str, "the folder of input tables", required=True)
-    add("output", str, "a new folder for the whole result as Parquet")
+    add("output", str, "see above" if "output" in types else "a new folder for the whole result as Parquet")
     add("show", int, "the number of rows to print without --output", 20)
     if types["source"] == Source:
         add("store", str, "read the tables as published in this store")

@@ -12,33 +12,17 @@ from pricewright.operators.joins import lookup
 from pricewright.operators.lines import with_order
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import lines_of
-from pricewright.schema import (
-    DATE,
-    FLAG,
-    ID,
-    LINE_KEY,
-    LINES,
-    MEASURE,
-    MONEY,
-    ORDER_FIELDS,
-    ORDER_KEY,
-    Table,
-    struct,
-)
+from pricewright.schema import DATE, FLAG, ID, LINE_KEY, LINES, MEASURE, MONEY, ORDER_FIELDS, ORDER_KEY, struct
 from pricewright.sources.book import Book
+from pricewright.sources.files import replacing
 from pricewright.sources.scratch import materialize
-from pricewright.sources.store import Draft, TableStore, open_store
-from pricewright.sources.versions import Commit
+from pricewright.sources.store import open_store
 
-DOCUMENTS = Table(
-    "invoicing_documents",
-    struct(
-        **ORDER_FIELDS,
-        issue_date=DATE,
-        total_excl_tax=MONEY,
-        line_items=ArrayType(struct(line_number=ID, unit_price=MEASURE, net=MONEY, repriced=FLAG)),
-    ),
-    file_format="json",
+DOCUMENT = struct(
+    **ORDER_FIELDS,
+    issue_date=DATE,
+    total_excl_tax=MONEY,
+    line_items=ArrayType(struct(line_number=ID, unit_price=MEASURE, net=MONEY, repriced=FLAG)),
 )
 
 
@@ -64,17 +48,17 @@ def order_documents(book: Book, repriced: DataFrame) -> DataFrame:
     )
 
 
-def export_documents(store: TableStore, documents: DataFrame) -> Commit:
-    """Publish ``documents`` in place of the earlier export: JSON lines, in a folder per division.
+def export_documents(documents: DataFrame, output: str) -> DataFrame:
+    """Put ``documents`` in place of the earlier export in ``output``, and read them back.
 
-    The commit names the folder. Every document repeats its division as text, so no reader has to
-    guess the type of a folder name such as ``division=01``.
+    They are JSON lines, in a folder per division. Every document repeats its division as text, so no
+    reader has to guess the type of a folder name such as ``division=01``.
     """
-
-    def work(draft: Draft) -> dict[str, int]:
-        return {"exported_orders": draft.replace(DOCUMENTS, documents).count}
-
-    return store.publish(work, split_by={"division": F.col("division_id")})
+    spark = documents.sparkSession
+    with replacing(spark, output) as folder:
+        by_division = documents.withColumn("division", F.col("division_id")).write.partitionBy("division")
+        by_division.json(folder, ignoreNullFields=False)
+    return spark.read.json(output, DOCUMENT, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def invoicing_export(
@@ -83,11 +67,13 @@ def invoicing_export(
     root: str | None = None,
     params: RepriceParams = STANDARD_RUN,
     version: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Export the orders of a run at their new prices, one JSON document each, and read them back.
 
     The run is the one that published ``version``. Without that it is the run with these parameters
-    on the latest tables, which is worked out but not published.
+    on the latest tables, which is worked out but not published. The folder ``output``, by default
+    ``invoicing`` in the store, always holds the last export and nothing else.
     """
     store = open_store(spark, source, root)
     if version is None:
@@ -97,4 +83,4 @@ def invoicing_export(
     else:
         run = store.version(version)
         book, repriced = store.book(run), lines_of(store, run)
-    return store.book(export_documents(store, order_documents(book, repriced)))[DOCUMENTS]
+    return export_documents(order_documents(book, repriced), output or store.path("invoicing"))

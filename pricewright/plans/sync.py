@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +27,13 @@ def synchronize(
     """Merge price changes, apply postings and reprice; publish all of it as one version.
 
     The stages are committed to a private branch of the run, which starts from the latest version
-    and which readers do not see. After a stop, the same ``run_id`` finds the finished stages there
-    and goes on with the next. The commit's facts hold the counts of all steps, and its written
-    rows are those of the repricing.
+    and which readers do not see. After a stop, the same call finds the finished stages there and
+    goes on with the next. The commit's facts hold the counts of all steps, and its written rows
+    are those of the repricing.
     """
-    run_id = run_id or uuid4().hex
+    if not run_id:
+        with store.resumable(f"sync/{params.fingerprint()}") as run_id:
+            return synchronize(store, price_changes, postings, params, run_id)
 
     def take_in_feeds(draft: Draft) -> dict[str, int]:
         prices, quantities = side_by_side(

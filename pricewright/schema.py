@@ -29,6 +29,8 @@ ORDER_KEY = list(ORDER_FIELDS)
 LINE_KEY = list(LINE_FIELDS)
 PRICE_KEY = list(PRICE_FIELDS)
 
+HASH_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,13 +38,16 @@ class Table:
 
     ``key`` is the unit of update: all rows that share it are replaced together, so it need not be
     ``unique``. A table without a key can only be appended to or replaced whole.
+
+    ``part`` is an SQL expression that numbers the subfolder of a row, so that a job can read just the
+    parts it touches. Rows of one key must have the same number.
     """
 
     name: str
     schema: T.StructType
     key: Sequence[str] = field(default=(), compare=False)
     unique: bool = False
-    file_format: str = "parquet"
+    part: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -53,6 +58,14 @@ class Table:
         schema = T.StructType([*self.schema, *struct(**fields)])
         return replace(self, name=name or self.name, schema=schema)
 
+    def by_week(self, instant: str) -> Table:
+        """This table with one part for every seven days of the SQL expression ``instant``."""
+        return replace(self, part=f"floor(coalesce(unix_seconds({instant}), 0) / {7 * 24 * 3600})")
+
+    def by_hash(self, columns: Sequence[str]) -> Table:
+        """This table in ``HASH_PARTS`` parts."""
+        return replace(self, part=f"pmod(xxhash64({', '.join(columns)}), {HASH_PARTS})")
+
 
 def struct(**fields: T.DataType) -> T.StructType:
     """A struct type of nullable fields, in the order given."""

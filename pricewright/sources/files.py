@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.pricewright.singleWriter"
+"""The session setting by which a caller promises that only one job at a time writes to a store."""
+
+# The file systems whose rename is atomic and refuses an existing target.
+_EXCLUSIVE_RENAME = {"hdfs", "webhdfs", "swebhdfs", "abfs", "abfss"}
+_REPLACEABLE = "_REPLACEABLE"
+
 log = logging.getLogger(__name__)
 
 
@@ -18,6 +27,14 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark.conf
+
+    @staticmethod
+    def size_of(spark: SparkSession, uris: Iterable[str]) -> list[int]:
+        """The bytes of each file, on whichever file system its URI names."""
+        path, uri = (getattr(spark._jvm, name) for name in ("org.apache.hadoop.fs.Path", "java.net.URI"))
+        settings, paths = spark._jsc.hadoopConfiguration(), (path(uri(name)) for name in uris)
+        return [one.getFileSystem(settings).getFileStatus(one).getLen() for one in paths]
 
     def qualified(self, path: str) -> str:
         """The one spelling of ``path`` that holds wherever it is used."""
@@ -34,6 +51,20 @@ class Files:
         entries = self._fs.listStatus(self._path(path))
         return any(not entry.getPath().getName().startswith((".", "_")) for entry in entries)
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
+    def listing(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of each file at or below ``path`` that is not hidden."""
+        for entry in self._fs.listStatus(self._path(path)) if self.exists(path) else ():
+            found = entry.getPath().toString()
+            if found.rpartition("/")[2].startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                yield from self.listing(found)
+            else:
+                yield found, entry.getLen(), entry.getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -41,6 +72,12 @@ class Files:
         finally:
             stream.close()
 
+    def require_safe_commits(self) -> None:
+        """Refuse a file system on which two writers could both win ``create_once``."""
+        scheme = self._fs.getUri().getScheme()
+        if scheme not in {"file", *_EXCLUSIVE_RENAME} and self._settings.get(SINGLE_WRITER, "") != "true":
+            raise OSError(f"{scheme} cannot keep two writers apart; set {SINGLE_WRITER} if there is one")
+
     def create_once(self, path: str, text: str) -> bool:
         """Make ``path`` appear with its whole content, unless it exists; tell whether it did.
 
@@ -60,6 +97,12 @@ class Files:
         finally:
             self._fs.delete(pending, False)
 
+    def move(self, path: str, new_path: str) -> None:
+        """Rename a file or folder to a path that must be free."""
+        self._fs.mkdirs(self._path(new_path).getParent())
+        if not self._rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def _link(self, existing, new) -> bool:
         try:
             os.link(existing.toUri().getPath(), new.toUri().getPath())
@@ -68,7 +111,7 @@ class Files:
         return True
 
     def _rename(self, existing, new) -> bool:
-        if self._fs.rename(existing, new):
+        if not self._fs.exists(new) and self._fs.rename(existing, new):
             return True
         if self._fs.exists(new):
             return False
@@ -89,3 +132,25 @@ class PrivateFolder(Files):
             self._fs.delete(self._path(self.path), True)
         except Py4JError:
             log.warning("could not remove %s", self.path, exc_info=True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder to fill, which takes the place of ``folder`` if the block ends without an error.
+
+    It is filled beside ``folder`` and renamed, so readers never see a mixture of old and new. What
+    was there is not deleted but kept in ``<folder>.earlier``, and must itself have been made this way.
+    """
+    folder = Files(spark, folder).qualified(folder)
+    staged = PrivateFolder(spark, f"{folder}.staged")
+    if staged.exists(folder) and staged.has_data(folder) and not staged.exists(f"{folder}/{_REPLACEABLE}"):
+        raise FileExistsError(f"{folder} holds other data")
+    try:
+        yield staged.path
+        staged.create_once(f"{staged.path}/{_REPLACEABLE}", "")
+    except Exception:
+        staged.remove()
+        raise
+    if staged.exists(folder):
+        staged.move(folder, f"{folder}.earlier/{staged.name}")
+    staged.move(staged.path, folder)

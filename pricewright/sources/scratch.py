@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,5 +58,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricewright-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """For a session on one machine that names no folder; it goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pricewright-", ignore_cleanup_errors=True)

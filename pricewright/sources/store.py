@@ -6,11 +6,15 @@ which is removed if the run fails.
 A run need not rewrite a table. It can add a *patch*, rows that replace all earlier rows with the
 same key, so the bytes written follow the orders touched and not the size of the book. Published
 files and the input are never changed or removed.
+
+The input is the source of truth. When its owner replaces a table's files by a fresh extract, what was
+published over the old ones no longer counts, and the next run starts from the new ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from copy import copy
 from dataclasses import dataclass, replace
 from typing import Any
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.joins import replace_rows, salted_lookup
 from pricewright.schema import COUNT, INPUT_TABLES, Table
 from pricewright.sources.book import Book, no_rows, read_table, table_path
+from pricewright.sources.extract import Extract
 from pricewright.sources.files import Files, PrivateFolder
 from pricewright.sources.scratch import scratch_folder, temporary_scratch
 from pricewright.sources.versions import Commit, Location, Overtaken, Versions, file_name
@@ -32,6 +37,12 @@ REVISION = "revision"
 MAX_PATCHES = 24
 """A table with this many patches has the smaller half merged into one before it gets another."""
 
+_PART = "part"
+
+
+class Superseded(ValueError):
+    """A version cannot be read any more, because the input that it was made over has been replaced."""
+
 
 class TableStore(Versions):
     """The versions, kept below ``root``, of the tables whose first version lies in ``source``."""
@@ -55,16 +66,32 @@ class TableStore(Versions):
         branch._folder, branch._start = f"{self.root}/branches/{start.version}-{file_name(run_id)}", start
         return branch
 
-    def book(self, commit: Commit | None = None) -> Book:
-        """The tables as of one version, by default the latest. Later runs do not affect it."""
-        commit = commit or self.latest()
-        bases = Book(self.spark, lambda table: self._open_base(table, commit.location(table.name)))
+    def resumable(self, job: str) -> AbstractContextManager[str]:
+        """A fresh extract ends the unfinished runs of a job, whose steps no longer count."""
+        return super().resumable(f"{job}/{Extract(self.spark, self.source).fingerprint_of_all()}")
+
+    def book(self, commit: Commit | None = None, extract: Extract | None = None) -> Book:
+        """The tables as of one version, by default the current ones. Later runs do not affect it."""
+        extract = extract or Extract(self.spark, self.source)
+        commit = commit or extract.taken_up(self.latest())
+        bases = Book(self.spark, lambda table: self._open_base(table, commit, extract))
 
         def open_table(table: Table) -> DataFrame:
             return self._apply_patches(table, bases[table], commit.location(table.name).patches)
 
         return Book(self.spark, open_table, bases) if commit.tables else bases
 
+    def parts(self, table: Table, location: Location, numbers: Iterable[int]) -> DataFrame:
+        """The rows in some parts of a table that only the store holds. No other part is opened."""
+        names = {f"{_PART}={number}" for number in numbers}
+
+        def present(folders: Iterable[str]) -> list[str]:
+            listed = ((folder, self.files.names_in(self.path(folder))) for folder in folders)
+            return [f"{folder}/{name}" for folder, own in listed for name in own if name in names]
+
+        base = self.scan(table, present(filter(None, [location.base])))
+        return self._apply_patches(table, base, present(location.patches))
+
     def written(self, table: Table, *commits: Commit) -> DataFrame:
         """Just the rows that the given runs wrote to ``table``."""
         folders = [commit.written[table.name] for commit in commits if table.name in commit.written]
@@ -78,12 +105,7 @@ class TableStore(Versions):
         newest = rows.groupBy(*table.key).agg(F.max(REVISION).alias(REVISION))
         return salted_lookup(rows, newest, [*table.key, REVISION], "left_semi")
 
-    def publish(
-        self,
-        work: Callable[[Draft], Mapping[str, Any] | None],
-        run_id: str | None = None,
-        split_by: Mapping[str, Column] | None = None,
-    ) -> Commit:
+    def publish(self, work: Callable[[Draft], Mapping[str, Any] | None], run_id: str | None = None) -> Commit:
         """Let ``work`` write tables into a draft, then publish all of them or none.
 
         What ``work`` returns is kept as the commit's facts. If it writes no row, no version is
@@ -92,14 +114,16 @@ class TableStore(Versions):
         run_id = run_id or uuid4().hex
 
         def attempt(parent: Commit) -> Commit:
-            with temporary_scratch(), Draft(self, parent, split_by) as draft:
+            with temporary_scratch(), Draft(self, parent) as draft:
                 facts = work(draft) or {}
+                if draft.extract.has_changed():
+                    raise Overtaken("the input was refreshed")
             run = Commit(parent.version, run_id, draft.tables, draft.written, facts)
             if not draft.written:
                 draft.discard()
                 return run
             try:
-                return self.commit(parent, run, draft.book.opened)
+                return self.commit(parent, run, draft.reads)
             except Overtaken:
                 draft.discard()
                 raise
@@ -115,19 +139,21 @@ class TableStore(Versions):
         """The full path of a folder that a commit names."""
         return f"{self.root}/{folder}"
 
-    def write(self, table: Table, rows: DataFrame, folder: str, split_by: Sequence[str]) -> None:
+    def write(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Write rows to a folder that must not exist yet."""
-        writer = rows.write.format(table.file_format).option("ignoreNullFields", False)
-        writer.partitionBy(list(split_by)).save(self.path(folder))
+        parts = [_PART] if table.part else []
+        rows.selectExpr(*table.columns, *parts).write.partitionBy(parts).parquet(self.path(folder))
 
     def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """Read folders that ``write`` made."""
         if not (paths := [self.path(folder) for folder in folders]):
             return no_rows(self.spark, table.schema)
-        reader = self.spark.read.format(table.file_format).schema(table.schema)
-        return reader.options(recursiveFileLookup=True, mode="FAILFAST").load(paths)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _open_base(self, table: Table, location: Location) -> DataFrame:
+    def _open_base(self, table: Table, commit: Commit, extract: Extract) -> DataFrame:
+        location = commit.location(table.name)
+        if not extract.underlies(table.name, location):
+            raise Superseded(f"the input of {table.name} was refreshed after version {commit.version}")
         if location.base:
             return self.scan(table, [location.base])
         if table.name in INPUT_TABLES:
@@ -156,19 +182,18 @@ class Staged:
 class Draft:
     """The unpublished output of one attempt at a run; as a context, discarded on an error.
 
-    ``book`` holds the tables as the attempt found them. With ``split_by``, named expressions, each
-    table is written with one subfolder per value.
+    ``book`` holds the tables as the attempt found them, and ``tables`` says where they lie now.
     """
 
-    def __init__(
-        self, store: TableStore, parent: Commit, split_by: Mapping[str, Column] | None = None
-    ):
+    def __init__(self, store: TableStore, parent: Commit):
         self.store = store
-        self.book = store.book(parent)
-        self.tables = dict(parent.tables)
+        self.extract = Extract(store.spark, store.source)
+        start = self.extract.taken_up(parent)
+        self.book = store.book(start, self.extract)
+        self.tables = dict(start.tables)
         self.written: dict[str, str] = {}
-        self.split_by = dict(split_by or {})
         self._parent = parent
+        self._dependencies: set[str] = set()
         self._folder = PrivateFolder(store.spark, f"{store.root}/data")
 
     def __enter__(self) -> Draft:
@@ -181,15 +206,31 @@ class Draft:
     def location(self, table: Table) -> Location:
         return self.tables.get(table.name, Location())
 
-    def current(self, table: Table) -> DataFrame:
-        """A table including what this draft has written to it."""
-        return self.store.book(Commit(tables=self.tables))[table]
+    def parts(self, table: Table, numbers: DataFrame) -> DataFrame:
+        """The parts of a table that a one-column frame numbers, with what this draft has written."""
+        location = self.location(table)
+        is_empty = not location.base and not location.patches
+        wanted = [] if is_empty else [number for (number,) in numbers.distinct().collect()]
+        self.depend_on(table)
+        return self.store.parts(table, location, wanted)
+
+    def near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The ``parts`` of a table in which ``rows`` would lie."""
+        return self.parts(table, rows.selectExpr(table.part))
+
+    def depend_on(self, *tables: Table) -> None:
+        """Count ``tables`` as used, although their rows do not come from ``book``."""
+        self._dependencies.update([table.name for table in tables])
+
+    @property
+    def reads(self) -> list[str]:
+        """The names of the tables that have been used so far."""
+        return [*self.book.opened, *self._dependencies]
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Staged:
         """Write a whole new version of a table. ``measures`` are aggregates taken on the way."""
         folder, staged = self._write(table, rows, measures)
-        self.tables[table.name] = Location(folder)
-        self.written[table.name] = folder
+        self._record(table, Location(folder, revision=self.location(table).revision), folder)
         return staged
 
     def patch(self, table: Table, rows: DataFrame, **measures: Column) -> Staged:
@@ -202,16 +243,23 @@ class Draft:
         revision = F.lit(location.revision + 1).cast(COUNT)
         folder, staged = self._write(with_revision(table), rows.withColumn(REVISION, revision), measures)
         if staged.count:
-            if len(location.patches) >= MAX_PATCHES and not self.split_by:
+            if len(location.patches) >= MAX_PATCHES:
                 location = self._merge_small_patches(table, location)
-            self.tables[table.name] = location.patched(folder, staged.count)
-            self.written[table.name] = folder
+            self._record(table, location.patched(folder, staged.count), folder)
         return replace(staged, rows=staged.rows.drop(REVISION))
 
+    def rehearsal(self) -> Draft:
+        """Another draft on the same tables, to try something out and then ``discard`` it."""
+        return Draft(self.store, self._parent)
+
     def discard(self) -> None:
         """Remove what this draft wrote."""
         self._folder.remove()
 
+    def _record(self, table: Table, location: Location, folder: str) -> None:
+        self.tables[table.name] = replace(location, extract=self.extract.fingerprint(table.name))
+        self.written[table.name] = folder
+
     def _merge_small_patches(self, table: Table, location: Location) -> Location:
         sizes = location.patches
         small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
@@ -222,13 +270,12 @@ class Draft:
     def _write(
         self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
     ) -> tuple[str, Staged]:
-        self.store.unchanged_since(self._parent, [table.name, *self.book.opened])
+        self.store.unchanged_since(self._parent, [table.name, *self.reads])
         folder = f"data/{self._folder.name}/{table.name}-{uuid4().hex[:8]}"
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        rows = rows.observe(seen, F.count("*").alias("count"), *named)
-        rows = rows.withColumns(self.split_by).selectExpr(*table.columns, *self.split_by)
-        self.store.write(table, rows, folder, [*self.split_by])
+        rows = _in_parts(table, rows).observe(seen, F.count("*").alias("count"), *named)
+        self.store.write(table, rows, folder)
         counts = {name: int(value or 0) for name, value in seen.get.items()}
         return folder, Staged(self.store.scan(table, [folder]), counts.pop("count"), counts)
 
@@ -241,3 +288,8 @@ def open_store(spark: SparkSession, source: str, root: str | None = None) -> Tab
 def with_revision(table: Table) -> Table:
     """The declaration of a table's patches."""
     return table.extended(**{REVISION: COUNT})
+
+
+def _in_parts(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather the rows of each part, so that it gets few files; a large part is split again."""
+    return rows.withColumn(_PART, F.expr(table.part)).hint("rebalance", _PART) if table.part else rows

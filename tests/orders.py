@@ -1,7 +1,7 @@
 """Building small made-up order books by hand. Numbers are written as words of a text."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pricewright import schema
@@ -12,6 +12,11 @@ def decimals(text):
     return [None if word == "null" else Decimal(word) for word in text.split()]
 
 
+def instant(text):
+    """A moment of 2026 in UTC, such as '02-01 23:50'."""
+    return datetime.fromisoformat(f"2026-{text}").replace(tzinfo=timezone.utc)
+
+
 def _named(columns, text):
     return dict(zip(columns.split(), decimals(text), strict=True))
 
@@ -74,6 +79,28 @@ class OrderBook:
         row = {**order, "line_number": line_number, **_named("tax_rate taxable_amount", f"{rate} {base}")}
         self.rows[schema.LINE_TAXES].append(row)
 
+    def add_request(self, **changes):
+        """Queue the standard run, or one with other parameters."""
+        queue = self.rows[schema.REQUESTS]
+        run = {"start_date": date(2025, 1, 1), "divisions": "01,02", "order_types": "NP", "price_lists": "4,7"}
+        queue.append({"request_id": len(queue) + 1, "requested_at": instant("01-01"), **run, **changes})
+
+    def add_change(self, product, price, changed, received=None):
+        """Feed a new list 4 price; return the row."""
+        feed = self.rows[schema.PRICE_CHANGES]
+        times = {"changed_at": instant(changed), "received_at": instant(received or changed)}
+        change = {"price_list_id": "4", "product_id": product, "change_type": "set"}
+        feed.append({"change_id": len(feed) + 1, **change, **_named("unit_price", price), **times})
+        return feed[-1]
+
+    def add_invoice(self, order, qty_and_price, posted):
+        """Feed an invoice on an order's first line; return the row."""
+        feed = self.rows[schema.POSTINGS]
+        line = {**order, "line_number": 1, "product_id": order["order_number"], "posting_type": "invoice"}
+        times = dict.fromkeys(["posted_at", "received_at"], instant(posted))
+        feed.append({"posting_id": len(feed) + 1, **line, **_named("qty unit_price", qty_and_price), **times})
+        return feed[-1]
+
     def write(self, folder):
         return write_tables(folder, self.rows)
 

@@ -15,8 +15,9 @@ from pricewright.plans.audit_trail import compare_versions
 from pricewright.plans.feeds_sql import CHANGE_VERDICTS
 from pricewright.plans.price_feed import QUARANTINED_CHANGES
 from pricewright.plans.runs_sql import TABLES_AFTER
-from pricewright.schema import INPUT_TABLES, ORDER_TABLES
+from pricewright.schema import INPUT_TABLES, LINES, ORDER_TABLES
 from pricewright.session import side_by_side
+from tests.result_types import RESULT_TYPES
 
 
 def write_rows(folder, table, rows, part="part-0"):
@@ -77,6 +78,10 @@ def assert_matches_sql(result, sql, folder, not_empty=False):
     assert_same_rows(result, expected)
 
 
+def assert_declared_types(result, name):
+    assert ", ".join(map(" ".join, result.dtypes)).split() == RESULT_TYPES[name].split()
+
+
 def assert_after_one_standard_run(store):
     book, folder = store.book(), store.source
     _for_each_table(book, lambda table: assert_matches_sql(book[table], TABLES_AFTER[table.name], folder))
@@ -115,6 +120,11 @@ def _for_each_table(owner, job):
     return side_by_side(owner.spark, *(partial(job, table) for table in ORDER_TABLES))
 
 
+def prices_by_order(store):
+    """The published price of each order of one line."""
+    return dict(store.book()[LINES].select("order_number", "unit_price_excl_tax").collect())
+
+
 def session_with(spark, settings):
     """A separate session on the same Spark context."""
     session = spark.newSession()

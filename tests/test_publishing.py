@@ -16,7 +16,7 @@ from pricewright.plans.maintenance import compact, restore
 from pricewright.schema import CODE, COUNT, ORDER_TABLES, Table, struct
 from pricewright.session import side_by_side
 from pricewright.sources import store as store_module
-from pricewright.sources.files import Files
+from pricewright.sources.files import SINGLE_WRITER, Files
 from pricewright.sources.scratch import materialize
 from pricewright.sources.versions import Location
 from tests.orders import OrderBook
@@ -212,3 +212,17 @@ def test_exactly_one_of_many_writers_creates_a_file(spark, tmp_path):
     assert won.count(True) == 1
     assert files.read_text(path) == str(won.index(True))
     assert [entry.name for entry in tmp_path.iterdir()] == ["claim"]
+
+
+def test_a_file_system_that_cannot_keep_writers_apart_needs_a_promise(spark, messy_folder, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bucket.link./top", tmp_path.as_uri())
+    row = spark.sql("SELECT 'a' AS item, 1L AS pieces")
+
+    def publish(session):
+        store = TableStore(session, "viewfs://bucket/top/store", messy_folder)
+        return store.publish(lambda draft: {"rows": draft.replace(STOCK, row).count})
+
+    with pytest.raises(OSError, match=SINGLE_WRITER):
+        publish(spark)
+    assert not contents(tmp_path)
+    assert publish(session_with(spark, {SINGLE_WRITER: "true"})).version == 1
