@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.conditions import first_label, holds
 from pricewright.functions.times import shifted
 from pricewright.operators.joins import union_all
-from pricewright.operators.ordered import following, in_order, previous, running_sum
+from pricewright.operators.ordered import following, in_order, previous, running_max, running_sum
 from pricewright.operators.prices import lowest_prices
 from pricewright.schema import FLAG, ID, INSTANT, MEASURE, POSITION, PRICE_FIELDS, PRICE_KEY
 
@@ -39,8 +39,8 @@ def is_late() -> Column:
     return holds(F.col("received_at") > shifted("changed_at", LATE_AFTER))
 
 
-def valid_changes(feed: DataFrame) -> DataFrame:
-    """The valid feed rows as ``CHANGE_FIELDS`` and ``is_late``. Redeliveries are still there."""
+def valid_changes(feed: DataFrame, *more: Column | str) -> DataFrame:
+    """The valid feed rows as ``CHANGE_FIELDS``, ``is_late`` and ``more``. Redeliveries are still there."""
     deleted = F.col("change_type") == "delete"
     return feed.where(change_status() == VALID).select(
         *PRICE_KEY,
@@ -49,6 +49,7 @@ def valid_changes(feed: DataFrame) -> DataFrame:
         deleted.alias("is_deleted"),
         F.when(~deleted, F.col("unit_price")).alias("unit_price"),
         is_late().alias("is_late"),
+        *more,
     )
 
 
@@ -96,18 +97,22 @@ def price_periods(changes: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def change_in_force(
-    postings: DataFrame, changes: DataFrame, key: Sequence[str], origin: DataFrame
+    postings: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    origin: DataFrame,
+    at: str = "posted_at",
+    since: str = "changed_at",
 ) -> DataFrame:
-    """As-of join: add to each posting the latest ``change`` of its key at or before ``posted_at``.
+    """As-of join: add to each posting the latest ``change`` of its key that counts ``at`` its instant.
 
-    Postings must be distinct and have their key. Both sides are merged into one timeline and each
-    posting looks back along it, so a busy product costs its rows and not its pairs of rows.
-    ``origin`` shows which keys are busy on either side; see ``in_order``.
+    A change counts from the instant in its column ``since``. Postings must be distinct and have their
+    key. Both sides are merged into one timeline and each posting looks back along it, so a busy
+    product costs its rows and not its pairs of rows. ``origin`` shows which keys are busy on either
+    side; see ``in_order``.
     """
-    instants = changes.groupBy(*key, F.col("changed_at").alias("posted_at")).agg(
-        latest_effect().alias("effect")
-    )
+    instants = changes.groupBy(*key, F.col(since).alias(at)).agg(latest_effect().alias("effect"))
     # A change has no posting_id, so it sorts ahead of the postings of the same instant.
-    timeline = in_order(union_all([postings, instants]), key, ["posted_at", "posting_id"], origin)
-    looked_back = timeline.scan(change=previous(F.col("effect"))).rows
+    timeline = in_order(union_all([postings, instants]), key, [at, "posting_id"], origin)
+    looked_back = timeline.scan(change=running_max(F.col("effect"))).rows
     return looked_back.where(F.col("posting_id").isNotNull()).drop("effect")

@@ -7,21 +7,24 @@ hardly any rows apart.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import hot_hashes, is_small, key_hash
+from pricewright.operators.skew import has_hash, hot_hashes, is_small, key_hash, shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1_000_000
 """The most key hashes, of eight bytes each, that ``prefilter`` broadcasts."""
 
-MAX_SALTED_KEYS = 100
-"""The most keys that ``salted_lookup`` spreads; adaptive execution looks after any lesser ones."""
+MAX_PUSHED_CODES = 999
+"""The most codes of one column that are gathered to filter a scan; with more, a join alone decides."""
 
-_SALTS_PER_PARTITION = 4
+# A hot key is cut so finely that this many of its pieces would fill an average partition.
+_PIECES_PER_PARTITION = 8
 
 _ROUTE = "_route"
 _SALT = "_salt"
@@ -45,6 +48,7 @@ def salted_lookup(
     key: Sequence[str],
     how: str = "inner",
     origin: DataFrame | None = None,
+    distinct_by: Sequence[str] = (),
 ) -> DataFrame:
     """A ``lookup`` that finds hot keys by counting rows, and salts them.
 
@@ -54,16 +58,27 @@ def salted_lookup(
     The keys are counted at once, in a sample of ``rows`` or of the stored table that is their
     ``origin``, as far as that has the key's columns. The pass is skipped if the inputs of either
     side are small enough to broadcast.
+
+    Rows are salted by the columns that they are ``distinct_by``. Without such columns they may be
+    copies, and those of hot keys are dealt out in turn, wherever they are stored. Spark sorts rows
+    before it deals them, so either way a task that is run again salts its rows alike.
     """
     origin = rows if origin is None else origin
     counted = [column for column in key if column in origin.columns]
-    hot = [] if is_small(table) else hot_hashes(origin, counted)[:MAX_SALTED_KEYS]
+    hot = {} if is_small(origin) or is_small(table) else hot_hashes(origin, counted)
     if not hot:
         return lookup(rows, table, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash(counted).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
-    # Copies differ only in the task that reads them, and a retried task salts its rows alike.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+
+    tiers, all_pieces = defaultdict(list), _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    for digest, share in hot.items():
+        tiers[2 ** math.ceil(math.log2(share * all_pieces))].append(digest)
+    salts = F.coalesce(*(F.when(has_hash(counted, own), pieces) for pieces, own in tiers.items()), F.lit(1))
+    if distinct_by:
+        spread = rows.withColumn(_SALT, F.pmod(key_hash(distinct_by), salts))
+    else:
+        is_hot = has_hash(counted, hot)
+        dealt = rows.where(is_hot).repartition(max(tiers)).withColumn(_SALT, F.spark_partition_id() % salts)
+        spread = dealt.union(rows.where(~is_hot).withColumn(_SALT, F.lit(0)))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(spread, repeated, [*key, _SALT], how).drop(_SALT)
 

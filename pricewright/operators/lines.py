@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pricewright.operators.joins import salted_lookup
-from pricewright.schema import LINES, ORDER_KEY
+from pricewright.schema import LINE_KEY, LINES, ORDER_KEY
 from pricewright.sources.book import Book
 
 
 def with_order(lines: DataFrame, orders: DataFrame, book: Book, how: str = "inner") -> DataFrame:
     """Join ``lines`` of the book to one row per order, spreading very long orders over many tasks."""
-    return salted_lookup(lines, orders, ORDER_KEY, how, origin=book.far_lines)
+    return salted_lookup(lines, orders, ORDER_KEY, how, book.far_lines, distinct_by=["line_number"])
 
 
 def with_product(
@@ -24,4 +24,4 @@ def with_product(
     key: Sequence[str] = ("product_id",),
 ) -> DataFrame:
     """Join ``lines`` of the book to one or few rows per product, spreading best sellers likewise."""
-    return salted_lookup(lines, products, key, how, origin=book.unpatched[LINES])
+    return salted_lookup(lines, products, key, how, book.unpatched[LINES], distinct_by=LINE_KEY)

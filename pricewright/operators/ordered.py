@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero
 from pricewright.operators.joins import union_all
-from pricewright.operators.skew import hot_hashes, key_hash
+from pricewright.operators.skew import has_hash, hot_hashes
 from pricewright.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -28,43 +28,50 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Scan:
-    """A column that depends on the rows before the current one, or after it if ``backwards``."""
+    """A column that depends on the rows before the current one, or after it if ``backwards``.
+
+    ``total`` aggregates the values through the current row, and ``merge`` joins two such totals.
+    Without them the column is the nearest value, the current row's left out.
+    """
 
     value: Column
-    adds: bool
     backwards: bool = False
+    total: Callable[[Column], Column] | None = None
+    merge: Callable[[Column, Column], Column] = F.coalesce
 
     def over(self, value: Column, groups: Sequence[str], order: Sequence[str], end: int) -> Column:
         """``value`` folded from the start of the group to ``end`` rows past the current one."""
         direction = F.desc if self.backwards else F.asc
         window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-        folded = F.sum(value) if self.adds else F.last(value, ignorenulls=True)
+        folded = self.total(value) if self.total else F.last(value, ignorenulls=True)
         return folded.over(window.rowsBetween(Window.unboundedPreceding, end))
 
     def of_slice(self, order: Sequence[str]) -> Column:
         """Aggregate: what a whole slice passes on to the next."""
-        if self.adds:
-            return F.sum(self.value)
+        if self.total:
+            return self.total(self.value)
         position = F.when(self.value.isNotNull(), F.struct(*order))
         return (F.min_by if self.backwards else F.max_by)(self.value, position)
 
-    def corrected(self, local: Column, carried: Column) -> Column:
-        return local + or_zero(carried) if self.adds else F.coalesce(local, carried)
-
 
 def running_sum(value: Column, backwards: bool = False) -> Scan:
     """The sum of a non-null ``value`` from the first row (or the last) through the current one."""
-    return Scan(value, adds=True, backwards=backwards)
+    return Scan(value, backwards, F.sum, lambda local, carried: local + or_zero(carried))
+
+
+def running_max(value: Column) -> Scan:
+    """The greatest ``value`` from the first row through the current one."""
+    return Scan(value, total=F.max, merge=F.greatest)
 
 
 def previous(value: Column) -> Scan:
     """The nearest non-null ``value`` before the current row."""
-    return Scan(value, adds=False)
+    return Scan(value)
 
 
 def following(value: Column) -> Scan:
     """The nearest non-null ``value`` after the current row."""
-    return Scan(value, adds=False, backwards=True)
+    return Scan(value, backwards=True)
 
 
 @dataclass(frozen=True)
@@ -100,7 +107,7 @@ class OrderedRows:
 
     def _scan_within(self, rows: DataFrame, groups: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
         columns = {
-            name: scan.over(scan.value, groups, self.order, end=0 if scan.adds else -1)
+            name: scan.over(scan.value, groups, self.order, end=0 if scan.total else -1)
             for name, scan in scans.items()
         }
         return rows.withColumns(columns)
@@ -122,7 +129,7 @@ class OrderedRows:
         }
         carries = slices.withColumns(carried).drop(*scans)
         corrected = {
-            name: scan.corrected(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
+            name: scan.merge(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
         }
         return local.join(F.broadcast(carries), groups, "left").withColumns(corrected).drop(*carried)
 
@@ -140,7 +147,7 @@ def in_order(
         return _slice(rows, key, order)
     if not (hot := hot_hashes(origin, origin.columns)):
         return OrderedRows(key, order, whole=rows)
-    is_hot = key_hash(origin.columns).isin(hot)
+    is_hot = has_hash(origin.columns, hot)
     return replace(_slice(rows.where(is_hot), key, order), whole=rows.where(~is_hot))
 
 

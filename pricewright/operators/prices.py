@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.money import comparable, or_zero, prices_differ
 from pricewright.operators.joins import salted_lookup, union_all
 from pricewright.operators.lines import with_product
-from pricewright.schema import LINES, PRICE_KEY
+from pricewright.schema import LINE_KEY, LINES, PRICE_KEY
 from pricewright.sources.book import Book
 
 BY_PRODUCT = ("product_id",)
@@ -120,7 +120,7 @@ def with_rows_at_stored_price(
     levels = items.groupBy(*key, comparable("unit_price").alias("level")).count()
     level = comparable("unit_price_excl_tax").alias("level")
     origin = book.unpatched[LINES].select("product_id", level)
-    counted = salted_lookup(lines.select("*", level), levels, [*key, "level"], "left", origin)
+    counted = salted_lookup(lines.select("*", level), levels, [*key, "level"], "left", origin, LINE_KEY)
     return counted.withColumn("equal_rows", or_zero("count")).drop("level", "count")
 
 

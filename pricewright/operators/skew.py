@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.sources.files import Files
+
 # About two thousand rows for each shuffle partition, and so a thousand of the least hot key.
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _LEAST_SAMPLE_SHARE = 1e-4
+# A key that was drawn less often than this stands out only because little passed a filter.
+_LEAST_SAMPLED_ROWS = 10
+_MEASURED_FILES = 16
 
 # The results per DataFrame and key, so that the steps of one job share a count.
-_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -21,34 +28,50 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.expr(f"hash({', '.join(key)})")
 
 
+def has_hash(key: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the ``key_hash`` is one of at least one ``hashes``."""
+    return F.expr(f"hash({', '.join(key)}) IN ({', '.join(map(str, hashes))})")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within the session's broadcast threshold."""
-    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` come from files that together are within the session's broadcast threshold."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold.lower()).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    return limit > 0 and 0 < _input_bytes(rows) <= limit
 
 
-def hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The ``key_hash`` of each key that would fill half an average shuffle partition, largest first.
+def hot_hashes(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    """The ``key_hash`` and share of the rows of each key that would fill half an average partition.
 
     There can be only two of those per partition. They are counted at once in a sample, so ``rows``
     should be little more than a scan. A small table has no hot keys, and is not read.
     """
     found = _found.setdefault(rows, {})
     if tuple(key) not in found:
-        found[tuple(key)] = [] if is_small(rows) else _count_sample(rows, key)
+        found[tuple(key)] = {} if is_small(rows) else _count_sample(rows, key)
     return found[tuple(key)]
 
 
-def _count_sample(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    partitions = rows.sparkSession._jconf.numShufflePartitions()
+def _count_sample(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    partitions = shuffle_partitions(rows)
     share = partitions * _SAMPLE_BYTES_PER_PARTITION / (_input_bytes(rows) + 1)
     sample = rows.select(*key).sample(min(max(share, _LEAST_SAMPLE_SHARE), 1.0), seed=0)
     counts = sample.select(key_hash(key).alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     sampled = largest.pop(None, 0)
-    return [digest for digest, count in largest.items() if 2 * partitions * count >= sampled]
+    least = max(sampled / (2 * partitions), _LEAST_SAMPLED_ROWS)
+    return {digest: count / sampled for digest, count in largest.items() if count >= least}
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` are computed from, as the file listing gave it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+    """About the size of the files that ``rows`` are computed from, judged by a few; zero if none."""
+    if rows not in _sizes:
+        files = sorted(rows.inputFiles())
+        measured = files[:: len(files) // _MEASURED_FILES + 1]
+        _sizes[rows] = sum(Files.size_of(rows.sparkSession, measured)) * len(files) // max(len(measured), 1)
+    return _sizes[rows]

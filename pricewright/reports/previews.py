@@ -37,6 +37,9 @@ from pricewright.sources.scratch import materialize
 # A line only ever holds its stored price or one of two offers, so a price recurs within three runs.
 _RUNS_TO_RECUR = 3
 
+# Bounds the array by which a line is repeated for the copies of a list row.
+_COPIES_AT_ONCE = 10_000
+
 
 def target_lines(
     spark: SparkSession, source: Source, params: RepriceParams = STANDARD_RUN
@@ -47,7 +50,9 @@ def target_lines(
     listed = (
         list_rows(book, params)
         .groupBy(*PRICE_KEY, F.col("unit_price").alias("list_price"))
-        .agg(F.count("*").alias("copies"))
+        .count()
+        .withColumn("before", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("copies", F.least(F.col("count") - F.col("before"), F.lit(_COPIES_AT_ONCE)))
     )
     known = lookup(listed, catalogue(book, params), BY_PRODUCT, "left_semi")
     return (

@@ -9,7 +9,7 @@ from pricewright.functions.codes import parse_codes
 from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.money import comparable, extend, or_zero, prices_differ, total
 from pricewright.operators.amounts import PRICE
-from pricewright.operators.joins import lookup, union_all
+from pricewright.operators.joins import lookup, salted_lookup, union_all
 from pricewright.operators.prices import BY_PRODUCT, lowest_prices, price_ranges, selected_rows
 from pricewright.params import STANDARD_RUN
 from pricewright.schema import LINES, PRICE_KEY, PRICE_LISTS, PRODUCTS
@@ -91,15 +91,11 @@ def price_list_what_if(spark: SparkSession, source: Source) -> DataFrame:
     book = open_book(spark, source).require(LINES, PRICE_LISTS)
     prices = lowest_prices(book[PRICE_LISTS].where(F.col("unit_price") >= 0))
     # Lines that are alike get the same rounded amounts, so they meet the lists as one.
-    alike = (
-        book[LINES]
-        .where(is_pending())
-        .groupBy("product_id", "division_id", "qty_ordered", PRICE)
-        .agg(F.count("*").alias("lines"))
-    )
+    traits = ["division_id", "qty_ordered", PRICE]
+    alike = book[LINES].where(is_pending()).groupBy("product_id", *traits).agg(F.count("*").alias("lines"))
     lines = F.col("lines")
     return (
-        lookup(alike, prices, BY_PRODUCT)
+        salted_lookup(alike, prices, BY_PRODUCT, origin=book.unpatched[LINES], distinct_by=traits)
         .groupBy("price_list_id", "division_id")
         .agg(
             F.sum(lines).alias("covered_lines"),
