@@ -32,4 +32,6 @@ def is_among(column: str, codes: list[str], fold: bool = False) -> Column:
     """Whether a column holds one of ``codes``: exactly, or with both sides folded."""
     if fold:
         return fold_code(column).isin([fold_code(F.lit(code)) for code in codes])
-    return F.col(column).isin(codes)
+    # Written as SQL, a long list reaches the JVM in one call; hexadecimal needs no quoting.
+    literals = ", ".join(f"string(X'{code.encode().hex()}')" for code in codes)
+    return F.expr(f"{column} IN ({literals})") if codes else F.lit(False)

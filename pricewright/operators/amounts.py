@@ -81,30 +81,36 @@ def with_discount_pct(lines: DataFrame, book: Book) -> DataFrame:
 
 
 def recalculate(
-    lines: DataFrame, book: Book, price: str = "new_price", with_tax: bool = True
+    lines: DataFrame, book: Book, price: str = "new_price", with_tax: bool = True, only: str | None = None
 ) -> DataFrame:
     """Give ``lines`` the price in the column ``price`` and work out their amounts again.
 
     The ten stored values remain available as ``old_<column>``. Without ``with_tax`` the result has
-    only the four new amounts that exclude tax, and the order taxes are not read.
+    only the four new amounts that exclude tax, and the order taxes are not read. If ``only`` names a
+    column, the lines on which it is false keep their values.
     """
     return (
         with_discount_pct(with_tax_rate(lines, book) if with_tax else lines, book)
         .withColumnsRenamed({column: f"old_{column}" for column in AMOUNTS})
-        .withColumns({f"old_{PRICE}": F.col(PRICE), PRICE: F.col(price)})
-        .select("*", *_new_amounts(with_tax))
+        .withColumns({f"old_{PRICE}": F.col(PRICE), PRICE: _only(only, F.col(price), PRICE)})
+        .select("*", *_new_amounts(with_tax, only))
     )
 
 
 @cache
-def _new_amounts(with_tax: bool) -> tuple[Column, ...]:
+def _new_amounts(with_tax: bool, only: str | None) -> tuple[Column, ...]:
     """The formulas as one select list, in which each refers to the earlier ones by their alias."""
-    return tuple(
-        F.when(formula.applies, storable(formula.value, formula.column))
-        .otherwise(F.col(f"old_{formula.column}") if formula.kept else None)
-        .alias(formula.column)
-        for formula in line_formulas(with_tax)
-    )
+
+    def amount(formula: Formula) -> Column:
+        stored = f"old_{formula.column}"
+        value = F.when(formula.applies, storable(formula.value, formula.column))
+        return _only(only, value.otherwise(F.col(stored) if formula.kept else None), stored)
+
+    return tuple(amount(formula).alias(formula.column) for formula in line_formulas(with_tax))
+
+
+def _only(flag: str | None, new: Column, stored: str) -> Column:
+    return F.when(F.col(flag), new).otherwise(F.col(stored)) if flag else new
 
 
 def planned_lines(book: Book, params: RepriceParams, with_tax: bool = True) -> DataFrame:

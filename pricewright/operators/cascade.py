@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.money import or_zero, percent_of, storable
-from pricewright.operators.amounts import AMOUNTS, NET, PRICE, TAX_SIDES, is_granted
+from pricewright.operators.amounts import NET, TAX_SIDES, is_granted
 from pricewright.operators.joins import salted_lookup, union_all, update_from, with_summary
 from pricewright.schema import LINE_KEY, ORDER_KEY
 
@@ -57,14 +57,6 @@ def repriced_orders(
     return orders.where("targets > 0").withColumns(totals).drop(*sides)
 
 
-def new_lines(lines: DataFrame, repriced: DataFrame, whole: bool = False) -> DataFrame:
-    """The order lines with the price and nine amounts of ``repriced``."""
-    values = [PRICE, *AMOUNTS]
-    source = repriced.select(*LINE_KEY, "issue_date", F.struct(*values).alias("new"))
-    assignments = {name: F.col(f"new.{name}") for name in values}
-    return update_from(lines, source, LINE_KEY, assignments, whole, unique=True)
-
-
 def new_headers(headers: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
     """The headers with the totals of ``repriced_orders``, and the stored one as ``old_total``."""
     totals = {f"total_{side}": F.col(f"order_{side}") for side in TAX_SIDES}

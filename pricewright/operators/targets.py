@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.conditions import is_pending
@@ -20,13 +20,20 @@ TARGET_TABLES = (LINES, HEADERS, PRODUCTS, PRICE_LISTS)
 
 
 def open_lines(
-    book: Book, params: RepriceParams, header_columns: Sequence[str] = ("issue_date",)
+    book: Book, params: RepriceParams, header_columns: Sequence[str] = ("issue_date",), how: str = "inner"
 ) -> DataFrame:
-    """The pending lines of the orders that a run covers, with columns of their header."""
-    orders = params.order_filter()
-    headers = book[HEADERS].where(orders & params.date_filter()).select(*ORDER_KEY, *header_columns)
-    lines = book[LINES].where(orders & params.product_filter() & is_pending())
-    return with_order(lines, headers, book)
+    """The pending lines of the orders that a run covers, with columns of their header.
+
+    A ``left`` join keeps all lines ``within_reach``, with nulls where the header rules them out.
+    """
+    covered = params.order_filter() & params.date_filter()
+    headers = book[HEADERS].where(covered).select(*ORDER_KEY, *header_columns)
+    return with_order(book[LINES].where(within_reach(params)), headers, book, how)
+
+
+def within_reach(params: RepriceParams) -> Column:
+    """Whether a line may be a target, as far as its own columns tell."""
+    return params.order_filter() & params.product_filter() & is_pending()
 
 
 def catalogue(book: Book, params: RepriceParams) -> DataFrame:
@@ -54,18 +61,22 @@ def find_targets(book: Book, params: RepriceParams) -> DataFrame:
 
     Under ``PriceRule.ANY_DIFFERING`` the rows also carry their product's offers.
     """
+    return judged_lines(book, params, "inner").where("is_target").drop("is_target")
+
+
+def judged_lines(book: Book, params: RepriceParams, how: str = "left") -> DataFrame:
+    """Every line ``within_reach``, with ``is_target`` and for the targets the columns of ``find_targets``."""
     book.require(*TARGET_TABLES)
     if params.rule is PriceRule.FIRST_LIST:
-        return targets_at_prices(book, params, prices.best_prices(list_rows(book, params)))
+        return _against(book, params, prices.best_prices(list_rows(book, params)), prices.BY_PRODUCT, how)
     if params.rule is PriceRule.ASSIGNED_LIST:
-        return targets_at_prices(book, params, prices.lowest_prices(book[PRICE_LISTS]), PRICE_KEY)
+        return _against(book, params, prices.lowest_prices(book[PRICE_LISTS]), PRICE_KEY, how)
 
     on_offer = prices.offers(list_rows(book, params)).join(catalogue(book, params), "product_id")
     stored, offers = F.col("unit_price_excl_tax"), prices.Offers.joined()
     rank = F.when(offers.best_wins(stored), F.col("best_rank")).otherwise(F.col("second_rank"))
     winner = {"new_price": offers.new_price(stored), "price_list_id": prices.list_at(rank, params.list_ids)}
-    lines = with_product(open_lines(book, params), on_offer, book)
-    return lines.where(offers.misprice(stored)).withColumns(winner)
+    return _judged(book, params, on_offer, prices.BY_PRODUCT, how, offers.misprice(stored)).withColumns(winner)
 
 
 def targets_at_prices(
@@ -76,8 +87,20 @@ def targets_at_prices(
     The key is the product, alone or with columns of the header. Other columns of ``governing``
     are passed on.
     """
-    from_header = [column for column in key if column != "product_id"]
-    lines = open_lines(book, params, ["issue_date", *from_header])
+    return _against(book, params, governing, key, "inner").where("is_target").drop("is_target")
+
+
+def _against(book: Book, params: RepriceParams, governing: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     known = lookup(governing, catalogue(book, params), prices.BY_PRODUCT)
-    priced = with_product(lines, known.withColumnRenamed("unit_price", "new_price"), book, key=key)
-    return priced.where(prices_differ("unit_price_excl_tax", "new_price"))
+    differs = prices_differ("unit_price_excl_tax", "new_price")
+    return _judged(book, params, known.withColumnRenamed("unit_price", "new_price"), key, how, differs)
+
+
+def _judged(
+    book: Book, params: RepriceParams, listed: DataFrame, key: Sequence[str], how: str, differs: Column
+) -> DataFrame:
+    from_header = [column for column in key if column != "product_id"]
+    lines = open_lines(book, params, ["issue_date", *from_header], how)
+    priced = with_product(lines, listed.withColumn("is_listed", F.lit(True)), book, how, key)
+    is_target = F.isnotnull("issue_date") & F.isnotnull("is_listed") & differs
+    return priced.withColumn("is_target", is_target).drop("is_listed")

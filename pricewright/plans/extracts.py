@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from pricewright.functions.conditions import holds, is_pending
+from pricewright.functions.conditions import holds
 from pricewright.operators import cascade
-from pricewright.operators.amounts import NET, planned_lines
+from pricewright.operators.amounts import NET, planned_lines, recalculate
+from pricewright.operators.targets import judged_lines, within_reach
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.schema import (
     HEADER_DISCOUNTS,
@@ -43,7 +44,7 @@ class _Extract:
         reach: Column | None = None,
     ):
         whole, scope = open_book(spark, source), params.order_filter()
-        reach = scope if reach is None else scope & reach
+        reach = scope if reach is None else reach
         self.book = whole.where(scope)
         self.rows = whole[table].where(reach)
         self._rest = whole[table].where(~holds(reach))
@@ -64,8 +65,8 @@ def reprice_order_lines(
     params: RepriceParams = STANDARD_RUN,
 ) -> DataFrame:
     """All order lines, the targets with their new price and nine recalculated amounts."""
-    run = _Extract(spark, source, params, LINES, reach=is_pending())
-    return run.write(cascade.new_lines(run.rows, planned_lines(run.book, params), whole=True), output)
+    run = _Extract(spark, source, params, LINES, reach=within_reach(params))
+    return run.write(recalculate(judged_lines(run.book, params), run.book, only="is_target"), output)
 
 
 def reprice_order_headers(

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.codes import is_among
 from pricewright.operators import changes
 from pricewright.operators.amounts import NET, old_and_new_price
-from pricewright.operators.joins import replace_rows, salted_lookup, union_all
+from pricewright.operators.joins import MAX_PUSHED_CODES, replace_rows, salted_lookup, union_all
 from pricewright.operators.targets import targets_at_prices
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import RECALCULATED_LINES, stage_run
@@ -19,6 +20,7 @@ from pricewright.schema import (
     ID,
     INSTANT,
     LINE_KEY,
+    LINES,
     MEASURE,
     ORDER_TABLES,
     POSITION,
@@ -41,7 +43,7 @@ ACCEPTED_CHANGES = PRICE_CHANGES.extended("accepted_price_changes", **_VERDICT)
 REJECTED_CHANGES = PRICE_CHANGES.extended("rejected_price_changes", **_VERDICT)
 """The two halves of the feed as it was last validated."""
 
-QUARANTINED_CHANGES = PRICE_CHANGES.extended("quarantined_price_changes", status=TEXT)
+QUARANTINED_CHANGES = PRICE_CHANGES.extended("quarantined_price_changes", status=TEXT).by_week("received_at")
 """Every change that a merge or a stream could not apply, once."""
 
 MERGED_CHANGES = Table("merged_price_changes", struct(**changes.CHANGE_FIELDS), PRICE_KEY, unique=True)
@@ -86,7 +88,7 @@ def stage_quarantine(draft: Draft, feed: DataFrame) -> dict[str, int]:
     """Set aside the invalid changes of ``feed`` that are not in quarantine yet."""
     judged = feed.withColumn("status", changes.change_status())
     invalid = judged.where(F.col("status") != changes.VALID).distinct()
-    new = invalid.join(draft.book[QUARANTINED_CHANGES], "change_id", "left_anti")
+    new = invalid.join(draft.near(QUARANTINED_CHANGES, invalid), "change_id", "left_anti")
     return {"quarantined_changes": draft.patch(QUARANTINED_CHANGES, new).count}
 
 
@@ -137,7 +139,10 @@ def stage_changed_prices(draft: Draft, params: RepriceParams, latest: DataFrame)
     """Reprice the open lines of the products in ``latest``, which has one change for each."""
     book = draft.book.require(*ORDER_TABLES, PRODUCTS).where(params.order_filter())
     prices = latest.where(~F.col("is_deleted")).select("product_id", "unit_price", "change_id")
-    return stage_run(draft, book, targets_at_prices(book, params, prices), CHANGED_LINES)
+    products = [product for (product,) in prices.select("product_id").take(MAX_PUSHED_CODES + 1)]
+    changed = is_among("product_id", products) if len(products) <= MAX_PUSHED_CODES else F.lit(True)
+    targets = targets_at_prices(book.where(changed, [LINES, PRODUCTS]), params, prices)
+    return stage_run(draft, book, targets, CHANGED_LINES)
 
 
 def reprice_from_feed(store: TableStore, feed: DataFrame, params: RepriceParams) -> Commit:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import cascade
-from pricewright.operators.amounts import NET, PRICE, is_granted, recalculate
-from pricewright.operators.joins import prefilter
+from pricewright.operators.amounts import NET, PRICE, is_granted, old_and_new_price, recalculate
+from pricewright.operators.joins import prefilter, union_all, with_summary
 from pricewright.operators.prices import count_differing_pairs
 from pricewright.operators.targets import find_targets, list_rows
 from pricewright.params import PriceRule, RepriceParams
@@ -21,6 +21,7 @@ from pricewright.schema import (
     HEADER_DISCOUNTS,
     HEADERS,
     LINE_DISCOUNTS,
+    LINE_KEY,
     LINE_TAXES,
     LINES,
     MEASURE,
@@ -34,6 +35,7 @@ from pricewright.schema import (
 )
 from pricewright.session import side_by_side
 from pricewright.sources.book import Book
+from pricewright.sources.scratch import materialize
 from pricewright.sources.store import Draft, Staged, TableStore
 from pricewright.sources.versions import Commit
 
@@ -133,11 +135,22 @@ def summary_of(commit: Commit) -> RunSummary:
 
 def lines_of(store: TableStore, run: Commit) -> DataFrame:
     """The ``RECALCULATED_LINES`` of any kind of repricing run."""
-    if run.written and not run.facts.keys() & {"summary", "backfill"}:
+    if run.written and "summary" not in run.facts:
         raise ValueError(f"version {run.version} was not published by a repricing run")
     return store.written(RECALCULATED_LINES, run)
 
 
+def lines_across_runs(store: TableStore, first: Commit, second: Commit) -> DataFrame:
+    """The targets of two successive runs: their price after each, and what is invoiced by now."""
+    entries = [
+        lines_of(store, first).select(*LINE_KEY, F.lit(False).alias("is_second"), F.col(PRICE).alias("price")),
+        lines_of(store, second).selectExpr(*LINE_KEY, "true AS is_second", f"old_{PRICE} AS price"),
+    ]
+    figures = [F.min_by("price", "is_second").alias("first_price"), F.max("is_second").alias("in_second_run")]
+    lines = with_summary(store.book(second)[LINES], union_all(entries), LINE_KEY, *figures, how="inner")
+    return lines.selectExpr(*LINE_KEY, "first_price", f"{PRICE} AS final_price", "qty_invoiced", "in_second_run")
+
+
 def run_scope(draft: Draft, params: RepriceParams) -> Book:
     """The draft's eight tables, checked against their schemas and narrowed to the run's orders."""
     return draft.book.require(*BOOK_TABLES).where(params.order_filter())
@@ -157,16 +170,40 @@ def stage_run(
 ) -> dict:
     """Write all that follows from giving ``targets`` their ``new_price``; return the run's facts.
 
-    ``book`` must hold the targets' orders whole, and is best narrowed to little more. ``compared``
-    comes from ``compared_rows`` and serves only to count the differing pairs.
+    ``book`` must hold the targets' orders whole. ``compared`` comes from ``compared_rows`` and
+    serves only to count the differing pairs.
+    """
+    targets, count, book = fix_targets(targets, book)
+    if not count:
+        return {"summary": asdict(RunSummary())}
+    return stage_tables(draft, book, targets, lines_table, compared)
+
 
-    The lines are written first, which fixes the targets: the other five tables are derived from
-    that file and the untouched snapshot. Rows are counted while they are written.
+def fix_targets(targets: DataFrame, book: Book) -> tuple[DataFrame, int, Book]:
+    """The targets written out, their number, and the book narrowed to about their orders.
+
+    So a run that reaches few orders adds up and shuffles the rows of those orders only.
     """
     book.require(*ORDER_TABLES)
+    seen = Observation()
+    targets = materialize(targets.observe(seen, F.count("*").alias("count")), "targets")
+    count = seen.get["count"]
+
+    def narrowed(table: Table) -> DataFrame:
+        return prefilter(book[table], targets, count, ORDER_KEY)
+
+    return targets, count, Book(book.spark, narrowed, book.unpatched)
+
+
+def stage_tables(
+    draft: Draft, book: Book, targets: DataFrame, lines_table: Table, compared: DataFrame | None = None
+) -> dict:
+    """The part of ``stage_run`` that follows ``fix_targets``.
+
+    The lines are written first, and the other five tables are derived from that file and the
+    untouched snapshot. Rows are counted while they are written.
+    """
     lines = draft.patch(lines_table, recalculate(targets, book), taxed=F.count("tax_rate"))
-    if not lines.count:
-        return {"summary": asdict(RunSummary())}
 
     def count_pairs() -> int:
         if compared is None:
@@ -189,14 +226,20 @@ def stage_run(
     return {"summary": asdict(summary)}
 
 
-def _stage_orders(draft: Draft, book: Book, lines: Staged) -> dict[str, int]:
-    """Write the affected orders' headers, and from that file the three tables that follow them."""
+def log_prices(draft: Draft, lines_table: Table, log: Table) -> None:
+    """Append the lines that a draft has repriced to ``log``, with both prices and a rising ``batch``.
+
+    A job of many commits reports from such a log, and so need not read them all.
+    """
+    if folder := draft.written.get(lines_table.name):
+        batch = F.lit(draft.location(log).revision).cast(COUNT).alias("batch")
+        draft.patch(log, draft.store.scan(lines_table, [folder]).select("*", batch, *old_and_new_price()))
 
-    def near(table: Table) -> DataFrame:
-        return prefilter(book[table], lines.rows, lines.count, ORDER_KEY)
 
-    totals = cascade.repriced_orders(near(LINES), lines.rows, near(HEADER_DISCOUNTS))
-    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(near(HEADERS), totals))
+def _stage_orders(draft: Draft, book: Book, lines: Staged) -> dict[str, int]:
+    """Write the affected orders' headers, and from that file the three tables that follow them."""
+    totals = cascade.repriced_orders(book[LINES], lines.rows, book[HEADER_DISCOUNTS])
+    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(book[HEADERS], totals))
     line_taxes, discounts, taxes = side_by_side(
         book.spark,
         lambda: draft.patch(

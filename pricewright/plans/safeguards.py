@@ -71,9 +71,9 @@ def reprice_within_limits(
 def undo_run(store: TableStore, run: Commit) -> Commit:
     """Give the lines that ``run`` repriced their earlier price back, once.
 
-    Unlike restoring a version, this keeps all that was published since. Lines that have closed or
-    taken yet another price in the meantime stay as they are. Amounts are worked out again from the
-    earlier price, in all six tables.
+    Unlike restoring a version, this keeps all that was published since. Lines that have closed, or no
+    longer have the price that the run gave them, stay as they are; a line that has come back to that
+    price is set back too. Amounts are worked out again from the earlier price, in all six tables.
     """
     repriced = lines_of(store, run).select(
         *LINE_KEY, "issue_date", F.col(PRICE).alias("set_price"), F.col(f"old_{PRICE}").alias("new_price")
