@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -11,36 +11,38 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import total
 from pricewright.functions.times import month_label
+from pricewright.operators.joins import salted_lookup
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
-from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, run_scope, stage_run
-from pricewright.schema import HEADERS
+from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, fix_targets, run_scope, stage_tables
+from pricewright.schema import BOOK_TABLES, HEADERS, ORDER_KEY, ORDER_TABLES
+from pricewright.session import side_by_side
+from pricewright.sources.book import Book
+from pricewright.sources.scratch import scratch_folder, temporary_scratch
 from pricewright.sources.store import Draft, TableStore, open_store
 from pricewright.sources.versions import Commit
 
-ORDERS_PER_PASS = 100_000_000
+_TARGETS = "targets"
 
 
-def backfill(
-    store: TableStore, params: RepriceParams, run_id: str, orders_per_pass: int = ORDERS_PER_PASS
-) -> list[Commit]:
-    """Reprice the issue months in turn and return their commits, one per month.
+def backfill(store: TableStore, params: RepriceParams, run_id: str | None = None) -> list[Commit]:
+    """Reprice and publish the issue months in turn; return the commits of those with targets.
 
-    Each month is published whole under ``<run_id>/<yyyy-MM>``, which also records it as finished:
-    calling again with the same ``run_id`` goes on with the first month that is not. An order lies
+    Each month is published whole under ``<run_id>/<yyyy-MM>``, which also records it as finished.
+    After a stop or a failure the same call goes on with the first month that is not. An order lies
     in one month, so the final tables are those of one undivided run.
-
-    A pass over the tables costs the same scans however few months it serves. Consecutive months
-    therefore share a pass while they hold at most ``orders_per_pass`` orders together, which is
-    the most work a stop can lose beyond a single month.
     """
+    if not run_id:
+        with store.resumable(f"backfill/{params.fingerprint()}") as run_id:
+            return backfill(store, params, run_id)
+
     headers = store.book()[HEADERS].where(params.order_filter() & params.date_filter())
     # One row per calendar month, whatever the number of orders.
-    orders = dict(headers.groupBy(month_label("issue_date")).count().collect())
-    unfinished = {month: orders[month] for month in _unfinished(store, run_id, sorted(orders))}
-    for months in _passes(unfinished, orders_per_pass):
-        store.once(partial(_run_pass, store, params, run_id, months), f"{run_id}/{months[-1]}")
-    return [store.find(f"{run_id}/{month}") for month in sorted(orders)]
+    months = sorted(month for (month,) in headers.select(month_label("issue_date")).distinct().collect())
+    with temporary_scratch():
+        backlog = _Backlog(scratch_folder(store.spark, "backlog"), params, months)
+        commits = [store.publish(partial(backlog.stage, month), f"{run_id}/{month}") for month in months]
+    return [commit for commit in commits if commit.written]
 
 
 def reprice_backfill_by_month(
@@ -49,16 +51,13 @@ def reprice_backfill_by_month(
     root: str | None = None,
     params: RepriceParams = STANDARD_RUN,
     run_id: str | None = None,
-    orders_per_pass: int = ORDERS_PER_PASS,
 ) -> DataFrame:
     """Reprice and publish month by month; report each month's targets, orders and their new total.
 
-    After a stop, the same ``run_id`` goes on with the first unfinished month. Months are worked out
-    together while they hold at most ``orders_per_pass`` orders.
+    After a stop, the same call goes on with the first unfinished month.
     """
     store = open_store(spark, source, root)
-    months = backfill(store, params, run_id or uuid4().hex, orders_per_pass)
-    headers = store.written(REPRICED_HEADERS, *months)
+    headers = store.written(REPRICED_HEADERS, *backfill(store, params, run_id))
     return headers.groupBy(F.trunc("issue_date", "month").alias("issue_month")).agg(
         F.sum("targets").alias("targets"),
         F.count("*").alias("affected_orders"),
@@ -66,36 +65,47 @@ def reprice_backfill_by_month(
     )
 
 
-def _unfinished(store: TableStore, run_id: str, months: list[str]) -> list[str]:
-    return [month for month in months if not store.find(f"{run_id}/{month}")]
-
-
-def _passes(orders: Mapping[str, int], limit: int) -> Iterator[list[str]]:
-    months, size = [], 0
-    for month, count in orders.items():
-        if months and size + count > limit:
-            yield months
-            months, size = [], 0
-        months.append(month)
-        size += count
-    if months:
-        yield months
-
-
-def _run_pass(
-    store: TableStore, params: RepriceParams, run_id: str, months: list[str], head: Commit
-) -> Commit:
-    """Write the changes of some months, a subfolder each, and publish them one after the other."""
-    months, issue_month = _unfinished(store, run_id, months), month_label("issue_date")
-    with Draft(store, head, split_by={"issue_month": issue_month}) as draft:
-        book = run_scope(draft, params).where(issue_month.isin(months), [HEADERS])
-        stage_run(draft, book, find_targets(book, params), REPRICED_LINES)
-
-    for month in months:
-        parts = {name: f"{folder}/issue_month={month}" for name, folder in draft.written.items()}
-        written = {name: part for name, part in parts.items() if store.files.exists(store.path(part))}
-        patched = {name: head.location(name).patched(part) for name, part in written.items()}
-        facts = {"backfill": run_id, "issue_month": month}
-        run = Commit(head.version, f"{run_id}/{month}", {**head.tables, **patched}, written, facts)
-        head = store.commit(head, run, draft.book.opened)
-    return head
+class _Backlog:
+    """The targets and all rows of their orders, copied into a folder per month.
+
+    So the book is scanned once, not once a month. The copy is made again only if something other
+    than the backfill has changed the book.
+    """
+
+    def __init__(self, folder: str, params: RepriceParams, months: Sequence[str]):
+        self._folder, self._params, self._months = folder, params, months
+        self._copies: dict[str, DataFrame] = {}
+        self._with_targets: set[str] = set()
+        self._valid_for = None
+
+    def stage(self, month: str, draft: Draft) -> dict:
+        """Write the six tables of one month."""
+        draft.depend_on(*BOOK_TABLES)
+        if self._state(draft) != self._valid_for:
+            self._copy(run_scope(draft, self._params), self._months[self._months.index(month) :])
+        facts = {"issue_month": month}
+        if month in self._with_targets:
+            own = {name: rows.where(F.col("issue_month") == month) for name, rows in self._copies.items()}
+            book = Book.from_frames(draft.store.spark, own)
+            facts |= stage_tables(draft, book, own[_TARGETS], REPRICED_LINES)
+        self._valid_for = self._state(draft)
+        return facts
+
+    @staticmethod
+    def _state(draft: Draft) -> list:
+        return [(draft.location(table), draft.extract.fingerprint(table.name)) for table in BOOK_TABLES]
+
+    def _copy(self, book: Book, months: Sequence[str]) -> None:
+        spark, folder, month = book.spark, f"{self._folder}/{uuid4().hex}", month_label("issue_date")
+        targets = find_targets(book.where(month.isin(*months), [HEADERS]), self._params)
+        targets, _, book = fix_targets(targets.withColumn("issue_month", month), book)
+        orders = targets.select(*ORDER_KEY, "issue_month").distinct()
+
+        def copied(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+            rows.write.parquet(f"{folder}/{name}", partitionBy="issue_month")
+            return name, spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        tables = {table.name: salted_lookup(book[table], orders, ORDER_KEY) for table in ORDER_TABLES}
+        jobs = [partial(copied, name, rows) for name, rows in {**tables, _TARGETS: targets}.items()]
+        self._copies = dict(side_by_side(spark, *jobs))
+        self._with_targets = {label for (label,) in targets.select("issue_month").distinct().collect()}
