@@ -18,6 +18,8 @@ CENT = Decimal("0.01")
 # The value that stands for a missing price whenever two prices are compared.
 MISSING_PRICE = -1
 
+_OVERFLOW = "Arithmetic overflow"
+
 
 def or_zero(value: Column | str) -> Column:
     """``value``, or zero if it is missing."""
@@ -43,12 +45,17 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
+def is_overflow(error: Exception) -> bool:
+    """Whether a job failed because an amount did not fit, in ``storable`` or on the way there."""
+    return any(sign in str(error) for sign in (_OVERFLOW, "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE"))
+
+
 def storable(value: Column, column: str, kind: DecimalType = MONEY) -> Column:
     """A non-null ``value`` in the type of the stored ``column``; an error if it does not fit.
 
     A plain cast would silently store null in a session that has ANSI mode switched off.
     """
-    overflow = F.raise_error(f"Arithmetic overflow: {column} does not fit {kind.simpleString()}")
+    overflow = F.raise_error(f"{_OVERFLOW}: {column} does not fit {kind.simpleString()}")
     return F.coalesce(value.try_cast(kind), overflow)
 
 

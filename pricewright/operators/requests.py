@@ -7,23 +7,30 @@ offers are worked out only once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions.codes import split_codes
+from pricewright.functions.codes import is_among, split_codes
 from pricewright.operators import prices
 from pricewright.operators.amounts import PRICE
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import MAX_PUSHED_CODES, lookup, salted_lookup
 from pricewright.operators.lines import with_product
 from pricewright.operators.targets import open_lines
 from pricewright.params import WHOLE_BOOK
-from pricewright.schema import COUNT, HEADERS, ID, ORDER_KEY, PRICE_LISTS, PRODUCTS
+from pricewright.schema import COUNT, HEADERS, ID, LINE_KEY, LINES, MEASURE, ORDER_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Book
 from pricewright.sources.scratch import materialize
 
 SCOPE_KEY = ["division_id", "order_type"]
 OFFER_KEY = ["product_id", "selection"]
 
+# The *kind* of a request is the column of its narrowest filter, or this if it names no order or product.
+_BROAD = "broad"
+
 # Each optional filter of a request, and the column of a line that it is compared with.
 OPTIONAL_FILTERS = {
     "order_number": "order_number",
@@ -32,6 +39,59 @@ OPTIONAL_FILTERS = {
 }
 
 
+@dataclass(frozen=True)
+class Reach:
+    """What some requests can touch together: by column the ``codes`` they name, unless too many."""
+
+    codes: dict[str, list[str]]
+    start_date: date | None
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> Reach:
+        kind, code = _narrowest_filter(F.struct("*"))
+        named = {
+            "kind": F.array(kind),
+            "division_id": split_codes("divisions"),
+            "order_type": split_codes("order_types"),
+            "price_list_id": split_codes("price_lists"),
+            **{column: F.when(kind == column, F.array(code)) for column in ("order_number", "product_id")},
+        }
+        lists = F.map_from_arrays(F.lit(list(named)), F.array(*named.values()))
+        place = F.row_number().over(Window.partitionBy("column").orderBy("code"))
+        mentions = (
+            requests.dropna(subset=["start_date", "price_lists"])
+            .select("start_date", F.explode(lists).alias("column", "codes"))
+            .withColumn("code", F.explode("codes"))
+            .groupBy("column", "code")
+            .agg(F.min("start_date").alias("start_date"))
+            .withColumn("place", place)
+            .where(F.col("place") <= MAX_PUSHED_CODES + 1)
+            .collect()
+        )
+        found = defaultdict(list)
+        for mention in mentions:
+            found[mention.column].append(mention.code)
+        codes = {column: found[column] for column in named if len(found[column]) <= MAX_PUSHED_CODES}
+        return cls(codes, min((mention.start_date for mention in mentions), default=None))
+
+    def narrow(self, book: Book) -> Book:
+        """The book with these bounds as filters of its scans."""
+        kinds = self.codes["kind"]
+        book = book.where(self._named("division_id") & self._named("order_type"))
+        book = book.where(F.col("issue_date") > F.lit(self.start_date).cast("date"), [HEADERS])
+        book = book.where(self._named("price_list_id"), [PRICE_LISTS])
+        if kinds == ["order_number"]:
+            return book.where(self._named("order_number"))
+        if kinds == ["product_id"]:
+            return book.where(self._named("product_id"), [LINES, PRODUCTS, PRICE_LISTS])
+        if _BROAD not in kinds:
+            return book.where(self._named("order_number") | self._named("product_id"), [LINES])
+        return book
+
+    def _named(self, column: str) -> Column:
+        return is_among(column, self.codes[column]) if column in self.codes else F.lit(True)
+
+
 def request_scopes(requests: DataFrame, book: Book) -> DataFrame:
     """One row per distinct ``request`` and existing pair of a division and an order type it names.
 
@@ -58,24 +118,21 @@ def orders_by_request(requests: DataFrame, book: Book, with_pairs: bool = False)
     Requests do not see each other's effects. ``with_pairs`` adds ``target_lines``, the number of
     pairs of a target and a differing list row.
     """
+    reach = Reach.of(requests)
+    book = reach.narrow(book)
     scopes = request_scopes(requests, book)
     ranked = _selected_rows(scopes, book)
     ranges = lookup(prices.price_ranges(ranked, OFFER_KEY), book[PRODUCTS], prices.BY_PRODUCT)
-    mispriced = _lines_in(scopes, book, ranges).where(prices.drifts())
+    mispriced = with_product(open_lines(book, WHOLE_BOOK), ranges, book).where(prices.drifts())
 
     # A request's narrowest filter is part of the join key, and a line tries all that could fit it.
     # So a line never meets the requests for other single orders or products.
-    request, anything = F.col("request"), F.lit("")
-    filters = [request["order_number"], request["product_code"], anything]
-    asked = scopes.select(
-        *SCOPE_KEY,
-        request,
-        "request.selection",
-        F.coalesce(*(F.when(code.isNotNull(), kind) for kind, code in enumerate(filters))).alias("kind"),
-        F.coalesce(*filters).alias("code"),
-    )
-    tries = F.posexplode(F.array("order_number", "product_id", anything)).alias("kind", "code")
-    met = lookup(mispriced.select("*", tries), asked, [*SCOPE_KEY, "selection", "kind", "code"])
+    request = F.col("request")
+    asked = scopes.select(*SCOPE_KEY, request, "request.selection", *_narrowest_filter(request))
+    kinds = reach.codes["kind"] or [_BROAD]
+    codes = F.array(*(F.lit("") if kind == _BROAD else F.col(kind) for kind in kinds))
+    tries = mispriced.select("*", F.explode(F.map_from_arrays(F.lit(kinds), codes)).alias("kind", "code"))
+    met = _with_requests(tries, asked, [*SCOPE_KEY, "selection", "kind", "code"], book)
     targets, counts = met.where(_covers(request)), [F.count("*").alias("targets")]
     if with_pairs:
         targets = prices.with_rows_at_stored_price(targets, ranked, book, OFFER_KEY)
@@ -86,11 +143,13 @@ def orders_by_request(requests: DataFrame, book: Book, with_pairs: bool = False)
 def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
     """The lines that a bounded batch of requests reprices when each sees what the earlier left.
 
-    Each line gets its final ``new_price``, ``times_repriced`` and ``last_request_id``. A line's
-    price depends on no other line, so instead of one pass over the book per request, every line
-    walks through the requests of its division and order type. The lists that are collected for
-    this have at most one entry per request of the batch.
+    Each line gets its final ``new_price``, ``times_repriced``, ``last_request_id``, and as
+    ``peak_price`` the largest magnitude that it took on the way. A line's price depends on no other
+    line, so instead of one pass over the book per request, every line walks through the requests of
+    its division and order type. The lists that are collected for this have at most one entry per
+    request of the batch.
     """
+    book = Reach.of(requests).narrow(book)
     scopes = request_scopes(requests, book)
     queues = scopes.groupBy(SCOPE_KEY).agg(F.sort_array(F.collect_list("request")).alias("queue"))
     entry = F.struct("selection", F.struct("best_price", "second_price"))
@@ -105,9 +164,10 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
         listed = F.try_element_at("offers", request["selection"])
         return F.struct(request["request_id"].alias("request_id"), listed.alias("listed"))
 
-    def state(price: Column, times: Column, request_id: Column) -> Column:
+    def state(price: Column, peak: Column, times: Column, request_id: Column) -> Column:
         return F.struct(
             price.alias("new_price"),
+            peak.cast(MEASURE).alias("peak_price"),
             times.cast(COUNT).alias("times_repriced"),
             request_id.cast(ID).alias("last_request_id"),
         )
@@ -115,21 +175,29 @@ def apply_in_turn(requests: DataFrame, book: Book) -> DataFrame:
     def take_turn(line: Column, turn: Column) -> Column:
         listed, price = turn["listed"], line["new_price"]
         offers = prices.Offers(listed["best_price"], listed["second_price"])
-        repriced = state(offers.new_price(price), line["times_repriced"] + 1, turn["request_id"])
+        new_price = offers.new_price(price)
+        peak = F.greatest(line["peak_price"], F.abs(new_price))
+        repriced = state(new_price, peak, line["times_repriced"] + 1, turn["request_id"])
         return F.when(listed.isNotNull() & offers.misprice(price), repriced).otherwise(line)
 
-    lines = _lines_in(scopes, book, on_offer)
+    lines = with_product(open_lines(book, WHOLE_BOOK), on_offer, book)
     turns = F.transform(F.filter("queue", _covers), turn_of)
-    outcome = F.aggregate(turns, state(F.col(PRICE), F.lit(0), F.lit(None)), take_turn)
+    outcome = F.aggregate(turns, state(F.col(PRICE), F.lit(0), F.lit(0), F.lit(None)), take_turn)
     # As a generator the walk runs once per line; a filter on a plain column would repeat it.
-    walked = lookup(lines, queues, SCOPE_KEY).select("*", F.inline(F.array(outcome)))
+    walked = _with_requests(lines, queues, SCOPE_KEY, book).select("*", F.inline(F.array(outcome)))
     return walked.where(F.col("times_repriced") > 0).drop("queue", "offers")
 
 
-def _lines_in(scopes: DataFrame, book: Book, by_product: DataFrame) -> DataFrame:
-    """The open lines that some request could reach, joined to the rows of their product."""
-    lines = lookup(open_lines(book, WHOLE_BOOK), scopes.select(SCOPE_KEY).distinct(), SCOPE_KEY, "left_semi")
-    return with_product(lines, by_product, book)
+def _narrowest_filter(request: Column) -> tuple[Column, Column]:
+    """The ``kind`` of a request, and the ``code`` that it asks for."""
+    order, product = request["order_number"], request["product_code"]
+    kind = F.when(order.isNotNull(), "order_number").when(product.isNotNull(), "product_id").otherwise(_BROAD)
+    return kind.alias("kind"), F.coalesce(order, product, F.lit("")).alias("code")
+
+
+def _with_requests(lines: DataFrame, requests: DataFrame, key: list[str], book: Book) -> DataFrame:
+    """There are few divisions and order types, so nearly every key of this join is hot."""
+    return salted_lookup(lines, requests, key, origin=book.unpatched[LINES], distinct_by=LINE_KEY)
 
 
 def _selected_rows(scopes: DataFrame, book: Book) -> DataFrame:

@@ -6,18 +6,40 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from pricewright.operators.amounts import PRICE
+from pricewright.functions.money import is_overflow
+from pricewright.operators.amounts import TAX_SIDES
 from pricewright.operators.requests import apply_in_turn
-from pricewright.plans.reprice import RECALCULATED_LINES, stage_run
-from pricewright.schema import BOOK_TABLES, COUNT, ID, LINE_KEY, REQUESTS
-from pricewright.sources.store import REVISION, Draft, TableStore, open_store, with_revision
+from pricewright.plans.reprice import RECALCULATED_LINES, fix_targets, log_prices, stage_tables
+from pricewright.schema import (
+    BOOK_TABLES,
+    COUNT,
+    ID,
+    LINE_DISCOUNTS,
+    LINE_FIELDS,
+    LINE_KEY,
+    MEASURE,
+    MONEY,
+    REQUESTS,
+    Table,
+    struct,
+)
+from pricewright.sources.book import Book
+from pricewright.sources.store import Draft, TableStore, open_store
 from pricewright.sources.versions import Commit
 
 REQUESTS_PER_COMMIT = 256
 
 APPLIED_REQUESTS = REQUESTS.extended("applied_requests")
-REPLAYED_LINES = RECALCULATED_LINES.extended(times_repriced=COUNT, last_request_id=ID)
+
+_TURNS = {"times_repriced": COUNT, "last_request_id": ID}
+REPLAYED_LINES = RECALCULATED_LINES.extended(**_TURNS)
+REPLAY_LOG = Table("replay_log", struct(**LINE_FIELDS, batch=COUNT, old_price=MEASURE, new_price=MEASURE, **_TURNS))
+
+
+class _MayOverflow(Exception):
+    """Some request of a batch might fail if it were a run of its own."""
 
 
 def replay_requests(
@@ -28,36 +50,78 @@ def replay_requests(
     Every amount follows from a line's last price alone, so a batch of requests needs only one
     recalculation to leave the six tables as that many whole runs would. The tables are published
     together with the record of the batch's requests; after a stop, just call again.
-    Returns the commits of all replays on this store so far.
+
+    The size of the batches changes no outcome. One in which an amount could overflow, even at a price
+    that a later request replaces, is halved until it is safe or a single request. So a request fails
+    just if its own run would, and all before it are published. Returns the commits that were added.
     """
-    stage = partial(_stage_batch, queue=queue, size=requests_per_commit)
-    while store.publish(stage).facts["replayed_requests"] == requests_per_commit:
-        pass
-    return [commit for commit in store.history() if "replayed_requests" in commit.facts]
+    commits, size = [], requests_per_commit
+    while True:
+        try:
+            commit = store.publish(partial(_stage_batch, queue=queue, size=size))
+        except _MayOverflow as doubt:
+            size = doubt.args[0] // 2
+            continue
+        commits += [commit] if commit.written else []
+        if commit.facts["replayed_requests"] < size:
+            return commits
+        size = min(2 * size, requests_per_commit)
 
 
 def request_replay(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Work off the source's request queue and report every line that was ever a target."""
     store = open_store(spark, source, root)
-    return replayed_lines(store, replay_requests(store, store.book()[REQUESTS]))
+    replay_requests(store, store.book()[REQUESTS])
+    return replayed_lines(store.book())
 
 
-def replayed_lines(store: TableStore, commits: list[Commit]) -> DataFrame:
-    """Per line: its price before and after the replays, and how often and by whom it was set."""
-    lines = store.written(with_revision(REPLAYED_LINES), *commits)
-    return lines.groupBy(LINE_KEY).agg(
-        F.min_by(f"old_{PRICE}", REVISION).alias("old_price"),
-        F.max_by(PRICE, REVISION).alias("final_price"),
+def replayed_lines(book: Book) -> DataFrame:
+    """Per line: its price before and after all replays, and how often and by whom it was set."""
+    return book[REPLAY_LOG].groupBy(LINE_KEY).agg(
+        F.min_by("old_price", "batch").alias("old_price"),
+        F.max_by("new_price", "batch").alias("final_price"),
         F.sum("times_repriced").alias("times_repriced"),
-        F.max_by("last_request_id", REVISION).alias("last_request_id"),
+        F.max_by("last_request_id", "batch").alias("last_request_id"),
     )
 
 
 def _stage_batch(draft: Draft, queue: DataFrame, size: int) -> dict:
     waiting = queue.distinct().join(draft.book[APPLIED_REQUESTS], "request_id", "left_anti")
     batch = draft.patch(APPLIED_REQUESTS, waiting.orderBy("requested_at", "request_id").limit(size))
+    facts = {"replayed_requests": batch.count}
     if not batch.count:
-        return {"replayed_requests": 0}
-    book = draft.book.require(*BOOK_TABLES)
-    targets = apply_in_turn(batch.rows, book)
-    return {"replayed_requests": batch.count, **stage_run(draft, book, targets, REPLAYED_LINES)}
+        return facts
+    targets, count, book = fix_targets(apply_in_turn(batch.rows, draft.book.require(*BOOK_TABLES)), draft.book)
+    if not count:
+        return facts
+    if batch.count > 1 and _worst_case_overflows(draft, book, targets):
+        raise _MayOverflow(batch.count)
+    facts |= stage_tables(draft, book, targets, REPLAYED_LINES)
+    log_prices(draft, REPLAYED_LINES, REPLAY_LOG)
+    return facts
+
+
+def _worst_case_overflows(draft: Draft, book: Book, targets: DataFrame) -> bool:
+    """Rehearse the run so that no amount is smaller than after any of the requests.
+
+    Every line takes its peak price, nothing is negative, and discounts are added rather than taken off.
+    """
+
+    def magnitudes(rows: DataFrame, sign: int = 1) -> DataFrame:
+        sizes = {one.name: F.abs(one.name) for one in rows.schema if isinstance(one.dataType, DecimalType)}
+        return rows.withColumns({name: size if sign > 0 else -size for name, size in sizes.items()})
+
+    largest = Book(book.spark, lambda table: magnitudes(book[table], -1 if table is LINE_DISCOUNTS else 1))
+    # A line may still have its stored net while others have moved, so totals count that as well.
+    nets = {f"net_subtotal_{side}": F.lit(None).cast(MONEY) for side in TAX_SIDES}
+    peaks = magnitudes(targets).withColumns({"new_price": F.col("peak_price"), **nets})
+    rehearsal = draft.rehearsal()
+    try:
+        stage_tables(rehearsal, largest, peaks, RECALCULATED_LINES)
+    except Exception as error:
+        if not is_overflow(error):
+            raise
+        return True
+    finally:
+        rehearsal.discard()
+    return False

@@ -1,8 +1,8 @@
 """Jobs that are stopped, repeated or fed in parts end like one undisturbed run."""
 
 import json
-from dataclasses import fields
-from datetime import datetime, timezone
+from dataclasses import fields, replace
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -12,8 +12,8 @@ import pytest
 from pricewright import STANDARD_RUN, RepriceParams, TableStore, reprice, summary_of
 from pricewright.plans import feeds_sql, repairs, runs_sql
 from pricewright.plans.backfill import backfill
-from pricewright.plans.drills import Stopped, failing_store
-from pricewright.plans.export import DOCUMENTS, invoicing_export
+from pricewright.plans.drills import DisturbedStore, Stopped, failing_store
+from pricewright.plans.export import invoicing_export
 from pricewright.plans.posting_feed import APPLIED_POSTINGS, QUARANTINED_POSTINGS, stage_postings
 from pricewright.plans.price_feed import (
     CHANGED_LINES,
@@ -24,7 +24,7 @@ from pricewright.plans.price_feed import (
 from pricewright.plans.replay import APPLIED_REQUESTS, replay_requests, replayed_lines
 from pricewright.plans.sync import price_sync_cycle, synchronize
 from pricewright.plans.validation import review_table, rules, validate_order_tables
-from pricewright.schema import HEADERS, LINES, POSTINGS, PRICE_CHANGES, PRICE_LISTS, REQUESTS
+from pricewright.schema import HEADERS, LINES, ORDER_TABLES, POSTINGS, PRICE_CHANGES, PRICE_LISTS, REQUESTS
 from tests.orders import OrderBook
 from tests.support import (
     assert_after_one_standard_run,
@@ -34,34 +34,55 @@ from tests.support import (
     assert_same_rows,
     assert_same_tables,
     bag,
+    prices_by_order,
     run_sql,
 )
 
 
 def test_a_stopped_backfill_goes_on_with_the_first_unfinished_month(store):
     with pytest.raises(Stopped):
-        backfill(failing_store(store, 8, Stopped()), STANDARD_RUN, "fill", orders_per_pass=30)
+        backfill(failing_store(store, 2 * len(ORDER_TABLES) + 2, Stopped()), STANDARD_RUN)
     finished = list(store.history())
 
-    commits = backfill(store, STANDARD_RUN, "fill")
+    commits = backfill(store, STANDARD_RUN)
 
     months = [commit.facts["issue_month"] for commit in commits]
     assert months == ["2025-01", "2025-03", "2025-06", "2025-10", "2025-12", "2026-01"]
-    assert 0 < len(finished) < len(commits) - 1 and commits[: len(finished)] == finished
-    assert backfill(store, STANDARD_RUN, "fill") == commits
+    assert len(finished) == 2 and commits[:2] == finished
+    assert backfill(store, STANDARD_RUN, commits[0].run_id.removesuffix("/2025-01")) == commits
     assert_after_one_standard_run(store)
     assert_diff_is_exact(store, commits[-2], commits[-1])
 
 
+def test_an_overflow_in_a_late_month_leaves_the_earlier_ones_published(spark, tmp_path):
+    book = OrderBook()
+    book.add_order("february")
+    book.add_order("december", issued=date(2025, 12, 1), list_4="99999999999999", quantities="1000 0 0")
+    store = TableStore(spark, tmp_path / "store", book.write(tmp_path / "input"))
+    with pytest.raises(Exception, match="overflow"):
+        backfill(store, STANDARD_RUN)
+    assert prices_by_order(store) == {"february": 12.5, "december": 10}
+
+
+def test_a_backfill_notices_a_run_that_comes_in_between(spark, tmp_path):
+    book = OrderBook()
+    book.add_order("february")
+    book.add_order("march", issued=date(2025, 3, 1), list_7="14")
+    store = TableStore(spark, tmp_path / "store", book.write(tmp_path / "input"))
+    on_demand = partial(reprice, store, replace(STANDARD_RUN, order_number="march"))
+    backfill(DisturbedStore(store, len(ORDER_TABLES) + 1, on_demand), STANDARD_RUN)
+    assert prices_by_order(store) == {"february": 12.5, "march": 14}
+
+
 def test_a_stopped_synchronization_resumes_and_publishes_one_version(store):
     feeds = store.book()
     with pytest.raises(Stopped):
         # The feeds take six writes, so the stop comes during the repricing.
         stopping = failing_store(store, 7, Stopped())
-        synchronize(stopping, feeds[PRICE_CHANGES], feeds[POSTINGS], STANDARD_RUN, "cycle")
+        synchronize(stopping, feeds[PRICE_CHANGES], feeds[POSTINGS], STANDARD_RUN)
     assert store.latest().version == 0
 
-    repriced = price_sync_cycle(store.spark, store.source, store.root, run_id="cycle")
+    repriced = price_sync_cycle(store.spark, store.source, store.root)
 
     assert_matches_sql(repriced, feeds_sql.SYNCHRONIZED_PRICES, store.source, not_empty=True)
     assert len(list(Path(store.root).rglob(f"{APPLIED_POSTINGS.name}-*"))) == 1
@@ -128,23 +149,37 @@ def test_a_replay_leaves_the_tables_as_whole_runs_would(store, tmp_path):
         named = {field.name: request[field.name] for field in fields(RepriceParams) if field.name in request}
         reprice(one_by_one, RepriceParams(**named))
 
-    lines = replayed_lines(store, replay_requests(store, queue))
+    replay_requests(store, queue)
 
-    assert not lines.where("times_repriced > 1").isEmpty()
+    assert not replayed_lines(store.book()).where("times_repriced > 1").isEmpty()
     assert_same_tables(store.book(), one_by_one.book())
 
 
 def test_a_stopped_replay_applies_no_request_twice(store):
     queue = store.book()[REQUESTS]
     with pytest.raises(Stopped):
-        replay_requests(failing_store(store, 9, Stopped()), queue, requests_per_commit=40)
+        # A batch takes fourteen writes, those of its rehearsal included.
+        replay_requests(failing_store(store, 16, Stopped()), queue, requests_per_commit=40)
     assert store.book()[APPLIED_REQUESTS].count() == 40
 
     commits = replay_requests(store, queue, requests_per_commit=40)
 
-    assert len(commits) == 2 and replay_requests(store, queue) == commits
+    assert [commit.version for commit in commits] == [2] and not replay_requests(store, queue)
     assert_same_rows(store.book()[APPLIED_REQUESTS], queue.distinct())
-    assert_matches_sql(replayed_lines(store, commits), runs_sql.REPLAYED_PRICES, store.source)
+    assert_matches_sql(replayed_lines(store.book()), runs_sql.REPLAYED_PRICES, store.source)
+
+
+@pytest.mark.parametrize("requests_per_commit", [1, 256])
+def test_a_request_that_overflows_stops_the_replay_there_at_any_batch_size(spark, tmp_path, requests_per_commit):
+    book = OrderBook()
+    book.add_order("A", list_7="99999999999999", quantities="1000 0 0")
+    for lists in "474":
+        book.add_request(price_lists=lists)
+    store = TableStore(spark, tmp_path / "store", book.write(tmp_path / "input"))
+    with pytest.raises(Exception, match="overflow"):
+        replay_requests(store, store.book()[REQUESTS], requests_per_commit)
+    assert bag(store.book()[APPLIED_REQUESTS].select("request_id")) == {(1,): 1}
+    assert prices_by_order(store) == {"A": 12.5}
 
 
 @pytest.mark.parametrize(
@@ -158,17 +193,26 @@ def test_a_repair_changes_only_the_rows_it_reports_and_then_finds_nothing(store,
     assert repair(store.spark, store.source, store.root).isEmpty()
 
 
-def test_an_export_replaces_the_earlier_one(store):
-    for _ in range(2):
-        documents = invoicing_export(store.spark, store.source, store.root)
-    assert_matches_sql(documents, runs_sql.INVOICING_DOCUMENTS, store.source)
-    folder = Path(store.path(store.latest().written[DOCUMENTS.name]))
-    divisions = {
-        (path.parent.name, json.loads(document)["division_id"])
-        for path in folder.rglob("*.json")
-        for document in path.read_text().splitlines()
-    }
-    assert divisions == {("division=01", "01"), ("division=02", "02")}
+def test_one_folder_holds_each_order_of_the_last_export_once(store, tmp_path):
+    output = tmp_path / "invoicing"
+
+    def export(**changes):
+        params = replace(STANDARD_RUN, **changes)
+        invoicing_export(store.spark, store.source, store.root, params, output=str(output))
+        files = {path: path.read_text().splitlines() for path in output.rglob("*.json")}
+        documents = [(path.parent.name, json.loads(line)) for path, lines in files.items() for line in lines]
+        return sorted((folder, document["division_id"], document["order_number"]) for folder, document in documents)
+
+    orders = bag(run_sql(runs_sql.INVOICING_DOCUMENTS, store.source).select(["division_id", "order_number"]))
+    expected = sorted((f"division={division}", division, number) for division, number in orders)
+    assert export() == export() == expected
+    assert export(divisions="02") == [entry for entry in expected if entry[1] == "02"] != []
+    assert export(divisions="none") == []
+
+
+def test_an_export_does_not_take_the_place_of_other_data(store):
+    with pytest.raises(FileExistsError, match="holds other data"):
+        invoicing_export(store.spark, store.source, output=store.source)
 
 
 def test_validation_publishes_every_failing_row_with_its_rule(store):

@@ -1,19 +1,21 @@
 """Properties of the plans that only matter on large data: pruned scans, and no hot key in one task."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricewright import STANDARD_RUN, Book, open_book
 from pricewright.operators import cascade
-from pricewright.operators.amounts import planned_lines, with_tax_rate
+from pricewright.operators.amounts import planned_lines, recalculate, with_tax_rate
 from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.operators.ordered import in_order, running_sum
 from pricewright.operators.requests import apply_in_turn, orders_by_request
-from pricewright.operators.targets import find_targets, mispriced_lines, open_lines
+from pricewright.operators.targets import find_targets, judged_lines, mispriced_lines, open_lines
+from pricewright.plans.reprice import fix_targets
 from pricewright.reports.impact import top_repriced_orders
-from pricewright.reports.previews import target_lines
+from pricewright.reports.previews import invoiced_quantity_exposure, target_lines
 from pricewright.schema import (
     BOOK_TABLES,
     HEADER_DISCOUNTS,
@@ -25,6 +27,7 @@ from pricewright.schema import (
     ORDER_TAXES,
     REQUESTS,
 )
+from tests.orders import OrderBook
 from tests.support import session_with
 
 ROWS = 60_000
@@ -96,6 +99,14 @@ STEPS = {
     "order taxes": lambda book: cascade.new_order_taxes(book[ORDER_TAXES], orders_of(book), whole=True),
 }
 
+STEP_OF = {
+    LINES: "lines to offers",
+    LINE_DISCOUNTS: "line discounts",
+    LINE_TAXES: "line taxes",
+    HEADER_DISCOUNTS: "header discounts",
+    ORDER_TAXES: "order taxes",
+}
+
 
 def assert_spread_evenly(rows, part):
     sizes = [size for _, size in rows.select(part.alias("part")).groupBy("part").count().collect()]
@@ -123,6 +134,34 @@ def test_exact_copies_are_spread_without_adaptive_execution(spark):
     assert_spread_evenly(salted_lookup(copies, session.range(ROWS), ["id"]), F.spark_partition_id())
 
 
+@pytest.mark.parametrize("table", STEP_OF, ids=STEP_OF.values())
+def test_a_hot_key_is_spread_although_one_file_holds_all_its_rows(skewed, tmp_path, table):
+    for rows in (skewed[table].where("order_number = '0'").coalesce(1), skewed[table].where("order_number > '0'")):
+        if table is not LINES:
+            alike = {name: F.lit(1).cast(kind) for name, kind in rows.dtypes if name not in table.key}
+            rows = rows.withColumns(alike)
+        rows.write.parquet(f"{tmp_path}/rows", mode="append")
+    stored = skewed.spark.read.parquet(f"{tmp_path}/rows")
+    book = Book(skewed.spark, lambda wanted: stored if wanted is table else skewed[wanted])
+    rows = STEPS[STEP_OF[table]](book)
+    assert_spread_evenly(rows.where(F.xxhash64(*rows.columns) != 0), F.spark_partition_id())
+
+
+def test_every_one_of_many_hot_keys_is_spread(skewed):
+    session = skewed.spark
+    copies = session.range(ROWS, numPartitions=1).selectExpr("id % 150 AS id")
+    tasks = salted_lookup(copies, session.range(ROWS), ["id"]).select("id", F.spark_partition_id()).distinct()
+    assert tasks.groupBy("id").count().where("count > 8").count() == 150
+
+
+def test_a_run_for_one_product_adds_up_only_the_rows_of_its_orders(skewed, plan_of):
+    one_product = replace(STANDARD_RUN, product_code="7")
+    targets, count, book = fix_targets(find_targets(skewed, one_product), skewed)
+    assert count == book[ORDER_TAXES].count() == book[LINE_DISCOUNTS].count() == 1
+    tree = plan_of(recalculate(targets, book)).split("\n\n")[0]
+    assert len(re.findall(r"HashAggregate.*\n(?:.*Project.*\n)?.*BroadcastHashJoin LeftSemi", tree)) == 2
+
+
 def test_a_hot_key_is_scanned_in_many_slices(skewed):
     lines = skewed[LINES]
     ordered = in_order(lines, ORDER_KEY, ["line_number"], lines.select(ORDER_KEY))
@@ -130,8 +169,40 @@ def test_a_hot_key_is_scanned_in_many_slices(skewed):
     assert_spread_evenly(counted.where("place > 0"), F.spark_partition_id())
 
 
-def test_filters_and_columns_reach_the_scans(spark, sample_folder, plan_of):
-    plan = plan_of(target_lines(spark, sample_folder))
+@pytest.fixture(params=["broadcasts", "no broadcasts"])
+def session(request, spark):
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "24"}
+    return spark if request.param == "broadcasts" else session_with(spark, large)
+
+
+def pushed_into(table, plan):
+    """The filters of each scan of a table."""
+    return re.findall(rf"Location: .*/{table.name}\.parquet.*\n(?:PushedFilters: (.*))?", plan)
+
+
+def test_a_filter_after_a_salted_join_reaches_the_scan(session, sample_folder, plan_of):
+    (pushed,) = pushed_into(LINES, plan_of(invoiced_quantity_exposure(session, sample_folder)))
+    assert "GreaterThan(qty_invoiced,0.0000)" in pushed
+
+
+def test_the_whole_table_of_lines_is_repriced_in_one_pass(session, sample_folder, plan_of):
+    book = open_book(session, sample_folder)
+    assert len(pushed_into(LINES, plan_of(recalculate(judged_lines(book, STANDARD_RUN), book, only="is_target")))) == 1
+
+
+def test_a_request_for_one_order_filters_the_scans(session, sample_folder, plan_of):
+    book, queue = open_book(session, sample_folder), OrderBook()
+    number = book[LINES].where(STANDARD_RUN.order_filter()).first().order_number
+    queue.add_request(order_number=number)
+    plan = plan_of(orders_by_request(session.createDataFrame(queue.rows[REQUESTS], REQUESTS.schema), book))
+    (lines,), (headers,) = pushed_into(LINES, plan), pushed_into(HEADERS, plan)
+    for wanted in ("In(division_id, [01,02])", "EqualTo(order_type,NP)", f"EqualTo(order_number,{number})"):
+        assert wanted in lines and wanted in headers
+    assert "GreaterThan(issue_date,2025-01-01)" in headers
+
+
+def test_filters_and_columns_reach_the_scans(session, sample_folder, plan_of):
+    plan = plan_of(target_lines(session, sample_folder))
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     assert pushed.count("In(division_id, [01,02])") == pushed.count("EqualTo(order_type,NP)") == 2
     assert "GreaterThan(issue_date,2025-01-01)" in pushed and "In(price_list_id, [4,7])" in pushed
