@@ -6,5 +6,6 @@ on where they stopped, and given an interval in ``every`` they keep following it
 
 The feeds promise no limit on lateness, and a redelivery carries the times of the original. So no
 job uses a watermark, which would drop rows: results do not depend on the order of arrival or on
-where batches end.
+where batches end. History is kept in tables that are cut into parts by week or by key, and a batch
+reads only the parts that it touches.
 """

@@ -2,33 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schema import Table
-from pricewright.session import set_defaults
 from pricewright.sources.book import read_table, table_path
 from pricewright.sources.files import Files
 from pricewright.sources.store import Draft, TableStore
 
 BYTES_PER_BATCH = 8 << 30
 
-# Stream state never expires here, so it is kept on disk and checkpointed by its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_starting = Lock()
-
 FollowUp = Callable[[Draft, DataFrame], Mapping[str, Any] | None]
 
 
@@ -49,21 +36,15 @@ def read_feed(store: TableStore, table: Table, bytes_per_batch: int = BYTES_PER_
     return reader.parquet(path)
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """A stream without the rows it has seen before. Rows that agree in ``key`` must be copies.
+def first_deliveries(draft: Draft, table: Table, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows of a batch that ``table`` does not hold yet, once each.
 
-    Spark shuffles every row before it drops duplicates from a stream, so a row that is redelivered
-    in bulk would flood one task. Copies are therefore first thinned out where they are read.
+    Rows that agree in ``identity`` must be copies. They are thinned out before the shuffle, and can
+    only have an earlier copy in their own part of the table.
     """
-
-    def thin(batches):
-        import pyarrow
-
-        for batch in batches:
-            rows = pyarrow.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key or stream.columns))
+    key = F.struct(*identity)
+    seen = draft.near(table, batch).select(key.alias("seen"))
+    return batch.select(table.columns).distinct().join(seen, key == F.col("seen"), "left_anti")
 
 
 def publish_batches(
@@ -72,12 +53,14 @@ def publish_batches(
     table: Table,
     follow_up: FollowUp | None = None,
     every: str | None = None,
+    identity: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start patching ``table`` with each micro-batch; ``follow_up`` adds to the same commit.
 
     The query stops once the feed is drained, or looks for more ``every`` interval, such as
     '1 minute'. Its checkpoint lies in the store, and the batch number is the commit's run id, so a
-    batch that is replayed after a stop is not published again.
+    batch that is replayed after a stop is not published again. With an ``identity``, only
+    ``first_deliveries`` are passed on.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -85,7 +68,8 @@ def publish_batches(
 
         def work(draft: Draft) -> dict:
             nonlocal consumed
-            staged, consumed = draft.patch(table, batch), True
+            rows = first_deliveries(draft, table, batch, identity) if identity else batch
+            staged, consumed = draft.patch(table, rows), True
             facts = follow_up(draft, staged.rows) if follow_up and staged.count else None
             return {"stream": table.name, "batch_rows": staged.count, **(facts or {})}
 
@@ -94,26 +78,10 @@ def publish_batches(
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{table.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
+        .start()
     )
-    with _starting, _state_on_disk(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``_STATE_SETTINGS`` that the session leaves open, while a query copies them."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Every partition has a state store of its own, so on one machine more than cores only cost time.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    applied = set_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.money import prices_differ
-from pricewright.operators.amounts import NET, PRICE
+from pricewright.operators.amounts import NET
 from pricewright.operators.changes import CHANGE_FIELDS, latest_changes, valid_changes
 from pricewright.operators.lines import with_product
 from pricewright.operators.requests import orders_by_request
 from pricewright.operators.targets import TARGET_TABLES
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.price_feed import CHANGED_LINES, stage_changed_prices
+from pricewright.plans.reprice import log_prices
 from pricewright.schema import (
+    CODE,
     COUNT,
     ID,
+    LINE_FIELDS,
     LINE_KEY,
+    MEASURE,
+    MONEY,
     ORDER_FIELDS,
     PRICE_CHANGES,
     PRICE_KEY,
@@ -25,12 +30,15 @@ from pricewright.schema import (
     Table,
     struct,
 )
-from pricewright.sources.store import REVISION, Draft, TableStore, open_store, with_revision
-from pricewright.sources.versions import Commit
-from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
+from pricewright.sources.store import Draft, TableStore, open_store
+from pricewright.streaming.feeds import publish_batches, read_feed
 
 GOVERNING_PRICES = Table("governing_prices", struct(**CHANGE_FIELDS), PRICE_KEY, unique=True)
-ANSWERED_REQUESTS = REQUESTS.extended("answered_requests")
+MOVE_LOG = Table(
+    "stream_price_log",
+    struct(**LINE_FIELDS, product_id=CODE, batch=COUNT, old_price=MEASURE, new_price=MEASURE, **{NET: MONEY}),
+)
+ANSWERED_REQUESTS = REQUESTS.extended("answered_requests").by_week("requested_at")
 REQUEST_PREVIEWS = Table("request_previews", struct(request_id=ID, **ORDER_FIELDS, targets=COUNT))
 
 
@@ -43,46 +51,54 @@ def follow_repricing(
     just the latest change per product; an older or repeated one changes nothing. Every micro-batch
     publishes the six order tables together. A store has one such stream: started with other
     ``params``, it applies those to the changes still to come.
+
+    Final prices do not depend on where batches end. A price that is published and later taken back
+    does leave a trace: the line's amounts have been worked out again, which mends any stale ones.
     """
     edits = valid_changes(feed.where(params.first_list_filter()))
     latest = latest_changes(edits.where(F.col("unit_price").isNotNull()))
 
     def reprice(draft: Draft, changed: DataFrame) -> dict:
-        return stage_changed_prices(draft, params, changed)
+        facts = stage_changed_prices(draft, params, changed)
+        log_prices(draft, CHANGED_LINES, MOVE_LOG)
+        return facts
 
     return publish_batches(latest, store, GOVERNING_PRICES, reprice, every)
 
 
 def lines_moved_by_stream(store: TableStore) -> DataFrame:
     """The net effect of ``follow_repricing``: the lines not back at their price from before it."""
-    batches = [commit for commit in store.history() if commit.facts.get("stream") == GOVERNING_PRICES.name]
+    book = store.book()
     lines = (
-        store.written(with_revision(CHANGED_LINES), *batches)
+        book[MOVE_LOG]
         .groupBy(*LINE_KEY, "product_id")
         .agg(
-            F.min_by(f"old_{PRICE}", REVISION).alias("old_price"),
-            F.max_by(PRICE, REVISION).alias("new_price"),
-            F.max_by(NET, REVISION).alias(NET),
+            F.min_by("old_price", "batch").alias("old_price"),
+            F.max_by("new_price", "batch").alias("new_price"),
+            F.max_by(NET, "batch").alias(NET),
         )
         .where(prices_differ("old_price", "new_price"))
     )
     # A later change to the same price rewrites no line, but it is the one that governs.
-    book = store.book(batches[-1] if batches else Commit())
     return with_product(lines, book[GOVERNING_PRICES], book).select(
         *LINE_KEY, "product_id", "old_price", "new_price", "change_id", NET
     )
 
 
-def follow_requests(store: TableStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Answer each run request once in ``REQUEST_PREVIEWS``, without changing an order table."""
+def follow_requests(
+    store: TableStore, feed: DataFrame, every: str | None = None, version: int = 0
+) -> StreamingQuery:
+    """Answer each run request once in ``REQUEST_PREVIEWS``, without changing an order table.
+
+    All requests see the tables of one ``version``, whatever else is published meanwhile.
+    """
 
     def answer(draft: Draft, requests: DataFrame) -> dict[str, int]:
-        book = draft.book.require(*TARGET_TABLES)
-        previews = orders_by_request(requests, book)
-        return {"previewed_orders": draft.patch(REQUEST_PREVIEWS, previews).count}
+        book = store.book(store.version(version), draft.extract).require(*TARGET_TABLES)
+        previews = draft.patch(REQUEST_PREVIEWS, orders_by_request(requests, book))
+        return {"previewed_orders": previews.count, "answered_from": version}
 
-    requests = first_deliveries(feed, ["request_id"])
-    return publish_batches(requests, store, ANSWERED_REQUESTS, answer, every)
+    return publish_batches(feed, store, ANSWERED_REQUESTS, answer, every, ["request_id"])
 
 
 def stream_reprice_on_change(
@@ -99,9 +115,12 @@ def stream_reprice_on_change(
 
 
 def stream_request_previews(
-    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None, version: int = 0
 ) -> DataFrame:
-    """The orders that each arriving request would touch, with their number of targets."""
+    """The orders that each arriving request would touch, with their number of targets.
+
+    The answers come from the store's ``version``, by default the input.
+    """
     store = open_store(spark, source, root)
-    follow_requests(store, read_feed(store, REQUESTS), every).awaitTermination()
+    follow_requests(store, read_feed(store, REQUESTS), every, version).awaitTermination()
     return store.book()[REQUEST_PREVIEWS]

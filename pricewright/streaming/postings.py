@@ -49,7 +49,11 @@ LOOK_BACK = timedelta(hours=168)
 LINE_MOVEMENTS = Table(
     "line_movements",
     struct(posting_id=ID, **LINE_FIELDS, posting_type=CODE, qty=MEASURE, posted_at=INSTANT),
-)
+).by_hash(LINE_KEY)
+STARTING_QUANTITIES = Table(
+    "starting_quantities",
+    struct(**LINE_FIELDS, qty_ordered=MEASURE, qty_invoiced=MEASURE, qty_delivered=MEASURE),
+).by_hash(LINE_KEY)
 LINE_CLOSURES = Table(
     "line_closures",
     struct(**LINE_FIELDS, closed_at=INSTANT, reopenings=COUNT, is_pending=FLAG),
@@ -59,7 +63,9 @@ LINE_CLOSURES = Table(
 
 _INVOICE_FIELDS = {"posting_id": ID, "product_id": CODE, "posted_at": INSTANT, "billed_price": MEASURE}
 
-BILLING_EVENTS = Table("billing_events", struct(**_INVOICE_FIELDS, **EFFECT_FIELDS))
+BILLING_EVENTS = Table("billing_events", struct(**_INVOICE_FIELDS, **EFFECT_FIELDS)).by_week(
+    "coalesce(posted_at, changed_at)"
+)
 """Invoices and price changes; a row fills the columns of one or the other."""
 
 INVOICE_VERDICTS = Table(
@@ -75,16 +81,17 @@ def follow_line_closures(
 ) -> StreamingQuery:
     """Keep ``LINE_CLOSURES`` for the lines that are pending in the store's input.
 
-    The input's quantities are the starting point even if a batch job has since merged the same
-    postings into the published lines.
+    The input's quantities at the first batch are the starting point, even if a batch job or a fresh
+    extract later brings the same postings into the lines.
     """
-    pending = store.book(Commit())[LINES].where(is_pending())
-    quantities = pending.select(*LINE_KEY, "qty_ordered", *QUANTITY_OF.values())
 
     def replay(draft: Draft, new: DataFrame) -> dict[str, int]:
-        received = draft.current(LINE_MOVEMENTS)
-        history = new.unionByName(matching(draft.book[LINE_MOVEMENTS], new, LINE_KEY)).distinct()
-        closures = line_closures(salted_lookup(history, quantities, LINE_KEY, origin=received), received)
+        if not draft.location(STARTING_QUANTITIES).base:
+            draft.replace(STARTING_QUANTITIES, store.book(Commit())[LINES].where(is_pending()))
+        received, quantities = (draft.near(table, new) for table in (LINE_MOVEMENTS, STARTING_QUANTITIES))
+        history = matching(received, new, LINE_KEY).distinct()
+        postings = salted_lookup(history, quantities, LINE_KEY, origin=received, distinct_by=["posting_id"])
+        closures = line_closures(postings, received)
         return {"replayed_lines": draft.patch(LINE_CLOSURES, closures).count}
 
     movements = valid_postings(feed).select(LINE_MOVEMENTS.columns)
@@ -136,10 +143,11 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
         F.max(F.coalesce(posted, shifted(changed, LOOK_BACK))).alias("until"),
     )
     since, until = F.col("since"), F.col("until")
-    received = draft.current(BILLING_EVENTS)
-    events = salted_lookup(received, spans, BY_PRODUCT)
-    invoices = events.where(posted.between(since, until)).select(*_INVOICE_FIELDS).distinct()
-    edits = events.where(changed.between(shifted(since, -LOOK_BACK), until))
+    # A change reaches into the next week at most, and an invoice looks back into the last.
+    judged, received = (draft.parts(BILLING_EVENTS, _weeks_around(new, first)) for first in (0, -1))
+    invoices = salted_lookup(judged, spans, BY_PRODUCT, origin=received).where(posted.between(since, until))
+    invoices = invoices.select(*_INVOICE_FIELDS).distinct()
+    edits = salted_lookup(received, spans, BY_PRODUCT).where(changed.between(shifted(since, -LOOK_BACK), until))
 
     change = F.col("change")
     is_recent = change["changed_at"] >= shifted(posted, -LOOK_BACK)
@@ -151,3 +159,9 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
         }
     )
     return {"judged_invoices": draft.patch(INVOICE_VERDICTS, verdicts).count}
+
+
+def _weeks_around(events: DataFrame, first: int) -> DataFrame:
+    """For each event, the weeks from ``first`` after its own to the one after its own."""
+    week = F.expr(BILLING_EVENTS.part)
+    return events.select(F.explode(F.sequence(week + first, week + 1)))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,57 +18,44 @@ from pricewright.schema import (
     CODE,
     COUNT,
     DATE,
+    FLAG,
     ID,
     INSTANT,
-    MEASURE,
     PRICE_CHANGES,
-    PRICE_FIELDS,
     PRICE_KEY,
     Table,
     struct,
 )
 from pricewright.session import side_by_side
+from pricewright.sources.book import Book
 from pricewright.sources.store import Draft, TableStore, open_store
-from pricewright.streaming.feeds import first_deliveries, publish_batches, read_feed
+from pricewright.streaming.feeds import publish_batches, read_feed
 
 BURST_GAP = timedelta(minutes=30)
 
-RECEIVED_CHANGES = PRICE_CHANGES.extended("received_price_changes")
-CURRENT_PRICES = Table("current_prices", struct(**CHANGE_FIELDS, change_count=COUNT), PRICE_KEY, unique=True)
+RECEIVED_CHANGES = PRICE_CHANGES.extended("received_price_changes").by_week("received_at")
+CURRENT_PRICES = Table(
+    "current_prices", struct(**CHANGE_FIELDS, change_count=COUNT), PRICE_KEY, unique=True
+).by_hash(PRICE_KEY)
+
+_DAY = {"price_list_id": CODE, "change_day": DATE}
+_COUNTS = ["change_count", "deletions", "product_count", "late_changes"]
+_START_OF_DAY = "timestamp_seconds(86400L * unix_date(change_day))"
 
 DAILY_COUNTS = Table(
-    "daily_price_change_counts",
-    struct(
-        price_list_id=CODE,
-        change_day=DATE,
-        change_count=COUNT,
-        deletions=COUNT,
-        product_count=COUNT,
-        late_changes=COUNT,
-    ),
-    ["price_list_id", "change_day"],
-    unique=True,
-)
+    "daily_price_change_counts", struct(**_DAY, **dict.fromkeys(_COUNTS, COUNT)), list(_DAY), unique=True
+).by_week(_START_OF_DAY)
+COUNTED_MARKS = Table(
+    "counted_price_change_marks", struct(**_DAY, change=ID, deleted=FLAG, late=FLAG, product=CODE)
+).by_week(_START_OF_DAY)
 
-EDIT_SLOTS = Table(
-    "price_edit_slots",
-    struct(**CHANGE_FIELDS, slot=INSTANT, started_at=INSTANT, edits=COUNT),
-    [*PRICE_KEY, "slot"],
-    unique=True,
-)
-
-EDIT_BURSTS = Table(
-    "price_edit_bursts",
-    struct(
-        **PRICE_FIELDS,
-        started_at=INSTANT,
-        ended_at=INSTANT,
-        edits=COUNT,
-        last_change_id=ID,
-        settled_price=MEASURE,
-    ),
-    PRICE_KEY,
-)
+GROUPED_EDITS = Table("grouped_price_edits", struct(**CHANGE_FIELDS)).by_week("changed_at")
+DAILY_BURSTS = Table(
+    "daily_price_edit_bursts",
+    struct(**CHANGE_FIELDS, change_day=DATE, started_at=INSTANT, edits=COUNT),
+    [*PRICE_KEY, "change_day"],
+).by_week(_START_OF_DAY)
+"""Bursts cut at UTC midnight, each with its last change; ``edit_bursts`` puts them together."""
 
 
 def follow_prices(store: TableStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -79,7 +67,7 @@ def follow_prices(store: TableStore, feed: DataFrame, every: str | None = None)
     def upsert(draft: Draft, received: DataFrame) -> dict[str, int]:
         new = valid_changes(received).withColumn("change_count", F.lit(1))
         merged = (
-            union_all([matching(draft.book[CURRENT_PRICES], new, PRICE_KEY), new])
+            union_all([matching(draft.near(CURRENT_PRICES, new), new, PRICE_KEY), new])
             .groupBy(PRICE_KEY)
             .agg(latest_effect().alias("latest"), F.sum("change_count").alias("change_count"))
         )
@@ -90,8 +78,7 @@ def follow_prices(store: TableStore, feed: DataFrame, every: str | None = None)
         )
         return {"upserted_prices": prices.count, **quarantined}
 
-    received = first_deliveries(feed, ["change_id"])
-    return publish_batches(received, store, RECEIVED_CHANGES, upsert, every)
+    return publish_batches(feed, store, RECEIVED_CHANGES, upsert, every, ["change_id"])
 
 
 def follow_daily_counts(
@@ -99,8 +86,8 @@ def follow_daily_counts(
 ) -> StreamingQuery:
     """Keep ``DAILY_COUNTS`` per list and UTC day of the change.
 
-    A stream cannot count distinct values, but it can drop duplicates. Each change therefore
-    becomes two marks, one for itself and one for its product, and only new marks are counted.
+    Each change becomes two marks, one for itself and one for its product. Only new marks are added
+    to the counts, so the number of distinct products is exact.
     """
     nothing = F.lit(None)
     of_change = ["change_id", "is_deleted", "is_late", nothing]
@@ -110,46 +97,50 @@ def follow_daily_counts(
         utc_day("changed_at").alias("change_day"),
         F.stack(F.lit(2), *of_change, *of_product).alias("change", "deleted", "late", "product"),
     )
-    counts = (
-        first_deliveries(marks)
-        .groupBy(*DAILY_COUNTS.key)
-        .agg(
-            F.count("change").alias("change_count"),
-            F.count_if("deleted").alias("deletions"),
-            F.count("product").alias("product_count"),
-            F.count_if("late").alias("late_changes"),
-        )
-    )
-    return publish_batches(counts, store, DAILY_COUNTS, every=every)
+
+    def count(draft: Draft, new: DataFrame) -> dict[str, int]:
+        figures = [F.count("change"), F.count_if("deleted"), F.count("product"), F.count_if("late")]
+        added = new.groupBy(*_DAY).agg(*figures).toDF(*DAILY_COUNTS.columns)
+        counts = union_all([matching(draft.near(DAILY_COUNTS, new), new, DAILY_COUNTS.key), added])
+        totals = counts.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        return {"counted_days": draft.patch(DAILY_COUNTS, totals).count}
+
+    return publish_batches(marks, store, COUNTED_MARKS, count, every, [*_DAY, "change", "product"])
 
 
 def follow_edit_bursts(
     store: TableStore, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``EDIT_BURSTS``: runs of edits to one price with no gap longer than ``BURST_GAP``.
+    """Keep ``DAILY_BURSTS``: runs of edits to one price with no gap longer than ``BURST_GAP``.
 
-    The stream sums edits per time slot of that length, since edits in one slot always share a
-    burst. Bursts are then put together from slots, of which a price has at most 48 a day however
+    New edits are summed per time slot of that length, since edits in one slot always share a burst.
+    The slots are then merged with that day's bursts. A price has at most 48 of either a day, however
     often it is edited.
     """
-    slot = F.window("changed_at", f"{BURST_GAP.seconds} seconds")
-    slots = (
-        first_deliveries(valid_changes(feed), ["change_id"])
-        .groupBy(*PRICE_KEY, slot)
-        .agg(
-            F.min("changed_at").alias("started_at"),
-            F.count("*").alias("edits"),
-            latest_effect().alias("latest"),
+
+    def regroup(draft: Draft, new: DataFrame) -> dict[str, int]:
+        key, slot = DAILY_BURSTS.key, F.window("changed_at", f"{BURST_GAP.seconds} seconds")
+        edits = new.withColumns(
+            {"change_day": utc_day("changed_at"), "started_at": F.col("changed_at"), "edits": F.lit(1)}
         )
-        .select("*", "latest.*", F.col("window.start").alias("slot"))
+        known = matching(draft.near(DAILY_BURSTS, edits), edits, key)
+        bursts = _merged(union_all([known, _summed(edits, key, slot)]), key)
+        return {"regrouped_bursts": draft.patch(DAILY_BURSTS, bursts).count}
+
+    return publish_batches(valid_changes(feed), store, GROUPED_EDITS, regroup, every, ["change_id"])
+
+
+def edit_bursts(book: Book) -> DataFrame:
+    """The bursts that ``follow_edit_bursts`` has published, whole across midnight."""
+    return _merged(book[DAILY_BURSTS], PRICE_KEY).selectExpr(
+        *PRICE_KEY,
+        "started_at",
+        "changed_at AS ended_at",
+        "edits",
+        "change_id AS last_change_id",
+        "unit_price AS settled_price",
     )
 
-    def regroup(draft: Draft, updated: DataFrame) -> dict[str, int]:
-        bursts = _bursts(matching(draft.current(EDIT_SLOTS), updated, PRICE_KEY))
-        return {"regrouped_bursts": draft.patch(EDIT_BURSTS, bursts).count}
-
-    return publish_batches(slots, store, EDIT_SLOTS, regroup, every)
-
 
 def stream_price_list_sync(
     spark: SparkSession, source: str, root: str | None = None, every: str | None = None
@@ -177,20 +168,20 @@ def stream_price_edit_bursts(
     """Every burst of quick edits with the price it settled on, so orders are repriced only once."""
     store = open_store(spark, source, root)
     follow_edit_bursts(store, read_feed(store, PRICE_CHANGES), every).awaitTermination()
-    return store.book()[EDIT_BURSTS]
+    return edit_bursts(store.book())
 
 
-def _bursts(slots: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(PRICE_KEY).orderBy("slot")
-    continues = F.col("started_at") <= shifted(F.lag("changed_at").over(in_time), BURST_GAP)
-    numbered = slots.withColumn("opens", ~holds(continues)).withColumn(
-        "burst", F.count_if("opens").over(in_time)
-    )
-    last = latest_effect()
-    return numbered.groupBy(*PRICE_KEY, "burst").agg(
-        F.min("started_at").alias("started_at"),
-        last["changed_at"].alias("ended_at"),
-        F.sum("edits").alias("edits"),
-        last["change_id"].alias("last_change_id"),
-        last["unit_price"].alias("settled_price"),
-    )
+def _merged(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join the spans of edits that overlap or lie within ``BURST_GAP`` of each other."""
+    in_time = Window.partitionBy(*key).orderBy("started_at", "change_id")
+    reached = F.max("changed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ~holds(F.col("started_at") <= shifted(reached, BURST_GAP))
+    numbered = spans.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_time))
+    return _summed(numbered, key, F.col("burst"))
+
+
+def _summed(spans: DataFrame, key: Sequence[str], group: Column) -> DataFrame:
+    """One span for each ``group`` of a key's spans, from ``started_at`` to its last change."""
+    figures = [F.min("started_at").alias("started_at"), F.sum("edits").alias("edits")]
+    summed = spans.groupBy(*key, group).agg(*figures, latest_effect().alias("last"))
+    return summed.select(*key, "started_at", "edits", "last.*")

@@ -1,24 +1,28 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
+from collections import defaultdict
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricewright import STANDARD_RUN, TableStore
+from pricewright import STANDARD_RUN, TableStore, reprice
 from pricewright.plans.drills import DisturbedStore
 from pricewright.plans.price_feed import reprice_from_feed
 from pricewright.plans.repairs import rebuild_order_totals
-from pricewright.schema import ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS
+from pricewright.schema import LINES, ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS
 from pricewright.session import side_by_side
 from pricewright.streaming import orders, postings, prices, results_sql
 from pricewright.streaming.feeds import read_feed
 from tests.messy import messy_tables
+from tests.orders import OrderBook
 from tests.support import (
     assert_invalid_changes_quarantined_once,
     assert_matches_sql,
     assert_same_tables,
+    bag,
     write_rows,
     write_tables,
 )
@@ -118,7 +122,6 @@ def test_a_running_stream_publishes_each_delivery_and_quarantines_once(arrivals)
     finally:
         query.stop()
     assert_invalid_changes_quarantined_once(store)
-    assert list(Path(store.root).rglob("*.changelog")), "the state is kept in RocksDB"
     assert store.spark.conf.getAll == settings
 
 
@@ -131,3 +134,78 @@ def test_continuous_repricing_publishes_the_tables_of_the_batch_job(arrivals, tm
     set_prices = batch.book()[PRICE_CHANGES].where("change_type = 'set' AND unit_price IS NOT NULL")
     reprice_from_feed(batch, set_prices, STANDARD_RUN)
     assert_same_tables(store.book(), batch.book())
+    assert list(Path(store.root).rglob("*.changelog")), "the state is kept in RocksDB"
+
+
+class Deliveries:
+    """A store over a hand-made book, which notes the parts of its tables that each batch opens."""
+
+    def __init__(self, spark, folder, book, monkeypatch):
+        self.store = TableStore(spark, folder / "store", book.write(folder / "input"))
+        self.opened, self._numbers, parts = defaultdict(set), count(), TableStore.parts
+
+        def noted(store, table, *arguments):
+            rows = parts(store, table, *arguments)
+            self.opened[table] |= {Path(file).parent.name for file in rows.inputFiles()}
+            return rows
+
+        monkeypatch.setattr(TableStore, "parts", noted)
+
+    def batch(self, stream, *rows):
+        self.opened.clear()
+        for feed in FEEDS:
+            if own := [row for row in rows if feed.columns[0] in row]:
+                write_rows(self.store.source, feed, own, f"delivery-{next(self._numbers)}")
+        return stream(self.store.spark, self.store.source, self.store.root)
+
+    def parts_of(self, table):
+        return {Path(file).parent.name for file in self.store.book()[table].inputFiles()}
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path, monkeypatch):
+    return lambda book: Deliveries(spark, tmp_path, book, monkeypatch)
+
+
+@pytest.mark.parametrize("stream, sql", STREAMS[:5], ids=[stream.__name__ for stream, _ in STREAMS[:5]])
+def test_a_small_late_batch_counts_and_opens_only_the_parts_it_touches(deliveries, stream, sql):
+    book, events = OrderBook(), OrderBook()
+    keys = [book.add_order(f"P{month}") for month in range(1, 13)]
+    history = [events.add_change(f"P{month}", "11", f"{month:02}-10 23:40") for month in range(1, 13)]
+    history += [events.add_invoice(key, "2 10", f"{month:02}-17 08:00") for month, key in enumerate(keys, 1)]
+    history.append(events.add_change("P3", "12", "03-11 00:30"))
+    late = [
+        events.add_change("P3", "13", "03-11 00:05", received="04-20"),
+        events.add_change("P3", "10", "03-11 23:00", received="04-20"),
+        events.add_invoice(keys[2], "1 9", "03-12"),
+    ]
+    feeds = deliveries(book)
+    before = bag(feeds.batch(stream, *history))
+
+    result = feeds.batch(stream, *late, *late, history[2], history[14])
+
+    assert_matches_sql(result, sql, feeds.store.source, not_empty=True)
+    assert bag(result) != before and any(feeds.opened.values())
+    assert all(3 * len(parts) <= len(feeds.parts_of(table)) for table, parts in feeds.opened.items())
+
+
+def test_a_price_that_is_taken_back_is_not_reported_but_leaves_recalculated_amounts(deliveries):
+    book, events = OrderBook(), OrderBook()
+    book.add_order("A", nets="29 35.09")
+    feeds = deliveries(book)
+    assert feeds.batch(orders.stream_reprice_on_change, events.add_change("A", "12", "01-05")).count() == 1
+    assert feeds.batch(orders.stream_reprice_on_change, events.add_change("A", "10", "01-06")).isEmpty()
+    line = feeds.store.book()[LINES].first()
+    assert (line.unit_price_excl_tax, line.net_subtotal_excl_tax) == (10, 30)
+
+
+def test_previews_do_not_change_with_what_else_is_published(deliveries):
+    book, events = OrderBook(), OrderBook()
+    book.add_order("A")
+    for _ in range(2):
+        events.add_request()
+    feeds, (first, second) = deliveries(book), events.rows[REQUESTS]
+    feeds.batch(orders.stream_request_previews, first)
+    reprice(feeds.store, STANDARD_RUN)
+    previews = feeds.batch(orders.stream_request_previews, first, second)
+    assert bag(previews.select("request_id", "order_number", "targets")) == {(1, "A", 1): 1, (2, "A", 1): 1}
