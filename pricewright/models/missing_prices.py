@@ -8,27 +8,31 @@ the graph in which two lists are linked by the products they share.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.components import link_to_lowest, with_components
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, salted_lookup
 from pricewright.operators.prices import BY_PRODUCT
 from pricewright.schema import PRICE_KEY, PRICE_LISTS
 from pricewright.sources.book import Source, open_book
 from pricewright.sources.scratch import materialize
 
-MAX_DIRECT_LISTS = 64
-"""Up to this many lists the system is summed in one pass and solved exactly; beyond, iteratively."""
+MAX_LISTS = 250_000
+"""The list effects are the model's parameters, and a few hundred numbers for each are held in one place."""
 
 _BY_LIST = ["price_list_id"]
-_TOLERANCE = 1e-16
+_DIRECTIONS = 24
+_TOLERANCE = 1e-18
+_NEGLIGIBLE = 1e-12
 
 
-def missing_price_model(
-    spark: SparkSession, source: Source, max_direct_lists: int = MAX_DIRECT_LISTS
-) -> DataFrame:
+def missing_price_model(spark: SparkSession, source: Source) -> DataFrame:
     """An ``estimated_price`` for each list entry without a positive price.
 
     It is null unless a chain of known prices links the product to the list. ``known_prices`` is
@@ -40,11 +44,9 @@ def missing_price_model(
     entries = materialize(entries, "list-entries")
     known, wanted = entries.where("n > 0"), entries.where("n = 0")
 
-    lists = [row[0] for row in known.select(_BY_LIST).distinct().take(max_direct_lists + 1)]
-    if 0 < len(lists) <= max_direct_lists:
-        effects = _solve_directly(known, sorted(lists))
-    else:
-        effects = _solve_iteratively(known)
+    first_lists = known.groupBy("product_id").agg(F.min("price_list_id").alias("first_list"))
+    links = link_to_lowest(lookup(known, first_lists, BY_PRODUCT).select(*_BY_LIST, "first_list"))
+    effects = with_components(_list_effects(known), "price_list_id", links, "component")
 
     products = (
         lookup(known, effects, _BY_LIST)
@@ -78,51 +80,49 @@ def _deviations(known: DataFrame, **values: Column) -> DataFrame:
     return centred.groupBy(_BY_LIST).agg(F.sum("n").alias("weight"), *sums)
 
 
-def _solve_directly(known: DataFrame, lists: list[str]) -> DataFrame:
-    """Each list's ``effect`` and ``component``, from the whole system: one short row per list."""
-    units = {f"unit_{i}": (F.col("price_list_id") == name).cast("int") for i, name in enumerate(lists)}
-    rows = sorted(_deviations(known, rhs=F.col("y"), **units).collect())
-    matrix = np.array([[row[unit] for unit in units] for row in rows])
+def _list_effects(known: DataFrame) -> DataFrame:
+    """Each list's ``effect``, up to a constant for each group of linked lists."""
+    spark = known.sparkSession
+    system = _deviations(known, rhs=F.col("y")).limit(MAX_LISTS + 1).toArrow().sort_by("price_list_id")
+    if system.num_rows > MAX_LISTS:
+        raise ValueError(f"the model takes at most {MAX_LISTS} price lists")
 
-    reach = (matrix != 0) | np.eye(len(lists), dtype=bool)
-    components = np.linalg.matrix_power(reach, len(lists)).argmax(axis=1)
-    # Effects are only fixed up to a constant per component, so its first list is set to zero.
-    free = components != np.arange(len(lists))
-    effects, rhs = np.zeros(len(lists)), np.array([row.rhs for row in rows])
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], rhs[free])
+    def by_list(**vectors: np.ndarray) -> DataFrame:
+        return spark.createDataFrame(pa.table({"price_list_id": system["price_list_id"], **vectors}))
 
-    solved = [
-        F.struct(F.lit(name), F.lit(effect), F.lit(lists[component]))
-        for name, effect, component in zip(lists, effects.tolist(), components)
-    ]
-    frame = known.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*solved)))
-    return frame.toDF("price_list_id", "effect", "component")
-
-
-def _solve_iteratively(known: DataFrame) -> DataFrame:
-    """The same by preconditioned conjugate gradients, with every vector a table of lists."""
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    scaled = residual / F.col("weight")
-
-    def dot(vectors: DataFrame, one: Column, other: Column) -> float:
-        return vectors.agg(F.sum(one * other)).first()[0] or 0.0
-
-    state = materialize(_deviations(known, residual=F.col("y")), "list-effects")
-    state = state.withColumns({"effect": F.lit(0.0), "direction": scaled})
-    error = dot(state, residual, scaled)
-    good_enough, steps_left = _TOLERANCE * max(error, 1.0), 10 * state.count() + 100
-    while error > good_enough:
-        if not (steps_left := steps_left - 1):
-            raise ArithmeticError("the list effects did not converge")
-        spread = lookup(known, state.select(*_BY_LIST, direction), _BY_LIST)
-        images = _deviations(spread, image=direction).drop("weight")
-        state = materialize(state.drop("image").join(images, _BY_LIST), "list-effects")
-        step = error / dot(state, direction, image)
-        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        state, last_error = state.withColumns(moved), error
-        error = dot(state, residual, scaled)
-        state = state.withColumn("direction", scaled + error / last_error * direction)
+    def times_matrix(block: np.ndarray) -> np.ndarray:
+        vectors = {f"vector_{number}": vector for number, vector in enumerate(block.T)}
+        spread = salted_lookup(known, by_list(**vectors), _BY_LIST, distinct_by=BY_PRODUCT)
+        images = _deviations(spread, **{name: F.col(name) for name in vectors}).toArrow()
+        return np.column_stack(images.sort_by("price_list_id").select(list(vectors)).columns)
 
-    first_lists = known.groupBy("product_id").agg(F.min("price_list_id").alias("first_list"))
-    links = link_to_lowest(lookup(known, first_lists, BY_PRODUCT).select(*_BY_LIST, "first_list"))
-    return with_components(state.select(*_BY_LIST, "effect"), "price_list_id", links, "component")
+    return by_list(effect=solve(times_matrix, system["rhs"].to_numpy(), system["weight"].to_numpy()))
+
+
+def solve(times_matrix: Callable[[np.ndarray], np.ndarray], rhs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Solve a consistent semidefinite system by block conjugate gradients, scaled by ``weights``.
+
+    Each product with the matrix is a pass over the prices, so a pass tries many directions at once.
+    The search therefore ends after about one pass for every ``_DIRECTIONS`` unknowns, or sooner.
+    """
+    solution, residual, scale = np.zeros(len(rhs)), rhs.copy(), weights[:, None]
+    good_enough = _TOLERANCE * max(rhs @ (rhs / weights), 1.0)
+    block, recent = np.random.default_rng(0).normal(size=(len(rhs), _DIRECTIONS)), deque(maxlen=2)
+    while residual @ (residual / weights) > good_enough:
+        if not recent:
+            block = np.column_stack([residual / weights, block])
+        for directions, images in [*recent, *recent]:
+            block = block - directions @ (images.T @ block)
+        basis, lengths, _ = np.linalg.svd(block * np.sqrt(scale), full_matrices=False)
+        block = basis[:, lengths > _NEGLIGIBLE * lengths[0]] / np.sqrt(scale)
+        images = times_matrix(block)
+        curvatures, mixtures = np.linalg.eigh(block.T @ images)
+        mixtures = mixtures[:, curvatures > _NEGLIGIBLE] / np.sqrt(curvatures[curvatures > _NEGLIGIBLE])
+        if not mixtures.size:
+            break
+        directions, images = block @ mixtures, images @ mixtures
+        steps = directions.T @ residual
+        solution, residual = solution + directions @ steps, residual - images @ steps
+        recent.append((directions, images))
+        block = images / scale
+    return solution

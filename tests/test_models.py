@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricewright import Book, open_book
 from pricewright.models.invoice_soon import invoice_soon_model
 from pricewright.models.invoice_soon_sql import LABELLED_LINES
-from pricewright.models.missing_prices import missing_price_model
+from pricewright.models.missing_prices import missing_price_model, solve
 from pricewright.schema import INPUT_TABLES, LINE_KEY, LINES, POSTINGS, PRICE_LISTS
 from tests.messy import HOT_ORDER
 from tests.orders import decimals
@@ -52,15 +52,31 @@ def test_missing_prices_are_the_least_squares_fit(setup):
     assert_fits_like_dense(missing_price_model(spark, folder), folder)
 
 
-@pytest.mark.parametrize("max_direct_lists", [64, 2], ids=["direct", "iterative"])
-def test_missing_prices_follow_chains_of_lists_and_stop_where_they_end(spark, tmp_path, max_direct_lists):
+def test_missing_prices_follow_chains_of_lists_and_stop_where_they_end(spark, tmp_path):
     chain = "A p 10, B p 20, B p 22, B q 3, C q 9, C r 100, D r 50, A s 7, C s 45"
     island = "X x 5, Y x 6, Y y 1, Z z 2"
     wanted = "A r null, D p 0, X y -1, X p null, A z 0, A new null, Empty p null"
     entries = [entry.split() for entry in f"{chain}, {island}, {wanted}".split(", ")]
     rows = [dict(zip(PRICE_LISTS.columns, [name, item, *decimals(price)])) for name, item, price in entries]
     folder = write_tables(tmp_path, {PRICE_LISTS: rows})
-    assert_fits_like_dense(missing_price_model(spark, folder, max_direct_lists), folder)
+    assert_fits_like_dense(missing_price_model(spark, folder), folder)
+
+
+@pytest.mark.parametrize("lists", [2, 64, 65, 500])
+def test_a_chain_of_lists_of_any_length_takes_few_passes(lists):
+    random, passes = np.random.default_rng(lists), []
+    steps = np.diff(np.eye(lists), axis=0)
+    laplacian = steps.T * random.integers(1, 1000, lists - 1) @ steps
+    effects = random.normal(size=lists)
+
+    def times_matrix(block):
+        passes.append(block)
+        return laplacian @ block
+
+    found = solve(times_matrix, laplacian @ effects, 2 * laplacian.diagonal())
+
+    assert found - found[0] == pytest.approx(effects - effects[0], abs=1e-5)
+    assert len(passes) <= lists // 24 + 2
 
 
 def test_every_open_line_gets_its_label_and_a_probability(setup):
