@@ -23,6 +23,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.round((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * _micros(timedelta(days=1)))
+
+
 def month_label(day: Column | str) -> Column:
     """The month of a date as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")
