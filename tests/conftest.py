@@ -38,6 +38,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -63,10 +65,11 @@ def store(spark, messy_folder, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def setups(spark, cluster_like, sample_folder, messy_folder, empty_folder):
+def setups(spark, cluster_like, data_root, sample_folder, messy_folder, empty_folder):
     """A session and an input folder for each kind of data."""
     return {
         "sample": (spark, sample_folder),
+        "odd": (spark, f"{data_root}/odd"),
         "messy": (cluster_like, messy_folder),
         "empty": (spark, empty_folder),
     }

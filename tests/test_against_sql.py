@@ -1,6 +1,7 @@
 """Every job and report whose result SQL can state returns exactly what DuckDB computes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -37,9 +38,11 @@ from pricewright.reports import (
     price_lists_sql,
     requests,
     requests_sql,
+    schedules,
+    schedules_sql,
 )
 from pricewright.streaming import orders, postings, prices, results_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_declared_types, assert_matches_sql
 
 CASES = [
     (runs.reprice_pending_orders, runs_sql.RUN_SUMMARY),
@@ -116,6 +119,7 @@ CASES = [
     (previews.reprice_until_stable, previews_sql.PRICE_CYCLES),
     (replay.request_replay, runs_sql.REPLAYED_PRICES),
     (requests.request_conflict_groups, requests_sql.CONFLICT_GROUPS),
+    (schedules.schedule_backtest, schedules_sql.OUTDATED_INVOICES),
 ]
 
 
@@ -125,7 +129,11 @@ def checks(request, setups):
 
     def check(data, query, sql):
         session, folder = setups[data]
-        assert_matches_sql(query(session, folder), sql, folder, not_empty=data != "empty")
+        if not Path(folder).is_dir() and data == "odd":
+            pytest.skip("the samples have no copy with nulls and repeated rows")
+        result = query(session, folder)
+        assert_matches_sql(result, sql, folder, not_empty=data != "empty")
+        assert_declared_types(result, query.__name__)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
@@ -133,7 +141,7 @@ def checks(request, setups):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("data", ["sample", "odd", "messy", "empty"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
 def test_result_equals_sql(checks, data, query, sql):
     checks[data, query].result()
