@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pricewright.llm import ngrams
 from pricewright.llm.array_files import map_arrays, write_arrays
 from pricewright.llm.batches import Batches, map_batches, portions, text_as_string
-from pricewright.llm.ngrams import FIRST_WORD, SHORT_CODES, Vocabulary, Words
+from pricewright.llm.ngrams import FIRST_WORD, PAD, SHORT_CODES, Vocabulary, Words
 from pricewright.llm.trie import Trie, Weights, backoff_of, decode_counts, encode_counts, share_of
 from pricewright.operators.ordered import in_order, running_sum
 from pricewright.sources.files import Files, PrivateFolder
@@ -213,8 +213,9 @@ def _count_shards(texts: DataFrame, model: LanguageModel, counts_folder: str, ch
             yield _parcels(0, {to: ngrams.pack_windows(windows[:, own], counts[own]) for to, own in stretches})
 
     def merged(parcels: pa.Table) -> pa.Table:
-        windows, counts = _merge(parcels["parcel"].to_pylist(), model.order)
-        summary = _write_counted_shard(model, counts_folder, parcels["to"][0].as_py(), windows, counts)
+        shard = parcels["to"][0].as_py()
+        windows, counts = _merge(model, shard, parcels["parcel"].to_pylist())
+        summary = _write_counted_shard(model, counts_folder, shard, windows, counts)
         return pa.Table.from_pylist([summary], _SUMMARIES)
 
     parcels = map_batches(texts, counted, from_arrow_schema(_PARCELS))
@@ -223,8 +224,15 @@ def _count_shards(texts: DataFrame, model: LanguageModel, counts_folder: str, ch
     return summaries or [Row(**_write_counted_shard(model, counts_folder, 0, nothing, nothing[0]))]
 
 
-def _merge(parcels: Iterable[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    counted = np.hstack([np.vstack(ngrams.unpack_windows(parcel, order)) for parcel in parcels])
+def _merge(model: LanguageModel, shard: int, parcels: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's distinct windows and their counts.
+
+    A new window just before the next border can share a context with it that only the next shard has
+    seen. So the border's contexts are added here too, with a count of zero.
+    """
+    contexts = model.borders()[:-1, shard : shard + 1]
+    border = np.pad(np.pad(contexts, [(0, 1), (0, 0)], constant_values=PAD), [(0, 1), (0, 0)])
+    counted = np.hstack([border, *(np.vstack(ngrams.unpack_windows(one, model.order)) for one in parcels)])
     windows, positions = ngrams.distinct(counted[:-1])
     return windows, np.bincount(positions, counted[-1]).astype(np.int64)
 
