@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from functools import cache
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 
@@ -21,16 +21,19 @@ FEATURES = (
     "short_words",
     "repeated_words",
     "doubled_words",
-    "repeated_pairs",
+    "repeated_phrases",
     "repeated_lines",
     "finished_lines",
 )
 
 _AT_ONCE = 1 << 20
+# Any long text repeats its words, so they are counted stretch by stretch. Phrases repeat only by copying.
+_STRETCH_WORDS = 100
+_PHRASE_WORDS = 4
 
 
 def measure(text: str) -> list[float] | None:
-    """The ``FEATURES`` of a whole text, each from 0 to about 1; none if it has no words."""
+    """The ``FEATURES`` of a whole text, each from 0 to 1; none if it has no words."""
     words = text.split()
     if not words:
         return None
@@ -40,17 +43,19 @@ def measure(text: str) -> list[float] | None:
     visible = max(len(text) - spaces, 1)
     lengths = np.fromiter(map(len, words), np.int32, len(words))
     lines = [line for line in map(str.strip, text.splitlines()) if line]
+    stretches = (words[start : start + _STRETCH_WORDS] for start in range(0, len(words), _STRETCH_WORDS))
+    phrases = set(zip(*(islice(words, skip, None) for skip in range(_PHRASE_WORDS))))
     return [
-        math.log10(len(words)) / 4,
+        min(math.log10(len(words)) / 2, 1.0),
         capitals / max(capitals + other_letters, 1),
         digits / visible,
         punctuation / visible,
         symbols / visible,
         min(visible / len(words) / 20, 1.0),
         np.count_nonzero((lengths == 2) | (lengths == 3)) / len(words),
-        1 - len(set(words)) / len(words),
+        1 - sum(map(len, map(set, stretches))) / len(words),
         sum(map(operator.eq, words, islice(words, 1, None))) / len(words),
-        1 - (len(set(pairwise(words))) + 1) / len(words),
+        max(1 - (len(phrases) + _PHRASE_WORDS - 1) / len(words), 0.0),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
         sum(line.endswith((".", "?", '"', "。")) for line in lines) / len(lines),
     ]
