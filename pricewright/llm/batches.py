@@ -39,7 +39,9 @@ def share_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     share_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 

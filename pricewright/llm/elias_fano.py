@@ -29,7 +29,9 @@ class PackedInts:
         used = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : (width + 7) // 8]
         bits = np.unpackbits(used.ravel(), bitorder="little").reshape(len(used), 8 * used.shape[1])
         header = np.array([len(values), width], "<i8").view(np.uint8)
-        return np.concatenate([header, np.packbits(bits[:, :width], bitorder="little"), np.zeros(8, np.uint8)])
+        return np.concatenate(
+            [header, np.packbits(bits[:, :width], bitorder="little"), np.zeros(8, np.uint8)]
+        )
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         first_bit = positions * self.width

@@ -60,7 +60,9 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
                 texts[language].append(text)
             for language, own in texts.items():
                 ngrams, counts = count_ngrams(" ".join(own))
-                yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts})
+                yield pa.record_batch(
+                    {"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts}
+                )
 
     labelled = docs.where(F.isnotnull("lang")).select("lang", text_as_string())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
@@ -71,7 +73,9 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
         raise ValueError(f"{entries} n-grams are too many for the profiles; is lang a language?")
     table = best.toArrow().sort_by("ngram")
     languages, language_of = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    return Profiles(list(languages), size, table["ngram"].to_numpy(), language_of, table["rank"].to_numpy() - 1)
+    return Profiles(
+        list(languages), size, table["ngram"].to_numpy(), language_of, table["rank"].to_numpy() - 1
+    )
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:

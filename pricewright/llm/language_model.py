@@ -109,7 +109,9 @@ def train_language_model(
         raise ValueError("a model needs an order of 2 or more, and a new folder")
     model, texts = LanguageModel(files.qualified(folder), order), docs.select(text_as_string())
     write_arrays(model.file("vocabulary"), vars(_frequent_words(texts, chunk_bytes)))
-    write_arrays(model.file("borders"), {"windows": _borders(texts, model, shard_windows, chunk_bytes).ravel()})
+    write_arrays(
+        model.file("borders"), {"windows": _borders(texts, model, shard_windows, chunk_bytes).ravel()}
+    )
 
     counts = PrivateFolder(spark, model.folder)
     try:
@@ -136,7 +138,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, chunk_bytes: int = 6
             chunk = ~(TaskContext.get().partitionId() << 32 | number)
             words = Words.of(batch["text"])
             windows, positions = ngrams.distinct(vocabulary.windows(words, model.order))
-            sent = {shard: ngrams.pack_windows(windows[:, own]) for shard, own in ngrams.cut(windows, borders)}
+            sent = {
+                shard: ngrams.pack_windows(windows[:, own]) for shard, own in ngrams.cut(windows, borders)
+            }
             ids, named = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_valid())
             sent[chunk] = ngrams.pack(ids.view(np.uint64), named, words.per_text + 1, positions)
             yield _parcels(chunk, sent)
@@ -190,10 +194,14 @@ def _borders(texts: DataFrame, model: LanguageModel, shard_windows: int, chunk_b
         vocabulary, random = model.vocabulary(), np.random.default_rng(TaskContext.get().partitionId())
         for batch in portions(batches, chunk_bytes):
             windows = vocabulary.windows(Words.of(batch["text"]), model.order).T
-            chosen = random.integers(len(windows), size=random.binomial(len(windows), samples / shard_windows))
+            chosen = random.integers(
+                len(windows), size=random.binomial(len(windows), samples / shard_windows)
+            )
             yield pa.record_batch({"window": pa.array(windows[chosen].tolist(), pa.list_(pa.int64()))})
 
-    sample = materialize(map_batches(texts, sampled, "window array<long>").groupBy("window").count(), "sample")
+    sample = materialize(
+        map_batches(texts, sampled, "window array<long>").groupBy("window").count(), "sample"
+    )
     ranked = in_order(sample, [], ["window"]).scan(through=running_sum(F.col("count"))).rows
     borders = ranked.where(f"through > count AND through div {samples} > (through - count) div {samples}")
     if borders.count() >= MAX_SHARDS:
@@ -210,7 +218,9 @@ def _count_shards(texts: DataFrame, model: LanguageModel, counts_folder: str, ch
         for batch in portions(batches, chunk_bytes):
             windows, positions = ngrams.distinct(vocabulary.windows(Words.of(batch["text"]), model.order))
             counts, stretches = np.bincount(positions), ngrams.cut(windows, borders)
-            yield _parcels(0, {to: ngrams.pack_windows(windows[:, own], counts[own]) for to, own in stretches})
+            yield _parcels(
+                0, {to: ngrams.pack_windows(windows[:, own], counts[own]) for to, own in stretches}
+            )
 
     def merged(parcels: pa.Table) -> pa.Table:
         shard = parcels["to"][0].as_py()
@@ -263,7 +273,9 @@ def _write_counted_shard(
     }
 
 
-def _smooth_shards(spark: SparkSession, model: LanguageModel, counts_folder: str, summaries: list[Row]) -> int:
+def _smooth_shards(
+    spark: SparkSession, model: LanguageModel, counts_folder: str, summaries: list[Row]
+) -> int:
     """Write the weights of each shard by the figures of the whole corpus; return its distinct tokens."""
     occurrences, successors, holders = Counter(), Counter(), defaultdict(list)
     for summary in summaries:
@@ -323,7 +335,9 @@ def _score_chunk(model: LanguageModel, layout: bytes, answers: Sequence[bytes])
             probabilities = probabilities * backoff_of(backoffs)[np.roll(prefix, level)]
 
     starts = np.cumsum(lengths) - lengths
-    sums = [np.add.reduceat(terms, starts) for terms in (np.sign(counts), np.log10(base), np.log10(probabilities))]
+    sums = [
+        np.add.reduceat(terms, starts) for terms in (np.sign(counts), np.log10(base), np.log10(probabilities))
+    ]
     return pa.table([pa.array(ids, mask=named == 0), lengths, *sums], schema=_SCORES)
 
 

@@ -120,9 +120,8 @@ def _targets(sources: DataFrame, budgets: Sequence[float]) -> DataFrame:
 
     targets = F.array(*(F.least("cap", F.col("weight") * level) for level in levels))
     words, size = "bigint(round(target))", "greatest(source_size, 1)"
-    return sources.select("source", "source_size", F.posexplode(targets).alias("budget", "target")).selectExpr(
-        "*", f"{words} div {size} AS passes", f"{words} % {size} AS needed"
-    )
+    by_budget = sources.select("source", "source_size", F.posexplode(targets).alias("budget", "target"))
+    return by_budget.selectExpr("*", f"{words} div {size} AS passes", f"{words} % {size} AS needed")
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:

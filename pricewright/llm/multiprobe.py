@@ -73,7 +73,9 @@ class HashFamily:
         projected = (unit @ directions).reshape(offsets.shape)
         slots = np.floor(projected / self.width + offsets)
         edges = ((slots - offsets)[..., None] + np.append(_STEPS, _STEPS[-1] + 1)) * self.width
-        below = np.interp((edges - cosine * projected[..., None]) / math.sqrt(1 - cosine**2), *_normal_table())
+        below = np.interp(
+            (edges - cosine * projected[..., None]) / math.sqrt(1 - cosine**2), *_normal_table()
+        )
         return self.buckets(unit[None])[0], mixers[:, 1:, None] * _STEPS, np.diff(below)
 
 

@@ -170,7 +170,9 @@ def _rerank(index: DataFrame, probes: DataFrame, k: int, cell_rows: int) -> Data
     """
     key, tile = ["length", "cell"], ["length", "cell", "slice", "lane"]
     index, probes = (side.withColumn("length", F.size("embedding")) for side in (index, probes))
-    both = union_all([index.select(*key, F.lit(1).alias("slice")), probes.select(*key, F.lit(1).alias("lane"))])
+    both = union_all(
+        [index.select(*key, F.lit(1).alias("slice")), probes.select(*key, F.lit(1).alias("lane"))]
+    )
     parts = [F.ceil(F.count(part) / (2 * cell_rows)).alias(f"{part}s") for part in ("slice", "lane")]
     cuts = materialize(both.groupBy(key).agg(*parts).where("slices > 0 AND lanes > 0"), "tiles")
 

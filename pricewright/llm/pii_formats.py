@@ -139,7 +139,9 @@ def _ip_address() -> Format:
 def _email() -> Format:
     """Each character before the ``@`` stays within its alphabet and case; any other is kept."""
     ranges = ["09", "az", "AZ", "àþ", "ÀÞ", "αω", "ΑΩ", "ая", "АЯ"]
-    alphabets = ["".join(filter(str.isalnum, map(chr, range(ord(low), ord(high) + 1)))) for low, high in ranges]
+    alphabets = [
+        "".join(filter(str.isalnum, map(chr, range(ord(low), ord(high) + 1)))) for low, high in ranges
+    ]
 
     def alphabet_of(symbol: Column) -> Column:
         return F.coalesce(F.get(F.filter(F.lit(alphabets), lambda one: one.contains(symbol)), 0), symbol)
@@ -161,7 +163,7 @@ def _email() -> Format:
 
 
 def calendar_date(layout: str) -> Format:
-    """The real days from 1900 to mid-2099, in a ``layout`` of ``yyyy``, ``MMMM``, ``MM``, ``dd`` and ``d``."""
+    """The real days from 1900 to mid-2099, in a ``layout`` of the fields yyyy, MMMM, MM, dd and d."""
     first, side = date(1900, 1, 1), 270
     months = "January|February|March|April|May|June|July|August|September|October|November|December"
     fields = {"yyyy": r"\d{4}", "MMMM": f"(?:{months})", "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}

@@ -79,8 +79,8 @@ class PassageIndex:
             yield from self._promising_bands(text, start, (start + stop) // 2)
             yield from self._promising_bands(text, (start + stop) // 2, stop)
             return
-        cells = (self._entries[ranges(firsts, counts)] + (start + positions).repeat(counts)) >> self._cell_bits
-        cells.sort()
+        diagonals = self._entries[ranges(firsts, counts)] + (start + positions).repeat(counts)
+        cells = np.sort(diagonals >> self._cell_bits)
         # Of the hits that fill a band, the first is in one of its two cells.
         reach = self._needed.min() - 1
         leading = cells[: max(len(cells) - reach, 0)]

@@ -123,11 +123,15 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return F.array_join(
+            F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ","
+        )
 
     digest = F.sha2(listed(F.filter(spans, lambda span: span.kind != RANDOM)), 256)
     found = scan_secrets(read(spark, folder, "documents"))
-    return found.select("doc_id", *map(count, SHAPES), digest.alias("base_sha256"), listed(spans).alias("spans"))
+    return found.select(
+        "doc_id", *map(count, SHAPES), digest.alias("base_sha256"), listed(spans).alias("spans")
+    )
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

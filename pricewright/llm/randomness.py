@@ -81,7 +81,9 @@ def battery(token: Column) -> Column:
     The struct has its ``encoding``, the deviations ``uniformity``, ``pooled``, ``runs`` and ``serial``,
     the ``p_value``, and the ``stratum`` of tokens with that encoding and about that length.
     """
-    fitting = [F.when(token.rlike(rf"^[{re.escape(one.alphabet)}]*+\z"), one.constants()) for one in ENCODINGS]
+    fitting = [
+        F.when(token.rlike(rf"^[{re.escape(one.alphabet)}]*+\z"), one.constants()) for one in ENCODINGS
+    ]
     return let(F.coalesce(*fitting), lambda encoding: _battery(token, encoding))
 
 
@@ -165,7 +167,9 @@ def _runs_deviation(changes: Column, length: Column, encoding: Column) -> Column
 
 def _serial_deviation(token: Column, alphabet: Column) -> Column:
     def lagged_products(values: Column) -> Column:
-        products = F.transform(values, lambda value, at: value * F.coalesce(F.get(values, at + 1), F.lit(0.0)))
+        products = F.transform(
+            values, lambda value, at: value * F.coalesce(F.get(values, at + 1), F.lit(0.0))
+        )
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     base = F.octet_length(alphabet)

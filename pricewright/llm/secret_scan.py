@@ -35,7 +35,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return docs.select("doc_id", _spans(F.col("text"), _cutoffs(docs, false_discovery_rate)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, marker: str = "<SECRET>", false_discovery_rate: float = 0.05) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, marker: str = "<SECRET>", false_discovery_rate: float = 0.05
+) -> DataFrame:
     """All documents, with one ``marker`` for each stretch that ``scan_secrets`` finds.
 
     ``n_chars`` follows a changed text. Documents without secrets stay exactly as they are.
@@ -60,7 +62,9 @@ def _spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
 
     def sortable(kind: str) -> Column:
         rank = F.lit(KINDS.index(kind)).alias("rank")
-        return F.transform(found[kind], lambda at: F.struct(at.start.alias("start"), rank, at.end.alias("end")))
+        return F.transform(
+            found[kind], lambda at: F.struct(at.start.alias("start"), rank, at.end.alias("end"))
+        )
 
     def named(span: Column, reach: Column) -> Column:
         kind = F.lit(KINDS)[span["rank"]]
