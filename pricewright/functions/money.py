@@ -47,7 +47,9 @@ def total(amount: Column | str) -> Column:
 
 def is_overflow(error: Exception) -> bool:
     """Whether a job failed because an amount did not fit, in ``storable`` or on the way there."""
-    return any(sign in str(error) for sign in (_OVERFLOW, "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE"))
+    return any(
+        sign in str(error) for sign in (_OVERFLOW, "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE")
+    )
 
 
 def storable(value: Column, column: str, kind: DecimalType = MONEY) -> Column:

@@ -99,7 +99,9 @@ def _list_effects(known: DataFrame) -> DataFrame:
     return by_list(effect=solve(times_matrix, system["rhs"].to_numpy(), system["weight"].to_numpy()))
 
 
-def solve(times_matrix: Callable[[np.ndarray], np.ndarray], rhs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def solve(
+    times_matrix: Callable[[np.ndarray], np.ndarray], rhs: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Solve a consistent semidefinite system by block conjugate gradients, scaled by ``weights``.
 
     Each product with the matrix is a pass over the prices, so a pass tries many directions at once.

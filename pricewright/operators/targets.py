@@ -76,7 +76,8 @@ def judged_lines(book: Book, params: RepriceParams, how: str = "left") -> DataFr
     stored, offers = F.col("unit_price_excl_tax"), prices.Offers.joined()
     rank = F.when(offers.best_wins(stored), F.col("best_rank")).otherwise(F.col("second_rank"))
     winner = {"new_price": offers.new_price(stored), "price_list_id": prices.list_at(rank, params.list_ids)}
-    return _judged(book, params, on_offer, prices.BY_PRODUCT, how, offers.misprice(stored)).withColumns(winner)
+    lines = _judged(book, params, on_offer, prices.BY_PRODUCT, how, offers.misprice(stored))
+    return lines.withColumns(winner)
 
 
 def targets_at_prices(
@@ -90,7 +91,9 @@ def targets_at_prices(
     return _against(book, params, governing, key, "inner").where("is_target").drop("is_target")
 
 
-def _against(book: Book, params: RepriceParams, governing: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _against(
+    book: Book, params: RepriceParams, governing: DataFrame, key: Sequence[str], how: str
+) -> DataFrame:
     known = lookup(governing, catalogue(book, params), prices.BY_PRODUCT)
     differs = prices_differ("unit_price_excl_tax", "new_price")
     return _judged(book, params, known.withColumnRenamed("unit_price", "new_price"), key, how, differs)

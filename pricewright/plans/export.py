@@ -12,7 +12,18 @@ from pricewright.operators.joins import lookup
 from pricewright.operators.lines import with_order
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import lines_of
-from pricewright.schema import DATE, FLAG, ID, LINE_KEY, LINES, MEASURE, MONEY, ORDER_FIELDS, ORDER_KEY, struct
+from pricewright.schema import (
+    DATE,
+    FLAG,
+    ID,
+    LINE_KEY,
+    LINES,
+    MEASURE,
+    MONEY,
+    ORDER_FIELDS,
+    ORDER_KEY,
+    struct,
+)
 from pricewright.sources.book import Book
 from pricewright.sources.files import replacing
 from pricewright.sources.scratch import materialize

@@ -39,7 +39,9 @@ def load_text_extract(spark: SparkSession, source: str, output: str | None = Non
     texts = [read_delimited(spark, source, table) for table in BOOK_TABLES]
     with replacing(spark, output) as folder, temporary_scratch():
         parsed = dict(zip(BOOK_TABLES, side_by_side(spark, *(partial(_parse_once, rows) for rows in texts))))
-        damaged = union_all(parsed[table].dropna(subset="problem").select(ORDER_KEY) for table in ORDER_TABLES)
+        damaged = union_all(
+            parsed[table].dropna(subset="problem").select(ORDER_KEY) for table in ORDER_TABLES
+        )
         orders = materialize(damaged.distinct().withColumn("order_problem", F.lit(HELD_WITH_ORDER)), "held")
         side_by_side(spark, *(partial(_write, folder, table, rows, orders) for table, rows in parsed.items()))
     return _control_figures(spark, output)
@@ -52,7 +54,8 @@ def _parse_once(rows: DataFrame) -> DataFrame:
 def _write(folder: str, table: Table, rows: DataFrame, held_orders: DataFrame) -> None:
     reason = F.col("problem")
     if table in ORDER_TABLES:
-        rows, reason = salted_lookup(rows, held_orders, ORDER_KEY, "left"), F.coalesce(reason, "order_problem")
+        rows = salted_lookup(rows, held_orders, ORDER_KEY, "left")
+        reason = F.coalesce(reason, "order_problem")
     rows = rows.withColumns({"reason": reason, "is_unreadable": F.isnotnull("problem")})
     for target, belongs in ((table, F.isnull("reason")), (held_rows(table), F.isnotnull("reason"))):
         rows.where(belongs).select(target.columns).write.parquet(table_path(folder, target))
@@ -64,7 +67,9 @@ def _control_figures(spark: SparkSession, folder: str) -> DataFrame:
 
     def figures(table: Table) -> DataFrame:
         def over_columns(kind: type, measure) -> Column:
-            terms = [or_zero(measure(F.col(one.name))) for one in table.schema if isinstance(one.dataType, kind)]
+            terms = [
+                or_zero(measure(F.col(one.name))) for one in table.schema if isinstance(one.dataType, kind)
+            ]
             return reduce(operator.add, terms, F.lit(0))
 
         loaded = published(table).select(

@@ -35,7 +35,9 @@ APPLIED_REQUESTS = REQUESTS.extended("applied_requests")
 
 _TURNS = {"times_repriced": COUNT, "last_request_id": ID}
 REPLAYED_LINES = RECALCULATED_LINES.extended(**_TURNS)
-REPLAY_LOG = Table("replay_log", struct(**LINE_FIELDS, batch=COUNT, old_price=MEASURE, new_price=MEASURE, **_TURNS))
+REPLAY_LOG = Table(
+    "replay_log", struct(**LINE_FIELDS, batch=COUNT, old_price=MEASURE, new_price=MEASURE, **_TURNS)
+)
 
 
 class _MayOverflow(Exception):
@@ -91,7 +93,9 @@ def _stage_batch(draft: Draft, queue: DataFrame, size: int) -> dict:
     facts = {"replayed_requests": batch.count}
     if not batch.count:
         return facts
-    targets, count, book = fix_targets(apply_in_turn(batch.rows, draft.book.require(*BOOK_TABLES)), draft.book)
+    targets, count, book = fix_targets(
+        apply_in_turn(batch.rows, draft.book.require(*BOOK_TABLES)), draft.book
+    )
     if not count:
         return facts
     if batch.count > 1 and _worst_case_overflows(draft, book, targets):

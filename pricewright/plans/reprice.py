@@ -143,12 +143,16 @@ def lines_of(store: TableStore, run: Commit) -> DataFrame:
 def lines_across_runs(store: TableStore, first: Commit, second: Commit) -> DataFrame:
     """The targets of two successive runs: their price after each, and what is invoiced by now."""
     entries = [
-        lines_of(store, first).select(*LINE_KEY, F.lit(False).alias("is_second"), F.col(PRICE).alias("price")),
+        lines_of(store, first).select(
+            *LINE_KEY, F.lit(False).alias("is_second"), F.col(PRICE).alias("price")
+        ),
         lines_of(store, second).selectExpr(*LINE_KEY, "true AS is_second", f"old_{PRICE} AS price"),
     ]
     figures = [F.min_by("price", "is_second").alias("first_price"), F.max("is_second").alias("in_second_run")]
     lines = with_summary(store.book(second)[LINES], union_all(entries), LINE_KEY, *figures, how="inner")
-    return lines.selectExpr(*LINE_KEY, "first_price", f"{PRICE} AS final_price", "qty_invoiced", "in_second_run")
+    return lines.selectExpr(
+        *LINE_KEY, "first_price", f"{PRICE} AS final_price", "qty_invoiced", "in_second_run"
+    )
 
 
 def run_scope(draft: Draft, params: RepriceParams) -> Book:

@@ -58,5 +58,7 @@ class Extract:
         return any(self._digest(tables) != digest for tables, digest in self._seen.items())
 
     def _digest(self, tables: tuple[Table, ...]) -> str:
-        files = sorted(file for table in tables for file in self._files.listing(table_path(self._source, table)))
+        files = sorted(
+            file for table in tables for file in self._files.listing(table_path(self._source, table))
+        )
         return sha256(repr(files).encode()).hexdigest()[:16]

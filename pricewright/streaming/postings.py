@@ -18,12 +18,7 @@ from pricewright.functions.conditions import holds, is_pending
 from pricewright.functions.times import shifted
 from pricewright.operators.changes import EFFECT_FIELDS, change_in_force, valid_changes
 from pricewright.operators.joins import matching, salted_lookup, union_all
-from pricewright.operators.postings import (
-    QUANTITY_OF,
-    line_closures,
-    priced_invoices,
-    valid_postings,
-)
+from pricewright.operators.postings import line_closures, priced_invoices, valid_postings
 from pricewright.operators.prices import BY_PRODUCT
 from pricewright.schema import (
     CODE,
@@ -147,7 +142,9 @@ def _judge_invoices(draft: Draft, new: DataFrame) -> dict[str, int]:
     judged, received = (draft.parts(BILLING_EVENTS, _weeks_around(new, first)) for first in (0, -1))
     invoices = salted_lookup(judged, spans, BY_PRODUCT, origin=received).where(posted.between(since, until))
     invoices = invoices.select(*_INVOICE_FIELDS).distinct()
-    edits = salted_lookup(received, spans, BY_PRODUCT).where(changed.between(shifted(since, -LOOK_BACK), until))
+    edits = salted_lookup(received, spans, BY_PRODUCT).where(
+        changed.between(shifted(since, -LOOK_BACK), until)
+    )
 
     change = F.col("change")
     is_recent = change["changed_at"] >= shifted(posted, -LOOK_BACK)

@@ -82,7 +82,9 @@ class OrderBook:
     def add_request(self, **changes):
         """Queue the standard run, or one with other parameters."""
         queue = self.rows[schema.REQUESTS]
-        run = {"start_date": date(2025, 1, 1), "divisions": "01,02", "order_types": "NP", "price_lists": "4,7"}
+        run = {
+            "start_date": date(2025, 1, 1), "divisions": "01,02", "order_types": "NP", "price_lists": "4,7"
+        }
         queue.append({"request_id": len(queue) + 1, "requested_at": instant("01-01"), **run, **changes})
 
     def add_change(self, product, price, changed, received=None):

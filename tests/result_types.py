@@ -117,7 +117,8 @@ RESULT_TYPES = {
         new_base decimal(38,2), old_tax decimal(38,2), new_tax decimal(38,2)""",
     "invoicing_export": f"""
         {ORDER}, issue_date date, total_excl_tax decimal(18,2),
-        line_items array<struct<line_number:bigint,unit_price:decimal(18,4),net:decimal(18,2),repriced:boolean>>""",
+        line_items array<struct<line_number:bigint,unit_price:decimal(18,4),
+            net:decimal(18,2),repriced:boolean>>""",
     "line_discount_shares": f"""
         {LINE}, discount_seq int, discount_pct decimal(19,4), share_excl_tax decimal(18,2)""",
     "line_amount_audit": f"""

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from pricewright.plans.audit_trail import compare_versions
 from pricewright.plans.feeds_sql import CHANGE_VERDICTS
@@ -79,7 +80,7 @@ def assert_matches_sql(result, sql, folder, not_empty=False):
 
 
 def assert_declared_types(result, name):
-    assert ", ".join(map(" ".join, result.dtypes)).split() == RESULT_TYPES[name].split()
+    assert result.schema.simpleString() == DataType.fromDDL(RESULT_TYPES[name]).simpleString()
 
 
 def assert_after_one_standard_run(store):

@@ -65,7 +65,8 @@ def test_an_order_with_an_unreadable_record_is_held_back_whole(spark, tmp_path):
     loaded = open_book(spark, output)
     for table in (LINES, HEADERS, LINE_DISCOUNTS):
         assert_same_rows(loaded[table], original[table].where("order_number = 'sound'"))
-    assert bag(loaded[held_rows(ORDER_TAXES)].where("order_number = 'damaged'").select("reason", "record")) == {
+    held = loaded[held_rows(ORDER_TAXES)].where("order_number = 'damaged'")
+    assert bag(held.select("reason", "record")) == {
         (HELD_WITH_ORDER, None): 1,
         ("unreadable tax_rate", "01\tNP\tdamaged\tVAT\tn/a\t\\N\t\\N"): 1,
     }

@@ -215,7 +215,9 @@ def test_exactly_one_of_many_writers_creates_a_file(spark, tmp_path):
 
 
 def test_a_file_system_that_cannot_keep_writers_apart_needs_a_promise(spark, messy_folder, tmp_path):
-    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bucket.link./top", tmp_path.as_uri())
+    spark.sparkContext._jsc.hadoopConfiguration().set(
+        "fs.viewfs.mounttable.bucket.link./top", tmp_path.as_uri()
+    )
     row = spark.sql("SELECT 'a' AS item, 1L AS pieces")
 
     def publish(session):

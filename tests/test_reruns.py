@@ -170,7 +170,7 @@ def test_a_stopped_replay_applies_no_request_twice(store):
 
 
 @pytest.mark.parametrize("requests_per_commit", [1, 256])
-def test_a_request_that_overflows_stops_the_replay_there_at_any_batch_size(spark, tmp_path, requests_per_commit):
+def test_a_replay_stops_at_the_request_that_overflows(spark, tmp_path, requests_per_commit):
     book = OrderBook()
     book.add_order("A", list_7="99999999999999", quantities="1000 0 0")
     for lists in "474":
@@ -201,7 +201,9 @@ def test_one_folder_holds_each_order_of_the_last_export_once(store, tmp_path):
         invoicing_export(store.spark, store.source, store.root, params, output=str(output))
         files = {path: path.read_text().splitlines() for path in output.rglob("*.json")}
         documents = [(path.parent.name, json.loads(line)) for path, lines in files.items() for line in lines]
-        return sorted((folder, document["division_id"], document["order_number"]) for folder, document in documents)
+        return sorted(
+            (folder, document["division_id"], document["order_number"]) for folder, document in documents
+        )
 
     orders = bag(run_sql(runs_sql.INVOICING_DOCUMENTS, store.source).select(["division_id", "order_number"]))
     expected = sorted((f"division={division}", division, number) for division, number in orders)

@@ -136,7 +136,9 @@ def test_exact_copies_are_spread_without_adaptive_execution(spark):
 
 @pytest.mark.parametrize("table", STEP_OF, ids=STEP_OF.values())
 def test_a_hot_key_is_spread_although_one_file_holds_all_its_rows(skewed, tmp_path, table):
-    for rows in (skewed[table].where("order_number = '0'").coalesce(1), skewed[table].where("order_number > '0'")):
+    for rows in (
+        skewed[table].where("order_number = '0'").coalesce(1), skewed[table].where("order_number > '0'")
+    ):
         if table is not LINES:
             alike = {name: F.lit(1).cast(kind) for name, kind in rows.dtypes if name not in table.key}
             rows = rows.withColumns(alike)
@@ -187,7 +189,9 @@ def test_a_filter_after_a_salted_join_reaches_the_scan(session, sample_folder, p
 
 def test_the_whole_table_of_lines_is_repriced_in_one_pass(session, sample_folder, plan_of):
     book = open_book(session, sample_folder)
-    assert len(pushed_into(LINES, plan_of(recalculate(judged_lines(book, STANDARD_RUN), book, only="is_target")))) == 1
+    assert len(
+        pushed_into(LINES, plan_of(recalculate(judged_lines(book, STANDARD_RUN), book, only="is_target")))
+    ) == 1
 
 
 def test_a_request_for_one_order_filters_the_scans(session, sample_folder, plan_of):
