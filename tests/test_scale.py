@@ -144,7 +144,8 @@ def test_a_hot_key_is_spread_although_one_file_holds_all_its_rows(skewed, tmp_pa
             rows = rows.withColumns(alike)
         rows.write.parquet(f"{tmp_path}/rows", mode="append")
     stored = skewed.spark.read.parquet(f"{tmp_path}/rows")
-    book = Book(skewed.spark, lambda wanted: stored if wanted is table else skewed[wanted])
+    others = skewed.where(F.expr("order_number = string(line_number)"), [LINES])
+    book = Book(skewed.spark, lambda wanted: stored if wanted is table else others[wanted])
     rows = STEPS[STEP_OF[table]](book)
     assert_spread_evenly(rows.where(F.xxhash64(*rows.columns) != 0), F.spark_partition_id())
 
