@@ -139,8 +139,10 @@ def reprice_overlapping_runs(
     store, overtaking = _trial_store(spark, source), []
     busy = DisturbedStore(store, 1, lambda: overtaking.append(reprice(store, on_demand)))
     scheduled = reprice(busy, params)
+    # A scheduled run without targets writes nothing, so there is no moment at which to overtake it.
+    demanded = overtaking[0] if overtaking else reprice(store, on_demand)
 
-    touched = _targets_by_order(store, overtaking[0], "on_demand_targets").join(
+    touched = _targets_by_order(store, demanded, "on_demand_targets").join(
         _targets_by_order(store, scheduled, "scheduled_targets"), ORDER_KEY, "full"
     )
     book = store.book().where(params.order_filter() | on_demand.order_filter())
