@@ -229,7 +229,10 @@ def _count_shards(texts: DataFrame, model: LanguageModel, counts_folder: str, ch
         return pa.Table.from_pylist([summary], _SUMMARIES)
 
     parcels = map_batches(texts, counted, from_arrow_schema(_PARCELS))
-    summaries = parcels.groupBy("to").applyInArrow(merged, from_arrow_schema(_SUMMARIES)).collect()
+    written = parcels.groupBy("to").applyInArrow(merged, from_arrow_schema(_SUMMARIES)).rdd
+    summaries = written.collect()
+    # The parcels are as large as the model, and would otherwise stay on disk until a garbage collection.
+    written.cleanShuffleDependencies()
     nothing = np.zeros((model.order, 0), np.int64)
     return summaries or [Row(**_write_counted_shard(model, counts_folder, 0, nothing, nothing[0]))]
 
