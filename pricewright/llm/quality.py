@@ -83,7 +83,7 @@ def drop_low_quality(
     threshold: float = 0.5,
     max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
-    """The documents that ``rate_quality`` keeps."""
+    """The documents that ``rate_quality`` keeps. Rows with one id and text all go if one of them does."""
     return without(docs, _rated(docs, labels, host, path, max_examples).where(F.col("score") < threshold))
 
 
