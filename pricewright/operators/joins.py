@@ -132,10 +132,10 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
 def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     """Spare later shuffles the ``rows`` whose key is not among the ``count`` rows of ``others``.
 
-    This only saves work, and an exact join must follow: hashes can collide, and beyond
-    ``MAX_BROADCAST_KEYS`` nothing is broadcast and all rows are passed on.
+    This only saves work, and an exact join must follow: hashes can collide, and all rows are passed
+    on if they are small anyway or the keys are more than ``MAX_BROADCAST_KEYS``.
     """
-    if count > MAX_BROADCAST_KEYS:
+    if count > MAX_BROADCAST_KEYS or is_small(rows):
         return rows
     digest = F.xxhash64(*key)
     wanted = F.broadcast(others.select(digest.alias(_ROUTE)))

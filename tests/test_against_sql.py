@@ -136,7 +136,7 @@ def checks(request, setups):
         assert_declared_types(result, query.__name__)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["data"], case["query"]): pool.submit(check, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
