@@ -16,7 +16,7 @@ from pricewright.operators.prices import BY_PRODUCT, drifts, lowest_prices, pric
 from pricewright.operators.targets import TARGET_TABLES, mispriced_lines, open_lines
 from pricewright.params import STANDARD_RUN, WHOLE_BOOK, RepriceParams
 from pricewright.reports.impact import SUBTOTAL
-from pricewright.schema import LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
+from pricewright.schema import LINE_KEY, LINES, ORDER_KEY, PRICE_KEY, PRICE_LISTS, PRODUCTS
 from pricewright.sources.book import Source, open_book
 from pricewright.sources.scratch import materialize
 
@@ -63,6 +63,7 @@ def approx_drift_reach(spark: SparkSession, source: Source) -> DataFrame:
     ranges = price_ranges(book[PRICE_LISTS], PRICE_KEY)
     known = lookup(ranges, book[PRODUCTS], BY_PRODUCT, "left_semi")
     lines = open_lines(book, WHOLE_BOOK).select(
+        *LINE_KEY,
         "product_id",
         PRICE,
         month_label("issue_date").alias("issue_month"),

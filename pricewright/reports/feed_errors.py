@@ -38,7 +38,7 @@ def price_change_outliers(spark: SparkSession, source: Source, factor: int = 3)
     )
     price, usual = F.col("unit_price"), F.col("usual_price")
     return (
-        salted_lookup(edits, usual_prices, BY_PRODUCT, origin=book[PRICE_CHANGES])
+        salted_lookup(edits, usual_prices, BY_PRODUCT, origin=book[PRICE_CHANGES], distinct_by=["change_id"])
         .where((price > usual * factor) | (price * factor < usual))
         .select("change_id", *PRICE_KEY, price, usual, "superseded_at")
     )
@@ -53,7 +53,7 @@ def billing_errors(spark: SparkSession, source: Source) -> DataFrame:
     feed = book[POSTINGS]
     invoices = priced_invoices(feed).drop("posting_type", "received_at").distinct()
     assigned = book[HEADERS].select(*ORDER_KEY, "price_list_id").dropna()
-    invoices = salted_lookup(invoices, assigned, ORDER_KEY, origin=feed)
+    invoices = salted_lookup(invoices, assigned, ORDER_KEY, origin=feed, distinct_by=["posting_id"])
     mentions = feed.select("product_id").union(book[PRICE_CHANGES].select("product_id"))
     timeline = with_starting_prices(
         valid_changes(book[PRICE_CHANGES]), book[PRICE_LISTS].where(F.col("unit_price") >= 0)

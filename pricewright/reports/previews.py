@@ -89,7 +89,8 @@ def target_lines_ignoring_case(
     )
     lines = book[LINES].where(orders & products & is_pending()).withColumn("folded", product)
     dated = with_order(lines, book[HEADERS].where(orders & params.date_filter()), book, "left_semi")
-    targets = salted_lookup(dated, ranges, ["folded"], origin=lines).where(drifts()).drop(*ranges.columns)
+    listed = salted_lookup(dated, ranges, ["folded"], origin=lines, distinct_by=LINE_KEY)
+    targets = listed.where(drifts()).drop(*ranges.columns)
 
     exact = price_ranges(list_rows(book, params)).join(catalogue(book, params), "product_id")
     found = holds(params.order_filter() & drifts()).alias("found_exactly")
