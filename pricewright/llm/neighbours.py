@@ -202,11 +202,12 @@ def _nearest_in_tile(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     rows = rows.sort_by("bucket")
     ids, buckets = rows["vec_id"].to_numpy(), rows["bucket"].to_numpy()
     vectors, norms = _matrix(rows["embedding"])
+    rough, enough = (vectors / norms[:, None]).astype(np.float32), k + len(ids) - len(np.unique(ids))
     asked = zip(probes["vec_id"].to_numpy(), *_matrix(probes["embedding"]), probes["buckets"].to_numpy())
     found = []
     for query_id, query, norm, wanted in asked:
         near = occurrences(buckets, wanted)[0]
-        near = near[ids[near] != query_id]
+        near = _shortlist(rough, near[ids[near] != query_id], query / norm, enough)
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
         best = _best_of_each_id(ids[near], scores, k)
@@ -214,6 +215,15 @@ def _nearest_in_tile(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
+def _shortlist(units: np.ndarray, near: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
+    """Those of the rows ``near`` that may be among the best ``count``, allowing for single precision."""
+    if len(near) <= count:
+        return near
+    scores = units.take(near, axis=0) @ query.astype(np.float32)
+    error = (len(query) + 2) * np.finfo(np.float32).eps
+    return near[scores >= np.partition(scores, -count)[-count] - 2 * error]
+
+
 def _best_of_each_id(ids: np.ndarray, scores: np.ndarray, k: int) -> list[int]:
     best = {}
     for position in np.lexsort((ids, -scores)):
