@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ KINDS = [*SHAPES, RANDOM]
 
 # An assignment of a short value is no secret, but no other match may start inside it.
 _LONG_VALUE = r"""^[^:=]*[:=] *+["']?+.{6}"""
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# Java tests a class of single characters with one lookup, but each range with a call of its own.
+_TOKEN = f"[{ascii_letters}{digits}+/_-]{{20,}}"
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -50,15 +52,37 @@ def redact_secrets(
 
 
 def _cutoffs(docs: DataFrame, rate: float) -> dict[str, int]:
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    return discovery_cutoffs(tokens, rate)
+    return discovery_cutoffs(docs.select(F.explode(_tokens(F.col("text"))).alias("token")), rate)
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def _spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
-    found = {kind: matches(text, pattern) for kind, pattern in SHAPES.items()}
-    found["assign"] = F.filter(found["assign"], lambda match: match["value"].rlike(_LONG_VALUE))
-    if cutoffs:
-        found[RANDOM] = F.filter(matches(text, _TOKEN), lambda match: is_discovery(match["value"], cutoffs))
+    """Every kind but an assignment lies within a token, so most texts need one search and no more."""
+
+    def is_random(token: Column) -> Column:
+        return is_discovery(token, cutoffs) if cutoffs else F.lit(False)
+
+    def holds_secret(token: Column) -> Column:
+        return token.rlike(SHAPES["access"]) | token.rlike(SHAPES["hex"]) | is_random(token)
+
+    def located(suspect: Column) -> Column:
+        assignments = matches(F.when(text.contains("=") | text.contains(":"), text), SHAPES["assign"])
+        found = {
+            "assign": F.filter(assignments, lambda match: match["value"].rlike(_LONG_VALUE)),
+            "access": matches(suspect, SHAPES["access"]),
+            "hex": matches(suspect, SHAPES["hex"]),
+            RANDOM: F.filter(matches(suspect, _TOKEN), lambda match: is_random(match["value"])),
+        }
+        return _in_order(found)
+
+    return let(F.when(F.exists(_tokens(text), holds_secret), text), located)
+
+
+def _in_order(found: Mapping[str, Column]) -> Column:
+    """The matches of all kinds as spans, without the random ones that another span covers."""
 
     def sortable(kind: str) -> Column:
         rank = F.lit(KINDS.index(kind)).alias("rank")
