@@ -184,13 +184,14 @@ def calendar_date(layout: str) -> Format:
 _SIXTEEN_DIGITS = r"\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1(?: ?\d){10}"
 
+MISTYPED_CARD = _card("mistyped_card", _SIXTEEN_DIGITS, checks=False)
+"""Any 16 digits that fail the Luhn check. Add it to ``FORMATS`` if such numbers may be cards with a slip."""
+
 # A value is taken to be in the first format for which it is valid.
 FORMATS = (
     _email(),
     _iban(),
     _card("card", rf"\d{{14,19}}|{_SIXTEEN_DIGITS}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}", checks=True),
-    # A card number with a typing error gives away nearly as much as the right one.
-    _card("mistyped_card", _SIXTEEN_DIGITS, checks=False),
     _phone(_NORTH_AMERICAN_PHONE, kept=lambda digits: digits - 10),
     _phone(r"\+\d(?:[ -]?(?:\(\d\)?|\d\)?)){6,13}[ -]?\d", kept=lambda _: F.lit(3)),
     _social_security_number(),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm.feistel import permute
+from pricewright.llm.pii_formats import FORMATS, MISTYPED_CARD
 from pricewright.llm.pseudonyms import pseudonymize, reidentify
 from tests.llm.corpus import (
     assert_kept_whole,
@@ -25,7 +26,6 @@ KEY = "made-up key"
 VALUES = [
     ("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
     ("card", ["378282246310005", "3782 822463 10005"]),
-    ("mistyped_card", ["4111111111111112"]),
     ("phone", ["+1 (415) 555-0100", "415-555-0100", "(415) 555-0100", "+14155550100"]),
     ("phone", ["+44 20 7946 0958", "+442079460958", "+44 (20) 7946-0958"]),
     ("ssn", ["219-09-9999"]),
@@ -36,7 +36,8 @@ VALUES = [
 ]
 DATE_LAYOUTS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
 LOOKALIKES = """2023-02-30 0001-01-01 13/13/2020 256.1.1.1 1.2.3.4.5 666-12-3456 219-00-9999 378282246310006
-    3.1415926535897932 x4111111111111111 GB83WEST12345698765432 version 2.0 +12 a@b May 32, 1999"""
+    3.1415926535897932 x4111111111111111 GB83WEST12345698765432 version 2.0 +12 a@b May 32, 1999
+    4111111111111112"""
 
 
 def digits(text):
@@ -54,7 +55,6 @@ def iban_remainder(text):
 
 IS_VALID = {
     "card": passes_luhn,
-    "mistyped_card": lambda text: not passes_luhn(text),
     "phone": lambda text: text.startswith(("+1 ", "+44 ")),
     "ssn": lambda text: not re.search("^(000|666|9)|-00-|-0000", text),
     "ip": ip_address,
@@ -114,6 +114,13 @@ def test_only_the_key_brings_the_texts_back(result, rows):
     assert reidentify(result.where("doc_id = 0"), "another key").first().text != rows[0]["text"]
 
 
+def test_a_mistyped_card_is_replaced_on_request_and_still_fails_its_check(spark):
+    docs = frame(spark, [document(1, "4111111111111112")])
+    row = pseudonymize(docs, KEY, [*FORMATS, MISTYPED_CARD]).first()
+    assert row.pii == [("mistyped_card", 0, 16)]
+    assert row.text != "4111111111111112" and not passes_luhn(row.text)
+
+
 def test_no_documents_give_no_rows_and_no_python_runs(spark, result, capsys):
     assert pseudonymize(frame(spark, []), KEY).isEmpty()
     assert_native(pseudonymize(result, KEY), capsys)

@@ -79,7 +79,7 @@ def test_pseudonymized_documents(run, docs):
     found = run(queries.pseudonymized_documents, "doc_id bigint, text string")
     assert len(found) == len(docs)
     assert all((row.text != docs[row.doc_id]["text"]) == bool(row.n_pii) for row in found)
-    assert {span.kind for row in found for span in row.pii} >= {"email", "phone", "ip", "mistyped_card"}
+    assert {span.kind for row in found for span in row.pii} >= {"email", "phone", "ip", "card"}
     for row in found:
         assert not {word for word in docs[row.doc_id]["text"].split() if "@" in word} & set(row.text.split())
 
