@@ -20,8 +20,8 @@ from pricewright.operators.skew import has_hash, hot_hashes, is_small, key_hash,
 MAX_BROADCAST_KEYS = 1_000_000
 """The most key hashes, of eight bytes each, that ``prefilter`` broadcasts."""
 
-MAX_PUSHED_CODES = 999
-"""The most codes of one column that are gathered to filter a scan; with more, a join alone decides."""
+MAX_PUSHED_CODES = 255
+"""The most codes of a column that filter a scan. More would slow planning down, so a join alone decides."""
 
 # A hot key is cut so finely that this many of its pieces would fill an average partition.
 _PIECES_PER_PARTITION = 8
