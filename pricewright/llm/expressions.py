@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_PIECE_BITS = 8
+
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; none in a null."""
@@ -52,6 +54,25 @@ def splice(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
 
+def excerpts(text: Column, starts: Column, ends: Column) -> Column:
+    """The text from each start to its end, in code points, the end exclusive; null if it comes first.
+
+    ``substring`` walks from the start of a text each time, and an array of single characters takes
+    many times the text's memory. So each excerpt is put together from short pieces.
+    """
+    size = 1 << _PIECE_BITS
+
+    def from_pieces(pieces: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            numbers = F.sequence(F.shiftright(start, _PIECE_BITS), F.shiftright(end, _PIECE_BITS))
+            covering = F.array_join(F.transform(numbers, lambda number: F.get(pieces, number)), "")
+            return F.when(end >= start, F.substring(covering, start % size + 1, end - start))
+
+        return F.zip_with(starts, ends, excerpt)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0), from_pieces)
+
+
 def places(gaps: Column, values: Column) -> Column:
     """Where ``splice`` puts each value, as (start, end, value) in code points, the end exclusive."""
     before = F.slice(gaps, 1, F.size(values))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import with_text
-from pricewright.llm.expressions import let, matches, running
+from pricewright.llm.expressions import excerpts, let, matches, running
 from pricewright.llm.randomness import discovery_cutoffs, is_discovery
 
 SHAPES = {
@@ -105,10 +105,6 @@ def _reach_before(spans: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:
-    def between_spans(characters: Column) -> Column:
-        def gap(reach: Column, start: Column) -> Column:
-            return F.when(start >= reach, F.array_join(F.slice(characters, reach + 1, start - reach), ""))
-
-        return F.zip_with(_reach_before(spans), F.array_append(spans["start"], F.size(characters)), gap)
-
-    return F.array_join(let(F.split(text, ""), between_spans), marker)
+    """Spans that overlap have no gap between them, and so share a marker."""
+    gaps = excerpts(text, _reach_before(spans), F.array_append(spans["start"], F.length(text)))
+    return F.array_join(gaps, marker)

@@ -95,6 +95,14 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert_kept_whole(redacted, [*after, *odd_documents()])
 
 
+def test_a_long_text_full_of_secrets_keeps_all_that_lies_between_them(spark):
+    random, symbols = Random(1), "é😀. \n"
+    gaps = [f" {''.join(random.choices(symbols, k=at % 600))} " for at in range(6000)]
+    texts = [gaps, ["", " " * (256 - 2 * len(HEX)), ""], [" " * 256, " " * (256 - len(HEX))]]
+    before, after = ([document(0, one.join(text)) for text in texts] for one in (HEX, "<SECRET>"))
+    assert_kept_whole(redact_secrets(with_clashing_columns(frame(spark, before))), after)
+
+
 def test_no_documents_give_no_rows(spark):
     assert redact_secrets(frame(spark, [])).isEmpty()
 
