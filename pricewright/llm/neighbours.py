@@ -51,7 +51,7 @@ def nearest_neighbours(
 
     The score is the cosine in double precision, and ties go to the smaller id. At most
     ``sample_queries`` queries are also answered by brute force. They tell how far neighbours lie, and
-    so how wide the slots are and how many buckets to probe. If their recall falls short of
+    so how wide the slots are and how many buckets to probe. If the ``assured_recall`` falls short of
     ``min_recall`` the search goes deeper, and in the end it is exact. A query with fewer than ``k``
     candidates in its buckets is searched exactly too, and so gets all there are if they are fewer.
 
@@ -72,8 +72,9 @@ def nearest_neighbours(
         probes = materialize(_probes(asked, family, cells, cosine, miss), "probes")
         found = materialize(_rerank(index, probes, k, cell_rows), "neighbours")
         found = _completed(found, rows, asked, k, cell_rows)
-        if (reached := recall(found, truth)) >= min_recall:
-            return Search(found, reached)
+        recalls = _recall_by_query(found, truth)
+        if assured_recall(recalls, asked.count()) >= min_recall:
+            return Search(found, float(recalls.mean()))
     return Search(_exact(rows, asked, k, cell_rows), 1.0)
 
 
@@ -83,10 +84,17 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, cell_rows:
     return _exact(rows, materialize(_usable(queries), "queries"), k, cell_rows)
 
 
-def recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the neighbours in ``truth`` that are ``found``; 1 if there are none."""
-    wanted = truth.count()
-    return found.join(truth, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+def assured_recall(sampled: np.ndarray, queries: int) -> float:
+    """The mean recall of the ``sampled`` queries, less two standard errors as an estimate for all."""
+    unseen = 1 - len(sampled) / max(queries, len(sampled))
+    return float(sampled.mean() - 2 * sampled.std() * math.sqrt(unseen / max(len(sampled) - 1, 1)))
+
+
+def _recall_by_query(found: DataFrame, truth: DataFrame) -> np.ndarray:
+    """The recall of each sampled query in ``truth``; a single 1 if there are none."""
+    hits = dict(found.join(truth, ["query_id", "vec_id"], "left_semi").groupBy("query_id").count().collect())
+    wanted = sorted(truth.groupBy("query_id").count().collect())
+    return np.array([hits.get(query_id, 0) / count for query_id, count in wanted] or [1.0])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from pricewright.llm import neighbours
 from pricewright.llm.multiprobe import HashFamily
-from pricewright.llm.neighbours import exact_neighbours, nearest_neighbours
+from pricewright.llm.neighbours import assured_recall, exact_neighbours, nearest_neighbours
 from tests.llm.corpus import frame, with_clashing_columns
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -83,6 +83,15 @@ def test_a_search_that_falls_short_goes_deeper(spark, entries, monkeypatch):
     assert {row[:3] for row in search.neighbours.collect()} == brute_force(entries, 50, 5)
 
 
+def test_a_lucky_sample_seldom_vouches_for_a_search_that_falls_short():
+    random = np.random.default_rng(1)
+    recalls = random.binomial(5, 0.895, 100_000) / 5
+    samples = random.choice(recalls, (1000, 128))
+    assert np.mean(samples.mean(axis=1) >= 0.9) > 0.25
+    assert np.mean([assured_recall(sample, len(recalls)) >= 0.9 for sample in samples]) < 0.025
+    assert assured_recall(recalls, len(recalls)) == recalls.mean()
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 2.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (1, [-3e38, 0.0])]
     others = [(None, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (3, [0.0, -1.0]), *enumerate(UNUSABLE, 10)]
