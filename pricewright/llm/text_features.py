@@ -44,7 +44,8 @@ def measure(text: str) -> list[float] | None:
     lengths = np.fromiter(map(len, words), np.int32, len(words))
     lines = [line for line in map(str.strip, text.splitlines()) if line]
     stretches = (words[start : start + _STRETCH_WORDS] for start in range(0, len(words), _STRETCH_WORDS))
-    phrases = set(zip(*(islice(words, skip, None) for skip in range(_PHRASE_WORDS))))
+    phrases = zip(*(islice(words, skip, None) for skip in range(_PHRASE_WORDS)))
+    phrase_hashes = np.sort(np.fromiter(map(hash, phrases), np.int64))
     return [
         min(math.log10(len(words)) / 2, 1.0),
         capitals / max(capitals + other_letters, 1),
@@ -55,7 +56,7 @@ def measure(text: str) -> list[float] | None:
         np.count_nonzero((lengths == 2) | (lengths == 3)) / len(words),
         1 - sum(map(len, map(set, stretches))) / len(words),
         sum(map(operator.eq, words, islice(words, 1, None))) / len(words),
-        max(1 - (len(phrases) + _PHRASE_WORDS - 1) / len(words), 0.0),
+        np.count_nonzero(phrase_hashes[1:] == phrase_hashes[:-1]) / len(words),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
         sum(line.endswith((".", "?", '"', "。")) for line in lines) / len(lines),
     ]
