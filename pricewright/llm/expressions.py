@@ -9,14 +9,22 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
+_WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 _PIECE_BITS = 8
 
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; none in a null."""
-    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
+    # A word in front takes up any white space that the text starts with.
+    return (part_count(F.concat(F.lit("- "), or_empty(text)), _WORD_AND_SPACE) - 1).cast("long")
+
+
+def part_count(text: Column, pattern: str) -> Column:
+    """The number of matches of ``pattern``, which together must cover the whole text.
+
+    ``regexp_count`` would gather them in an array first, which takes many times the text's memory.
+    """
+    return F.octet_length(F.regexp_replace(text, pattern, "-"))
 
 
 def or_empty(text: Column) -> Column:

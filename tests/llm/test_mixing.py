@@ -1,11 +1,13 @@
 """The mix against resharing by hand, and against sorting every source."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.llm import mixing
+from pricewright.llm.expressions import word_count
 from pricewright.llm.mixing import plan_mix, rotating_weights
 from tests.llm.corpus import (
     CLASHING,
@@ -46,6 +48,13 @@ def rows():
     return [*plain, document(5000, "", source="no words"), *odd_documents()]
 
 
+def test_words_are_counted_whatever_surrounds_them(spark):
+    texts = ["".join(symbols) for size in range(5) for symbols in product("- \x0b\u00a0😀", repeat=size)]
+    docs = frame(spark, [document(0, text) for text in [None, *texts]])
+    counts = dict(docs.select("text", word_count(F.col("text"))).collect())
+    assert counts == {text: len(words_of(text)) for text in [None, *texts]}
+
+
 def test_each_source_gets_the_words_nearest_to_its_target(spark, rows, monkeypatch):
     monkeypatch.setattr(mixing, "_BUCKET_BITS", 5)
     docs = frame(spark, rows)
