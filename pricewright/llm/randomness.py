@@ -19,12 +19,14 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.expressions import let
+from pricewright.llm.expressions import let, part_count
 
 _TESTS = ("uniformity", "pooled", "runs", "serial")
 _COMMON_LETTERS = "etaoinsrld"
 _GRADES_PER_HALVING = 4
 _BEST_GRADE = 255
+# Each piece ends with the first symbol of the next, so every pair of neighbours is in just one.
+_OVERLAPPING_PIECE = "(?=(.{2,257})).{1,256}"
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ def _battery(token: Column, encoding: Column) -> Column:
     deviations = [
         _chi_squared_deviation(_chi_squared(token, encoding["alphabet"]), base),
         _pooled_deviation(token, encoding["common"], base),
-        _runs_deviation(F.regexp_count(classes, F.lit("0+|1+|2+")) - 1, length, encoding),
+        _runs_deviation(part_count(classes, "0+|1+|2+") - 1, length, encoding),
         _serial_deviation(token, encoding["alphabet"]),
     ]
     # The mean of a noncentral chi distribution, whose standard deviation is at most 1.
@@ -166,15 +168,21 @@ def _runs_deviation(changes: Column, length: Column, encoding: Column) -> Column
 
 
 def _serial_deviation(token: Column, alphabet: Column) -> Column:
+    """A token can be a whole encoded file, so only a piece of it at a time is split into symbols."""
+    base = F.octet_length(alphabet)
+
     def lagged_products(values: Column) -> Column:
         products = F.transform(
             values, lambda value, at: value * F.coalesce(F.get(values, at + 1), F.lit(0.0))
         )
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    base = F.octet_length(alphabet)
-    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (base + 1) / 2)
-    return let(centred, lagged_products) / ((base * base - 1) / 12 * F.sqrt(F.length(token) - 1))
+    def add_piece(total: Column, piece: Column) -> Column:
+        centred = F.transform(F.split(piece, ""), lambda symbol: F.instr(alphabet, symbol) - (base + 1) / 2)
+        return total + let(centred, lagged_products)
+
+    products = F.aggregate(F.regexp_extract_all(token, F.lit(_OVERLAPPING_PIECE), 1), F.lit(0.0), add_piece)
+    return products / ((base * base - 1) / 12 * F.sqrt(F.length(token) - 1))
 
 
 def _normal_below(deviation: Column) -> Column:

@@ -116,6 +116,19 @@ def test_each_test_is_a_standard_deviation_on_random_tokens(spark, alphabet, enc
     assert np.abs(deviations.mean(axis=0)).max() < 0.12 and np.abs(deviations.std(axis=0) - 1).max() < 0.1
 
 
+def test_runs_and_serial_correlation_count_every_pair_of_neighbours_once(spark):
+    alphabet, lengths = digits + "abcdef", [2, 255, 256, 257, 258, 512, 513, 5000]
+    values = [value for length in lengths for value in random_tokens(alphabet, length, 3)]
+    two, three = ((10 / 16) ** power + (6 / 16) ** power for power in (2, 3))
+    for token, tests in tokens(spark, values).select("token", battery(F.col("token"))).collect():
+        symbols, pairs = np.array([alphabet.index(symbol) for symbol in token]), len(token) - 1
+        products = (symbols[1:] - 7.5) @ (symbols[:-1] - 7.5)
+        assert tests.serial == pytest.approx(products / (np.var(range(16)) * pairs**0.5))
+        changes = np.count_nonzero(np.diff(symbols < 10))
+        variance = pairs * two * (1 - two) + 2 * (pairs - 1) * (three - two * two)
+        assert tests.runs == pytest.approx((changes - pairs * (1 - two)) / variance**0.5)
+
+
 def test_discoveries_are_those_of_a_sorted_step_up(spark):
     random, parts = Random(1), "Get Set User Name File Path Index Value Table Row 2 64".split()
     names = {"".join(random.choices(parts, k=12))[:20] + "X1" for _ in range(600)}
