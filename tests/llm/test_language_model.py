@@ -100,6 +100,27 @@ def test_tiny_shards_and_chunks_change_no_score(cluster_like, tmp_path, order):
         train_language_model(frame(cluster_like, training), order, f"{tmp_path}/model")
 
 
+def lose_first_map_outputs(spark):
+    """Have Spark forget what the first task of each shuffle wrote, as if its executor had gone."""
+    services = spark.sparkContext._jsc.sc().env()
+    shuffles, lost = services.mapOutputTracker().shuffleStatuses().valuesIterator(), 0
+    address = services.blockManager().shuffleServerId()
+    while shuffles.hasNext():
+        if before := (shuffle := shuffles.next()).numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, address)
+            lost += before - shuffle.numAvailableMapOutputs()
+    return lost
+
+
+def test_chunks_that_are_cut_again_fit_the_answers_that_survived(cluster_like):
+    training, rows = short_documents(0, 60), short_documents(40, 40)
+    model = train_language_model(frame(cluster_like, training), shard_windows=500)
+    scores = score_documents(frame(cluster_like, rows), model, chunk_bytes=1500)
+    scores.collect()
+    assert lose_first_map_outputs(cluster_like) >= 2
+    assert_scores(scores.collect(), rows, PlainModel(training, 3))
+
+
 def test_an_empty_model_scores_zero_and_no_documents_give_no_rows(spark):
     model = train_language_model(frame(spark, []))
     assert score_documents(frame(spark, [document(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
