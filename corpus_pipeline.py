@@ -1,6 +1,7 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
-A stage takes the session, what the stage before it kept, and the folder of the input tables.
+A stage takes the session, what the stage before it kept, and the folder of the input tables. Any
+column may be null, further columns pass through whatever their names, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -17,27 +18,39 @@ from pricewright.sources.scratch import scratch_folder, temporary_scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, and with them all that have no words.
+
+    Repeated rows stay or go together. Without labels, every text with words stays.
+    """
     return drop_low_quality(docs, queries.read(spark, sf_dir, "labels"), *queries.site())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, once.
+
+    Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark anywhere in their text, with all their repeats.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in the texts by a marker."""
+    """Replace the secrets in the texts by a marker. All rows stay, and those without one unchanged."""
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to give each source its weight; ``epoch`` numbers the repeats."""
+    """Leave out or repeat documents to give each source its weight; ``epoch`` numbers the repeats.
+
+    A null source comes last, null and empty texts weigh nothing, and repeated rows are taken together.
+    """
     weights = rotating_weights(docs, queries.SOURCE_WEIGHTS)
     return plan_mix(docs, weights, [queries.MIX_BUDGET], queries.MAX_REPEATS).take(docs, queries.MIX_BUDGET)
 
@@ -53,10 +66,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written below ``spark.checkpoint.dir`` and read again."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        output = scratch_folder(spark, name)
-        with temporary_scratch():
-            stage(spark, docs, sf_dir).write.parquet(output)
-        docs = spark.read.parquet(output)
-    return docs
+    return _after(spark, sf_dir, STAGES)
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """A stage's input is part of its scratch, so at most two copies of the corpus are stored at a time."""
+    if not stages:
+        return queries.read(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    output = scratch_folder(spark, name)
+    with temporary_scratch():
+        stage(spark, _after(spark, sf_dir, earlier), sf_dir).write.parquet(output)
+    return spark.read.parquet(output)

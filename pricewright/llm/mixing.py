@@ -42,7 +42,10 @@ class Mix:
         )
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
-        """The planned ``docs``, each as often as ``budget`` takes it, numbered from 1 in ``epoch``."""
+        """The planned ``docs``, each as often as ``budget`` takes it, numbered from 1 in ``epoch``.
+
+        An input column of that name is replaced.
+        """
         rows = docs.select(F.struct("*").alias("row"), _source(), _draw(self.seed))
         copies = _copies(F.col("cuts")[list(self.budgets).index(budget)])
         chosen = salted_lookup(rows, self.cuts, ["source"]).where(copies > 0)

@@ -1,25 +1,34 @@
 """Every stage's decisions take effect, on a corpus with made-up junk, copies, quotes and a credential."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose, words_of
+from tests.llm.corpus import CLASHING, DOCUMENTS, document, odd_documents, prose, words_of
 from tests.llm.test_decontamination import BENCHMARK
 from tests.llm.test_quality import LABELS, junk
 
 ITEM = prose("benchmark item", 40)
 
 
-def write_corpus(folder, docs=(), labels=(), items=()):
-    tables = {"documents": (docs, DOCUMENTS), "labels": (labels, LABELS), "benchmark": (items, BENCHMARK)}
+def write_corpus(folder, docs=(), labels=(), items=(), extras=()):
+    """Each of the ``extras`` is a further column of the documents that holds its own name."""
+    docs = [row | dict(zip(extras, extras)) for row in docs]
+    columns = pa.schema([*DOCUMENTS, *(pa.field(name, pa.string()) for name in extras)])
+    tables = {"documents": (docs, columns), "labels": (labels, LABELS), "benchmark": (items, BENCHMARK)}
     for name, (rows, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def is_stored(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+
 def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, monkeypatch):
     clean = [document(at, prose(at), source=f"source {at % 4}") for at in range(200)]
     planted = [
@@ -32,12 +41,19 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, monke
     ]
     labels = [{"doc_id": at, "quality": int(at < 300)} for at in [*range(0, 200, 2), *range(300, 340, 2)]]
     odd = [row for row in odd_documents() if row["doc_id"] not in (9004, 9005, 9006, 9007)]
-    folder = write_corpus(tmp_path, [*clean, *planted, *odd], labels, [{"item_id": 1, "text": ITEM}])
+    extras = [*CLASHING, "dotted.name", "epoch"]
+    folder = write_corpus(tmp_path, [*clean, *planted, *odd], labels, [{"item_id": 1, "text": ITEM}], extras)
 
-    inputs = []
+    inputs, seen = [], []
 
     def watched(stage):
-        return lambda session, docs, tables: inputs.append(docs) or stage(session, docs, tables)
+        def noting_its_input(session, docs, tables):
+            assert not any(map(is_stored, inputs[1:])), "what earlier stages read has been released"
+            inputs.append(docs)
+            seen.append(docs.collect())
+            return stage(session, docs, tables)
+
+        return noting_its_input
 
     monkeypatch.setattr(
         corpus_pipeline, "STAGES", [(name, watched(one)) for name, one in corpus_pipeline.STAGES]
@@ -45,15 +61,17 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, monke
     mixed = corpus_pipeline.run(spark, folder).collect()
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    seen = [docs.collect() for docs in inputs]
+    assert list(map(is_stored, inputs)) == [True, False, False, False, False]
+    assert {row[len(DOCUMENTS) :] for rows in seen for row in rows} == {tuple(extras)}
     ids = [Counter(row.doc_id for row in rows) for rows in seen]
     removed = [before - after for before, after in zip(ids, ids[1:])]
     assert removed == [
         Counter([*range(300, 340), 9001, 9002, 9003, None]), {400: 1, 402: 1, 9008: 2}, {500: 1}, {}
     ]
-    ((doc_id, text, *_, n_chars),) = set(seen[4]) - set(seen[3])
+    ((doc_id, text, _, _, n_chars, *_),) = set(seen[4]) - set(seen[3])
     assert (doc_id, text, n_chars) == (600, f"{prose(600)} <SECRET> {prose(601)}", len(text))
-    assert {row[:-1] for row in mixed} <= set(seen[4]) and {row.epoch for row in mixed} == {1, 2}
+    assert {row[:-1] for row in mixed} <= {row[:-1] for row in seen[4]}
+    assert {row.epoch for row in mixed} == {1, 2}
     words_before, words_after = (sum(len(words_of(row.text)) for row in rows) for rows in (seen[4], mixed))
     assert 1.4 < words_after / words_before < 1.6
 
