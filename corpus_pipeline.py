@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.llm import queries
+from pricewright.llm.cli import main_of
 from pricewright.llm.decontamination import drop_contaminated
 from pricewright.llm.mixing import plan_mix, rotating_weights
 from pricewright.llm.quality import drop_low_quality
@@ -78,3 +79,7 @@ def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     with temporary_scratch():
         stage(spark, _after(spark, sf_dir, earlier), sf_dir).write.parquet(output)
     return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    main_of(run)
