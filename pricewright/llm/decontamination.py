@@ -26,7 +26,8 @@ from pricewright.operators.joins import union_all
 from pricewright.sources.book import no_rows
 from pricewright.sources.scratch import materialize
 
-_MATCHES = "item_id long, passage int, edits long, start long, end long"
+_MATCHES = "item_id long, piece int, passages long, edits long, start long, end long"
+_PIECE_CHARS = 2000
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,25 @@ class LeakRule:
     """When a document quotes a benchmark item.
 
     Texts are compared in lower case, with one space for every run of anything but letters and digits.
-    An item is cut into *passages* of ``passage_chars`` that overlap by half, or is one passage if it
-    is shorter. It has leaked if any passage occurs with at most ``error_rate`` edits per character,
-    and with few enough to leave one ``q``-gram whole. An item below ``min_chars`` could occur by
-    chance, and proves nothing.
+    A *passage* is any stretch of an item with ``passage_chars`` or more, wherever it starts, or the whole
+    of a shorter item. An item has leaked if any passage occurs with at most ``error_rate`` edits per
+    character, and with few enough to leave one ``q``-gram whole. An item below ``min_chars`` could occur
+    by chance, and proves nothing.
 
-    The corpus is read once for every ``block_passages`` passages, whose index is broadcast.
+    The corpus is read once for every ``block_chars`` characters of items, whose index is broadcast.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 60
     error_rate: float = 0.08
     q: int = 9
     min_chars: int = 30
-    block_passages: int = 20_000
+    block_chars: int = 2_000_000
 
     def __post_init__(self):
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("q, min_chars and passage_chars must be positive and in this order")
-        if not 0 <= int(self.passage_chars * self.error_rate) < self.passage_chars // self.q:
+        sizes = range(self.passage_chars, 2 * self.passage_chars)
+        if not all(0 <= int(size * self.error_rate + 1e-9) < size // self.q for size in sizes):
             raise ValueError("at this error rate a passage may keep no q-gram; choose a smaller q")
 
 
@@ -60,16 +62,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, the number of its
     ``passages`` found, the fewest ``edits`` of any, and the ``start`` and ``end`` of the stretch with
-    the best occurrence of each, in code points of the document, the end exclusive.
+    the best occurrence of each, in code points of the document, the end exclusive. That stretch can
+    overhang a partial quote by the few characters that the edits allow. From each offset the shortest
+    passage counts, and one of twice ``passage_chars`` or more counts by the shorter ones inside it.
 
     Null and empty texts quote nothing and are not quoted. Repeated items count once, and items with
     one id as one. With no benchmark all documents are clean, and no documents give no rows.
     """
     items = (
         _matches(docs, benchmark, rule)
+        .distinct()
         .groupBy(*KEY, "item_id")
         .agg(
-            F.count_distinct("passage").alias("passages"),
+            F.sum("passages").alias("passages"),
             F.min("edits").alias("edits"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -88,37 +93,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The best occurrence of each passage in each document."""
+    """What each document quotes of each piece of an item."""
 
     def cut(texts: list[str]) -> dict[str, pa.Array]:
-        return {"passages": pa.array([_passages(text, rule) for text in texts], pa.list_(pa.string()))}
+        return {"pieces": pa.array([_pieces(text, rule) for text in texts], pa.list_(pa.string()))}
 
     items = benchmark.select(F.col("item_id").cast("long"), text_as_string())
-    passages = map_texts(items, cut, "passages array<string>")
-    passages = passages.select("item_id", F.posexplode("passages").alias("passage", "text"))
-    passages = materialize(passages.distinct(), "passages")
+    pieces = map_texts(items, cut, "pieces array<string>")
+    pieces = pieces.select("item_id", F.posexplode("pieces").alias("piece", "text"))
+    pieces = materialize(pieces.distinct(), "pieces")
 
     texts = docs.select(*key_columns(), text_as_string())
     found = [no_rows(docs.sparkSession, in_place_of_text(texts, _MATCHES))]
-    blocks = math.ceil(passages.count() / rule.block_passages)
+    blocks = math.ceil((pieces.agg(F.sum(F.length("text"))).first()[0] or 0) / rule.block_chars)
     for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == number).toArrow()
+        block = pieces.where(F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks)) == number).toArrow()
         if block.num_rows:
             found.append(_search_block(texts, block.combine_chunks().to_batches()[0], rule))
     return union_all(found)
 
 
 def _search_block(texts: DataFrame, block: pa.RecordBatch, rule: LeakRule) -> DataFrame:
-    index = PassageIndex(block["text"].to_pylist(), rule.q, rule.error_rate)
+    index = PassageIndex(block["text"].to_pylist(), rule.q, rule.error_rate, rule.passage_chars)
     shared = texts.sparkSession.sparkContext.broadcast((index, block.drop_columns("text")))
 
     def searched(batches: Batches) -> Batches:
         index, names = shared.value
         for batch in portions(batches):
-            document, passage, edits, start, end = _occurrences(batch["text"].to_pylist(), index).T.copy()
-            named = {name: names[name].take(passage) for name in names.column_names}
+            document, piece, *figures = _occurrences(batch["text"].to_pylist(), index).T.copy()
+            named = {name: names[name].take(piece) for name in names.column_names}
             keys = batch.drop_columns("text").take(document)
-            yield beside(keys, {**named, "edits": edits, "start": start, "end": end})
+            yield beside(keys, {**named, **dict(zip(["passages", "edits", "start", "end"], figures))})
 
     try:
         return materialize(map_batches(texts, searched, in_place_of_text(texts, _MATCHES)), "matches")
@@ -127,7 +132,7 @@ def _search_block(texts: DataFrame, block: pa.RecordBatch, rule: LeakRule) -> Da
 
 
 def _occurrences(texts: list[str], index: PassageIndex) -> np.ndarray:
-    """Rows of (document, passage, edits, start, end), one for each passage that a document has."""
+    """Rows of (document, piece, passages, edits, start, end), one for each piece that a document quotes."""
     margin = np.zeros(index.margin, np.uint32)
     parts = [margin]
     for text in texts:
@@ -135,15 +140,36 @@ def _occurrences(texts: list[str], index: PassageIndex) -> np.ndarray:
         parts += [codes[kept], margin]
     starts = np.cumsum([len(part) for part in parts])[:-1:2]
 
-    best = np.zeros((0, 5), np.int64)
+    held, added = [np.zeros((0, 6), np.int64)], 0
     for found in index.search(np.concatenate(parts)):
-        document = np.searchsorted(starts, found[:, 3]) - 1
-        best = np.unique(np.vstack([best, np.column_stack([document, found])]), axis=0)
-        best = best[np.diff(best[:, :2], axis=0, prepend=-1).any(axis=1)]
-    for document in np.unique(best[:, 0]):
-        own, source = best[:, 0] == document, np.flatnonzero(_normalised(texts[document])[1])
-        best[own, 3:] = source.take(best[own, 3:] - starts[document] - [0, 1], mode="clip") + [0, 1]
-    return best
+        piece, edits, start, end, offset = found.T
+        rows = np.column_stack([np.searchsorted(starts, end) - 1, piece, offset, edits, start, end])
+        # A passage that starts in the overlap is counted by the next piece.
+        held.append(rows[offset < _PIECE_CHARS])
+        added += len(held[-1])
+        if added > len(held[0]):
+            held, added = [_best_of_each_passage(held)], 0
+    best = _best_of_each_passage(held)
+
+    firsts = _firsts(best[:, :2])
+    least, ends = np.minimum.reduceat(best[:, 3:5], firsts), np.maximum.reduceat(best[:, 5], firsts)
+    quotes = np.column_stack([best[firsts, :2], np.diff(firsts, append=len(best)), least, ends])
+    for document in np.unique(quotes[:, 0]):
+        own, source = quotes[:, 0] == document, np.flatnonzero(_normalised(texts[document])[1])
+        quotes[own, 4:] = source.take(quotes[own, 4:] - starts[document] - [0, 1], mode="clip") + [0, 1]
+    return quotes
+
+
+def _best_of_each_passage(found: list[np.ndarray]) -> np.ndarray:
+    """Of rows of (document, piece, offset, edits, start, end), the least for each of the first three."""
+    rows = np.vstack(found)
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[_firsts(rows[:, :3])]
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    return np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
 
 
 def _normalised(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -154,11 +180,12 @@ def _normalised(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes, kept
 
 
-def _passages(item: str, rule: LeakRule) -> list[str]:
+def _pieces(item: str, rule: LeakRule) -> list[str]:
+    """An item in pieces that fit a block, overlapping so that each passage to search lies whole in one."""
     codes, kept = _normalised(item)
     text = codes[kept].tobytes().decode("utf-32-le").rstrip()
     if len(text) < rule.min_chars:
         return []
     last = max(len(text) - rule.passage_chars, 0)
-    starts = [*range(0, last, math.ceil(rule.passage_chars / 2)), last]
-    return [text[start : start + rule.passage_chars] for start in starts]
+    size = _PIECE_CHARS + 2 * rule.passage_chars
+    return [text[start : start + size] for start in range(0, last + 1, _PIECE_CHARS)]

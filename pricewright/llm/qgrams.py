@@ -1,8 +1,9 @@
 """Find passages in a text up to a budget of edits, by counting q-grams in diagonal bands.
 
 A passage of m characters that occurs with k edits keeps at least m + 1 - q (k + 1) of its q-grams,
-on k + 1 neighbouring diagonals. So only the bands of diagonals with that many shared q-grams are
-aligned, and no occurrence is lost (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters", 2006).
+on k + 1 neighbouring diagonals. So a window slides along each band of diagonals, is aligned only where
+it has that many shared q-grams, and no occurrence is lost (Rasmussen, Stoye and Myers, "Efficient
+q-Gram Filters", 2006).
 """
 
 from __future__ import annotations
@@ -17,48 +18,71 @@ from pricewright.llm.characters import code_points
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _POSITIONS_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 13
-_DIAGONAL_BITS = 36
+_WINDOWS_AT_ONCE = 1 << 17
+_BANDS_AT_ONCE = 1 << 12
 
 
 class PassageIndex:
-    """The q-grams of passages of at least ``q`` characters.
+    """The q-grams of items of at least ``q`` characters.
+
+    A *passage* is a whole item, or any stretch of it with ``passage_chars`` or more, if that is given.
+    One of twice that length needs no search, since one of its halves is then within the error rate too.
 
     A band is two *cells* of diagonals, and so overlaps its neighbours by the largest budget. A text
     to search has ``margin`` zeros, which match nothing, at both ends and between documents.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float):
+    def __init__(self, items: Sequence[str], q: int, error_rate: float, passage_chars: int | None = None):
         self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.minimum((self.lengths * error_rate + 1e-9).astype(int), self.lengths // q - 1)
-        self._needed = self.lengths + 1 - q * (self.budgets + 1)
+        self.lengths = np.array([len(item) for item in items])
+        longest_item = int(self.lengths.max())
+        self._shortest = min(passage_chars or longest_item, longest_item)
+        longest = min(2 * self._shortest - 1, longest_item)
+
+        sizes = np.arange(longest + 1)
+        self._allowed = np.minimum((sizes * error_rate + 1e-9).astype(int), sizes // q - 1)
+        self._needed = sizes + 1 - q * (self._allowed + 1)
+        # Of the sizes with one budget, the shortest occurs wherever a longer one does.
+        self._sizes = self._shortest + np.unique(self._allowed[self._shortest :], return_index=True)[1]
+        self._least_needed = self._needed[np.minimum.outer(self._sizes, self.lengths)].min(axis=0)
+        self.budgets = self._allowed[np.minimum(self.lengths, longest)]
         self._cell_bits = max(int(self.budgets.max()) - 1, 0).bit_length()
         self._band = 2 << self._cell_bits
-        self.margin = int(self.lengths.max()) + 2 * self._band
-
-        longest = self.lengths.max()
-        padded = "".join(passage.ljust(longest, "\0") for passage in passages)
-        self._passages = code_points(padded).reshape(-1, longest)
-        passage, offset = np.nonzero(self._passages[:, q - 1 :])
-        self._slot_bits = min(len(offset).bit_length() + 3, 23)
-        slots = self._slots(self._passages.ravel())[passage * longest + offset]
-        # Adding a position in the text to an entry gives its passage and diagonal in one number.
-        self._entries = ((passage << _DIAGONAL_BITS) - offset)[np.argsort(slots)]
-        sizes = np.bincount(slots, minlength=1 << self._slot_bits)
-        self._used = sizes > 0
-        self._starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        self.margin = longest + 2 * self._band
+
+        self._items = code_points("".join(items) + "\0" * longest)
+        self._item_starts = np.cumsum(self.lengths) - self.lengths
+        self._offset_bits = longest_item.bit_length()
+        self._main_diagonal = longest_item + self._band
+        self._diagonal_bits = (self._main_diagonal + _POSITIONS_AT_ONCE + self.margin).bit_length()
+        item = np.arange(len(items)).repeat(self.lengths - q + 1)
+        places = ranges(self._item_starts, self.lengths - q + 1)
+        offset = places - self._item_starts[item]
+        self._slot_bits = min(len(offset).bit_length() + 4, 23)
+        slots = self._slots(self._items)[places]
+        # Adding a position in the text to an entry's diagonal gives item, diagonal and offset in one number.
+        diagonals = (item << self._diagonal_bits) + self._main_diagonal - offset
+        self._entries = ((diagonals << self._offset_bits) + offset)[np.argsort(slots)]
+        filled = np.bincount(slots, minlength=1 << self._slot_bits)
+        self._used = filled > 0
+        self._starts = np.concatenate([[0], np.cumsum(filled)]).astype(np.int32)
 
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (passage, edits, start, end): the best alignment of each band within its budget."""
-        held = []
+        """Rows of (item, edits, start, end, offset), one for each band and each offset in the item.
+
+        Each is the best alignment of the shortest passage from that offset that is within its budget.
+        """
+        held, count = [], 0
         for start in range(0, len(text), _POSITIONS_AT_ONCE):
-            stop = min(start + _POSITIONS_AT_ONCE, len(text))
-            held.extend(self._promising_bands(text, start, stop))
-            if stop == len(text) or sum(map(len, held)) >= _BANDS_AT_ONCE:
-                bands, held = np.unique(np.concatenate(held)), []
-                for first in range(0, len(bands), _BANDS_AT_ONCE):
-                    yield self._align(text, bands[first : first + _BANDS_AT_ONCE])
+            for windows in self._promising_windows(text, start, min(start + _POSITIONS_AT_ONCE, len(text))):
+                held.append(windows)
+                count += len(windows)
+                if count >= _BANDS_AT_ONCE:
+                    for some in np.array_split(np.vstack(held), count // _BANDS_AT_ONCE):
+                        yield self._align(text, some)
+                    held, count = [], 0
+        if count:
+            yield self._align(text, np.vstack(held))
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. Collisions only add to the counts."""
@@ -68,44 +92,94 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return (hashes >> (32 - self._slot_bits)).astype(np.intp)
 
-    def _promising_bands(self, text: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
-        """The bands that meet the bound, for the occurrences that begin from ``start`` to ``stop``."""
+    def _promising_windows(self, text: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
+        """The windows that meet the bound, for the occurrences that begin from ``start`` to ``stop``."""
         slots = self._slots(text[start : stop + self.margin])
         positions = np.flatnonzero(self._used.take(slots) & (text[start : start + len(slots)] != 0))
         slots = slots[positions]
         firsts = self._starts[slots]
         counts = self._starts[slots + 1] - firsts
         if counts.sum() > _HITS_AT_ONCE and stop - start > self.margin:
-            yield from self._promising_bands(text, start, (start + stop) // 2)
-            yield from self._promising_bands(text, (start + stop) // 2, stop)
+            yield from self._promising_windows(text, start, (start + stop) // 2)
+            yield from self._promising_windows(text, (start + stop) // 2, stop)
             return
-        diagonals = self._entries[ranges(firsts, counts)] + (start + positions).repeat(counts)
-        cells = np.sort(diagonals >> self._cell_bits)
+        hits = self._entries[ranges(firsts, counts)] + (positions << self._offset_bits).repeat(counts)
+        hits.sort()
+        cells = hits >> (self._offset_bits + self._cell_bits)
         # Of the hits that fill a band, the first is in one of its two cells.
-        reach = self._needed.min() - 1
+        reach = self._least_needed.min() - 1
         leading = cells[: max(len(cells) - reach, 0)]
         leading = np.unique(leading[cells[reach:] - leading <= 1])
-        bands = np.concatenate([leading - 1, leading])
-        shared = np.searchsorted(cells, bands + 2) - np.searchsorted(cells, bands)
-        yield bands[shared >= self._needed[bands >> (_DIAGONAL_BITS - self._cell_bits)]]
-
-    def _align(self, text: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        bands = np.union1d(leading - 1, leading)
+        firsts = np.searchsorted(cells, bands)
+        shared = np.searchsorted(cells, bands + 2) - firsts
+        item, diagonal = np.divmod(bands << self._cell_bits, 1 << self._diagonal_bits)
+        diagonal += start - self._main_diagonal
+
+        full = np.flatnonzero(shared >= self._least_needed[item])
+        at_once = max(_WINDOWS_AT_ONCE >> self._offset_bits, 1)
+        for first in range(0, len(full), at_once):
+            some = full[first : first + at_once]
+            offsets = hits[ranges(firsts[some], shared[some])] % (1 << self._offset_bits)
+            windows = self._slide(item[some], diagonal[some], shared[some], offsets)
+            yield windows[(start - self._band < windows[:, 3]) & (windows[:, 3] < stop)]
+
+    def _slide(
+        self, item: np.ndarray, diagonal: np.ndarray, shared: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """Rows of (item, offset, size, position): the longest window at each offset that meets the bound.
+
+        ``offsets`` says where in the item the ``shared`` q-grams lie, one band after the other.
+        """
+        lengths = self.lengths[item]
+        origins = np.cumsum(lengths) - lengths
+        is_shared = np.zeros(lengths.sum() + 1, bool)
+        is_shared[origins.repeat(shared) + offsets + 1] = True
+        before = np.cumsum(is_shared)
+
+        counts = np.maximum(lengths - self._shortest, 0) + 1
+        band, places = np.arange(len(item)).repeat(counts), ranges(origins, counts)
+        offset = places - origins[band]
+        room, earlier, longest = lengths[band] - offset, before[places], np.zeros_like(offset)
+        for size in self._sizes:
+            size = np.minimum(size, room)
+            np.copyto(longest, size, where=before[places + size - self.q + 1] - earlier >= self._needed[size])
+        kept = np.flatnonzero(longest)
+        band, offset = band[kept], offset[kept]
+        return np.column_stack([item[band], offset, longest[kept], diagonal[band] + offset])
+
+    def _align(self, text: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Edit distance within each band, free at both ends of the text, one passage character a step.
 
         A state is its edits times the band's width, plus the diagonal on which its alignment began.
+        A window is settled as soon as a passage is within its budget, or none can be any more.
         """
-        passage, diagonal = np.divmod(bands << self._cell_bits, 1 << _DIAGONAL_BITS)
-        wanted, lengths, edit = self._passages[passage].T, self.lengths[passage], self._band
-        seen = text[diagonal + np.arange(len(wanted) + edit)[:, None]]
-        lanes = np.arange(edit, dtype=np.int32)[:, None]
-        state = lanes.repeat(len(bands), axis=1)
-        final = state.copy()
-        for step, character in enumerate(wanted):
+        item, offset, size, position = windows.T
+        longest, edit = int(size.max()), self._band
+        wanted = self._items[self._item_starts[item] + offset + np.arange(longest)[:, None]]
+        seen = text[position + np.arange(longest + edit)[:, None]]
+        lanes = np.arange(edit, dtype=np.min_scalar_type(self.margin * edit))
+        state = lanes[:, None].repeat(len(windows), axis=1)
+        least, most = np.minimum(self.lengths[item], self._shortest), self._allowed[size]
+        found, live, is_open = [], np.arange(len(windows)), np.ones(len(windows), bool)
+        for length in range(1, longest + 1):
             skipped = state[1:] + edit
-            state += (seen[step : step + edit] != character) * np.int32(edit)
+            state += (seen[:edit] != wanted[0]) * lanes.dtype.type(edit)
             np.minimum(state[:-1], skipped, out=state[:-1])
-            state = np.minimum.accumulate(state - lanes * edit) + lanes * edit
-            np.copyto(final, state, where=lengths == step + 1)
-        edits, began = np.divmod(final.min(axis=0), edit)
-        found = np.column_stack([passage, edits, diagonal + began, diagonal + final.argmin(axis=0) + lengths])
-        return found[edits <= self.budgets[passage]]
+            for inserted in (1 << bit for bit in range(int(most.max()).bit_length())):
+                np.minimum(state[inserted:], state[:-inserted] + inserted * edit, out=state[inserted:])
+            wanted, seen = wanted[1:], seen[1:]
+
+            edits, began = np.divmod(state.min(axis=0), edit)
+            occurs = is_open & (length >= least[live]) & (edits <= self._allowed[length])
+            own = live[occurs]
+            start, end = position[own] + began[occurs], position[own] + state[:, occurs].argmin(axis=0)
+            found.append(np.column_stack([item[own], edits[occurs], start, end + length, offset[own]]))
+            is_open &= ~occurs & (length < size[live]) & (edits <= most[live])
+            if not is_open.any():
+                break
+            if 2 * is_open.sum() < len(live):
+                state, wanted, seen, live, is_open = (
+                    each.compress(is_open, axis=-1) for each in (state, wanted, seen, live, is_open)
+                )
+        return np.vstack(found)

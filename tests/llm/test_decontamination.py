@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricewright.llm import qgrams
+from pricewright.llm import decontamination, qgrams
 from pricewright.llm.characters import code_points
 from pricewright.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.corpus import assert_kept_whole, document, frame, odd_documents, prose, with_clashing_columns
@@ -36,6 +36,26 @@ def fewest_edits(passage, text):
     return row.min()
 
 
+def quoted_passages(item, text, shortest, error_rate):
+    """By offset, the size and edits of the shortest passage within its budget, trying every size."""
+    seen, wanted, steps = code_points(text), code_points(item), np.arange(len(text) + 1)
+    rows, found = np.zeros((len(item), len(text) + 1), int), {}
+    for size in range(1, len(item) + 1):
+        rows, differs = rows[: len(item) - size + 1], seen != wanted[size - 1 :, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        for offset, edits in enumerate(rows.min(axis=1).tolist()):
+            if size >= min(shortest, len(item)) and edits <= size * error_rate + 1e-9:
+                found.setdefault(offset, (size, edits))
+    return found
+
+
+def leaks_of(spark, item, texts):
+    docs = frame(spark, [document(at, text) for at, text in enumerate(texts)])
+    found = find_leaks(docs, frame(spark, [{"item_id": 0, "text": item}], BENCHMARK)).collect()
+    return {row.doc_id: row.leaks[0] for row in found if row.contaminated}
+
+
 @pytest.fixture(scope="module")
 def leaking():
     misspelt = "".join("#" * (at % 25 == 9) or one for at, one in enumerate(ITEMS[2])).replace("#", "q")
@@ -46,6 +66,8 @@ def leaking():
         document(5, f"{prose('much', 60_000)} {ITEMS[6]}"),
         *[document(None, ITEMS[8][7000:7200])] * 2,
         document(9009, ITEMS[7]),
+        document(11, ITEMS[0][:70]),
+        document(12, ITEMS[0][70:130]),
     ]
 
 
@@ -53,7 +75,7 @@ def leaking():
 def clean():
     scrambled = " ".join(reversed(ITEMS[0].split()))
     return [
-        document(10, scrambled), document(11, ITEMS[0][:70]), document(12, ITEMS[0][70:130]), *odd_documents()
+        document(10, scrambled), document(13, ITEMS[0][:50]), document(14, ITEMS[0][70:120]), *odd_documents()
     ]
 
 
@@ -63,7 +85,8 @@ def test_whole_altered_and_partial_quotes_are_found(spark, leaking, clean):
     assert all(row.contaminated == bool(row.leaks) for row in found)
     items = [(row.doc_id, [leak.item_id for leak in row.leaks]) for row in found if row.contaminated]
     expected = [
-        (0, [0]), (1, [1]), (2, [2]), (3, [3, 4]), (4, [5]), (5, [6]), (9009, [7]), (None, [8]), (None, [8])
+        (0, [0]), (1, [1]), (11, [0]), (12, [0]), (2, [2]), (3, [3, 4]), (4, [5]), (5, [6]), (9009, [7]),
+        (None, [8]), (None, [8]),
     ]
     assert sorted(items, key=str) == expected
     leaks = {row.doc_id: row.leaks[0] for row in found if row.contaminated}
@@ -73,7 +96,31 @@ def test_whole_altered_and_partial_quotes_are_found(spark, leaking, clean):
 
 def test_a_benchmark_in_several_blocks_drops_the_same_documents(cluster_like, leaking, clean):
     docs = with_clashing_columns(frame(cluster_like, [*leaking, *clean]))
-    assert_kept_whole(drop_contaminated(docs, benchmark(cluster_like), LeakRule(block_passages=150)), clean)
+    assert_kept_whole(drop_contaminated(docs, benchmark(cluster_like), LeakRule(block_chars=7500)), clean)
+
+
+def test_a_quote_is_found_wherever_it_starts(spark):
+    item = "".join(Random(0).choices("abcdefgh", k=260))
+    quotes = [item[at : at + size] for size in (60, 80, 100, 120) for at in range(len(item) - size + 1)]
+    leaks = leaks_of(spark, item, [f"{'x' * 20} {quote} {'y' * 20}" for quote in quotes])
+    assert {at: leak.edits for at, leak in leaks.items()} == dict.fromkeys(range(len(quotes)), 0)
+
+
+def test_a_longer_quote_may_have_more_edits_than_any_short_passage_in_it(spark):
+    item = "".join(Random(0).choices("abcdefgh", k=260))
+    quotes = [item[:46] + "x" * edits + item[46 + edits : 100] for edits in (8, 9)]
+    assert leaks_of(spark, item, quotes) == {0: (0, 1, 8, 0, 100)}
+
+
+def test_each_passage_of_a_long_item_counts_once(spark):
+    border = decontamination._PIECE_CHARS
+    item = "".join(Random(0).choices("abcdefgh", k=2 * border + 60))
+    around = item[border - 90 : border + 90]
+    quotes = [around[at : at + 60] for at in range(20, 100)]
+    leaks = leaks_of(spark, item, [*quotes, item])
+    assert leaks.pop(len(quotes)) == (0, len(item) - 59, 0, 0, len(item))
+    counts = [len(quoted_passages(around, quote, 60, 0.08)) for quote in quotes]
+    assert leaks == {at: (0, count, 0, 0, 60) for at, count in enumerate(counts)}
 
 
 def test_empty_tables_hold_no_leak(spark, leaking):
@@ -105,3 +152,29 @@ def test_the_filter_loses_no_occurrence_within_the_budget(monkeypatch, alphabet,
     distances = [fewest_edits(passage, text) for passage in passages]
     assert found == {at: edits for at, edits in enumerate(distances) if edits <= budgets[at]}
     assert 20 < len(found) < len(passages)
+
+
+@pytest.mark.parametrize("alphabet, q, error_rate", [("ab", 4, 0.1), ("abcd", 3, 0.2), ("abcdefgh", 9, 0.08)])
+def test_the_filter_loses_no_passage_of_any_offset_or_size(monkeypatch, alphabet, q, error_rate):
+    for name in ["_POSITIONS_AT_ONCE", "_HITS_AT_ONCE", "_WINDOWS_AT_ONCE", "_BANDS_AT_ONCE"]:
+        monkeypatch.setattr(qgrams, name, 300)
+    random, leaked = Random(q), 0
+    for _ in range(40):
+        item = "".join(random.choices(alphabet, k=random.randint(30, 220)))
+        quote = item[random.randint(0, max(len(item) - 60, 0)) :][: random.randint(55, 160)]
+        quote = edited(quote, random.randint(0, int(3 * len(quote) * error_rate)), random, alphabet)
+        text = "".join(random.choices(alphabet, k=random.randint(0, 120))) + quote
+        index = qgrams.PassageIndex(["z" * 150, item, "y" * 40], q, error_rate, 60)
+
+        found = {}
+        for rows in index.search(np.pad(code_points(text), index.margin)):
+            for _, edits, _, _, offset in rows.tolist():
+                found[offset] = min(edits, found.get(offset, edits))
+
+        quoted = quoted_passages(item, text, 60, error_rate)
+        assert found == {offset: edits for offset, (size, edits) in quoted.items() if size < 120}
+        # A longer passage shows by a shorter one inside it.
+        for offset, (size, _) in quoted.items():
+            assert any(offset <= at and at + quoted[at][0] <= offset + size for at in found)
+        leaked += bool(found)
+    assert 10 < leaked < 40
