@@ -51,9 +51,6 @@ class Files:
         entries = self._fs.listStatus(self._path(path))
         return any(not entry.getPath().getName().startswith((".", "_")) for entry in entries)
 
-    def names_in(self, folder: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
-
     def listing(self, path: str) -> Iterator[tuple[str, int, int]]:
         """The path, size and time of each file at or below ``path`` that is not hidden."""
         for entry in self._fs.listStatus(self._path(path)) if self.exists(path) else ():

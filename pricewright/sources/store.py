@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import replace_rows, salted_lookup
+from pricewright.operators.joins import replace_rows, salted_lookup, union_all
 from pricewright.schema import COUNT, INPUT_TABLES, Table
 from pricewright.sources.book import Book, no_rows, read_table, table_path
 from pricewright.sources.extract import Extract
@@ -82,24 +82,19 @@ class TableStore(Versions):
         return Book(self.spark, open_table, bases) if commit.tables else bases
 
     def parts(self, table: Table, location: Location, numbers: Iterable[int]) -> DataFrame:
-        """The rows in some parts of a table that only the store holds. No other part is opened."""
-        names = {f"{_PART}={number}" for number in numbers}
-
-        def present(folders: Iterable[str]) -> list[str]:
-            listed = ((folder, self.files.names_in(self.path(folder))) for folder in folders)
-            return [f"{folder}/{name}" for folder, own in listed for name in own if name in names]
-
-        base = self.scan(table, present(filter(None, [location.base])))
-        return self._apply_patches(table, base, present(location.patches))
+        """The rows in some parts of a table that only the store holds. Spark prunes the other parts."""
+        wanted = F.col(_PART).isin(list(numbers))
+        base = self.scan(table, filter(None, [location.base]), wanted)
+        return self._apply_patches(table, base, location.patches, wanted)
 
     def written(self, table: Table, *commits: Commit) -> DataFrame:
         """Just the rows that the given runs wrote to ``table``."""
         folders = [commit.written[table.name] for commit in commits if table.name in commit.written]
         return self.scan(table, folders)
 
-    def patch_rows(self, table: Table, patches: Collection[str]) -> DataFrame:
+    def patch_rows(self, table: Table, patches: Collection[str], wanted: Column | None = None) -> DataFrame:
         """The rows of some patches that no later one of them replaces, with their revision."""
-        rows = self.scan(with_revision(table), patches)
+        rows = self.scan(with_revision(table), patches, wanted)
         if not table.key or len(patches) < 2:
             return rows
         newest = rows.groupBy(*table.key).agg(F.max(REVISION).alias(REVISION))
@@ -144,11 +139,16 @@ class TableStore(Versions):
         parts = [_PART] if table.part else []
         rows.selectExpr(*table.columns, *parts).write.partitionBy(parts).parquet(self.path(folder))
 
-    def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        """Read folders that ``write`` made."""
+    def scan(self, table: Table, folders: Iterable[str], wanted: Column | None = None) -> DataFrame:
+        """Read folders that ``write`` made. For a table in parts, ``wanted`` may filter on the part."""
         if not (paths := [self.path(folder) for folder in folders]):
             return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        if not table.part:
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        # Spark discovers partitions below one root at a time.
+        reader = self.spark.read.schema(table.extended(**{_PART: COUNT}).schema)
+        rows = union_all(reader.parquet(path) for path in paths)
+        return (rows if wanted is None else rows.where(wanted)).drop(_PART)
 
     def _open_base(self, table: Table, commit: Commit, extract: Extract) -> DataFrame:
         location = commit.location(table.name)
@@ -160,13 +160,15 @@ class TableStore(Versions):
             return read_table(self.spark, table_path(self.source, table), table)
         return no_rows(self.spark, table.schema)
 
-    def _apply_patches(self, table: Table, base: DataFrame, patches: Collection[str]) -> DataFrame:
+    def _apply_patches(
+        self, table: Table, base: DataFrame, patches: Collection[str], wanted: Column | None = None
+    ) -> DataFrame:
         if not patches:
             return base
-        rows = self.patch_rows(table, patches).drop(REVISION)
+        rows = self.patch_rows(table, patches, wanted).drop(REVISION)
         if not table.key:
             return base.unionByName(rows)
-        keys = self.scan(table, patches).select(*table.key)
+        keys = self.scan(table, patches, wanted).select(*table.key)
         return replace_rows(base, keys if table.unique else keys.distinct(), rows, table.unique)
 
 

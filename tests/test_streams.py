@@ -12,7 +12,7 @@ from pricewright import STANDARD_RUN, TableStore, reprice
 from pricewright.plans.drills import DisturbedStore
 from pricewright.plans.price_feed import reprice_from_feed
 from pricewright.plans.repairs import rebuild_order_totals
-from pricewright.schema import LINES, ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS
+from pricewright.schema import COUNT, LINES, ORDER_TABLES, POSTINGS, PRICE_CHANGES, REQUESTS, Table, struct
 from pricewright.session import side_by_side
 from pricewright.streaming import orders, postings, prices, results_sql
 from pricewright.streaming.feeds import read_feed
@@ -137,6 +137,35 @@ def test_continuous_repricing_publishes_the_tables_of_the_batch_job(arrivals, tm
     assert list(Path(store.root).rglob("*.changelog")), "the state is kept in RocksDB"
 
 
+def file_scans(rows):
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+
+
+def opened_parts(rows):
+    """The parts that are left after pruning; ``inputFiles`` names the pruned ones too."""
+    files = [file for scan in file_scans(rows) for file in scan.selectedPartitions().toPartitionArray()]
+    return {Path(file.urlEncodedPath()).parent.name for file in files}
+
+
+def test_spark_prunes_the_parts_of_a_base_and_its_patches(spark, store):
+    table = Table("stock", struct(item=COUNT, qty=COUNT), ["item"], unique=True, part="item % 4 - 1")
+
+    def work(draft):
+        draft.replace(table, spark.range(8).selectExpr("id AS item", "0L AS qty"))
+        draft.patch(table, spark.range(4).selectExpr("id AS item", "1L AS qty"))
+        draft.patch(table, spark.range(2).selectExpr("id AS item", "2L AS qty"))
+
+    location = store.publish(work).location(table.name)
+    rows = store.parts(table, location, [-1, 1, 7])
+
+    assert sorted(rows.collect()) == [(0, 2), (2, 1), (4, 0), (6, 0)]
+    assert opened_parts(rows) == {"part=-1", "part=1"}
+    assert all(scan.partitionFilters().nonEmpty() for scan in file_scans(rows))
+    assert store.parts(table, location, []).isEmpty()
+    assert store.book()[table].columns == table.columns and store.book()[table].count() == 8
+
+
 class Deliveries:
     """A store over a hand-made book, which notes the parts of its tables that each batch opens."""
 
@@ -146,7 +175,7 @@ class Deliveries:
 
         def noted(store, table, *arguments):
             rows = parts(store, table, *arguments)
-            self.opened[table] |= {Path(file).parent.name for file in rows.inputFiles()}
+            self.opened[table] |= opened_parts(rows)
             return rows
 
         monkeypatch.setattr(TableStore, "parts", noted)
