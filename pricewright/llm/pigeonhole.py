@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.batches import Batches, add_up, map_batches
-from pricewright.operators.joins import lookup
+from pricewright.operators.joins import lookup, never_broadcast
 from pricewright.sources.scratch import materialize
 
 BITS = 64
@@ -63,7 +63,9 @@ def near_pairs(prints: DataFrame, distance: int, groups: int, max_bucket: int |
         probes = probes.union(map_batches(members, probe_all_bits, _PROBES))
         index = lookup(index, crowded, key, "left_anti").union(_index(prints, [range(BITS)]))
     differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour")))
-    return lookup(probes, index, key).where(differing.between(1, distance)).select("fingerprint", "neighbour")
+    # Spark takes both sides to be as small as ``prints``, although a fingerprint has dozens of probes.
+    candidates = lookup(probes, never_broadcast(index), key)
+    return candidates.where(differing.between(1, distance)).select("fingerprint", "neighbour")
 
 
 def group_bits(correlations: np.ndarray, groups: int) -> list[list[int]]:

@@ -142,6 +142,11 @@ def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]
     return rows.join(wanted, digest == F.col(_ROUTE), "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, however small Spark estimates them."""
+    return rows.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

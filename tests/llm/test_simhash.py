@@ -1,5 +1,6 @@
 """SimHash groups against comparing every pair of fingerprints."""
 
+import re
 from collections import Counter
 from itertools import combinations, product
 from random import Random
@@ -12,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from pricewright.llm.pigeonhole import allocate_thresholds, estimate_candidates, group_bits, near_pairs
 from pricewright.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from pricewright.sources.scratch import materialize
 from tests.llm.corpus import (
     assert_kept_whole,
     document,
@@ -110,6 +112,12 @@ def test_every_near_pair_is_found_however_skewed_the_bits(spark, distance, group
     assert set(map(frozenset, found)) == expected
 
 
+@pytest.mark.parametrize("max_bucket", [None, 3])
+def test_the_probes_of_a_small_file_are_not_broadcast(spark, capsys, max_bucket):
+    near_pairs(materialize(prints_frame(spark, range(200)), "prints"), 2, 2, max_bucket).explain()
+    assert re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_correlated_bits_are_grouped_together():
     parity = np.arange(64) % 2
     groups = group_bits(np.where(parity[:, None] == parity, -0.9, 0.05), 2)
