@@ -16,7 +16,7 @@ from pricewright.llm.batches import map_texts, text_as_bytes
 from pricewright.llm.documents import KEY, key_columns, with_findings, without
 from pricewright.llm.pigeonhole import BITS, near_pairs
 from pricewright.operators.components import link_to_lowest, with_components
-from pricewright.operators.joins import lookup, salted_lookup
+from pricewright.operators.joins import lookup, never_broadcast, salted_lookup
 from pricewright.sources.scratch import materialize
 
 _SEED = 42
@@ -86,5 +86,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     # Two units of distance to a group keep the groups wide, and their buckets small in a large corpus.
     links = link_to_lowest(near_pairs(distinct, max_distance, groups=max_distance // 2 + 1))
     rooted = with_components(distinct, "fingerprint", links, "root")
-    firsts = lookup(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
-    return salted_lookup(members, firsts.drop("root"), ["fingerprint"])
+    # These tables have about a row per document, and take several times their files' size in memory.
+    of_roots = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = lookup(rooted.drop("first"), never_broadcast(of_roots), ["root"])
+    return salted_lookup(members, never_broadcast(firsts.drop("root")), ["fingerprint"])

@@ -88,6 +88,11 @@ def test_one_row_of_each_group_stays(cluster_like, rows):
     assert_kept_whole(drop_near_duplicates(with_clashing_columns(frame(cluster_like, rows))), firsts.values())
 
 
+def test_no_table_with_a_row_per_document_is_broadcast(spark, capsys):
+    near_duplicate_groups(frame(spark, [document(number, prose(number)) for number in range(5)])).explain()
+    assert re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out) == ["SortMergeJoin"] * 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(frame(spark, [])).isEmpty()
 
