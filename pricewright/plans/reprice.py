@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators import cascade
 from pricewright.operators.amounts import NET, PRICE, is_granted, old_and_new_price, recalculate
-from pricewright.operators.joins import narrowing_to, union_all, with_summary
+from pricewright.operators.joins import narrowing_to, split_by_keys, union_all, with_summary
 from pricewright.operators.prices import count_differing_pairs
 from pricewright.operators.targets import find_targets, list_rows
 from pricewright.params import PriceRule, RepriceParams
@@ -149,7 +149,9 @@ def lines_across_runs(store: TableStore, first: Commit, second: Commit) -> DataF
         lines_of(store, second).selectExpr(*LINE_KEY, "true AS is_second", f"old_{PRICE} AS price"),
     ]
     figures = [F.min_by("price", "is_second").alias("first_price"), F.max("is_second").alias("in_second_run")]
-    lines = with_summary(store.book(second)[LINES], union_all(entries), LINE_KEY, *figures, how="inner")
+    targets, count = union_all(entries), summary_of(first).lines + summary_of(second).lines
+    near, _ = split_by_keys(store.book(second)[LINES], targets, LINE_KEY, count)
+    lines = with_summary(near, targets, LINE_KEY, *figures, how="inner")
     return lines.selectExpr(
         *LINE_KEY, "first_price", f"{PRICE} AS final_price", "qty_invoiced", "in_second_run"
     )
