@@ -30,6 +30,8 @@ MAX_PUSHED_CODES = 255
 _PIECES_PER_PARTITION = 8
 # A Bloom filter of this size passes about one in a hundred other keys on to the exact join.
 _BITS_PER_KEY = 10
+# It is a sixth of the size of the keys' hashes, but for so few keys not worth a job of its own.
+_FEW_KEYS = 100_000
 
 _ROUTE = "_route"
 _SALT = "_salt"
@@ -165,8 +167,8 @@ def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]
 
 
 def narrowing_to(others: DataFrame, count: int, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A ``prefilter`` for any ``count``: too many keys are held in a Bloom filter, which is built once."""
-    if count <= MAX_BROADCAST_KEYS:
+    """A ``prefilter`` for any ``count``: many keys are held in a Bloom filter, which is built once."""
+    if count <= _FEW_KEYS:
         return partial(prefilter, others=others, count=count, key=key)
     bloom = BloomFilter.of(others, key, _BITS_PER_KEY, count=count)
     stored = replace(bloom, blocks=materialize(bloom.blocks, "key-filter"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.money import total
 from pricewright.functions.times import month_label
-from pricewright.operators.joins import salted_lookup
+from pricewright.operators.joins import never_broadcast, salted_lookup
 from pricewright.operators.targets import find_targets
 from pricewright.params import STANDARD_RUN, RepriceParams
 from pricewright.plans.reprice import REPRICED_HEADERS, REPRICED_LINES, fix_targets, run_scope, stage_tables
@@ -87,7 +87,8 @@ class _Backlog:
         if month in self._with_targets:
             own = {name: rows.where(F.col("issue_month") == month) for name, rows in self._copies.items()}
             book = Book.from_frames(draft.store.spark, own)
-            facts |= stage_tables(draft, book, own[_TARGETS], REPRICED_LINES)
+            # Each month may look small, but broadcasting them all would collect the whole backlog.
+            facts |= stage_tables(draft, book, own[_TARGETS], REPRICED_LINES, hinted=never_broadcast)
         self._valid_for = self._state(draft)
         return facts
 
@@ -99,7 +100,7 @@ class _Backlog:
         spark, folder, month = book.spark, f"{self._folder}/{uuid4().hex}", month_label("issue_date")
         targets = find_targets(book.where(month.isin(*months), [HEADERS]), self._params)
         targets, _, book = fix_targets(targets.withColumn("issue_month", month), book)
-        orders = targets.select(*ORDER_KEY, "issue_month").distinct()
+        orders = never_broadcast(targets.select(*ORDER_KEY, "issue_month").distinct())
 
         def copied(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
             rows.write.parquet(f"{folder}/{name}", partitionBy="issue_month")

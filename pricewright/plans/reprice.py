@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -199,14 +200,22 @@ def fix_targets(targets: DataFrame, book: Book) -> tuple[DataFrame, int, Book]:
 
 
 def stage_tables(
-    draft: Draft, book: Book, targets: DataFrame, lines_table: Table, compared: DataFrame | None = None
+    draft: Draft,
+    book: Book,
+    targets: DataFrame,
+    lines_table: Table,
+    compared: DataFrame | None = None,
+    hinted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict:
     """The part of ``stage_run`` that follows ``fix_targets``.
 
     The lines are written first, and the other five tables are derived from that file and the
-    untouched snapshot. Rows are counted while they are written.
+    untouched snapshot. Rows are counted while they are written. One side of every join is passed through
+    ``hinted``, which may so choose how they are joined.
     """
-    lines = draft.patch(lines_table, recalculate(targets, book), taxed=F.count("tax_rate"))
+    rates = Book(book.spark, lambda table: hinted(book[table]), book.unpatched)
+    lines = draft.patch(lines_table, recalculate(targets, rates), taxed=F.count("tax_rate"))
+    repriced = hinted(lines.rows)
 
     def count_pairs() -> int:
         if compared is None:
@@ -215,8 +224,8 @@ def stage_tables(
 
     by_order, discounts, pairs = side_by_side(
         book.spark,
-        lambda: _stage_orders(draft, book, lines),
-        lambda: draft.patch(LINE_DISCOUNTS, cascade.new_line_discounts(book[LINE_DISCOUNTS], lines.rows)),
+        lambda: _stage_orders(draft, book, lines, hinted),
+        lambda: draft.patch(LINE_DISCOUNTS, cascade.new_line_discounts(book[LINE_DISCOUNTS], repriced)),
         count_pairs,
     )
     summary = RunSummary(
@@ -239,23 +248,26 @@ def log_prices(draft: Draft, lines_table: Table, log: Table) -> None:
         draft.patch(log, draft.store.scan(lines_table, [folder]).select("*", batch, *old_and_new_price()))
 
 
-def _stage_orders(draft: Draft, book: Book, lines: Staged) -> dict[str, int]:
+def _stage_orders(
+    draft: Draft, book: Book, lines: Staged, hinted: Callable[[DataFrame], DataFrame]
+) -> dict[str, int]:
     """Write the affected orders' headers, and from that file the three tables that follow them."""
     totals = cascade.repriced_orders(book[LINES], lines.rows, book[HEADER_DISCOUNTS])
-    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(book[HEADERS], totals))
+    headers = draft.patch(REPRICED_HEADERS, cascade.new_headers(book[HEADERS], hinted(totals)))
+    orders = hinted(headers.rows)
     line_taxes, discounts, taxes = side_by_side(
         book.spark,
         lambda: draft.patch(
             LINE_TAXES,
-            cascade.new_line_taxes(book[LINE_TAXES], lines.rows, headers.rows),
+            cascade.new_line_taxes(book[LINE_TAXES], hinted(lines.rows), orders),
             rebased=F.count(NET),
         ),
         lambda: draft.patch(
             HEADER_DISCOUNTS,
-            cascade.new_header_discounts(book[HEADER_DISCOUNTS], headers.rows),
+            cascade.new_header_discounts(book[HEADER_DISCOUNTS], orders),
             granted=F.count_if(is_granted()),
         ),
-        lambda: draft.patch(ORDER_TAXES, cascade.new_order_taxes(book[ORDER_TAXES], headers.rows)),
+        lambda: draft.patch(ORDER_TAXES, cascade.new_order_taxes(book[ORDER_TAXES], orders)),
     )
     return {
         "orders": headers.count,

@@ -54,6 +54,23 @@ def test_a_stopped_backfill_goes_on_with_the_first_unfinished_month(store):
     assert_diff_is_exact(store, commits[-2], commits[-1])
 
 
+def test_a_backfill_broadcasts_no_rows_of_a_month(spark, tmp_path, monkeypatch, capsys):
+    book = OrderBook()
+    book.add_order("february")
+    store = TableStore(spark, tmp_path / "store", book.write(tmp_path / "input"))
+
+    def explain_and_write(table, rows, folder):
+        rows.explain()
+        TableStore.write(store, table, rows, folder)
+
+    monkeypatch.setattr(store, "write", explain_and_write)
+    backfill(store, STANDARD_RUN)
+
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert prices_by_order(store) == {"february": 12.5}
+
+
 def test_an_overflow_in_a_late_month_leaves_the_earlier_ones_published(spark, tmp_path):
     book = OrderBook()
     book.add_order("february")
