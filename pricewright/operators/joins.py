reprice_second_run: cut a run's orders out of each table once

Symptom: Two runs in a row read a book of 5.4 million rows nine times over, and the driver outgrew 1500 MB.
Evidence: Every sum, hot-key sample and update went back to the whole tax or discount table, and in the second run laid the patches over it again: 3 scans a table in the first run, up to 7 in the second.
Fix: Narrow a table and its patches to the targets' orders before they meet, and write the narrowed tax and discount rows to scratch for all later steps of the run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 1074 s, shuffle 1.53 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 4576 -> 3122 s, shuffle 11.99 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 23.06 -> 18.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1345 -> 1223 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 318 -> 244 MB.

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewright.operators.bloom import BloomFilter
@@ -32,11 +32,17 @@ _PIECES_PER_PARTITION = 8
 _BITS_PER_KEY = 10
 # It is a sixth of the size of the keys' hashes, but for so few keys not worth a job of its own.
 _FEW_KEYS = 100_000
+# However small their files are, more rows than these are too many to broadcast, or to join in one task.
+_ROWS_PER_BROADCAST = 100_000
+_ROWS_PER_TASK = 1_000_000
 
 _ROUTE = "_route"
 _SALT = "_salt"
 _MATCHED = "_matched"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+"""A filter that keeps all rows of the wanted keys, and perhaps others, so that an exact join must follow."""
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or few rows per key.
@@ -122,15 +128,21 @@ def update_from(
 
 
 def replace_rows(
-    rows: DataFrame, keys: DataFrame, new_rows: DataFrame, unique: bool = False, count: int | None = None
+    rows: DataFrame,
+    keys: DataFrame,
+    new_rows: DataFrame,
+    unique: bool = False,
+    count: int | None = None,
+    narrowed: bool = False,
 ) -> DataFrame:
     """``rows`` with ``new_rows`` in place of all those that have one of the ``keys``.
 
     ``keys`` holds just the key columns, and one or few rows per key: about ``count`` in all, if that is
     known. ``unique`` says that no two ``rows`` share a key. Few other rows than those replaced are shuffled.
+    That takes a second scan, so ``rows`` that are ``narrowed`` already are all joined instead.
     """
     key, marks = keys.columns, keys.withColumn(_MATCHED, F.lit(True))
-    near, far = split_by_keys(rows, keys, key, count)
+    near, far = (rows, rows.limit(0)) if narrowed else split_by_keys(rows, keys, key, count)
     # Spark moves a later ``prefilter`` ahead of an outer join, but not ahead of an anti join.
     marked = lookup(near, marks, key, "left") if unique else salted_lookup(near, marks, key, "left", rows)
     return union_all([far, marked.where(F.isnull(_MATCHED)), new_rows]).selectExpr(rows.columns)
@@ -166,7 +178,7 @@ def prefilter(rows: DataFrame, others: DataFrame, count: int, key: Sequence[str]
     return rows.join(wanted, digest == F.col(_ROUTE), "left_semi")
 
 
-def narrowing_to(others: DataFrame, count: int, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def narrowing_to(others: DataFrame, count: int, key: Sequence[str]) -> Narrowing:
     """A ``prefilter`` for any ``count``: many keys are held in a Bloom filter, which is built once."""
     if count <= _FEW_KEYS:
         return partial(prefilter, others=others, count=count, key=key)
@@ -175,6 +187,19 @@ def narrowing_to(others: DataFrame, count: int, key: Sequence[str]) -> Callable[
     return lambda rows: rows if is_small(rows) else stored.split(rows)[0]
 
 
+def scanned_once(rows: DataFrame) -> DataFrame:
+    """Write out the narrowed ``rows`` of a large table, so that their readers do not each scan all of it."""
+    if is_small(rows):
+        return rows
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("count")), "narrowed")
+    count = seen.get["count"]
+    if count <= _ROWS_PER_BROADCAST or not is_small(stored):
+        return stored
+    # The rows compress so well that they pass for a small table, which is broadcast and never salted.
+    return never_broadcast(stored) if count <= _ROWS_PER_TASK else rows
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join of ``rows`` shuffle both its sides, however small Spark estimates them."""
     return rows.hint("merge")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators import cascade
 from pricewright.operators.amounts import NET, PRICE, is_granted, old_and_new_price, recalculate
-from pricewright.operators.joins import narrowing_to, split_by_keys, union_all, with_summary
+from pricewright.operators.joins import narrowing_to, scanned_once, split_by_keys, union_all, with_summary
 from pricewright.operators.prices import count_differing_pairs
 from pricewright.operators.targets import find_targets, list_rows
 from pricewright.params import PriceRule, RepriceParams
@@ -160,7 +160,10 @@ def lines_across_runs(store: TableStore, first: Commit, second: Commit) -> DataF
 
 def run_scope(draft: Draft, params: RepriceParams) -> Book:
     """The draft's eight tables, checked against their schemas and narrowed to the run's orders."""
-    return draft.book.require(*BOOK_TABLES).where(params.order_filter())
+    # Opening a table with its patches would already scan it for hot keys.
+    draft.book.unpatched.require(*BOOK_TABLES)
+    draft.depend_on(*BOOK_TABLES)
+    return draft.book.where(params.order_filter())
 
 
 def compared_rows(book: Book, params: RepriceParams) -> DataFrame | None:
@@ -177,25 +180,37 @@ def stage_run(
 ) -> dict:
     """Write all that follows from giving ``targets`` their ``new_price``; return the run's facts.
 
-    ``book`` must hold the targets' orders whole. ``compared`` comes from ``compared_rows`` and
-    serves only to count the differing pairs.
+    ``book`` is the draft's, or a part of it that holds the targets' orders whole. ``compared`` comes from
+    ``compared_rows`` and serves only to count the differing pairs.
     """
-    targets, count, book = fix_targets(targets, book)
+    draft.depend_on(*ORDER_TABLES)
+    targets, count, near = fix_targets(targets, book.unpatched, patches_of=draft)
     if not count:
         return {"summary": asdict(RunSummary())}
-    return stage_tables(draft, book, targets, lines_table, compared)
 
+    def open_table(table: Table) -> DataFrame:
+        # Taxes and discounts are added up, sampled for hot keys and updated; the others have one reader.
+        return near[table] if table in (LINES, HEADERS) else scanned_once(near[table])
 
-def fix_targets(targets: DataFrame, book: Book) -> tuple[DataFrame, int, Book]:
+    orders = Book(book.spark, open_table, book.unpatched).require(*ORDER_TABLES)
+    return stage_tables(draft, orders, targets, lines_table, compared)
+
+
+def fix_targets(
+    targets: DataFrame, book: Book, patches_of: Draft | None = None
+) -> tuple[DataFrame, int, Book]:
     """The targets written out, their number, and the book narrowed to about their orders.
 
-    So a run that reaches few orders adds up and shuffles the rows of those orders only.
+    So a run that reaches few orders adds up and shuffles the rows of those orders only. An unpatched
+    ``book`` gets the ``patches_of`` its draft once it is narrowed.
     """
     book.require(*ORDER_TABLES)
     seen = Observation()
     targets = materialize(targets.observe(seen, F.count("*").alias("count")), "targets")
     count = seen.get["count"]
     narrow = narrowing_to(targets, count, ORDER_KEY)
+    if patches_of:
+        return targets, count, patches_of.narrowed(book, narrow)
     return targets, count, Book(book.spark, lambda table: narrow(book[table]), book.unpatched)
 
 

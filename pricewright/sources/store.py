@@ -23,7 +23,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import replace_rows, salted_lookup, union_all
+from pricewright.operators.joins import Narrowing, replace_rows, salted_lookup, scanned_once, union_all
+from pricewright.operators.skew import is_small
 from pricewright.schema import COUNT, INPUT_TABLES, Table
 from pricewright.sources.book import Book, no_rows, read_table, table_path
 from pricewright.sources.extract import Extract
@@ -81,6 +82,19 @@ class TableStore(Versions):
 
         return Book(self.spark, open_table, bases) if commit.tables else bases
 
+    def narrowed(self, commit: Commit, bases: Book, narrow: Narrowing) -> Book:
+        """What ``narrow`` leaves of a version whose unpatched tables are ``bases``.
+
+        A table and its patches are narrowed before they meet, so the table is scanned only once. Rows of
+        keys that are not wanted may be out of date.
+        """
+
+        def open_table(table: Table) -> DataFrame:
+            patches = commit.location(table.name).patches
+            return self._apply_patches(table, narrow(bases[table]), patches, narrow=narrow)
+
+        return Book(self.spark, open_table, bases)
+
     def parts(self, table: Table, location: Location, numbers: Iterable[int]) -> DataFrame:
         """The rows in some parts of a table that only the store holds. Spark prunes the other parts."""
         wanted = F.col(_PART).isin(list(numbers))
@@ -162,16 +176,27 @@ class TableStore(Versions):
         return no_rows(self.spark, table.schema)
 
     def _apply_patches(
-        self, table: Table, base: DataFrame, patches: Mapping[str, int], wanted: Column | None = None
+        self,
+        table: Table,
+        base: DataFrame,
+        patches: Mapping[str, int],
+        wanted: Column | None = None,
+        narrow: Narrowing | None = None,
     ) -> DataFrame:
+        """``wanted`` and ``narrow`` are the filters that ``base`` has been through."""
         if not patches:
             return base
         rows = self.patch_rows(table, patches, wanted).drop(REVISION)
         if not table.key:
             return base.unionByName(rows)
         keys = self.scan(table, patches, wanted).select(*table.key)
-        count = sum(patches.values())
-        return replace_rows(base, keys if table.unique else keys.distinct(), rows, table.unique, count)
+        if narrow:
+            if not table.unique and not is_small(keys):
+                # A salted join reads its rows more than once.
+                base = scanned_once(base)
+            rows, keys = narrow(rows), narrow(keys)
+        keys, count = keys if table.unique else keys.distinct(), sum(patches.values())
+        return replace_rows(base, keys, rows, table.unique, count, narrowed=narrow is not None)
 
 
 @dataclass(frozen=True)
@@ -210,6 +235,10 @@ class Draft:
     def location(self, table: Table) -> Location:
         return self.tables.get(table.name, Location())
 
+    def narrowed(self, bases: Book, narrow: Narrowing) -> Book:
+        """What ``narrow`` leaves of ``book``, whose unpatched tables are ``bases``; ``depend_on`` them."""
+        return self.store.narrowed(self.extract.taken_up(self._parent), bases, narrow)
+
     def parts(self, table: Table, numbers: DataFrame) -> DataFrame:
         """The parts of a table that a one-column frame numbers, with what this draft has written."""
         location = self.location(table)

@@ -1,14 +1,19 @@
 """Writing small tables, and comparing results as bags of rows."""
 
 import json
+import re
 from collections import ChainMap, Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -148,3 +153,31 @@ def shuffled_rows(rows):
 
     rows.collect()
     return written(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def recorded_plans():
+    """The physical plans of all that is collected or written as Parquet within the block."""
+    plans = []
+
+    def recording(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def run(self, *args, **options):
+            rows = frame_of(self)
+            explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+            plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+            return action(self, *args, **options)
+
+        return patch.object(owner, name, run)
+
+    with (
+        recording(DataFrame, "collect", lambda rows: rows),
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+    ):
+        yield plans
+
+
+def scans_of(folder, plans):
+    """How many scans in ``plans`` read a folder of this name, or one below it."""
+    return len(re.findall(rf"Location: .*/{re.escape(folder)}\b", "".join(plans)))
