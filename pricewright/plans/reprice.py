@@ -151,8 +151,9 @@ def lines_across_runs(store: TableStore, first: Commit, second: Commit) -> DataF
     ]
     figures = [F.min_by("price", "is_second").alias("first_price"), F.max("is_second").alias("in_second_run")]
     targets, count = union_all(entries), summary_of(first).lines + summary_of(second).lines
-    near, _ = split_by_keys(store.book(second)[LINES], targets, LINE_KEY, count)
-    lines = with_summary(near, targets, LINE_KEY, *figures, how="inner")
+    bases = store.book(second).unpatched
+    near = store.narrowed(second, bases, lambda rows: split_by_keys(rows, targets, LINE_KEY, count)[0])
+    lines = with_summary(near[LINES], targets, LINE_KEY, *figures, how="inner")
     return lines.selectExpr(
         *LINE_KEY, "first_price", f"{PRICE} AS final_price", "qty_invoiced", "in_second_run"
     )
