@@ -13,9 +13,9 @@ from pricewright.functions.money import or_zero
 from pricewright.operators.joins import salted_lookup, union_all
 from pricewright.schema import BOOK_TABLES, FLAG, ORDER_KEY, ORDER_TABLES, TEXT, Table
 from pricewright.session import side_by_side
-from pricewright.sources.book import table_path
+from pricewright.sources.book import no_rows, table_path
 from pricewright.sources.delimited import read_delimited
-from pricewright.sources.files import replacing
+from pricewright.sources.files import PrivateFolder, replacing
 from pricewright.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 HELD_WITH_ORDER = "another record of the order is unreadable"
@@ -36,29 +36,63 @@ def load_text_extract(spark: SparkSession, source: str, output: str | None = Non
     in place of an earlier load, so a store on that folder takes them up as a fresh extract.
     """
     output = output or scratch_folder(spark, "extract") + "/tables"
-    texts = [read_delimited(spark, source, table) for table in BOOK_TABLES]
+    session = _with_concurrent_writers(spark)
+    texts = [read_delimited(session, source, table) for table in BOOK_TABLES]
     with replacing(spark, output) as folder, temporary_scratch():
         parsed = dict(zip(BOOK_TABLES, side_by_side(spark, *(partial(_parse_once, rows) for rows in texts))))
-        damaged = union_all(
-            parsed[table].dropna(subset="problem").select(ORDER_KEY) for table in ORDER_TABLES
-        )
+        damaged = union_all(parsed[table].where("is_unreadable").select(ORDER_KEY) for table in ORDER_TABLES)
         orders = materialize(damaged.distinct().withColumn("order_problem", F.lit(HELD_WITH_ORDER)), "held")
         side_by_side(spark, *(partial(_write, folder, table, rows, orders) for table, rows in parsed.items()))
     return _control_figures(spark, output)
 
 
+def _with_concurrent_writers(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose tasks write two partitions at once, without sorting their rows."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # Spark goes back to sorting as soon as this many files are open.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
+    return session
+
+
+def _write_apart(rows: DataFrame, flag: str, folder: str) -> DataFrame:
+    """``rows`` as written to one subfolder for each value of ``flag``; a filter on it reads only one."""
+    rows.write.partitionBy(flag).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _parse_once(rows: DataFrame) -> DataFrame:
-    return materialize(rows.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))), "parsed")
+    rows = rows.withColumn("is_unreadable", F.isnotnull("problem"))
+    rows = rows.withColumn("record", F.when(F.col("is_unreadable"), F.col("record")))
+    return _write_apart(rows, "is_unreadable", scratch_folder(rows.sparkSession, "parsed"))
 
 
 def _write(folder: str, table: Table, rows: DataFrame, held_orders: DataFrame) -> None:
-    reason = F.col("problem")
+    """Write a table and its quarantine in one pass over the rows. Only the held ones are read again."""
+    readable, is_held = rows.where("NOT is_unreadable").select(table.columns), F.lit(False)
     if table in ORDER_TABLES:
-        rows = salted_lookup(rows, held_orders, ORDER_KEY, "left")
-        reason = F.coalesce(reason, "order_problem")
-    rows = rows.withColumns({"reason": reason, "is_unreadable": F.isnotnull("problem")})
-    for target, belongs in ((table, F.isnull("reason")), (held_rows(table), F.isnotnull("reason"))):
-        rows.where(belongs).select(target.columns).write.parquet(table_path(folder, target))
+        readable = salted_lookup(readable, held_orders, ORDER_KEY, "left")
+        is_held = F.isnotnull("order_problem")
+    parts = PrivateFolder(rows.sparkSession, folder)
+    readable = _write_apart(readable.select(*table.columns, is_held.alias("is_held")), "is_held", parts.path)
+
+    with_order = {"reason": F.lit(HELD_WITH_ORDER), "is_unreadable": F.lit(False)}
+    held = [
+        rows.where("is_unreadable").withColumnRenamed("problem", "reason"),
+        readable.where("is_held").withColumns(with_order),
+    ]
+    quarantine = held_rows(table)
+    union_all(held).select(quarantine.columns).write.parquet(table_path(folder, quarantine))
+
+    if parts.exists(loaded := f"{parts.path}/is_held=false"):
+        if parts.exists(marker := f"{parts.path}/_SUCCESS"):
+            parts.move(marker, f"{loaded}/_SUCCESS")
+        parts.move(loaded, table_path(folder, table))
+    else:
+        # An empty table needs a file too, for its schema.
+        no_rows(rows.sparkSession, table.schema).write.parquet(table_path(folder, table))
+    parts.remove()
 
 
 def _control_figures(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Text extracts load exactly, or are held back by the order. The damage here is made up."""
 
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricewright import SchemaMismatch, open_book
@@ -9,7 +11,7 @@ from pricewright.plans.loading import HELD_WITH_ORDER, held_rows, load_text_extr
 from pricewright.schema import BOOK_TABLES, HEADERS, LINE_DISCOUNTS, LINES, ORDER_TAXES, PRICE_LISTS, PRODUCTS
 from pricewright.sources.delimited import read_delimited, write_delimited
 from tests.orders import OrderBook
-from tests.support import assert_declared_types, assert_same_rows, bag
+from tests.support import assert_declared_types, assert_same_rows, bag, recorded_plans
 
 AWKWARD = ["﻿mark", "", None, "\\N", " 01 ", 'a"b,c', "tab\tline\r\nb", "\\", "\\\\n\\t\nn", "é😀\x00"]
 
@@ -72,6 +74,52 @@ def test_an_order_with_an_unreadable_record_is_held_back_whole(spark, tmp_path):
     }
 
 
+@pytest.fixture(scope="module")
+def odd_load(cluster_like, tmp_path_factory):
+    """The output and the plans of a load with copies, missing keys, empty tables and a table held whole."""
+    folder = tmp_path_factory.mktemp("odd-load")
+    # Records made up for the test.
+    records = {
+        HEADERS: [rb"01|NP|bad|2025-02-01|4|1|1"] * 2,
+        ORDER_TAXES: [rb"01|NP|good||\N|1|1"] * 2 + [rb"01|NP|bad|VAT|?|1|1", rb"01|NP|\N|VAT|21|1|1", b""],
+        PRODUCTS: [rb"bolt|\N", rb"\N|SPARE"],
+    }
+    for table in BOOK_TABLES:
+        write_text(folder / "text", table, *records.get(table, []))
+    with recorded_plans() as plans:
+        load_text_extract(cluster_like, f"{folder}/text", f"{folder}/tables")
+    return folder / "tables", plans
+
+
+def test_readable_rows_are_scanned_once_after_parsing(cluster_like, odd_load):
+    _, plans = odd_load
+    tax_scans = re.findall(r"tax_code.*\n.*\nLocation: .*/parsed/.*\nPartitionFilters: (.*)", "".join(plans))
+    assert sorted("NOT is_unreadable" in filters for filters in tax_scans) == [False, True]
+    assert cluster_like.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_copies_missing_keys_and_empty_tables_are_published_in_their_own_columns(odd_load):
+    output, _ = odd_load
+    tables = [*BOOK_TABLES, *map(held_rows, BOOK_TABLES)]
+    found = {table: pq.read_table(output / f"{table.name}.parquet") for table in tables}
+    assert all(rows.column_names == table.columns for table, rows in found.items())
+    assert len(list(output.glob("*/"))) == len(list(output.glob("*/_SUCCESS"))) == len(tables)
+    assert not found[HEADERS].num_rows and not found[LINES].num_rows
+    assert bag(found[ORDER_TAXES]) == {("01", "NP", "good", "", None, 1, 1): 2}
+    assert bag(found[PRODUCTS]) == {("bolt", None): 1}
+
+    def held(table):
+        return bag(found[held_rows(table)].select(["reason", "is_unreadable", "record"]))
+
+    assert held(HEADERS) == {(HELD_WITH_ORDER, False, None): 2}
+    assert held(PRODUCTS) == {("unreadable product_id", True, "\\N\tSPARE"): 1}
+    assert held(ORDER_TAXES) == {
+        ("unreadable tax_rate", True, "01\tNP\tbad\tVAT\t?\t1\t1"): 1,
+        ("unreadable order_number", True, "01\tNP\t\\N\tVAT\t21\t1\t1"): 1,
+        ("wrong number of fields", True, ""): 1,
+    }
+
+
 def test_a_missing_column_publishes_nothing(spark, tmp_path):
     for table in BOOK_TABLES:
         write_text(tmp_path / "text", table, columns=[name for name in table.columns if name != "unit_price"])
